@@ -101,11 +101,15 @@ def json_length(path: str) -> str:
 def json_typed(path: str, column_type: str) -> str:
     """The value at ``path`` if a column of that type would take it."""
     kind, text = f"schema_of_variant({json_at(path)})", json_at(path, "string")
+    if column_type in ("int", "bigint"):
+        return f"""CASE {kind} WHEN 'BIGINT' THEN {json_at(path, column_type)}
+                               WHEN 'STRING' THEN {from_text(text, column_type)} END"""
+    if column_type != "string":
+        return from_text(text, column_type)
     # A variant prints 2.0 as 2; only its being a decimal tells that it had a fraction.
-    scalar = f"""CASE WHEN {kind} IN ('STRING', 'BIGINT', 'BOOLEAN', 'DOUBLE') THEN {text}
-                      WHEN {kind} LIKE 'DECIMAL%'
-                      THEN {text} || if(try_cast({text} AS bigint) IS NULL, '', '.0') END"""
-    return f"transform(array({scalar}), text -> {from_text('text', column_type)})[0]"
+    return f"""CASE WHEN {kind} IN ('STRING', 'BIGINT', 'BOOLEAN', 'DOUBLE') THEN {text}
+                    WHEN {kind} LIKE 'DECIMAL%'
+                    THEN {text} || if(try_cast({text} AS bigint) IS NULL, '', '.0') END"""
 
 
 def with_json_texts(rows: DataFrame, text: str, paths: Iterable[str]) -> DataFrame:

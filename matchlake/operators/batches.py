@@ -1,4 +1,4 @@
-"""Cut a table into consecutive batches."""
+"""Cut a table into consecutive batches, and keep of a batch only what is new."""
 
 from __future__ import annotations
 
@@ -20,3 +20,14 @@ def split_by_range(rows: DataFrame, column: str, batches: int) -> list[DataFrame
         rows.where(up_to_end & ~before_start)
         for before_start, up_to_end in pairwise([F.lit(False), *is_below, F.lit(True)])
     ]
+
+
+def first_deliveries(batch: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """One copy of each row of ``batch`` whose id is not ``stored``; rows with one id are equal.
+
+    Only the batch's range of ids is read from the store. Unlike a stream's ``dropDuplicates``,
+    this needs no second copy of every id ever seen, and merges copies before it shuffles them.
+    """
+    low, high = batch.agg(F.min(id_column), F.max(id_column)).first()
+    known = stored.select(id_column).where(F.col(id_column).between(low, high))
+    return batch.distinct().join(known, id_column, "left_anti")

@@ -162,7 +162,8 @@ def _error_if(condition: str, message: str) -> str:
 
 def _error_for_any(endpoint: str, fields: list[Field], is_wrong: str, message: str) -> str:
     """``message`` and the first value ``v`` of any of the fields for which ``is_wrong`` holds."""
-    return f"'{message}: ' || get(filter({_all_values(endpoint, fields)}, v -> {is_wrong}), 0)"
+    values = f"array_distinct({_all_values(endpoint, fields)})"
+    return f"'{message}: ' || get(filter({values}, v -> {is_wrong}), 0)"
 
 
 def _all_values(endpoint: str, fields: list[Field]) -> str:
@@ -235,7 +236,8 @@ def _container_error(endpoint: str) -> str:
     values = ", ".join(f"entry.`{field.origin}`.{field.path}" for field in fields)
     confirmed = f"""exists({entries}, entry ->
         exists(array({values}), v -> schema_of_variant(v) RLIKE '^(OBJECT|ARRAY)'))"""
-    return _error_if(f"{suspect} AND {confirmed}", "bad_value: an object or array in place of text")
+    error = _error_if(confirmed, "bad_value: an object or array in place of text")
+    return f"if({suspect}, {error}, NULL)"
 
 
 def _length_errors(endpoint: str) -> list[str]:

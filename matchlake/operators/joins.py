@@ -11,11 +11,14 @@ from matchlake.sources.scratch import materialize
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:
-    """Join on equally named columns, with null equal to null. The left key columns are kept."""
+    """Join on equally named columns, with null equal to null, and ``also`` on a further condition.
+
+    Of the key columns, the left ones are kept.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    condition = " AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), also])
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, struct_of
+from matchlake.operators.groups import max_group_rows
 from matchlake.operators.sequences import Nearest, Previous, RunningSum, Sequences
 from matchlake.sources.scratch import checkpoint
 
@@ -16,12 +17,18 @@ from matchlake.sources.scratch import checkpoint
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, at_most: int | None = None
+) -> DataFrame:
     """Number all rows in ``order`` without gaps, starting at ``after + 1``.
 
     The rows are range-partitioned and pinned; each partition then counts on from the total size
-    of the partitions before it, so only one number per partition is collected.
+    of the partitions before it, so only one number per partition is collected. That is skipped if
+    the caller knows that there are ``at_most`` as many rows as one partition would get anyway.
     """
+    if at_most is not None and at_most <= max_group_rows(rows.sparkSession):
+        in_order = rows.repartition(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.expr(f"{after + 1}L + monotonically_increasing_id()"))
     placed = checkpoint(
         rows.orderBy(*order).select(
             "*",

@@ -13,16 +13,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, struct_of
+from matchlake.operators.groups import largest_group, max_group_rows
 from matchlake.operators.joins import join_back, join_null_safe
 from matchlake.sources.scratch import materialize
 
-# Session setting: the number of rows of one key that a single task may be given.
-GROUP_ROWS_SETTING = "spark.matchlake.maxGroupRows"
-_DEFAULT_GROUP_ROWS = 100_000
 _SAMPLES_PER_BLOCK = 16
 # Blocks grow beyond the setting rather than exceed this number, which bounds the broadcast cuts.
 _MAX_BLOCKS = 50_000
@@ -208,20 +206,6 @@ class Sequences:
         return join_back(rows, carried, block_key, "left").withColumns(combined).drop("_carried")
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows of one key that a single task may be given."""
-    configured = int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
-    return max(configured, _SAMPLES_PER_BLOCK)
-
-
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Estimate the row count of the most frequent key from a sample of the key columns."""
-    fraction = min(1.0, 100 / max_group_rows(rows.sparkSession))
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    top = counts.select("count").orderBy(F.desc("count")).first()
-    return round(top["count"] / fraction) if top else 0
-
-
 def _window(partition: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:
     columns = [F.desc(column) for column in order] if measure.backward else order
     return Window.partitionBy(*partition).orderBy(*columns)
@@ -230,7 +214,7 @@ def _window(partition: Sequence[str], order: Sequence[str], measure: Measure) ->
 def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's block number, which rises with the order; null for keys that are not cut."""
     spark = rows.sparkSession
-    block_rows = max(max_group_rows(spark), rows.count() // _MAX_BLOCKS)
+    block_rows = max(max_group_rows(spark), rows.count() // _MAX_BLOCKS, _SAMPLES_PER_BLOCK)
     place = struct_of(order)
     cuts = (
         rows.select(*keys, *named(_place=place))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import last_by, named
-from matchlake.operators.documents import flatten, position_columns
-from matchlake.operators.numbering import number_rows
 from matchlake.schemas import ENDPOINTS, SEASON_KEY
 
 SLICED_ENDPOINTS = tuple(name for name, schema in ENDPOINTS.items() if schema.key == SEASON_KEY)
@@ -28,10 +26,3 @@ def winning_documents(documents: DataFrame, order: Sequence[str]) -> DataFrame:
         .agg(*named(winner=last_by(others, order)))
         .select(*SLICE_KEY, "winner.*")
     )
-
-
-def slice_rows(winners: DataFrame, endpoint: str, order: Sequence[str], after_id: int) -> DataFrame:
-    """The winners' entries as raw rows, with new ids that rise with load order and position."""
-    entries = flatten(winners, endpoint, keep=list(dict.fromkeys([*order, "fetched_at"])))
-    numbered = number_rows(entries, [*order, *position_columns(endpoint)], "id", after_id)
-    return numbered.withColumnRenamed("fetched_at", "extracted_at")

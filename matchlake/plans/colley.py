@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import named
 from matchlake.operators import sides
+from matchlake.operators.groups import solve_groups
 from matchlake.operators.joins import join_back
-from matchlake.operators.sequences import largest_group, max_group_rows
 from matchlake.schemas import SEASON_KEY, SEASON_TEAM_KEY
 from matchlake.sources.scratch import materialize
-from matchlake.tasks.colley_solver import MAX_RESIDUAL, rate_season
+from matchlake.tasks.colley_solver import MAX_RESIDUAL, rate_seasons
 
 _RATINGS = """competition_code string, season_id bigint, team_id bigint, played bigint,
               wins bigint, losses bigint, rating double, schedule_strength double"""
@@ -26,22 +26,12 @@ def colley_ratings(raw_matches: DataFrame) -> DataFrame:
     An ordinary season is solved inside one task. A season with more pairings than a task may be
     given is solved by the same method as a series of joins.
     """
-    rated = sides.rated_sides(raw_matches.dropna(subset=SEASON_KEY))
-    pairings = rated.groupBy(*SEASON_TEAM_KEY, "opponent_id").agg(
-        *named(played=sides.PLAYED, wins=sides.WINS, losses=sides.LOSSES)
+    pairings = (
+        sides.rated_sides(raw_matches.dropna(subset=SEASON_KEY))
+        .groupBy(*SEASON_TEAM_KEY, "opponent_id")
+        .agg(*named(played=sides.PLAYED, wins=sides.WINS, losses=sides.LOSSES))
     )
-    limit = max_group_rows(raw_matches.sparkSession)
-    if largest_group(rated, SEASON_KEY) <= limit:
-        return _rate_in_tasks(pairings)
-    pairings = materialize(pairings)
-    large = materialize(pairings.groupBy(*SEASON_KEY).count().where(f"count > {limit}"))
-    in_tasks = _rate_in_tasks(pairings.join(large, list(SEASON_KEY), "left_anti"))
-    by_joins = _rate_by_joins(materialize(pairings.join(large, list(SEASON_KEY), "left_semi")))
-    return in_tasks.unionByName(by_joins)
-
-
-def _rate_in_tasks(pairings: DataFrame) -> DataFrame:
-    return pairings.groupBy(*SEASON_KEY).applyInArrow(rate_season, _RATINGS)
+    return solve_groups(pairings, SEASON_KEY, _RATINGS, rate_seasons, _rate_by_joins)
 
 
 def _rate_by_joins(pairings: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.expressions import named, sql_text, sql_timestamp
 from matchlake.operators.checks import require_passed
 from matchlake.plans.load import Loader, LoadReport, Retry
-from matchlake.plans.models import WORLD_CUP, build_models, publish
-from matchlake.plans.quality import quality_report
+from matchlake.plans.models import WORLD_CUP, publish_models
+from matchlake.plans.quality import store_report
 from matchlake.schemas import ENDPOINTS, RAW_TABLES, TableSchema
 from matchlake.sources.archive import DailyArchive
 from matchlake.sources.landing import FILE_KEY, LandingZone, fetched_on, last_per_file
@@ -24,7 +24,11 @@ from matchlake.sources.warehouse import Warehouse
 # The competitions of the scheduled run, in load order.
 SCHEDULED_COMPETITIONS = (WORLD_CUP, "BSA")
 
-_FETCH_TIMES = "competition_code string, snapshot_date date, endpoint string, fetched_at timestamp_ntz"
+_FILE_ORDER = ("snapshot_date", "competition_turn", "competition_code", "endpoint_turn")
+_FETCH_TIMES = """competition_code string, snapshot_date date, endpoint string,
+                  fetched_at timestamp_ntz"""
+# A long backlog is parsed this many days at a time, so that a crash loses little work.
+_DAYS_PER_SCAN = 31
 
 
 def utc_now() -> datetime:
@@ -58,12 +62,16 @@ class DailyJobs:
     """
 
     def __init__(
-        self, landing: LandingZone | DailyArchive, warehouse: Warehouse, retry: Retry = Retry()
+        self,
+        landing: LandingZone | DailyArchive,
+        warehouse: Warehouse,
+        tables: Sequence[TableSchema] = RAW_TABLES,
+        retry: Retry = Retry(),
     ) -> None:
         self.landing = landing
         self.warehouse = warehouse
         self._retry = retry
-        self._loader = Loader(warehouse, retry)
+        self._loader = Loader(warehouse, tables, retry)
         # A landed file holds nothing but the body, so the time it was fetched is noted here.
         self._fetch_times = warehouse.table("fetch_times", _FETCH_TIMES, FILE_KEY)
 
@@ -78,7 +86,6 @@ class DailyJobs:
         day: date | None = None,
         loaded_at: datetime | None = None,
         batch: str | None = None,
-        tables: Sequence[TableSchema] = RAW_TABLES,
     ) -> LoadReport:
         """Load one day's files, by default today's (UTC). Missing files are skipped unlogged.
 
@@ -86,7 +93,8 @@ class DailyJobs:
         fetched or, for a file that something else landed, with the current time. Without a
         ``batch`` name, every call is a new load that logs the files again.
         """
-        return self._load(competitions, [day or utc_now().date()], loaded_at, batch, tables)
+        files = self._files(competitions, [day or utc_now().date()], loaded_at)
+        return self._loader.load(files, _FILE_ORDER, batch)
 
     def catch_up(
         self, competitions: Sequence[str] | None, days: Iterable[date]
@@ -96,21 +104,21 @@ class DailyJobs:
         After a crash, the same call resumes from what the warehouse holds, in the middle of a day
         if need be. A rejected file holds nothing up. Returns the reports of the days it worked on.
         """
-        reports = {}
-        for day in sorted(set(days)):
-            batch = catch_up_batch(competitions, day)
-            if not self._loader.has_loaded(batch):
-                reports[day] = self.load_day(competitions, day, batch=batch)
-        return reports
+        selection = repr(None if competitions is None else list(competitions))
+        suffix = "-" + hashlib.sha256(selection.encode()).hexdigest()[:16]
+        due = [day for day in sorted(set(days)) if not self._loader.has_loaded(f"{day}{suffix}")]
+        reports = []
+        for start in range(0, len(due), _DAYS_PER_SCAN):
+            scanned = due[start : start + _DAYS_PER_SCAN]
+            files = self._files(competitions, scanned)
+            files = files.withColumn("batch", F.expr(f"snapshot_date || '{suffix}'"))
+            names = [f"{day}{suffix}" for day in scanned]
+            reports += self._loader.load_batches(files, _FILE_ORDER, names)
+        return dict(zip(due, reports))
 
     def replay(self, competitions: Sequence[str] | None = None) -> LoadReport:
         """Load every landed day in one pass, to the same effect as one load per day."""
-        return self._load(competitions, days=None, loaded_at=None, batch=None, tables=RAW_TABLES)
-
-    def publish_models(self) -> dict[str, DataFrame]:
-        """Rebuild and publish the seven models from the raw tables as they are now."""
-        raw = {schema.name: self.warehouse.raw(schema).read() for schema in ENDPOINTS.values()}
-        return self._retry.run(lambda: publish(self.warehouse, build_models(raw)))
+        return self._loader.load(self._files(competitions, days=None), _FILE_ORDER)
 
     def refresh(
         self,
@@ -131,40 +139,34 @@ class DailyJobs:
                 due = due.where(F.col("competition_code").isin(list(competitions)))
             self.land(due)
         load = self.load_day(competitions, day)
-        models = self.publish_models()
-
-        report = quality_report(models)
-        stored = self.warehouse.table("quality_report", report.schema)
-        self._retry.run(lambda: stored.overwrite(report))
-        checks = stored.read()
+        models = self._retry.run(lambda: publish_models(self.warehouse))
+        checks = self._retry.run(lambda: store_report(self.warehouse, models))
         outcome = Refresh(load, models, checks, checks.where("NOT passed").count())
         self._record(outcome, day, started_at)
         return outcome
 
-    def _load(
+    def _files(
         self,
         competitions: Sequence[str] | None,
         days: list[date] | None,
-        loaded_at: datetime | None,
-        batch: str | None,
-        tables: Sequence[TableSchema],
-    ) -> LoadReport:
+        loaded_at: datetime | None = None,
+    ) -> DataFrame:
+        """The selected files with their time stamp and the columns of their load order."""
         files = self.landing.read(competitions, days).select(*FILE_KEY, "body")
         stamp = sql_timestamp(loaded_at or utc_now())
         if loaded_at is None:
             times = self._fetch_times.read()
             if days is not None:
                 times = times.where(F.col("snapshot_date").isin(days))
-            files, stamp = files.join(times, list(FILE_KEY), "left"), f"coalesce(fetched_at, {stamp})"
-        ordered = files.withColumns(
+            files = files.join(times, list(FILE_KEY), "left")
+            stamp = f"coalesce(fetched_at, {stamp})"
+        return files.withColumns(
             {
                 "fetched_at": F.expr(stamp),
                 "competition_turn": _turn("competition_code", competitions or ()),
                 "endpoint_turn": _turn("endpoint", ENDPOINTS),
             }
         )
-        order = ["snapshot_date", "competition_turn", "competition_code", "endpoint_turn"]
-        return self._loader.load(ordered, order, batch, tables)
 
     def _record(self, outcome: Refresh, day: date, started_at: datetime) -> None:
         run = self.warehouse.spark.range(1, numPartitions=1).select(
@@ -181,11 +183,5 @@ class DailyJobs:
         self._retry.run(lambda: self.warehouse.table("refresh_runs").append(run, batch))
 
 
-def catch_up_batch(competitions: Sequence[str] | None, day: date) -> str:
-    """The batch name under which ``catch_up`` loads a day; the same in every process."""
-    selection = repr(None if competitions is None else list(competitions))
-    return f"{day.isoformat()}-{hashlib.sha256(selection.encode()).hexdigest()[:16]}"
-
-
 def _turn(column: str, listed: Iterable[str]) -> Column:
     return F.array_position(F.lit(list(listed)).cast("array<string>"), F.col(column))

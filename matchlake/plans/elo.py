@@ -3,63 +3,69 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named
-from matchlake.operators.joins import join_null_safe
+from matchlake.operators.graphs import smallest_connected
+from matchlake.operators.groups import solve_groups
 from matchlake.operators.sides import rated_sides
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import Scratch, materialize
+from matchlake.tasks.elo_updates import (
+    INITIAL_RATING,
+    MIN_MONTHLY_MATCHES,
+    MONTHLY_WEIGHT,
+    rate_teams,
+    surprise,
+)
 
-INITIAL_RATING = 1500.0
-# The rating gap at which the stronger team is expected to score ten times as much.
-RATING_SCALE = 400.0
-# A month moves a rating by this much times the mean surprise, over at least this many matches.
-MONTHLY_WEIGHT = 200.0
-MIN_MONTHLY_MATCHES = 10
-
-_MONTHS_PER_CHECKPOINT = 6
+_RATINGS = "team_id bigint, rating double, peak_rating double, matches_rated bigint"
 
 
 def elo_ratings(raw_matches: DataFrame) -> DataFrame:
     """Each team's final and peak rating. Within a month, all matches use its opening ratings.
 
-    Months depend on each other and so run in sequence, but each is spread over the cluster by
-    team and by pair of teams. Only the list of months is collected.
+    Rating points pass only between teams that chains of matches connect, so each such component
+    is rated on its own: a small one inside a task, a large one by one set of joins per month.
     """
+    matches = rated_sides(raw_matches.where("utc_date IS NOT NULL")).where("team_id < opponent_id")
+    components = smallest_connected(matches, "team_id", "opponent_id")
     pairings = (
-        rated_sides(raw_matches.where("utc_date IS NOT NULL"))
-        .groupBy(*named(month="12 * year(utc_date) + month(utc_date)"), "team_id", "opponent_id")
+        matches.groupBy(*named(month="trunc(date(utc_date), 'MM')"), "team_id", "opponent_id")
         .agg(*named(played="count(*)", score="sum(decode(result, 'WIN', 1D, 'DRAW', 0.5D, 0D))"))
+        .join(components.withColumnRenamed("node", "team_id"), "team_id", "left")
+        .withColumn("component", F.coalesce("smallest", "team_id"))
     )
-    pairings = materialize(pairings.orderBy("month", "team_id", "opponent_id"))
-    teams = materialize(pairings.groupBy("team_id").agg(*named(matches_rated="sum(played)")))
-    # A pairing with itself, without matches, carries a team through the months in which it rests.
-    resting = teams.select("team_id", *named(opponent_id="team_id", played="0L", score="0D"))
-    start = f"double({INITIAL_RATING})"
-    ratings = teams.select("team_id", *named(rating=start, peak_rating=start))
+    return solve_groups(pairings, ["component"], _RATINGS, rate_teams, _rate_by_joins)
 
-    months = sorted(row.month for row in pairings.select("month").distinct().collect())
-    for count, month in enumerate(months, start=1):
-        schedule = pairings.where(f"month = {month}").drop("month").union(resting)
-        ratings = _after_month(ratings, schedule)
-        if count % _MONTHS_PER_CHECKPOINT == 0:
-            ratings = materialize(ratings)
-    return ratings.join(teams, "team_id")
 
+def _rate_by_joins(pairings: DataFrame) -> DataFrame:
+    """Months depend on each other and so run in turn. Only the list of months is collected."""
+    start = f"double({INITIAL_RATING})"
+    ratings = (
+        pairings.select(*named(team_id="explode(array(team_id, opponent_id))"))
+        .distinct()
+        .select("team_id", *named(rating=start, peak_rating=start, matches_rated="0L"))
+    )
+    with Scratch(pairings.sparkSession) as scratch:
+        by_month = scratch.materialize(pairings.hint("rebalance", "month"), "month")
+        for month in sorted(row.month for row in pairings.select("month").distinct().collect()):
+            played = by_month.where(F.col("month") == month)
+            ratings = _after_month(scratch.materialize(ratings), played)
+        return materialize(ratings)
 
-def _after_month(ratings: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Bring both ratings of each pairing together, and hand each team its surprise.
 
-    ``ratings`` is used once only; with a join per side, the plan would double every month.
-    """
-    side = "struct(team_id, rating, peak_rating, played, score)"
-    expected = f"a.played / (1 + power(10, (b.rating - a.rating) / {RATING_SCALE}))"
-    gain = f"{MONTHLY_WEIGHT} * sum(surprise) / greatest(sum(side.played), {MIN_MONTHLY_MATCHES})"
-    rating = f"max(side.rating) + {gain}"
-    return (
-        join_null_safe(schedule, ratings, ["team_id"])
-        .groupBy(*named(low="least(team_id, opponent_id)", high="greatest(team_id, opponent_id)"))
-        .agg(*named(a=f"min({side})", b=f"max({side})"))
-        .selectExpr(f"stack(2, a, a.score - {expected}, b, {expected} - a.score) AS (side, surprise)")
-        .groupBy("side.team_id")
-        .agg(*named(rating=rating, peak_rating=f"greatest(max(side.peak_rating), {rating})"))
+def _after_month(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
+    gains = (
+        pairings.join(ratings.selectExpr("team_id", "rating AS own"), "team_id")
+        .join(ratings.selectExpr("team_id AS opponent_id", "rating AS opponent"), "opponent_id")
+        .withColumn("gain", surprise(*map(F.col, ["score", "played", "own", "opponent"])))
+        .selectExpr("stack(2, team_id, gain, opponent_id, -gain) AS (team_id, gain)", "played")
+    )
+    mean_gain = f"zeroifnull(sum(gain)) / greatest(sum(played), {MIN_MONTHLY_MATCHES})"
+    rating = f"max(rating) + {MONTHLY_WEIGHT} * {mean_gain}"
+    updated = named(
+        rating=rating,
+        peak_rating=f"greatest(max(peak_rating), {rating})",
+        matches_rated="sum(coalesce(matches_rated, played))",
     )
+    return ratings.unionByName(gains, allowMissingColumns=True).groupBy("team_id").agg(*updated)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import last_by, named, struct_of
 from matchlake.functions.football import IS_FINISHED, points_of
-from matchlake.operators.sequences import Following, Previous, Sequences, largest_group
+from matchlake.operators.groups import largest_group
+from matchlake.operators.sequences import Following, Previous, Sequences
 from matchlake.schemas import FEED_ORDER, TRACKED_COLUMNS
 
 _RESULT = ("home_score", "away_score", "winner")

@@ -9,13 +9,14 @@ from matchlake.functions.expressions import named
 from matchlake.functions.football import IS_FINISHED
 from matchlake.operators import sides
 from matchlake.operators.numbering import rank_within
-from matchlake.operators.sequences import RunningSum, Sequences, largest_group
+from matchlake.operators.groups import largest_group, max_group_rows
+from matchlake.operators.sequences import RunningSum, Sequences
 from matchlake.schemas import SEASON_KEY, SEASON_TEAM_KEY
 from matchlake.sources.scratch import materialize
 
 _TABLE_ORDER = ("points", "goal_difference")
 _GROUP_KEY = (*SEASON_KEY, "group_name")
-_GRID_SALTS = 32
+_MAX_GRID_SALTS = 64
 
 
 def season_tables(raw_matches: DataFrame, raw_teams: DataFrame) -> DataFrame:
@@ -49,8 +50,10 @@ def tables_by_matchday(raw_matches: DataFrame) -> DataFrame:
         *named(matches="1", gained="points_earned", margin="bigint(goals_scored) - goals_conceded"),
     )
     # Salting spreads the teams of a very large season over many tasks.
-    teams = played.select(*SEASON_TEAM_KEY, *named(salt=f"pmod(hash(team_id), {_GRID_SALTS})"))
-    every_salt = named(salt=f"explode(sequence(0, {_GRID_SALTS - 1}))")
+    longest = largest_group(played, SEASON_KEY)
+    salts = min(1 + longest // max_group_rows(raw_matches.sparkSession), _MAX_GRID_SALTS)
+    teams = played.select(*SEASON_TEAM_KEY, *named(salt=f"pmod(hash(team_id), {salts})"))
+    every_salt = named(salt=f"explode(sequence(0, {salts - 1}))")
     grid = (
         played.select(*table_key)
         .distinct()
@@ -63,7 +66,6 @@ def tables_by_matchday(raw_matches: DataFrame) -> DataFrame:
         .groupBy(*cell)
         .agg(*named(matches="sum(matches)", gained="sum(gained)", margin="sum(margin)"))
     )
-    longest = largest_group(played, SEASON_KEY)
     totals = (
         Sequences.of(per_matchday, SEASON_TEAM_KEY, ["matchday"], longest)
         .measure(

@@ -13,10 +13,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matchlake.functions.expressions import named, struct_of
-from matchlake.operators.documents import flatten, parse_documents
+from matchlake.functions.expressions import named, sql_text, struct_of
+from matchlake.operators.documents import flatten, parse_documents, position_columns
 from matchlake.operators.numbering import number_rows
-from matchlake.operators.slices import SLICE_KEY, SLICED_ENDPOINTS, slice_rows, winning_documents
+from matchlake.operators.slices import SLICE_KEY, SLICED_ENDPOINTS, winning_documents
 from matchlake.operators.upsert import upserted_rows
 from matchlake.schemas import ENDPOINTS, EXTRACTION_LOG, RAW_TABLES, SNAPSHOT_ORDER, TableSchema
 from matchlake.session import run_together
@@ -34,10 +34,11 @@ class DocumentsRejected(Exception):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many documents a load saw, and how many of them it rejected."""
+    """How many documents a load saw, how many it rejected, and how many records the rest held."""
 
     documents: int
     rejected: int
+    records: int
 
     @property
     def passed(self) -> bool:
@@ -65,6 +66,20 @@ class Retry:
         return step()
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The parsed documents of one load, each with its ``load_order``."""
+
+    name: str
+    documents: DataFrame
+    report: LoadReport
+
+    def of_endpoint(self, endpoint: str) -> DataFrame:
+        """The documents that have something to say about an endpoint's table."""
+        listing = self.documents.where(f"endpoint = '{endpoint}' AND has_list")
+        return listing.select(*SLICE_KEY, "has_list", "load_order", "extracted_at", endpoint)
+
+
 class Loader:
     """Applies documents to the raw tables of a warehouse.
 
@@ -72,91 +87,108 @@ class Loader:
     between two tables is finished by running it again under the same name.
     """
 
-    def __init__(self, warehouse: Warehouse, retry: Retry = Retry()) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        tables: Sequence[TableSchema] = RAW_TABLES,
+        retry: Retry = Retry(),
+    ) -> None:
         self.warehouse = warehouse
+        self.tables = tables
         self.retry = retry
 
     def has_loaded(self, batch: str) -> bool:
-        return all(self.table(schema).has_batch(batch) for schema in RAW_TABLES)
+        return not self._pending(batch)
 
     def load(
-        self,
-        responses: DataFrame,
-        order: Sequence[str] = SNAPSHOT_ORDER,
-        batch: str | None = None,
-        tables: Sequence[TableSchema] = RAW_TABLES,
+        self, responses: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER, batch: str | None = None
     ) -> LoadReport:
         """Apply ``responses`` in ``order``. An invalid one is logged and changes nothing else.
 
         Responses have ``competition_code``, ``endpoint``, ``body`` and ``fetched_at``, which
-        becomes the ``extracted_at`` of all that is written from them. Bodies are parsed once into
-        a scratch table, from which the raw tables are then written side by side.
+        becomes the ``extracted_at`` of all that is written from them.
         """
         batch = batch or uuid.uuid4().hex
-        pending = [schema for schema in tables if not self.table(schema).has_batch(batch)]
-        loaded = [name for name, schema in ENDPOINTS.items() if schema in pending]
-        checked = [n for n, s in ENDPOINTS.items() if s in tables or EXTRACTION_LOG in tables]
-        responses = responses.select(
-            "competition_code", "endpoint", "fetched_at", "body", *named(load_order=struct_of(order))
-        )
-        parsed = parse_documents(responses, checked, payloads=bool(loaded))
-        parsed = parsed.drop(*(set(checked) - set(loaded)))
+        return self.load_batches(responses.withColumn("batch", F.lit(batch)), order, [batch])[0]
+
+    def load_batches(
+        self, responses: DataFrame, order: Sequence[str], names: Sequence[str]
+    ) -> list[LoadReport]:
+        """Do several loads in turn; the column ``batch`` says which one a response belongs to.
 
+        All bodies are parsed once into a scratch table. From there, the tables of each load are
+        written side by side.
+        """
         with Scratch(self.warehouse.spark) as scratch:
-            documents, report = self.retry.run(partial(_stage, scratch, parsed))
-            steps = [partial(self.load_endpoint, documents, name, batch) for name in loaded]
-            if EXTRACTION_LOG in pending:
-                steps.append(partial(self.append_log, documents, batch))
-            run_together(self.warehouse.spark, (partial(self.retry.run, step) for step in steps))
-        log.log(logging.INFO if report.passed else logging.WARNING, "batch %s: %s", batch, report)
-        return report
+            batches = self.retry.run(partial(self._stage, scratch, responses, order, names))
+            for batch in batches:
+                steps = (partial(self._write, table, batch) for table in self._pending(batch.name))
+                run_together(self.warehouse.spark, (partial(self.retry.run, s) for s in steps))
+                level = logging.INFO if batch.report.passed else logging.WARNING
+                log.log(level, "loaded %s: %s", batch.name, batch.report)
+        return [batch.report for batch in batches]
 
     def table(self, schema: TableSchema) -> Table:
         return self.warehouse.raw(schema)
 
-    def load_endpoint(self, documents: DataFrame, endpoint: str, batch: str) -> None:
-        own = documents.where(f"endpoint = '{endpoint}'").select(
-            *SLICE_KEY, "has_list", "load_order", "fetched_at", endpoint
-        )
-        if endpoint in SLICED_ENDPOINTS:
-            self.replace_slices(winning_documents(own, ["load_order"]), endpoint, batch)
-        else:
-            self.upsert(own, endpoint, batch)
-
-    def upsert(self, documents: DataFrame, endpoint: str, batch: str) -> None:
+    def upsert(self, batch: Batch, endpoint: str) -> None:
         schema = ENDPOINTS[endpoint]
         table = self.table(schema)
-        elements = flatten(documents, endpoint, keep=["load_order", "fetched_at"])
-        elements = elements.withColumnRenamed("fetched_at", "extracted_at")
+        elements = flatten(batch.of_endpoint(endpoint), endpoint, ["load_order", "extracted_at"])
         order = ["load_order", "item_index"]
-        table.replace(upserted_rows(table.read(), elements, "id", schema.mutable, order), batch=batch)
+        merged = upserted_rows(table.read(), elements, "id", schema.mutable, order)
+        table.replace(merged, batch=batch.name)
 
-    def replace_slices(self, winners: DataFrame, endpoint: str, batch: str) -> None:
+    def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:
+        """New rows get new ids, which rise with load order and position in the document."""
         table = self.table(ENDPOINTS[endpoint])
-        rows = slice_rows(winners, endpoint, ["load_order"], _greatest_id(table))
-        table.replace(rows, cleared=winners, batch=batch)
+        winners = winning_documents(documents, ["load_order"])
+        entries = flatten(winners, endpoint, ["load_order", "extracted_at"])
+        order = ["load_order", *position_columns(endpoint)]
+        rows = number_rows(entries, order, "id", table.high_water_mark("id"), batch.report.records)
+        table.replace(rows, cleared=documents, batch=batch.name)
 
-    def append_log(self, documents: DataFrame, batch: str) -> None:
+    def append_log(self, batch: Batch) -> None:
         table = self.table(EXTRACTION_LOG)
-        entries = documents.select(
-            "load_order",
-            "competition_code",
-            "endpoint",
-            *named(
-                records_loaded="record_count",
-                status="if(error IS NULL, 'success', 'error')",
-                error_message="error",
-                extracted_at="fetched_at",
-            ),
+        outcome = named(
+            records_loaded="record_count",
+            status="if(error IS NULL, 'success', 'error')",
+            error_message="error",
         )
-        table.append(number_rows(entries, ["load_order"], "id", _greatest_id(table)), batch)
-
-
-def _stage(scratch: Scratch, parsed: DataFrame) -> tuple[DataFrame, LoadReport]:
-    counts = Observation()
-    counted = parsed.observe(counts, *named(documents="count(1)", rejected="count(error)"))
-    return scratch.materialize(counted), LoadReport(**counts.get)
-
-
-def _greatest_id(table: Table) -> int:
-    return table.read().agg(F.max("id")).first()[0] or 0
+        entries = batch.documents.select(
+            "load_order", "competition_code", "endpoint", "extracted_at", *outcome
+        )
+        last_id = table.high_water_mark("id")
+        rows = number_rows(entries, ["load_order"], "id", last_id, batch.report.documents)
+        table.append(rows, batch.name)
+
+    def _pending(self, batch: str) -> list[TableSchema]:
+        return [schema for schema in self.tables if not self.table(schema).has_batch(batch)]
+
+    def _write(self, schema: TableSchema, batch: Batch) -> None:
+        endpoint = next((name for name, table in ENDPOINTS.items() if table == schema), None)
+        if endpoint is None:
+            self.append_log(batch)
+        elif endpoint in SLICED_ENDPOINTS:
+            self.replace_slices(batch, endpoint, batch.of_endpoint(endpoint))
+        else:
+            self.upsert(batch, endpoint)
+
+    def _stage(
+        self, scratch: Scratch, responses: DataFrame, order: Sequence[str], names: Sequence[str]
+    ) -> list[Batch]:
+        loaded = [name for name, schema in ENDPOINTS.items() if schema in self.tables]
+        checked = ENDPOINTS if EXTRACTION_LOG in self.tables else loaded
+        turn = f"array_position(array({', '.join(map(sql_text, names))}), batch) - 1"
+        placed = named(turn=turn, load_order=struct_of(order), extracted_at="fetched_at")
+        responses = responses.select("competition_code", "endpoint", "body", *placed)
+        parsed = parse_documents(responses, checked, payloads=bool(loaded))
+        parsed = parsed.drop(*(name for name in checked if name not in loaded))
+        staged = scratch.materialize(parsed, *(["turn"] if len(names) > 1 else []))
+
+        counts = named(documents="count(*)", rejected="count(error)", records="sum(record_count)")
+        reports = {n: LoadReport(*row) for n, *row in staged.groupBy("turn").agg(*counts).collect()}
+        return [
+            Batch(name, staged.where(f"turn = {n}"), reports.get(n, LoadReport(0, 0, 0)))
+            for n, name in enumerate(names)
+        ]

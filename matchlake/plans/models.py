@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.expressions import named, rounded_mean
 from matchlake.functions.football import IS_FINISHED, WINNER_NAME
 from matchlake.operators import sides
+from matchlake.schemas import ENDPOINTS
 from matchlake.session import run_together
 from matchlake.sources.warehouse import Warehouse
 
@@ -181,8 +182,10 @@ def build_models(raw: Mapping[str, DataFrame], cup: str = WORLD_CUP) -> dict[str
     }
 
 
-def publish(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each model over its previous version and make it queryable by name."""
+def publish_models(warehouse: Warehouse, cup: str = WORLD_CUP) -> dict[str, DataFrame]:
+    """Rebuild the models from the raw tables, replace the stored ones, and register them as views."""
+    raw = {schema.name: warehouse.raw(schema).read() for schema in ENDPOINTS.values()}
+    models = build_models(raw, cup)
 
     def write(name: str) -> DataFrame:
         table = warehouse.table(name, models[name].schema)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from matchlake.functions.expressions import named
 from matchlake.functions.football import DRAW_POINTS, HAS_WINNER, IS_TABLE_STAGE, WIN_POINTS
 from matchlake.operators.joins import join_back
-from matchlake.operators.sequences import RunningSum, Sequences, largest_group
+from matchlake.operators.groups import largest_group
+from matchlake.operators.sequences import RunningSum, Sequences
 from matchlake.operators.sides import match_sides
 from matchlake.plans.integrity import overall_entries
 from matchlake.schemas import SEASON_KEY, SEASON_TEAM_KEY

@@ -15,6 +15,7 @@ from matchlake.operators.checks import (
     unique,
 )
 from matchlake.plans.models import MODELS
+from matchlake.sources.warehouse import Warehouse
 
 CHECKS = (
     unique("stg_matches", "match_id"),
@@ -46,6 +47,14 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     return check_report(models, CHECKS)
 
 
+def store_report(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Run the checks once, keep the outcome as the table ``quality_report``, and return it."""
+    report = quality_report(models)
+    table = warehouse.table("quality_report", report.schema)
+    table.overwrite(report)
+    return table.read()
+
+
 def quality_failures(models: Mapping[str, DataFrame]) -> DataFrame:
     """The model rows behind the failed checks."""
     return offending_rows(models, CHECKS, {name: model.id_column for name, model in MODELS.items()})

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.expressions import first_by, last_by, named, struct_of
 from matchlake.functions.json_values import json_length, json_string, with_json_tree
 from matchlake.operators.documents import flatten, parse_documents, typed_entries
-from matchlake.operators.sequences import Previous, Sequences, largest_group
+from matchlake.operators.groups import largest_group
+from matchlake.operators.sequences import Previous, Sequences
 from matchlake.operators.slices import SLICE_KEY, winning_documents
 from matchlake.schemas import ENDPOINTS, SEASON_KEY, SNAPSHOT_ORDER, TRACKED_COLUMNS
 from matchlake.sources.landing import FILE_KEY

@@ -10,7 +10,7 @@ from matchlake.operators.sides import finished_sides
 from matchlake.plans.merges import merged_sightings
 from matchlake.schemas import RAW_MATCHES
 from matchlake.sources.scratch import Scratch
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.warehouse import Table, Warehouse
 
 TEAM_KEY = ("competition_code", "team_id")
 
@@ -41,24 +41,32 @@ class TeamTotals:
     def rebuild(self, matches: DataFrame) -> None:
         self.table.overwrite(_signed_totals(matches.select("*", *named(sign="1L"))))
 
-    def apply(self, changed_matches: DataFrame, batch: str) -> None:
-        """Take back each match's ``previous`` state, a struct, and add its new one."""
+    def apply(self, matches: Table, merged: DataFrame, batch: str) -> None:
+        """Write ``merged``, the result of an upsert, to ``matches``, and adjust the totals.
+
+        The totals go first, because a retry needs the matches as they were to work out the change.
+        If a run stops between the two writes, the same ``batch`` again does only the second.
+        """
+        with Scratch(self.table.spark) as scratch:
+            merged = scratch.materialize(merged)
+            totals = scratch.materialize(self._adjusted(merged))
+            is_left = "matches_played > 0"
+            self.table.replace(totals.where(is_left), totals.where(f"NOT {is_left}"), batch)
+            matches.replace(merged, batch=batch)
+
+    def _adjusted(self, merged: DataFrame) -> DataFrame:
+        """The affected teams' totals with each match's ``previous`` state swapped for its new."""
         columns = [*FIXTURE_COLUMNS, *RESULT_COLUMNS]
         old, new = struct_of(f"previous.{c} AS {c}" for c in columns), struct_of(columns)
         deltas = _signed_totals(
-            changed_matches.where(f"{old} != {new}")
+            merged.where(f"{old} != {new}")
             .selectExpr(f"stack(2, -1L, {old}, 1L, {new}) AS (sign, match)")
             .select("sign", "match.*")
         )
         stored = self.table.read().select(*TEAM_KEY, *named(stored=struct_of(_CONTRIBUTIONS)))
-        updated = join_null_safe(deltas, stored, TEAM_KEY, "left").select(
+        return join_null_safe(deltas, stored, TEAM_KEY, "left").select(
             *TEAM_KEY, *named(**{t: f"{t} + coalesce(stored.{t}, 0)" for t in _CONTRIBUTIONS})
         )
-        with Scratch(self.table.spark) as scratch:
-            updated = scratch.materialize(updated)
-            self.table.replace(
-                updated.where("matches_played > 0"), updated.where("matches_played = 0"), batch
-            )
 
 
 def current_totals(warehouse: Warehouse) -> TeamTotals:
@@ -70,15 +78,10 @@ def current_totals(warehouse: Warehouse) -> TeamTotals:
 
 
 def merge_into_totals(warehouse: Warehouse, feed: DataFrame, batch: str) -> None:
-    """Upsert a batch of sightings and adjust the totals by what it changed.
-
-    The totals go first, because they need the matches as they were. If the run stops between the
-    two writes, running it again under the same ``batch`` name does only the second.
-    """
+    """Upsert a batch of sightings and adjust the totals by what it changed."""
     matches = warehouse.raw(RAW_MATCHES)
     merged = merged_sightings(matches.read(), feed, "match_id", RAW_MATCHES.mutable)
-    current_totals(warehouse).apply(merged, batch)
-    matches.replace(merged, batch=batch)
+    current_totals(warehouse).apply(matches, merged, batch)
 
 
 def changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.functions.expressions import named, sql_timestamp
 from matchlake.operators.batches import split_by_range
 from matchlake.plans import merges, setup, totals
-from matchlake.plans.daily import DailyJobs, catch_up_batch, utc_now
+from matchlake.plans.daily import DailyJobs, utc_now
 from matchlake.plans.load import Loader
-from matchlake.plans.models import in_league_order
+from matchlake.plans.models import in_league_order, publish_models
 from matchlake.queries._inputs import new_landing_zone, new_warehouse, read_responses
 from matchlake.schemas import (
     API_SNAPSHOTS,
@@ -27,7 +27,6 @@ from matchlake.schemas import (
 )
 from matchlake.sources.landing import fetched_on
 from matchlake.sources.tables import read_raw_tables, read_table
-from matchlake.sources.warehouse import Warehouse
 
 _FEED_BATCHES = 2
 
@@ -87,13 +86,10 @@ def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: load day by day, stop the last day after two tables, and start again."""
     jobs = DailyJobs(new_landing_zone(spark), new_warehouse(spark, data_dir, *RAW_TABLES))
     days = _fetch_days(spark, data_dir)
-    if days:
-        jobs.land(read_responses(spark, data_dir))
-        jobs.catch_up(None, days[:-1])
-        stopped = catch_up_batch(None, days[-1])
-        jobs.load_day(None, days[-1], batch=stopped, tables=[RAW_MATCHES, RAW_STANDINGS])
-        jobs = DailyJobs(jobs.landing, Warehouse(spark, jobs.warehouse.root))
-        jobs.catch_up(None, days)
+    jobs.land(read_responses(spark, data_dir))
+    jobs.catch_up(None, days[:-1])
+    DailyJobs(jobs.landing, jobs.warehouse, [RAW_MATCHES, RAW_STANDINGS]).catch_up(None, days)
+    DailyJobs(jobs.landing, jobs.warehouse).catch_up(None, days)
     return _raw_counts(jobs, last_extracted_at="max(extracted_at)")
 
 
@@ -102,7 +98,7 @@ def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = DailyJobs(new_landing_zone(spark), new_warehouse(spark, data_dir))
     jobs.land(read_responses(spark, data_dir))
     jobs.replay()
-    return jobs.publish_models()["match_facts"]
+    return publish_models(jobs.warehouse)["match_facts"]
 
 
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +134,7 @@ def incremental_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, data_dir: str, table: TableSchema) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, table)
-    Loader(warehouse).load(read_responses(spark, data_dir), tables=[table])
+    Loader(warehouse, [table]).load(read_responses(spark, data_dir))
     return warehouse.raw(table).read()
 
 

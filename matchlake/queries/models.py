@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans import models, quality
 from matchlake.queries._inputs import new_warehouse
-from matchlake.schemas import RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
+from matchlake.schemas import ENDPOINTS, RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
 from matchlake.sources.tables import read_raw_tables, read_table
 
 
@@ -47,15 +47,19 @@ def cup_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all seven models under their names, and describe what was published."""
-    built = models.build_models(read_raw_tables(spark, data_dir))
-    return models.describe_models(models.publish(new_warehouse(spark, data_dir), built))
+    warehouse = new_warehouse(spark, data_dir, *ENDPOINTS.values())
+    return models.describe_models(models.publish_models(warehouse))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of every declared data check."""
-    return quality.quality_report(models.build_models(read_raw_tables(spark, data_dir)))
+    return quality.quality_report(_models(spark, data_dir))
 
 
 def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows that offend a data check, for repair."""
-    return quality.quality_failures(models.build_models(read_raw_tables(spark, data_dir)))
+    return quality.quality_failures(_models(spark, data_dir))
+
+
+def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return models.build_models(read_raw_tables(spark, data_dir, ENDPOINTS.values()))

@@ -1,4 +1,4 @@
--- uses: valid_documents, entries
+-- uses: valid_documents, entry_payloads
 SELECT snapshot_id, item_index, (entry ->> 'id')::BIGINT AS id, competition_code,
        entry ->> '$.competition.name' AS competition_name,
        (entry ->> '$.season.id')::BIGINT AS season_id,
@@ -13,6 +13,6 @@ SELECT snapshot_id, item_index, (entry ->> 'id')::BIGINT AS id, competition_code
        entry ->> '$.awayTeam.name' AS away_team_name,
        (entry ->> '$.score.fullTime.home')::INT AS home_score,
        (entry ->> '$.score.fullTime.away')::INT AS away_score,
-       entry ->> '$.score.winner' AS winner, entry::VARCHAR AS raw_payload
-FROM valid_documents JOIN entries USING (snapshot_id, endpoint)
+       entry ->> '$.score.winner' AS winner, raw_payload
+FROM valid_documents JOIN entry_payloads USING (snapshot_id, endpoint)
 WHERE endpoint = 'matches'

@@ -1,9 +1,9 @@
--- uses: valid_documents, entries
+-- uses: valid_documents, entry_payloads
 SELECT snapshot_id, item_index, (entry ->> 'id')::BIGINT AS id, competition_code,
        entry ->> 'name' AS name, entry ->> 'shortName' AS short_name, entry ->> 'tla' AS tla,
        entry ->> 'crest' AS crest_url, entry ->> 'address' AS address,
        entry ->> 'website' AS website, (entry ->> 'founded')::INT AS founded,
        entry ->> 'clubColors' AS club_colors, entry ->> 'venue' AS venue,
-       entry::VARCHAR AS raw_payload
-FROM valid_documents JOIN entries USING (snapshot_id, endpoint)
+       raw_payload
+FROM valid_documents JOIN entry_payloads USING (snapshot_id, endpoint)
 WHERE endpoint = 'teams'

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import first_by, named
-from matchlake.operators.sequences import Sequences, largest_group
+from matchlake.operators.groups import largest_group
+from matchlake.operators.sequences import Sequences
 from matchlake.schemas import API_SNAPSHOTS, SNAPSHOT_ORDER
 from matchlake.sources.landing import FILE_KEY, as_files
 from matchlake.sources.warehouse import Warehouse

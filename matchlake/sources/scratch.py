@@ -52,9 +52,9 @@ class Scratch:
         self._shared = Folder(spark, shared_folder(spark))
         self._name = _unique_name("scratch")
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         path = self._shared.child(f"{self._name}/{uuid.uuid4().hex}")
-        return _write_and_read(self._spark, rows, path)
+        return _write_and_read(self._spark, rows, path, *partition_by)
 
     def __enter__(self) -> Scratch:
         return self
@@ -67,6 +67,8 @@ def _unique_name(purpose: str) -> str:
     return f"matchlake-{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, *partition_by: str
+) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

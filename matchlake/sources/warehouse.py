@@ -78,6 +78,13 @@ class Table:
         changed = [v for v in live if v.kind == _CHANGED]
         return self._with_changes(rows, changed) if changed else rows
 
+    def high_water_mark(self, column: str) -> int:
+        """The greatest value written to an integer column, 0 if none; replaced rows may count."""
+        live = self._live_versions()
+        rows = self._scan(live, self._schema) if live else self._unwritten()
+        top = rows.select(column).orderBy(F.desc(column)).first()
+        return 0 if top is None or top[0] is None else top[0]
+
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         self._write(_WHOLE, self._conform(rows), batch)
 
@@ -152,12 +159,11 @@ class Table:
         schema = StructType(list(rows.schema)).add("_present", "boolean").add("_version", "integer")
         changes = self._scan(versions, schema)
         newest = changes.groupBy(self.key).agg(*named(_newest="max(_version)"))
-        everything = rows.select("*", *named(_present="true", _version="0")).unionByName(changes)
-        return (
-            join_null_safe(everything.where("_present"), newest, self.key, "left")
-            .where("_version = coalesce(_newest, 0)")
-            .drop("_present", "_version", "_newest")
+        written = rows.withColumn("_version", F.lit(0)).union(
+            changes.where("_present").drop("_present")
         )
+        current = join_null_safe(written, newest, self.key, "left_anti", "_version < _newest")
+        return current.drop("_version")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self._schema.toNullable()) if self._schema else rows

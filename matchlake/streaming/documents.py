@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from matchlake.functions.expressions import named
 from matchlake.operators.documents import flatten, parse_documents
 from matchlake.operators.joins import join_null_safe
 from matchlake.operators.slices import winning_documents
 from matchlake.operators.upsert import FIRST_SEEN, LAST_SEEN
-from matchlake.plans.load import Loader
+from matchlake.plans.load import Batch, Loader
 from matchlake.schemas import (
     API_SNAPSHOTS,
     RAW_MATCHES,
@@ -47,19 +48,19 @@ class _AnyOrderLoader(Loader):
         columns = f"{schema.ddl}, {FIRST_SEEN} {_ELEMENT_ORDER}, {LAST_SEEN} {_ELEMENT_ORDER}"
         return self.warehouse.table(schema.name, columns, schema.key)
 
-    def replace_slices(self, winners: DataFrame, endpoint: str, batch: str) -> None:
+    def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:
         # Kept apart from the rows, because an emptied slice has none to remember its document.
         sources = self.warehouse.table(
             f"{endpoint}_slice_sources",
-            f"competition_code string, season_id bigint, load_order {_LOAD_ORDER}",
+            f"competition_code string, season_id bigint, newest {_LOAD_ORDER}",
             SEASON_KEY,
         )
-        current = sources.read().withColumnRenamed("load_order", "stored_order")
-        newer = join_null_safe(winners, current, SEASON_KEY, "left").where(
-            "coalesce(load_order >= stored_order, true)"
-        )
-        super().replace_slices(newer, endpoint, batch)
-        sources.replace(newer, batch=batch)
+        is_outdated = "load_order < newest"
+        recent = join_null_safe(documents, sources.read(), SEASON_KEY, "left_anti", is_outdated)
+        # This goes first, because a retry does not come here again once the rows are written.
+        newest = recent.groupBy(*SEASON_KEY).agg(*named(newest="max(load_order)"))
+        sources.replace(newest, batch=batch.name)
+        super().replace_slices(batch, endpoint, recent)
 
 
 class CurrentStandings(StreamJob):

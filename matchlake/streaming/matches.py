@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import last_by, named, struct_of
 from matchlake.functions.football import IS_FINISHED
-from matchlake.operators.sequences import Previous, Sequences, largest_group
+from matchlake.operators.batches import first_deliveries
+from matchlake.operators.groups import largest_group
+from matchlake.operators.sequences import Previous, Sequences
 from matchlake.operators.upsert import FIRST_SEEN, LAST_SEEN, upserted_rows
 from matchlake.plans.models import stage_matches, stage_teams, with_team_badges
 from matchlake.plans.totals import FIXTURE_COLUMNS, RESULT_COLUMNS, TeamTotals
@@ -17,12 +19,15 @@ from matchlake.streaming.job import StreamJob
 
 
 class Scoreboard(StreamJob):
-    """The newest state of every match, and when and how often it was seen."""
+    """The newest state of every match, and when and how often it was seen.
+
+    Every sighting is taken as a scoreboard row of its own. Such rows can be merged in any order.
+    """
 
     name = "scoreboard"
     source = MATCH_FEED
-    is_stateful = True
 
+    _SHOWN = ("competition_code", "utc_date", *RESULT_COLUMNS)
     _SCHEMA = """match_id bigint, competition_code string, utc_date timestamp_ntz, status string,
         home_score int, away_score int, winner string, last_feed_id bigint,
         first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, first_finished_at timestamp_ntz,
@@ -31,30 +36,40 @@ class Scoreboard(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._table = warehouse.table(self.name, self._SCHEMA, ["match_id"])
+        self._counted = warehouse.table(f"{self.name}_counted", "feed_id bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        shown = ["competition_code", "utc_date", *RESULT_COLUMNS]
-        return (
-            stream.select("match_id", *FEED_ORDER, *shown)
-            .dropDuplicates(["feed_id"])
-            .groupBy("match_id")
-            .agg(
-                *named(
-                    newest=last_by([*shown, "feed_id AS last_feed_id"], FEED_ORDER),
-                    first_seen_at="min(fetched_at)",
-                    last_seen_at="max(fetched_at)",
-                    first_finished_at=f"min(if({IS_FINISHED}, fetched_at, NULL))",
-                    sightings="count(*)",
-                )
-            )
-        )
+        return stream.select("match_id", *FEED_ORDER, *self._SHOWN)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self._table.replace(rows.select("*", "newest.*"), batch=batch)
+        with Scratch(self.spark) as scratch:
+            new = scratch.materialize(first_deliveries(rows, self._counted.read(), "feed_id"))
+            # The ids go last: until they are written, a retry finds the same sightings new.
+            self._table.replace(self._merged(new), batch=batch)
+            self._counted.append(new, batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _merged(self, sightings: DataFrame) -> DataFrame:
+        stored = self._table.read().join(sightings.select("match_id").distinct(), "match_id", "semi")
+        single = named(
+            last_feed_id="feed_id",
+            first_seen_at="fetched_at",
+            last_seen_at="fetched_at",
+            first_finished_at=f"if({IS_FINISHED}, fetched_at, NULL)",
+            sightings="1L",
+        )
+        merged = named(
+            newest=last_by([*self._SHOWN, "last_feed_id"], ["last_seen_at", "last_feed_id"]),
+            first_seen_at="min(first_seen_at)",
+            last_seen_at="max(last_seen_at)",
+            first_finished_at="min(first_finished_at)",
+            sightings="sum(sightings)",
+        )
+        rows = sightings.select("match_id", *self._SHOWN, *single).unionByName(stored)
+        return rows.groupBy("match_id").agg(*merged).select("*", "newest.*")
+
 
 class LiveTotals(StreamJob):
     """Every competition's team totals. A result that is corrected or reopened is taken back."""
@@ -77,11 +92,7 @@ class LiveTotals(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         merged = upserted_rows(self._matches.read(), rows, "match_id", RESULT_COLUMNS, FEED_ORDER)
-        with Scratch(self.spark) as scratch:
-            merged = scratch.materialize(merged)
-            # The totals go first: a retry needs the matches as they were to work out the change.
-            self._totals.apply(merged, batch)
-            self._matches.replace(merged, batch=batch)
+        self._totals.apply(self._matches, merged, batch)
 
     def read(self) -> DataFrame:
         return self._totals.table.read()
@@ -92,7 +103,6 @@ class SightingFacts(StreamJob):
 
     name = "sighting_facts"
     source = MATCH_FEED
-    is_stateful = True
 
     _SCHEMA = """feed_id bigint, match_id bigint, competition_code string, match_date timestamp_ntz,
         status string, home_team_id bigint, home_team_tla string, home_team_crest string,
@@ -106,12 +116,12 @@ class SightingFacts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         staged = stage_matches(stream)
-        needed = [column for column in staged.columns if column in self._table.columns]
-        return staged.select(*needed).dropDuplicates(["feed_id"])
+        return staged.select(*(column for column in staged.columns if column in self._table.columns))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
+        new = first_deliveries(rows, self._table.read(), "feed_id")
         teams = stage_teams(self.warehouse.raw(RAW_TEAMS).read())
-        self._table.append(with_team_badges(rows, teams), batch)
+        self._table.append(with_team_badges(new, teams), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,4 +1,4 @@
-"""Solve the Colley equations of one season that is small enough for a single task."""
+"""Solve the Colley equations of whole seasons that are small enough for a single task."""
 
 from __future__ import annotations
 
@@ -9,12 +9,16 @@ import pyarrow as pa
 MAX_RESIDUAL = 1e-8
 
 
-def rate_season(pairings: pa.Table) -> pa.Table:
-    """One row per team from one row per team and opponent, by conjugate gradients."""
-    team_ids, first_rows, team = np.unique(
-        pairings["team_id"].to_numpy(), return_index=True, return_inverse=True
-    )
-    opponent = np.searchsorted(team_ids, pairings["opponent_id"].to_numpy())
+def rate_seasons(pairings: pa.Table) -> pa.Table:
+    """One row per team from one row per team and opponent, by conjugate gradients.
+
+    No equation links two seasons, so all of them are solved at once as one system.
+    """
+    codes = pairings["competition_code"].combine_chunks().dictionary_encode().indices.to_numpy()
+    season = _number_pairs(codes, pairings["season_id"].to_numpy())
+    both_ids = np.concatenate([pairings["team_id"].to_numpy(), pairings["opponent_id"].to_numpy()])
+    team, opponent = np.split(_number_pairs(np.tile(season, 2), both_ids), 2)
+    first_rows = np.unique(team, return_index=True)[1]
     meetings = pairings["played"].to_numpy()
     played, wins, losses = (
         np.bincount(team, pairings[column].to_numpy()).astype(np.int64)
@@ -25,7 +29,7 @@ def rate_season(pairings: pa.Table) -> pa.Table:
         return np.bincount(team, meetings * values[opponent])
 
     diagonal = 2.0 + played
-    rating = np.full(len(team_ids), 0.5)
+    rating = np.full(len(first_rows), 0.5)
     residual = (wins - losses) / 2
     direction = residual / diagonal
     while np.abs(residual).max() > MAX_RESIDUAL:
@@ -39,3 +43,10 @@ def rate_season(pairings: pa.Table) -> pa.Table:
     values = [played, wins, losses, rating, over_opponents(rating) / played]
     names = [*keys.column_names, "played", "wins", "losses", "rating", "schedule_strength"]
     return pa.table([*keys.columns, *values], names=names)
+
+
+def _number_pairs(small: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of a small non-negative integer and an id from 0."""
+    distinct_ids, id_numbers = np.unique(ids, return_inverse=True)
+    pairs = small.astype(np.int64) * len(distinct_ids) + id_numbers
+    return np.unique(pairs, return_inverse=True)[1]
