@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, sql_text
 from matchlake.operators.joins import join_back
@@ -56,7 +55,7 @@ def check_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
     """
     suspects = _suspects(models, dict(enumerate(checks)))
     rule = _described(checks, "rule")
-    failures = f"CASE {rule} WHEN 'not_null' THEN count WHEN 'unique' THEN int(count > 1) ELSE 1 END"
+    failures = f"decode({rule}, 'not_null', count, 'unique', int(count > 1), 1)"
     found = suspects.groupBy("check", "value").count().select("check", *named(failures=failures))
     every_check = suspects.sparkSession.range(len(checks), numPartitions=1).select(
         *named(check="int(id)", failures="0L")

@@ -12,7 +12,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ _SAMPLES_PER_BLOCK = 16
 # Blocks grow beyond the setting rather than exceed this number, which bounds the broadcast cuts.
 _MAX_BLOCKS = 50_000
 
-_BLOCK = "_block"
+_BLOCK, _IS_CUT = "_block", "_is_cut"
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
 
@@ -172,7 +171,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_BLOCK)
+        return self._rows.drop(_BLOCK, _IS_CUT)
 
     def measure(self, **measures: Measure) -> Sequences:
         """Add one new column per measure. Chained calls share one shuffle."""
@@ -182,16 +181,20 @@ class Sequences:
         )
         return replace(self, _rows=self._carry_over(rows, measures) if self.is_split else rows)
 
-    def number_runs(self, columns: Sequence[str], name: str) -> Sequences:
-        """Number, from 1, each key's runs of consecutive rows that are equal in ``columns``."""
+    def number_runs(self, columns: Sequence[str], name: str, **also: Measure) -> Sequences:
+        """Number, from 1, each key's runs of consecutive rows that are equal in ``columns``.
+
+        Measures given as ``also`` are taken in the same pass.
+        """
         starts_run = f"CAST(NOT (_before <=> {struct_of(columns)}) AS int)"
-        runs = self.measure(_before=Previous(*columns)).measure(**{name: RunningSum(starts_run)})
+        compared = self.measure(_before=Previous(*columns), **also)
+        runs = compared.measure(**{name: RunningSum(starts_run)})
         return replace(runs, _rows=runs._rows.drop("_before"))
 
     def _carry_over(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         block_key, order = [*self.keys, _BLOCK], F.struct(*self.order)
         summaries = (
-            rows.where(f"{_BLOCK} IS NOT NULL")
+            rows.where(_IS_CUT)
             .groupBy(block_key)
             .agg(*(m.summary(F.col(name), order).alias(name) for name, m in measures.items()))
         )
@@ -212,25 +215,23 @@ def _window(partition: Sequence[str], order: Sequence[str], measure: Measure) ->
 
 
 def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's block number, which rises with the order; null for keys that are not cut."""
-    spark = rows.sparkSession
-    block_rows = max(max_group_rows(spark), rows.count() // _MAX_BLOCKS, _SAMPLES_PER_BLOCK)
-    place = struct_of(order)
-    cuts = (
+    """Add whether a row's key is cut at all, and its block number, which rises with the order."""
+    least_rows = max(max_group_rows(rows.sparkSession), _SAMPLES_PER_BLOCK)
+    block_rows, place = max(least_rows, rows.count() // _MAX_BLOCKS), struct_of(order)
+    cuts = materialize(
         rows.select(*keys, *named(_place=place))
         .sample(_SAMPLES_PER_BLOCK / block_rows, seed=0)
         .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
         .where(f"_nth % {_SAMPLES_PER_BLOCK} = 0")
         .groupBy(*keys)
-        .agg(*named(_cuts="sort_array(collect_list(_place))", **{_BLOCK: "0"}))
-        .toArrow()
+        .agg(*named(_cuts="sort_array(collect_list(_place))"))
+    )
+    most_cuts = cuts.selectExpr("zeroifnull(max(size(_cuts)))").first()[0]
+    blocks = join_null_safe(rows, F.broadcast(cuts), keys, "left").select(
+        "*", *named(**{_IS_CUT: "_cuts IS NOT NULL", _BLOCK: "0"})
     )
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py() or 0
-    schema = rows.select(*keys, *named(_cuts=f"array({place})", **{_BLOCK: "0"})).schema
-    blocks = join_null_safe(rows, F.broadcast(spark.createDataFrame(cuts, schema)), keys, "left")
     # A binary search for the number of cuts before the row, unrolled so that it is compiled.
     for bit in reversed(range(most_cuts.bit_length())):
-        further = f"{_BLOCK} + {1 << bit}"
-        step = f"if(get(_cuts, {further} - 1) < {place}, {further}, {_BLOCK})"
-        blocks = blocks.withColumn(_BLOCK, F.expr(step))
+        is_beyond = f"get(_cuts, {_BLOCK} + {(1 << bit) - 1}) < {place}"
+        blocks = blocks.withColumn(_BLOCK, F.expr(f"{_BLOCK} + if({is_beyond}, {1 << bit}, 0)"))
     return blocks.drop("_cuts")

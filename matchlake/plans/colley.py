@@ -37,8 +37,11 @@ def colley_ratings(raw_matches: DataFrame) -> DataFrame:
 def _rate_by_joins(pairings: DataFrame) -> DataFrame:
     record = {column: f"sum({column})" for column in ("played", "wins", "losses")}
     team = [*SEASON_TEAM_KEY, *record]
-    start = named(rating="0.5D", residual="(wins - losses) / 2", direction="residual / (2 + played)")
-    state = materialize(pairings.groupBy(*SEASON_TEAM_KEY).agg(*named(**record)).select("*", *start))
+    start = named(
+        rating="0.5D", residual="(wins - losses) / 2", direction="residual / (2 + played)"
+    )
+    records = pairings.groupBy(*SEASON_TEAM_KEY).agg(*named(**record))
+    state = materialize(records.select("*", *start))
 
     def weighted(a: str, b: str) -> str:
         return f"sum({a} * {b} / (2 + played))"

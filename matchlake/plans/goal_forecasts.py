@@ -39,11 +39,11 @@ class GoalsModel:
         played = match_sides(scored).where("team_id IS NOT NULL")
 
         def strengths(against: DataFrame) -> DataFrame:
-            due_for = f"sum({_by_venue(home_goals, away_goals)} * opponent_leakiness)"
-            due_against = f"sum({_by_venue(away_goals, home_goals)} * opponent_attack)"
+            due_for = f"{_by_venue(home_goals, away_goals)} * opponent_leakiness"
+            due_against = f"{_by_venue(away_goals, home_goals)} * opponent_attack"
             ratios = named(
-                attack=f"({_PRIOR_GOALS} + sum(goals_scored)) / ({_PRIOR_GOALS} + {due_for})",
-                leakiness=f"({_PRIOR_GOALS} + sum(goals_conceded)) / ({_PRIOR_GOALS} + {due_against})",
+                attack=_shrunk_ratio("goals_scored", due_for),
+                leakiness=_shrunk_ratio("goals_conceded", due_against),
             )
             return materialize(against.groupBy("team_id").agg(*ratios))
 
@@ -54,8 +54,10 @@ class GoalsModel:
 
     def predict(self, sides: DataFrame) -> DataFrame:
         """Add ``expected_goals`` to match sides, from their teams and venue alone."""
-        known = _with_strengths(_with_strengths(sides, self.strengths, "team"), self.strengths, "opponent")
-        expected = f"{_by_venue(self.home_goals, self.away_goals)} * team_attack * opponent_leakiness"
+        known = _with_strengths(sides, self.strengths, "team")
+        known = _with_strengths(known, self.strengths, "opponent")
+        average = _by_venue(self.home_goals, self.away_goals)
+        expected = f"{average} * team_attack * opponent_leakiness"
         return known.select(*sides.columns, *named(expected_goals=expected))
 
 
@@ -72,6 +74,10 @@ def forecast_goals(raw_matches: DataFrame, cut_off: datetime) -> DataFrame:
     )
 
 
+def _shrunk_ratio(goals: str, due: str) -> str:
+    return f"({_PRIOR_GOALS} + sum({goals})) / ({_PRIOR_GOALS} + sum({due}))"
+
+
 def _by_venue(at_home: float, away: float) -> str:
     return f"if(home_away = 'HOME', {at_home}D, {away}D)"
 

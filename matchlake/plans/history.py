@@ -107,8 +107,7 @@ def _versions(feed: DataFrame, id_column: str, tracked: Sequence[str]) -> DataFr
     valid_to = f"{last_by(['after'], FEED_ORDER)}.after.fetched_at"
     return (
         sightings_in_order(feed, id_column, tracked)
-        .measure(after=Following("fetched_at"))
-        .number_runs(tracked, "run")
+        .number_runs(tracked, "run", after=Following("fetched_at"))
         .rows.groupBy(id_column, *named(version_no="int(run)"), *tracked)
         .agg(
             *named(

@@ -164,7 +164,8 @@ def team_summary(
 
 def in_league_order(summary: DataFrame) -> DataFrame:
     """Most points first, then best goal difference; id and name make the order repeatable."""
-    return summary.orderBy(F.desc("total_points"), F.desc("goal_difference"), "team_id", "team_name")
+    best_first = F.desc("total_points"), F.desc("goal_difference")
+    return summary.orderBy(*best_first, "team_id", "team_name")
 
 
 def build_models(raw: Mapping[str, DataFrame], cup: str = WORLD_CUP) -> dict[str, DataFrame]:
@@ -183,7 +184,7 @@ def build_models(raw: Mapping[str, DataFrame], cup: str = WORLD_CUP) -> dict[str
 
 
 def publish_models(warehouse: Warehouse, cup: str = WORLD_CUP) -> dict[str, DataFrame]:
-    """Rebuild the models from the raw tables, replace the stored ones, and register them as views."""
+    """Rebuild the models from the raw tables, store them over the old ones, and register views."""
     raw = {schema.name: warehouse.raw(schema).read() for schema in ENDPOINTS.values()}
     models = build_models(raw, cup)
 

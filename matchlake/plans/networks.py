@@ -27,7 +27,8 @@ def team_components(raw_matches: DataFrame, raw_teams: DataFrame) -> DataFrame:
     members = teams.join(linked, "team_id", "left").select(
         "team_id", *named(component_id="coalesce(component_id, team_id)")
     )
-    return join_back(members, linked.groupBy("component_id").count(), ["component_id"], "left").select(
+    others = linked.groupBy("component_id").count()
+    return join_back(members, others, ["component_id"], "left").select(
         *members.columns, *named(component_size="1 + coalesce(count, 0)")
     )
 

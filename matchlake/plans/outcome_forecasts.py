@@ -69,7 +69,7 @@ class OutcomeModel:
             *named(label="int(id)", features=f"array_repeat(0D, {len(_EVIDENCE) + 1})", count="1L")
         )
         examples = materialize(histogram.union(prior)).coalesce(1)
-        learner = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-3, tol=1e-4)
+        learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
         return cls(records, learner.fit(_vectorized(examples)))
 
     def save(self, folder: str) -> None:
@@ -87,7 +87,10 @@ class OutcomeModel:
         featured = _vectorized(_with_features(matches, self.records, in_records=False))
         scored = self.regression.transform(featured).withColumn("p", vector_to_array("probability"))
         spare = 1 - len(_PROBABILITIES) * _LEAST_PROBABILITY
-        floored = {n: f"{_LEAST_PROBABILITY} + {spare} * p[{i}]" for i, n in enumerate(_PROBABILITIES)}
+        floored = {
+            name: f"{_LEAST_PROBABILITY} + {spare} * p[{label}]"
+            for label, name in enumerate(_PROBABILITIES)
+        }
         return scored.select(*matches.columns, *named(**floored))
 
 

@@ -13,7 +13,9 @@ from matchlake.session import run_together
 from matchlake.sources.warehouse import Table, Warehouse
 
 
-def create_raw_tables(warehouse: Warehouse, existing: Mapping[str, DataFrame] | None = None) -> None:
+def create_raw_tables(
+    warehouse: Warehouse, existing: Mapping[str, DataFrame] | None = None
+) -> None:
     """Create the raw tables that are missing; tables that exist are left as they are.
 
     A new table is filled from the ``existing`` rows of its name, which must have the declared

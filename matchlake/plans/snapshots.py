@@ -25,7 +25,9 @@ def describe_files(files: DataFrame) -> DataFrame:
     return with_json_tree(files, "body").select(
         *FILE_KEY,
         "is_object",
-        *named(body_code=json_string("competition.code"), list_length=f"CASE endpoint {lengths} END"),
+        *named(
+            body_code=json_string("competition.code"), list_length=f"CASE endpoint {lengths} END"
+        ),
     )
 
 

@@ -21,4 +21,5 @@ def new_landing_zone(spark: SparkSession) -> LandingZone:
 
 def new_warehouse(spark: SparkSession, data_dir: str, *stored: TableSchema) -> Warehouse:
     """A warehouse in which the ``stored`` tables start from the input tables of the same name."""
-    return Warehouse(spark, new_folder(spark, "warehouse"), read_raw_tables(spark, data_dir, stored))
+    initial = read_raw_tables(spark, data_dir, stored)
+    return Warehouse(spark, new_folder(spark, "warehouse"), initial)

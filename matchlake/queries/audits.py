@@ -111,4 +111,5 @@ def approx_result_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and estimated distinct counts of every raw column but the payloads."""
     tables = read_raw_tables(spark, data_dir, ENDPOINTS.values())
-    return estimates.column_profile({name: rows.drop("raw_payload") for name, rows in tables.items()})
+    profiled = {name: rows.drop("raw_payload") for name, rows in tables.items()}
+    return estimates.column_profile(profiled)

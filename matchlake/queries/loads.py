@@ -122,7 +122,7 @@ def merge_match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the match feed batch by batch, keeping team totals current; returns those that moved."""
+    """Merge the match feed in batches, keeping team totals current; returns those that moved."""
     warehouse = new_warehouse(spark, data_dir, RAW_MATCHES)
     stored = totals.current_totals(warehouse).table
     before = stored.read()

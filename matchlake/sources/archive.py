@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import first_by, named
 from matchlake.operators.groups import largest_group
+from matchlake.operators.joins import join_back
 from matchlake.operators.sequences import Sequences
 from matchlake.schemas import API_SNAPSHOTS, SNAPSHOT_ORDER
 from matchlake.sources.landing import FILE_KEY, as_files
@@ -44,7 +45,7 @@ class DailyArchive:
 def compact(responses: DataFrame) -> DataFrame:
     """One row, with one body, per run of identical bodies from a competition and endpoint.
 
-    Runs are found on SHA-256 digests, so that only the bodies that are kept are ever moved.
+    Runs are found on SHA-256 digests, so that no body is sorted or compared.
     """
     digests = responses.select(*_SERIES, *SNAPSHOT_ORDER, *named(digest="sha2(body, 256)"))
     runs = (
@@ -60,6 +61,6 @@ def compact(responses: DataFrame) -> DataFrame:
             )
         )
     )
-    # Bodies compress a hundredfold, so their size on disk must not tempt Spark to broadcast them.
-    bodies = responses.select("snapshot_id", "body")
-    return runs.drop("run").hint("shuffle_hash").join(bodies, "snapshot_id")
+    return join_back(responses.select("snapshot_id", "body"), runs, ["snapshot_id"]).select(
+        "snapshot_id", *_SERIES, "first_fetched_at", "last_fetched_at", "copies", "body"
+    )

@@ -11,19 +11,23 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own = self._hadoop_path(self.path)
+        self._files = self._own.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def uri(self) -> str:
         """The path with its scheme and authority, so that it means the same on every machine."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+        return self._files.makeQualified(self._own).toString()
 
-    def finished_children(self) -> list[str]:
-        """Names of the subfolders into which a Spark write has completed."""
-        markers = self._files.globStatus(self._hadoop_path(self.child("*/_SUCCESS")))
-        return [marker.getPath().toString().split("/")[-2] for marker in markers or []]
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        entries = self._files.listStatus(self._own) if self._files.exists(self._own) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.child(name)))
 
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import last_by, named, sql_timestamp
+from matchlake.operators.joins import join_back
 from matchlake.schemas import ENDPOINTS, SNAPSHOT_ORDER
 from matchlake.sources.folders import Folder
 from matchlake.tasks import landing_files
@@ -44,11 +45,10 @@ def last_per_file(responses: DataFrame) -> DataFrame:
 
 
 def as_files(responses: DataFrame) -> DataFrame:
-    """The responses that no rerun overwrites. They are chosen without moving any body."""
+    """The responses that no rerun overwrites. The choice is made without reading any body."""
     chosen = last_per_file(responses).select("snapshot_id")
-    return responses.join(chosen, "snapshot_id", "left_semi").withColumn(
-        "snapshot_date", F.to_date("fetched_at")
-    )
+    files = join_back(responses, chosen, ["snapshot_id"], "left_semi")
+    return files.withColumn("snapshot_date", F.to_date("fetched_at"))
 
 
 class LandingZone:

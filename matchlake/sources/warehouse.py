@@ -8,7 +8,7 @@ retry or a restarted stream, is recognised and skipped. A table has one writer a
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
@@ -23,19 +23,19 @@ from matchlake.schemas import TableSchema
 from matchlake.sources.folders import Folder
 
 _WHOLE, _APPENDED, _CHANGED = "whole", "appended", "changed"
+_FOLDER_NAME = re.compile(rf"([0-9]+)-({_WHOLE}|{_APPENDED}|{_CHANGED})(?:-(.+))?")
+# A reader never has to open more folders than this.
+_MAX_LIVE_VERSIONS = 256
 
 
 class _Version(NamedTuple):
-    """One write. ``attempt`` keeps a retry out of the folder that a failed write left behind."""
-
-    number: str
+    number: int
     kind: str
-    attempt: str
-    batch: str
+    batch: str | None
 
     @property
     def folder(self) -> str:
-        return "-".join(self)
+        return f"{self.number:010d}-{self.kind}" + (f"-{self.batch}" if self.batch else "")
 
 
 class Table:
@@ -63,11 +63,11 @@ class Table:
         return (self._schema or self.read().schema).fieldNames()
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return any(map(self._is_complete, self._attempts()))
 
-    def has_batch(self, batch: str | None) -> bool:
+    def has_batch(self, batch: str) -> bool:
         """Whether a write under this batch name has completed."""
-        return bool(batch) and any(v.batch == _escape(batch) for v in self._versions())
+        return any(v.batch == _escape(batch) and self._is_complete(v) for v in self._attempts())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
@@ -91,10 +91,11 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         if self.key:
             raise ValueError("a table with a key is changed with replace(), not append()")
-        if self.exists():
+        live = self._live_versions()
+        if 0 < len(live) < _MAX_LIVE_VERSIONS:
             self._write(_APPENDED, self._conform(rows), batch)
-        elif self._initial is not None:
-            self.overwrite(self._unwritten().unionByName(self._conform(rows)), batch)
+        elif live or self._initial is not None:
+            self._write(_WHOLE, self.read().unionByName(self._conform(rows)), batch)
         else:
             self.overwrite(rows, batch)
 
@@ -107,46 +108,49 @@ class Table:
         as the rest, the table is written whole, so the cost of writing follows the size of the
         batches and not that of the table.
         """
-        if not self.key:
-            raise ValueError("replace() needs a table with a key")
+        self._require_key()
         rows = self._conform(rows)
         change = rows.withColumn("_present", F.lit(True))
         if cleared is not None:
             gone = cleared.select(*self.key, *named(_present="false"))
             change = change.unionByName(gone, allowMissingColumns=True)
-        if self._rewrite_is_due():
+        sizes = [self._folder.size_of(v.folder) for v in self._live_versions()]
+        if 0 < len(sizes) < _MAX_LIVE_VERSIONS and sum(sizes[1:]) < sizes[0]:
+            self._write(_CHANGED, change, batch)
+        else:
             touched = change.select(self.key).distinct()
             kept = join_null_safe(self.read(), touched, self.key, "left_anti")
-            self.overwrite(kept.unionByName(rows), batch)
-        else:
-            self._write(_CHANGED, change.withColumn("_version", F.lit(self._next_number())), batch)
+            self._write(_WHOLE, kept.unionByName(rows), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. The library leaves them to a retention job."""
-        live = self._live_versions()
-        return [self._folder.child(v.folder) for v in self._versions() if v not in live]
+        first_live = min((v.number for v in self._live_versions()), default=0)
+        return [self._folder.child(v.folder) for v in self._attempts() if v.number < first_live]
 
-    def _versions(self) -> list[_Version]:
-        return sorted(_Version(*name.split("-", 3)) for name in self._folder.finished_children())
+    def _attempts(self) -> list[_Version]:
+        """All writes, failed ones included, newest first."""
+        names = map(_FOLDER_NAME.fullmatch, sorted(self._folder.names(), reverse=True))
+        return [_Version(int(name[1]), name[2], name[3]) for name in names if name]
 
-    def _live_versions(self) -> list[_Version]:
-        """The last whole version and everything written after it."""
-        versions = self._versions()
-        start = max((i for i, v in enumerate(versions) if v.kind == _WHOLE), default=0)
-        return versions[start:]
-
-    def _next_number(self) -> int:
-        return max((int(v.number) for v in self._versions()), default=0) + 1
+    def _is_complete(self, version: _Version) -> bool:
+        return self._folder.holds(f"{version.folder}/_SUCCESS")
 
-    def _rewrite_is_due(self) -> bool:
-        sizes = [self._folder.size_of(v.folder) for v in self._live_versions()]
-        return not sizes or sum(sizes[1:]) >= sizes[0]
+    def _live_versions(self) -> list[_Version]:
+        """The last whole version and everything written after it, oldest first."""
+        live = []
+        for version in filter(self._is_complete, self._attempts()):
+            live.append(version)
+            if version.kind == _WHOLE:
+                break
+        return live[::-1]
 
     def _write(self, kind: str, rows: DataFrame, batch: str | None) -> None:
-        if self.has_batch(batch):
+        if batch and self.has_batch(batch):
             return
-        number, attempt = f"{self._next_number():010d}", uuid.uuid4().hex[:8]
-        version = _Version(number, kind, attempt, _escape(batch or ""))
+        number = max((v.number for v in self._attempts()), default=0) + 1
+        if kind == _CHANGED:
+            rows = rows.withColumn("_version", F.lit(number))
+        version = _Version(number, kind, batch and _escape(batch))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder.child(version.folder))
 
@@ -156,24 +160,30 @@ class Table:
 
     def _with_changes(self, rows: DataFrame, versions: list[_Version]) -> DataFrame:
         """For each changed key, only the rows of the newest change that names it."""
+        self._require_key()
         schema = StructType(list(rows.schema)).add("_present", "boolean").add("_version", "integer")
         changes = self._scan(versions, schema)
         newest = changes.groupBy(self.key).agg(*named(_newest="max(_version)"))
-        written = rows.withColumn("_version", F.lit(0)).union(
-            changes.where("_present").drop("_present")
-        )
+        inserted = changes.where("_present").drop("_present")
+        written = rows.withColumn("_version", F.lit(0)).union(inserted)
         current = join_null_safe(written, newest, self.key, "left_anti", "_version < _newest")
         return current.drop("_version")
 
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"{self._folder.path} is changed by key and must be opened with it")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._schema.toNullable()) if self._schema else rows
+        """Just the declared columns, with the declared types; a missing one is an error."""
+        return rows.select(self.columns).to(self._schema.toNullable()) if self._schema else rows
 
     def _unwritten(self) -> DataFrame:
-        if self._schema is None:
+        if self._initial is None and self._schema is None:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
         rows = self.spark.range(0).limit(0).select() if self._initial is None else self._initial
-        absent = [field for field in self._schema if field.name not in rows.columns]
-        return self._conform(rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}))
+        absent = [field for field in self._schema or [] if field.name not in rows.columns]
+        nulls = named(**{f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in absent})
+        return self._conform(rows.select("*", *nulls))
 
 
 class Warehouse:

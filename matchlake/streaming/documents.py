@@ -9,7 +9,7 @@ from matchlake.operators.documents import flatten, parse_documents
 from matchlake.operators.joins import join_null_safe
 from matchlake.operators.slices import winning_documents
 from matchlake.operators.upsert import FIRST_SEEN, LAST_SEEN
-from matchlake.plans.load import Batch, Loader
+from matchlake.plans.load import Batch, Loader, Retry
 from matchlake.schemas import (
     API_SNAPSHOTS,
     RAW_MATCHES,
@@ -33,7 +33,8 @@ class Ingest(StreamJob):
     source = API_SNAPSHOTS
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        _AnyOrderLoader(self.warehouse).load(spread(rows, "snapshot_id"), SNAPSHOT_ORDER, batch)
+        loader = _AnyOrderLoader(self.warehouse, retry=Retry(times=0))
+        loader.load(spread(rows, "snapshot_id"), SNAPSHOT_ORDER, batch)
 
     def read(self) -> DataFrame:
         return self.warehouse.raw(RAW_MATCHES).read()
@@ -73,7 +74,8 @@ class CurrentStandings(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         entry = ", ".join(f"{field.name} {field.type}" for field in RAW_STANDINGS.loaded_fields)
-        schema = f"snapshot_id bigint, group_index int, item_index int, {entry}, fetched_at timestamp_ntz"
+        schema = f"""snapshot_id bigint, group_index int, item_index int, {entry},
+                     fetched_at timestamp_ntz"""
         self._table = warehouse.table(self.name, schema, SEASON_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

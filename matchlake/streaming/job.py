@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -59,9 +61,9 @@ class StreamJob(ABC):
     def start(
         self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
-        """Start or resume. The job stops once it has caught up, unless it is to run ``every`` so often.
+        """Start or resume, and stop once caught up unless the job is to run ``every`` so often.
 
-        ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
+        The first start fixes ``state_partitions``, by default the session's shuffle partitions.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = dict(_STATE_ON_DISK) if self.is_stateful else {}
@@ -74,7 +76,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
             .trigger(**trigger)
         )
-        with _settings(self.spark, settings):
+        with _STARTING, _settings(self.spark, settings):
             return writer.start()
 
     def _sink(self, rows: DataFrame, number: int) -> None:

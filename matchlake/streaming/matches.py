@@ -52,7 +52,8 @@ class Scoreboard(StreamJob):
         return self._table.read()
 
     def _merged(self, sightings: DataFrame) -> DataFrame:
-        stored = self._table.read().join(sightings.select("match_id").distinct(), "match_id", "semi")
+        seen = sightings.select("match_id").distinct()
+        stored = self._table.read().join(seen, "match_id", "left_semi")
         single = named(
             last_feed_id="feed_id",
             first_seen_at="fetched_at",
@@ -116,7 +117,7 @@ class SightingFacts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         staged = stage_matches(stream)
-        return staged.select(*(column for column in staged.columns if column in self._table.columns))
+        return staged.select([column for column in staged.columns if column in self._table.columns])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         new = first_deliveries(rows, self._table.read(), "feed_id")

@@ -53,7 +53,7 @@ def response(endpoint, content, day=0, code="WC", season=1):
     if not isinstance(content, str):
         content = json.dumps({"season": {"id": season}, endpoint: content}, indent=2)
     fetched_at = FIRST_FETCH + timedelta(days=day)
-    return {"competition_code": code, "endpoint": endpoint, "fetched_at": fetched_at, "body": content}
+    return dict(competition_code=code, endpoint=endpoint, fetched_at=fetched_at, body=content)
 
 
 def responses(spark, *rows):
@@ -63,7 +63,7 @@ def responses(spark, *rows):
 
 def played(match_id, home, away, home_score, away_score, **columns):
     """A finished stored match whose winner follows from its score."""
-    winner = ["DRAW", "HOME_TEAM", "AWAY_TEAM"][(home_score > away_score) - (home_score < away_score)]
+    leader = "HOME_TEAM" if home_score > away_score else "AWAY_TEAM"
     return {
         "id": match_id,
         "competition_code": "WC",
@@ -74,7 +74,7 @@ def played(match_id, home, away, home_score, away_score, **columns):
         "away_team_id": away,
         "home_score": home_score,
         "away_score": away_score,
-        "winner": winner,
+        "winner": "DRAW" if home_score == away_score else leader,
         **columns,
     }
 
@@ -100,13 +100,13 @@ def failing_writes(table, times=None):
         yield failed
 
 
-def assert_matches_sql(result, name, folder, ignored=()):
-    """The result has the columns, types and rows that the SQL of that name gives."""
+def assert_matches_sql(actual, name, folder, ignored=()):
+    """An Arrow table has the columns, types and rows that the SQL of that name gives."""
     with duckdb.connect() as connection:
         for schema in INPUT_TABLES:
             connection.read_parquet(f"{folder}/{schema.name}.parquet").create_view(schema.name)
         expected = connection.sql(sql_for(name)).to_arrow_table().drop_columns(list(ignored))
-    actual = result.drop(*ignored).toArrow()
+    actual = actual.drop_columns(list(ignored))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     actual_rows, expected_rows = _comparable(actual), _comparable(expected)

@@ -16,7 +16,7 @@ VERDICTS = [
     ("matches", '{"matches": [{"id": 1}]}', None),
     ("matches", ' {"matches": null} \n', None),
     ("matches", '{"teams": 3}', None),
-    ("matches", '{"matches": [{"id": "-007", "score": null, "homeTeam": [1], "season": ""}]}', None),
+    ("matches", '{"matches": [{"id": "-07", "score": null, "homeTeam": [1], "season": ""}]}', None),
     ("matches", '{"matches": [{"id": 1, "status": "{\\"a\\": 1}", "stage": "[1]"}]}', None),
     ("matches", '{"matches": [1], "matches": [{"id": null, "id": 1}]}', None),
     ("matches", '{"season": {"id": "next"}, "matches": [{"id": 1}]}', None),

@@ -27,7 +27,8 @@ def test_feed_coverage(spark, folder):
     periods = defaultdict(list)
     for row in feed:
         day = row["fetched_at"].date()
-        for period in [("day", day), ("week", day - timedelta(day.weekday())), ("total", first_day)]:
+        monday = day - timedelta(day.weekday())
+        for period in [("day", day), ("week", monday), ("total", first_day)]:
             periods[period].append(row)
     assert values(audits.approx_feed_coverage(spark, folder)) == [
         (
@@ -66,7 +67,8 @@ def test_column_profile(spark, folder):
         rows = read_rows(folder, schema)
         for column in set(schema.columns) - {"raw_payload"}:
             cells = [row[column] for row in rows]
-            expected.append((schema.name, column, len(rows), cells.count(None), about_distinct(cells)))
+            nulls = cells.count(None)
+            expected.append((schema.name, column, len(rows), nulls, about_distinct(cells)))
     assert values(audits.approx_column_profile(spark, folder)) == sorted(expected)
 
 

@@ -16,8 +16,8 @@ OUTCOMES = {"HOME_TEAM": "p_home", "DRAW": "p_draw", "AWAY_TEAM": "p_away"}
 
 
 def finished_before(folder, cut_off):
-    matches = read_rows(folder, RAW_MATCHES)
-    return [m for m in matches if m["status"] == "FINISHED" and (m["utc_date"] or cut_off) < cut_off]
+    finished = (match for match in read_rows(folder, RAW_MATCHES) if match["status"] == "FINISHED")
+    return [match for match in finished if match["utc_date"] and match["utc_date"] < cut_off]
 
 
 def test_outcome_probabilities_beat_the_overall_shares(spark, sample_dir):
@@ -44,7 +44,8 @@ def test_expected_points_beat_the_average_pace(spark, sample_dir):
     teams = analyses.season_points_forecast(spark, sample_dir).collect()
     assert len(teams) > 100
     baseline = fmean((team.actual_points - pace * team.remaining) ** 2 for team in teams)
-    assert fmean((team.actual_points - team.expected_points) ** 2 for team in teams) < 0.8 * baseline
+    error = fmean((team.actual_points - team.expected_points) ** 2 for team in teams)
+    assert error < 0.8 * baseline
 
 
 @pytest.mark.parametrize(

@@ -58,7 +58,7 @@ def test_a_selection_skips_what_is_missing(spark, landing):
 def test_foreign_files_are_ignored_and_bad_bytes_have_no_text(spark, root):
     zone = LandingZone(spark, str(root))
     assert zone.read().isEmpty()
-    strays = ["notes.txt", "WC/old/teams.json", "WC/2026-06-01/odds.json", "_x/2026-06-01/teams.json"]
+    strays = ["notes", "WC/old/teams.json", "WC/2026-06-01/odds.json", "_x/2026-06-01/teams.json"]
     for name in [*strays, "WC/2026-06-01/teams.json"]:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(b"\xff")

@@ -85,8 +85,10 @@ def test_no_way_to_play_out_the_fixtures_leaves_the_predicted_ranks(spark):
 def final_records(matches, remaining_scores):
     points, difference, goals = Counter(), Counter(), Counter()
     for match in matches:
-        score = (match["home_score"], match["away_score"]) if match["winner"] else next(remaining_scores)
-        for team, (own, other) in [(match["home_team_id"], score), (match["away_team_id"], score[::-1])]:
+        score = match["home_score"], match["away_score"]
+        home, away = score if match["winner"] else next(remaining_scores)
+        for side, own, other in [("home", home, away), ("away", away, home)]:
+            team = match[f"{side}_team_id"]
             points[team] += 3 * (own > other) + (own == other)
             difference[team] += own - other
             goals[team] += own

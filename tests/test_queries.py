@@ -1,7 +1,13 @@
-"""Every query against the plain SQL that states its result."""
+"""Every query against the plain SQL that states its result.
+
+On tables this small a query mostly waits for planning, so several are run at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from matchlake.operators.groups import GROUP_ROWS_SETTING
 from matchlake.queries.catalog import QUERIES, has_sql
 from tests.support import assert_matches_sql
 
@@ -10,21 +16,52 @@ WITH_SQL = [name for name in QUERIES if has_sql(name)]
 ROWS_FROM_NOTHING = {"publish_models": 7, "approx_column_profile": 60}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+def start_queries(request, session, folder):
+    """Yield a future for each selected test of the requesting class, by query name."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name):
+        return QUERIES[name](session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample_dir):
+    yield from start_queries(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "16")
+    yield from start_queries(request, session, awkward_dir)
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty_dir):
+    yield from start_queries(request, spark, empty_dir)
+
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_result(self, on_sample, sample_dir, name):
+        assert_matches_sql(on_sample[name].result(), name, sample_dir)
 
 
-@pytest.mark.usefixtures("small_tasks")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+class TestAwkwardTablesWithHotKeysSplit:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_result(self, on_awkward, awkward_dir, name):
+        assert_matches_sql(on_awkward[name].result(), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.count() == ROWS_FROM_NOTHING.get(name, 0)
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, on_empty, empty_dir, name):
+        if has_sql(name):
+            assert_matches_sql(on_empty[name].result(), name, empty_dir)
+        else:
+            assert on_empty[name].result().num_rows == ROWS_FROM_NOTHING.get(name, 0)

@@ -60,8 +60,8 @@ def test_measures(spark, rows):
             last_rare = next((r for r in rares[at::-1] if r is not None), None)
             next_rare = next((r for r in rares[at:] if r is not None), None)
             neighbours = [None, *ids][at], [*ids, None][at + 1]
-            recent = ids[: at + 1][-16:]
-            expected.append((own, *neighbours, sum(amounts[: at + 1]), last_rare, next_rare, recent))
+            total, recent = sum(amounts[: at + 1]), ids[: at + 1][-16:]
+            expected.append((own, *neighbours, total, last_rare, next_rare, recent))
     columns = ["id", "before.id", "after.id", "total", "last_rare", "next_rare", "recent"]
     assert values(measured.rows, *columns) == sorted(expected)
 
@@ -79,7 +79,7 @@ def test_runs_are_numbered_across_blocks(spark, rows):
 
 
 def test_a_hot_key_is_spread_over_tasks_even_within_one_instant(spark):
-    rows = spark.range(900_000).selectExpr("if(id % 3 > 0, -1, id % 1000) AS key", "0 AS time", "id")
+    rows = spark.range(900_000).selectExpr("if(id % 3 > 0, -1, id % 1000) key", "0 time", "id")
     assert largest_group(rows, ["key"]) == pytest.approx(600_000, rel=0.2)
     counted = Sequences.of(rows, ["key"], ["time", "id"]).measure(place=RunningSum("1")).rows
     hot = counted.withColumn("task", F.spark_partition_id()).where("key = -1")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake.schemas import EXTRACTION_LOG, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
-from matchlake.sources.tables import read_raw_tables
+from matchlake.sources.tables import read_raw_tables, read_table
 from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming.documents import CurrentStandings, Ingest
 from matchlake.streaming.load_log import LoadMonitor, LoadRuns
@@ -52,12 +52,13 @@ def test_arrival_order_and_crashes_do_not_matter(
     deliver(2)
     run()
 
-    assert_matches_sql(job_type(warehouse).read(), sql, awkward_dir)
+    assert_matches_sql(job_type(warehouse).read().toArrow(), sql, awkward_dir)
     if job_type is Ingest:
-        assert_matches_sql(warehouse.raw(RAW_TEAMS).read(), "load_teams", awkward_dir)
+        assert_matches_sql(warehouse.raw(RAW_TEAMS).read().toArrow(), "load_teams", awkward_dir)
         numbered = {RAW_STANDINGS: "standings", RAW_SCORERS: "scorers", EXTRACTION_LOG: "audit"}
         for schema, name in numbered.items():
-            assert_matches_sql(warehouse.raw(schema).read(), f"load_{name}", awkward_dir, ["id"])
+            stored = warehouse.raw(schema).read().toArrow()
+            assert_matches_sql(stored, f"load_{name}", awkward_dir, ignored=["id"])
 
 
 def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(
@@ -70,9 +71,9 @@ def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(
     query = job.start(job.watch(str(inbox)), every="1 second", state_partitions=2)
     try:
         assert spark.conf.getAll == settings
-        read_raw_tables(spark, awkward_dir)["extraction_log"].write.mode("append").parquet(str(inbox))
+        read_table(spark, awkward_dir, EXTRACTION_LOG).write.mode("append").parquet(str(inbox))
         query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
-    assert_matches_sql(job.read(), "stream_load_monitor", awkward_dir)
+    assert_matches_sql(job.read().toArrow(), "stream_load_monitor", awkward_dir)

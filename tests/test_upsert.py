@@ -13,7 +13,8 @@ BATCH = "id int, place int, frozen string, mutable string"
 def test_frozen_columns_keep_their_first_value_and_mutable_ones_take_the_last(spark):
     stored = spark.createDataFrame([(1, None, "old", "kept"), (2, "b", "b", None)], STORED)
     batch = [(1, 2, "x", None), (1, 1, "y", "y"), (3, 4, "late", "new"), (3, 3, None, "first")]
-    merged = upserted_rows(stored, spark.createDataFrame(batch, BATCH), "id", ["mutable"], ["place"])
+    batch = spark.createDataFrame(batch, BATCH)
+    merged = upserted_rows(stored, batch, "id", ["mutable"], ["place"])
     assert values(merged, "id", "frozen", "mutable", "note", "previous.mutable") == [
         (1, None, None, "kept", "old"),
         (3, None, "new", None, None),
@@ -34,10 +35,10 @@ def test_with_seen_marks_the_order_of_batches_does_not_matter(spark, warehouse):
 
 
 def moved_match(spark, warehouse):
-    stored = {"id": 1, "competition_code": "WC", "stage": "A", "status": "TIMED", "raw_payload": "{}"}
+    stored = {"id": 1, "stage": "A", "status": "TIMED", "raw_payload": "{}"}
     warehouse.raw(RAW_MATCHES).overwrite(frame(spark, RAW_MATCHES, [stored]))
-    sighting = {"feed_id": 1, "match_id": 1, "fetched_at": FIRST_FETCH, "stage": "B", "status": None}
-    return frame(spark, MATCH_FEED, [stored | sighting])
+    sighting = {"feed_id": 1, "match_id": 1, "fetched_at": FIRST_FETCH, "stage": "B"}
+    return frame(spark, MATCH_FEED, [sighting])
 
 
 def test_the_updated_columns_are_a_parameter_and_the_payload_survives(spark, warehouse):
