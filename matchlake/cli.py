@@ -120,8 +120,10 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run Spark SQL on the published models."""
-    models.open_models(Warehouse(spark, options.warehouse))
+    """Run Spark SQL on the raw tables and the published models."""
+    warehouse = Warehouse(spark, options.warehouse)
+    setup.open_raw_tables(warehouse)
+    models.open_models(warehouse)
     _deliver(spark.sql(options.statement), options)
 
 

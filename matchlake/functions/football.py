@@ -20,6 +20,7 @@ DRAW_POINTS = 1
 
 IS_FINISHED = "(status <=> 'FINISHED')"
 IS_UPCOMING = "(status IN ('SCHEDULED', 'TIMED'))"
+IS_LIVE = "(status IN ('LIVE', 'IN_PLAY', 'PAUSED'))"
 HAS_WINNER = "(winner IS NOT NULL AND winner IN ('HOME_TEAM', 'AWAY_TEAM', 'DRAW'))"
 IS_TABLE_STAGE = "(stage IN ('REGULAR_SEASON', 'GROUP_STAGE'))"
 

@@ -24,9 +24,9 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Estimate the row count of the most frequent key from a sample of the key columns."""
-    fraction = min(1.0, _SAMPLES_AT_LIMIT / max_group_rows(rows.sparkSession))
+def largest_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> int:
+    """Estimate the rows of the most frequent key, well enough to compare them with ``limit``."""
+    fraction = min(1.0, _SAMPLES_AT_LIMIT / (limit or max_group_rows(rows.sparkSession)))
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     top = counts.select("count").orderBy(F.desc("count")).first()
     return round(top["count"] / fraction) if top else 0

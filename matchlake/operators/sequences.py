@@ -156,18 +156,24 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], longest: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        longest: int | None = None,
+        limit: int | None = None,
     ) -> Sequences:
         """Prepare ``rows``, which ``order`` must tell apart within a key.
 
         ``longest`` is an upper bound on the rows per key, for callers that can measure one more
-        cheaply than by computing ``rows``.
+        cheaply than by computing ``rows``. ``limit`` replaces ``max_group_rows`` for heavy rows.
         """
+        limit = limit or max_group_rows(rows.sparkSession)
         if longest is None:
-            longest = largest_group(rows, keys)
-        if longest <= max_group_rows(rows.sparkSession):
+            longest = largest_group(rows, keys, limit)
+        if longest <= limit:
             return cls(rows, keys, order, is_split=False)
-        return cls(_with_blocks(materialize(rows), keys, order), keys, order, is_split=True)
+        return cls(_with_blocks(materialize(rows), keys, order, limit), keys, order, is_split=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -214,10 +220,12 @@ def _window(partition: Sequence[str], order: Sequence[str], measure: Measure) ->
     return Window.partitionBy(*partition).orderBy(*columns)
 
 
-def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+) -> DataFrame:
     """Add whether a row's key is cut at all, and its block number, which rises with the order."""
-    least_rows = max(max_group_rows(rows.sparkSession), _SAMPLES_PER_BLOCK)
-    block_rows, place = max(least_rows, rows.count() // _MAX_BLOCKS), struct_of(order)
+    block_rows = max(limit, rows.count() // _MAX_BLOCKS, _SAMPLES_PER_BLOCK)
+    place = struct_of(order)
     cuts = materialize(
         rows.select(*keys, *named(_place=place))
         .sample(_SAMPLES_PER_BLOCK / block_rows, seed=0)

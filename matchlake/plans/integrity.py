@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import named, struct_of
-from matchlake.functions.football import HAS_WINNER, IS_FINISHED, IS_TABLE_STAGE
+from matchlake.functions.football import (
+    HAS_WINNER,
+    IS_FINISHED,
+    IS_LIVE,
+    IS_TABLE_STAGE,
+    IS_UPCOMING,
+)
 from matchlake.operators import sides
 from matchlake.operators.joins import join_back
-from matchlake.schemas import SEASON_TEAM_KEY
+from matchlake.schemas import SEASON_KEY, SEASON_TEAM_KEY
 
 _PROBLEMS = {
     "no_winner": f"{IS_FINISHED} AND NOT {HAS_WINNER}",
@@ -86,6 +92,30 @@ def duplicate_fixtures(raw_matches: DataFrame) -> DataFrame:
     return copies.select("*", *named(is_kept="match_id = kept_match_id"))
 
 
+def overdue_fixtures(raw_matches: DataFrame) -> DataFrame:
+    """Matches still upcoming or live although their season has finished matches on later days.
+
+    Such a match was moved or dropped upstream, or its result never arrived. Measuring against the
+    season's own progress, and not the clock, keeps a pause in the loads from flagging everything.
+    """
+    dated = raw_matches.dropna(subset=[*SEASON_KEY, "utc_date"])
+    progress = (
+        dated.where(IS_FINISHED)
+        .groupBy(*SEASON_KEY)
+        .agg(*named(played_until="date(max(utc_date))"))
+    )
+    return (
+        join_back(dated.where(f"{IS_UPCOMING} OR {IS_LIVE}"), progress, SEASON_KEY)
+        .select(
+            *named(match_id="id"),
+            *SEASON_KEY,
+            "status",
+            *named(match_date="utc_date", days_overdue="datediff(played_until, date(utc_date))"),
+        )
+        .where("days_overdue > 0")
+    )
+
+
 def overall_entries(raw_standings: DataFrame, columns: list[str]) -> DataFrame:
     """Each team's ``entry`` in a season's overall table, which precedes home and away tables."""
     return (

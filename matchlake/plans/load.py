@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import TypeVar
 
@@ -68,11 +68,12 @@ class Retry:
 
 @dataclass(frozen=True)
 class Batch:
-    """The parsed documents of one load, each with its ``load_order``."""
+    """The parsed documents of one load, and the ``endpoints`` of which any has a list."""
 
     name: str
     documents: DataFrame
-    report: LoadReport
+    report: LoadReport = LoadReport(documents=0, rejected=0, records=0)
+    endpoints: Collection[str] = ()
 
     def of_endpoint(self, endpoint: str) -> DataFrame:
         """The documents that have something to say about an endpoint's table."""
@@ -84,7 +85,8 @@ class Loader:
     """Applies documents to the raw tables of a warehouse.
 
     Each table is written atomically and remembers the load's batch name. A load that stopped
-    between two tables is finished by running it again under the same name.
+    between two tables is finished by running it again under the same name. The log is written
+    last, so it never reports a success that the other tables do not hold.
     """
 
     def __init__(
@@ -94,11 +96,13 @@ class Loader:
         retry: Retry = Retry(),
     ) -> None:
         self.warehouse = warehouse
-        self.tables = tables
         self.retry = retry
+        self._endpoints = [name for name, schema in ENDPOINTS.items() if schema in tables]
+        self._writes_log = EXTRACTION_LOG in tables
 
     def has_loaded(self, batch: str) -> bool:
-        return not self._pending(batch)
+        """Whether a load of this name got as far as the log, and so is complete."""
+        return self.table(EXTRACTION_LOG).has_batch(batch)
 
     def load(
         self, responses: DataFrame, order: Sequence[str] = SNAPSHOT_ORDER, batch: str | None = None
@@ -122,8 +126,10 @@ class Loader:
         with Scratch(self.warehouse.spark) as scratch:
             batches = self.retry.run(partial(self._stage, scratch, responses, order, names))
             for batch in batches:
-                steps = (partial(self._write, table, batch) for table in self._pending(batch.name))
+                steps = (partial(self._write, batch, endpoint) for endpoint in self._endpoints)
                 run_together(self.warehouse.spark, (partial(self.retry.run, s) for s in steps))
+                if self._writes_log:
+                    self.retry.run(partial(self.append_log, batch))
                 level = logging.INFO if batch.report.passed else logging.WARNING
                 log.log(level, "loaded %s: %s", batch.name, batch.report)
         return [batch.report for batch in batches]
@@ -162,13 +168,13 @@ class Loader:
         rows = number_rows(entries, ["load_order"], "id", last_id, batch.report.documents)
         table.append(rows, batch.name)
 
-    def _pending(self, batch: str) -> list[TableSchema]:
-        return [schema for schema in self.tables if not self.table(schema).has_batch(batch)]
-
-    def _write(self, schema: TableSchema, batch: Batch) -> None:
-        endpoint = next((name for name, table in ENDPOINTS.items() if table == schema), None)
-        if endpoint is None:
-            self.append_log(batch)
+    def _write(self, batch: Batch, endpoint: str) -> None:
+        table = self.table(ENDPOINTS[endpoint])
+        if table.has_batch(batch.name):
+            return
+        if endpoint not in batch.endpoints:
+            if not table.exists():
+                table.overwrite(table.read(), batch.name)
         elif endpoint in SLICED_ENDPOINTS:
             self.replace_slices(batch, endpoint, batch.of_endpoint(endpoint))
         else:
@@ -177,18 +183,20 @@ class Loader:
     def _stage(
         self, scratch: Scratch, responses: DataFrame, order: Sequence[str], names: Sequence[str]
     ) -> list[Batch]:
-        loaded = [name for name, schema in ENDPOINTS.items() if schema in self.tables]
-        checked = ENDPOINTS if EXTRACTION_LOG in self.tables else loaded
         turn = f"array_position(array({', '.join(map(sql_text, names))}), batch) - 1"
         placed = named(turn=turn, load_order=struct_of(order), extracted_at="fetched_at")
-        responses = responses.select("competition_code", "endpoint", "body", *placed)
-        parsed = parse_documents(responses, checked, payloads=bool(loaded))
-        parsed = parsed.drop(*(name for name in checked if name not in loaded))
-        staged = scratch.materialize(parsed, *(["turn"] if len(names) > 1 else []))
-
-        counts = named(documents="count(*)", rejected="count(error)", records="sum(record_count)")
-        reports = {n: LoadReport(*row) for n, *row in staged.groupBy("turn").agg(*counts).collect()}
-        return [
-            Batch(name, staged.where(f"turn = {n}"), reports.get(n, LoadReport(0, 0, 0)))
-            for n, name in enumerate(names)
-        ]
+        parsed = parse_documents(
+            responses.select("competition_code", "endpoint", "body", *placed),
+            ENDPOINTS if self._writes_log else self._endpoints,
+            payloads=bool(self._endpoints),
+        ).drop(*(name for name in ENDPOINTS if name not in self._endpoints))
+        staged = scratch.materialize(parsed, partition_by="turn" if len(names) > 1 else None)
+
+        summary = named(
+            report="struct(count(*), count(error), sum(record_count))",
+            endpoints="collect_set(if(has_list, endpoint, NULL))",
+        )
+        batches = [Batch(name, staged.where(f"turn = {n}")) for n, name in enumerate(names)]
+        for n, report, endpoints in staged.groupBy("turn").agg(*summary).collect():
+            batches[n] = replace(batches[n], report=LoadReport(*report), endpoints=endpoints)
+        return batches

@@ -13,6 +13,8 @@ from matchlake.functions.json_values import (
     with_json_tree,
 )
 from matchlake.schemas import RAW_MATCHES
+from matchlake.sources.scratch import materialize
+from matchlake.sources.warehouse import Warehouse
 
 # Columns that keep their first value although upstream is known to change them.
 _FROZEN_COLUMNS = (
@@ -26,6 +28,7 @@ _FROZEN_COLUMNS = (
     "away_team_id",
     "away_team_name",
 )
+_FROZEN_FIELDS = [RAW_MATCHES.field(name) for name in _FROZEN_COLUMNS]
 
 BACKFILLED_COLUMNS = {
     "half_time_home": json_typed("score.halfTime.home", "int"),
@@ -46,23 +49,43 @@ def widen_matches(raw_matches: DataFrame) -> DataFrame:
 
 def frozen_column_drift(raw_matches: DataFrame) -> DataFrame:
     """One row per match and frozen column whose stored value differs from the latest payload's."""
-    fields = [RAW_MATCHES.field(name) for name in _FROZEN_COLUMNS]
-    latest = {f"latest_{field.name}": json_typed(field.path, field.type) for field in fields}
     cells = ", ".join(
-        f"'{f.name}', {f.name} <=> latest_{f.name}, "
+        f"'{f.name}', is_object AND NOT ({f.name} <=> latest_{f.name}), "
         f"{to_text(f.name, f.type)}, {to_text(f'latest_{f.name}', f.type)}"
-        for f in fields
+        for f in _FROZEN_FIELDS
     )
+    names = "(column_name, has_drifted, stored_value, payload_value)"
     return (
-        with_json_tree(raw_matches, "raw_payload")
-        .select("*", *named(**latest))
-        .selectExpr(
-            "id AS match_id",
-            "competition_code",
-            "is_object",
-            f"stack({len(fields)}, {cells}) AS (column_name, agrees, stored_value, payload_value)",
-        )
-        # As one condition with ``agrees``, the filter is not pushed down to parse a second time.
-        .where("is_object > agrees")
+        _with_latest_values(raw_matches)
+        .selectExpr("id AS match_id", "*", f"stack({len(_FROZEN_FIELDS)}, {cells}) AS {names}")
+        .where("has_drifted")
         .select("match_id", "column_name", "competition_code", "stored_value", "payload_value")
     )
+
+
+def repair_frozen_columns(warehouse: Warehouse) -> DataFrame:
+    """Set the stored matches' frozen columns to their payload's values; return the changed rows.
+
+    This gives a knockout match the teams that were drawn after it was first loaded. A value that
+    the payload lacks, or that its column would not take, never replaces a stored one.
+    """
+    table = warehouse.raw(RAW_MATCHES)
+    repaired = {
+        f.name: f"if(length(latest_{f.name}) <= {f.max_length}, latest_{f.name}, {f.name})"
+        if f.max_length
+        else f"coalesce(latest_{f.name}, {f.name})"
+        for f in _FROZEN_FIELDS
+    }
+    changed = ", ".join(f"if({c} <=> {value}, NULL, '{c}')" for c, value in repaired.items())
+    # Exploding an array of no or one element filters without parsing the payload a second time.
+    if_any = f"explode(array_remove(array(concat_ws(',', {changed})), ''))"
+    columns = {column: repaired.get(column, column) for column in RAW_MATCHES.columns}
+    rows = _with_latest_values(table.read()).select(*named(**columns, repaired_columns=if_any))
+    rows = materialize(rows)
+    table.replace(rows)
+    return rows.select("id", "repaired_columns", *repaired)
+
+
+def _with_latest_values(raw_matches: DataFrame) -> DataFrame:
+    latest = {f"latest_{f.name}": json_typed(f.path, f.type) for f in _FROZEN_FIELDS}
+    return with_json_tree(raw_matches, "raw_payload").select("*", *named(**latest))

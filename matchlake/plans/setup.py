@@ -34,6 +34,12 @@ def create_raw_tables(
     run_together(warehouse.spark, (partial(create, schema) for schema in RAW_TABLES))
 
 
+def open_raw_tables(warehouse: Warehouse) -> None:
+    """Make the raw tables, as they are now, queryable by name in this session."""
+    for schema in RAW_TABLES:
+        warehouse.raw(schema).read().createOrReplaceTempView(schema.name)
+
+
 def rejected_rows(warehouse: Warehouse, schema: TableSchema) -> Table:
     """The rows that the setup did not take over into a raw table."""
     return warehouse.table(f"{schema.name}_rejected", schema.ddl)

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from matchlake.functions.expressions import first_by, last_by, named, struct_of
 from matchlake.functions.json_values import json_length, json_string, with_json_tree
 from matchlake.operators.documents import flatten, parse_documents, typed_entries
-from matchlake.operators.groups import largest_group
+from matchlake.operators.groups import largest_group, max_group_rows
 from matchlake.operators.sequences import Previous, Sequences
 from matchlake.operators.slices import SLICE_KEY, winning_documents
 from matchlake.schemas import ENDPOINTS, SEASON_KEY, SNAPSHOT_ORDER, TRACKED_COLUMNS
 from matchlake.sources.landing import FILE_KEY
 from matchlake.tasks import json_paths
 
+# How many ordinary rows a typical match document weighs.
+_MATCHES_PER_DOCUMENT = 100
+
 
 def describe_files(files: DataFrame) -> DataFrame:
     """For each landed file: whether it is a JSON object, the code it names, its list's length."""
@@ -70,7 +73,7 @@ def slice_preview(responses: DataFrame, stored: Mapping[str, DataFrame]) -> Data
 def match_differences(responses: DataFrame) -> DataFrame:
     """Matches added, changed or removed between successive documents of a season.
 
-    Documents are paired while each is still one narrow row. Only pairs that differ are exploded.
+    Documents are paired while each is still one row. Only pairs that differ are exploded.
     """
     responses = responses.where("endpoint = 'matches'")
     documents = (
@@ -82,10 +85,11 @@ def match_differences(responses: DataFrame) -> DataFrame:
             *named(listed=typed_entries("matches", ["id", *TRACKED_COLUMNS])),
         )
     )
-    longest = largest_group(responses, ["competition_code"])
+    limit = 1 + max_group_rows(responses.sparkSession) // _MATCHES_PER_DOCUMENT
+    longest = largest_group(responses, ["competition_code"], limit)
     pair = ["snapshot_id", "previous_snapshot_id", "competition_code"]
     elements = (
-        Sequences.of(documents, SEASON_KEY, SNAPSHOT_ORDER, longest)
+        Sequences.of(documents, SEASON_KEY, SNAPSHOT_ORDER, longest, limit)
         .measure(before=Previous("snapshot_id", "listed"))
         .rows.where("before.listed != listed")
         .withColumn("previous_snapshot_id", F.col("before.snapshot_id"))

@@ -53,6 +53,16 @@ def frozen_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.frozen_column_drift(spread(read_table(spark, data_dir, RAW_MATCHES), "id"))
 
 
+def repair_frozen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring frozen kick-offs and teams up to date from the payloads; returns what was repaired."""
+    return payloads.repair_frozen_columns(new_warehouse(spark, data_dir, RAW_MATCHES))
+
+
+def overdue_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches that are still upcoming or live although their season has moved past them."""
+    return integrity.overdue_fixtures(read_table(spark, data_dir, RAW_MATCHES))
+
+
 def orphan_team_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team ids that matches, standings or scorers use but the team table lacks."""
     return integrity.orphan_teams(**read_raw_tables(spark, data_dir, ENDPOINTS.values()))

@@ -52,9 +52,9 @@ class Scratch:
         self._shared = Folder(spark, shared_folder(spark))
         self._name = _unique_name("scratch")
 
-    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         path = self._shared.child(f"{self._name}/{uuid.uuid4().hex}")
-        return _write_and_read(self._spark, rows, path, *partition_by)
+        return _write_and_read(self._spark, rows, path, partition_by)
 
     def __enter__(self) -> Scratch:
         return self
@@ -68,7 +68,7 @@ def _unique_name(purpose: str) -> str:
 
 
 def _write_and_read(
-    spark: SparkSession, rows: DataFrame, path: str, *partition_by: str
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None
 ) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -90,11 +90,11 @@ def failing_writes(table, times=None):
     """Make writes to a warehouse table fail, always or so many times. Yields the failed paths."""
     write, failed = DataFrameWriter.parquet, []
 
-    def unreliable(writer, path):
+    def unreliable(writer, path, **options):
         if f"/{table}/" in path and len(failed) != times:
             failed.append(path)
             raise OSError("storage outage made up for the test")
-        write(writer, path)
+        write(writer, path, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", unreliable):
         yield failed

@@ -14,7 +14,8 @@ def test_a_warehouse_is_built_queried_and_gated(spark, tmp_path, capsys):
     assert main(["setup", *stored]) == 0
     assert main(["land", *landed, fetched]) == 0
     assert main(["refresh", *landed, "--day", "2026-06-01"]) == 0
-    assert main(["sql", *stored, "SELECT team_name FROM stg_teams", "--output", result]) == 0
+    statement = "SELECT team_name FROM stg_teams JOIN raw_teams ON id = team_id"
+    assert main(["sql", *stored, statement, "--output", result]) == 0
     assert spark.read.parquet(result).first().team_name == "Aldor"
 
     assert main(["catch-up", *landed, "2026-06-02", "2026-06-03"]) == 1

@@ -72,6 +72,7 @@ def test_a_failed_step_is_retried_at_most_twice(spark, warehouse):
         loader.load(fetched, batch="monday")
     assert len(attempts) == 3
     assert not loader.has_loaded("monday")
+    assert warehouse.raw(EXTRACTION_LOG).read().isEmpty()
 
     with failing_writes("raw_teams", times=2):
         loader.load(fetched, batch="monday")
