@@ -43,7 +43,7 @@ def last_by(columns: Iterable[str], order: Iterable[str]) -> str:
 def rounded_mean(column: str) -> str:
     """Aggregate: the mean of an integer column to two decimals, halves away from zero.
 
-    Integer arithmetic rounds exactly once. A double mean turns 23/40 into 0.57 and a decimal
+    Integer arithmetic keeps this exact. A double mean turns 23/40 into 0.57, and a decimal
     ``avg`` turns 148/299 into 0.50.
     """
     total, count = f"CAST(sum({column}) AS decimal(22, 0))", f"nullif(count({column}), 0)"

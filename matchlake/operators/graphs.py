@@ -21,10 +21,11 @@ def smallest_connected(links: DataFrame, one_end: str, other_end: str) -> DataFr
         *named(high=f"greatest({one_end}, {other_end})", low=f"least({one_end}, {other_end})")
     )
     while True:
-        links = materialize(links.mapInArrow(contract_links, "high bigint, low bigint").distinct())
+        # A retried task may contract differently, so its links are committed whole, not shuffled.
+        links = materialize(links.mapInArrow(contract_links, "high bigint, low bigint"))
         if _are_stars(links):
-            return links.selectExpr("high AS node", "low AS smallest")
-        links = _small_star(_large_star(links))
+            return links.selectExpr("high AS node", "low AS smallest").distinct()
+        links = _small_star(_large_star(links)).distinct()
 
 
 def follow_to_end(nodes: DataFrame, node: str, successor: str, carried: str) -> DataFrame:
@@ -47,11 +48,12 @@ def follow_to_end(nodes: DataFrame, node: str, successor: str, carried: str) ->
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a smaller one has no other link."""
+    """Whether every node that has a smaller neighbour has no other."""
+    is_unsettled = "min(neighbour) < node AND min(neighbour) != max(neighbour)"
     return (
-        links.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
+        links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
         .groupBy("node")
-        .agg(*named(is_unsettled="count(*) > 1 AND bool_or(points_down)"))
+        .agg(*named(is_unsettled=is_unsettled))
         .where("is_unsettled")
         .isEmpty()
     )

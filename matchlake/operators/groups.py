@@ -14,6 +14,9 @@ from matchlake.sources.scratch import materialize
 # Session setting: the number of rows of one key that a single task may be given.
 GROUP_ROWS_SETTING = "spark.matchlake.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
+# Session setting: the same for narrow rows that NumPy works on, some 50 MB by default.
+SOLVER_ROWS_SETTING = "spark.matchlake.maxSolverRows"
+DEFAULT_SOLVER_ROWS = 1_000_000
 
 # A key at the limit shows up about this often in the sample that measures it.
 _SAMPLES_AT_LIMIT = 100
@@ -41,14 +44,15 @@ def solve_groups(
 ) -> DataFrame:
     """Run an iterative computation on independent groups of any size, with non-null ``keys``.
 
-    Groups within ``max_group_rows`` iterate ``in_task``, at the cost of one shuffle; they come in
+    Groups within the solver limit iterate ``in_task``, at the cost of one shuffle; they come in
     bundles, because a call per group would cost more than its work. Larger groups iterate
     ``by_joins``, over the whole cluster. Both take several groups at once and return ``schema``.
     """
     spark, rows = rows.sparkSession, materialize(rows)
-    limit, sizes = max_group_rows(spark), rows.groupBy(*keys).count()
+    limit = int(spark.conf.get(SOLVER_ROWS_SETTING, str(DEFAULT_SOLVER_ROWS)))
+    sizes = rows.groupBy(*keys).count()
     total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
-    bundles = max(total // limit, 4 * spark.sparkContext.defaultParallelism)
+    bundles = max(total // max_group_rows(spark), 4 * spark.sparkContext.defaultParallelism)
 
     def in_bundles(small: DataFrame) -> DataFrame:
         bundle = named(_bundle=f"pmod(xxhash64({', '.join(keys)}), {bundles})")

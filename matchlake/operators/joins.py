@@ -15,7 +15,8 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on equally named columns, with null equal to null, and ``also`` on a further condition.
 
-    Of the key columns, the left ones are kept.
+    Of the key columns, the left ones are kept. Spark never lets a neighbouring aggregation share
+    the partitioning of a null-safe join, so adaptive execution is always free to split a hot key.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), also])
@@ -26,10 +27,9 @@ def join_null_safe(
 def join_back(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate over their own key without sending a hot key to one task.
+    """Join many rows to an aggregate, without shuffling them if that can be avoided.
 
-    Adaptive execution cannot split a skewed join whose other side is still partitioned by its
-    aggregation. Written out first, the aggregate has a known size: Spark broadcasts it if it is
-    small and otherwise shuffles both sides, splitting the hot partitions.
+    Written out first, the aggregate has a known size. Spark broadcasts it if it is small, and
+    otherwise shuffles both sides and splits the hot partitions.
     """
     return join_null_safe(rows, materialize(per_key), keys, how)

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from matchlake.functions.expressions import named
 from matchlake.operators import sides
 from matchlake.operators.groups import solve_groups
-from matchlake.operators.joins import join_back
 from matchlake.schemas import SEASON_KEY, SEASON_TEAM_KEY
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import Scratch, materialize
 from matchlake.tasks.colley_solver import MAX_RESIDUAL, rate_seasons
 
 _RATINGS = """competition_code string, season_id bigint, team_id bigint, played bigint,
@@ -41,7 +40,6 @@ def _rate_by_joins(pairings: DataFrame) -> DataFrame:
         rating="0.5D", residual="(wins - losses) / 2", direction="residual / (2 + played)"
     )
     records = pairings.groupBy(*SEASON_TEAM_KEY).agg(*named(**record))
-    state = materialize(records.select("*", *start))
 
     def weighted(a: str, b: str) -> str:
         return f"sum({a} * {b} / (2 + played))"
@@ -57,14 +55,18 @@ def _rate_by_joins(pairings: DataFrame) -> DataFrame:
         residual="residual - step * image",
         direction="(residual - step * image) / (2 + played) + momentum * direction",
     )
-    while not state.where(f"abs(residual) > {MAX_RESIDUAL}").isEmpty():
-        state = _with_opponents_sum(state, pairings, "direction")
-        state = materialize(state.select("*", *named(image="(2 + played) * direction - opponents")))
-        state = join_back(state, state.groupBy(*SEASON_KEY).agg(*factors), SEASON_KEY)
-        state = materialize(state.select(*team, *advance))
-    return _with_opponents_sum(state, pairings, "rating").select(
-        *team, "rating", *named(schedule_strength="opponents / played")
-    )
+    image = named(image="(2 + played) * direction - opponents")
+    with Scratch(pairings.sparkSession) as scratch:
+        state = scratch.materialize(records.select("*", *start))
+        while not state.where(f"abs(residual) > {MAX_RESIDUAL}").isEmpty():
+            state = _with_opponents_sum(state, pairings, "direction")
+            state = scratch.materialize(state.select("*", *image))
+            per_season = scratch.materialize(state.groupBy(*SEASON_KEY).agg(*factors))
+            state = state.join(per_season, list(SEASON_KEY))
+            state = scratch.materialize(state.select(*team, *advance))
+        solved = _with_opponents_sum(state, pairings, "rating")
+        strength = named(schedule_strength="opponents / played")
+        return materialize(solved.select(*team, "rating", *strength))
 
 
 def _with_opponents_sum(teams: DataFrame, pairings: DataFrame, column: str) -> DataFrame:

@@ -8,10 +8,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.expressions import named, sql_text, sql_timestamp
+from matchlake.functions.expressions import sql_timestamp
 from matchlake.operators.checks import require_passed
 from matchlake.plans.load import Loader, LoadReport, Retry
 from matchlake.plans.models import WORLD_CUP, publish_models
@@ -27,6 +28,8 @@ SCHEDULED_COMPETITIONS = (WORLD_CUP, "BSA")
 _FILE_ORDER = ("snapshot_date", "competition_turn", "competition_code", "endpoint_turn")
 _FETCH_TIMES = """competition_code string, snapshot_date date, endpoint string,
                   fetched_at timestamp_ntz"""
+_RUNS = """snapshot_date date, started_at timestamp_ntz, documents bigint,
+           rejected_documents bigint, failed_checks bigint, status string"""
 # A long backlog is parsed this many days at a time, so that a crash loses little work.
 _DAYS_PER_SCAN = 31
 
@@ -133,6 +136,16 @@ class DailyJobs:
         """
         started_at = utc_now()
         day = day or started_at.date()
+        outcome = None
+        try:
+            outcome = self._refresh(responses, competitions, day)
+            return outcome
+        finally:
+            self._record(outcome, day, started_at)
+
+    def _refresh(
+        self, responses: DataFrame | None, competitions: Sequence[str] | None, day: date
+    ) -> Refresh:
         if responses is not None:
             due = fetched_on(responses, day)
             if competitions is not None:
@@ -141,9 +154,7 @@ class DailyJobs:
         load = self.load_day(competitions, day)
         models = self._retry.run(lambda: publish_models(self.warehouse))
         checks = self._retry.run(lambda: store_report(self.warehouse, models))
-        outcome = Refresh(load, models, checks, checks.where("NOT passed").count())
-        self._record(outcome, day, started_at)
-        return outcome
+        return Refresh(load, models, checks, checks.where("NOT passed").count())
 
     def _files(
         self,
@@ -168,19 +179,19 @@ class DailyJobs:
             }
         )
 
-    def _record(self, outcome: Refresh, day: date, started_at: datetime) -> None:
-        run = self.warehouse.spark.range(1, numPartitions=1).select(
-            *named(
-                snapshot_date=f"DATE '{day.isoformat()}'",
-                started_at=sql_timestamp(started_at),
-                documents=f"{outcome.load.documents}L",
-                rejected_documents=f"{outcome.load.rejected}L",
-                failed_checks=f"{outcome.failed_checks}L",
-                status=sql_text("passed" if outcome.passed else "failed"),
-            )
-        )
+    def _record(self, outcome: Refresh | None, day: date, started_at: datetime) -> None:
+        """Append the run to ``refresh_runs``. One that broke off has no outcome and no counts."""
+        run = {
+            "snapshot_date": day,
+            "started_at": started_at,
+            "documents": outcome and outcome.load.documents,
+            "rejected_documents": outcome and outcome.load.rejected,
+            "failed_checks": outcome and outcome.failed_checks,
+            "status": "passed" if outcome and outcome.passed else "failed",
+        }
+        row = self.warehouse.spark.createDataFrame(pa.Table.from_pylist([run]), _RUNS)
         batch = uuid.uuid4().hex
-        self._retry.run(lambda: self.warehouse.table("refresh_runs").append(run, batch))
+        self._retry.run(lambda: self.warehouse.table("refresh_runs", _RUNS).append(row, batch))
 
 
 def _turn(column: str, listed: Iterable[str]) -> Column:

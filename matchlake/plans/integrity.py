@@ -26,6 +26,9 @@ _PROBLEMS = {
     "same_team": "home_team_id = away_team_id",
 }
 
+_FIXTURE = ("competition_code", "home_team_id", "away_team_id", "match_day")
+_KEEP_ORDER = f"struct({IS_FINISHED}, extracted_at, ~id)"
+
 
 def match_problems(raw_matches: DataFrame) -> DataFrame:
     """One row per match and way in which its status, score, winner and teams disagree."""
@@ -76,22 +79,27 @@ def duplicate_fixtures(raw_matches: DataFrame) -> DataFrame:
 
     Kept is a finished match before any other, then the one loaded last, then the smallest id.
     """
-    fixture = ["competition_code", "home_team_id", "away_team_id", "match_day"]
-    matches = raw_matches.select("*", *named(match_day="date(utc_date)")).dropna(subset=fixture)
+    matches = _with_match_day(raw_matches).dropna(subset=_FIXTURE)
     repeated = (
-        matches.groupBy(*fixture)
-        .agg(
-            *named(
-                copies="count(*)",
-                kept_match_id=f"max_by(id, struct({IS_FINISHED}, extracted_at, ~id))",
-            )
-        )
+        matches.groupBy(*_FIXTURE)
+        .agg(*named(copies="count(*)", kept_match_id=f"max_by(id, {_KEEP_ORDER})"))
         .where("copies > 1")
     )
-    copies = join_back(matches.select(*named(match_id="id"), *fixture), repeated, fixture)
+    copies = join_back(matches.select(*named(match_id="id"), *_FIXTURE), repeated, _FIXTURE)
     return copies.select("*", *named(is_kept="match_id = kept_match_id"))
 
 
+def without_duplicates(raw_matches: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of all matches but those that ``duplicate_fixtures`` would not keep."""
+    is_incomplete = " OR ".join(f"{column} IS NULL" for column in _FIXTURE)
+    return (
+        _with_match_day(raw_matches)
+        .groupBy(*_FIXTURE, *named(on_its_own=f"if({is_incomplete}, id, NULL)"))
+        .agg(*named(kept=f"max_by({struct_of(columns)}, {_KEEP_ORDER})"))
+        .select("kept.*")
+    )
+
+
 def overdue_fixtures(raw_matches: DataFrame) -> DataFrame:
     """Matches still upcoming or live although their season has finished matches on later days.
 
@@ -182,3 +190,7 @@ def reconcile_scorers(raw_scorers: DataFrame, raw_matches: DataFrame) -> DataFra
             ),
         )
     )
+
+
+def _with_match_day(raw_matches: DataFrame) -> DataFrame:
+    return raw_matches.select("*", *named(match_day="date(utc_date)"))

@@ -97,8 +97,8 @@ def group_tables(raw_matches: DataFrame) -> DataFrame:
     opponents = records.select(*_GROUP_KEY, *named(opponent_id="team_id", opponent=standing))
     is_mutual = f"opponent_id != team_id AND opponent = {standing}"
     tables = (
-        played.join(opponents, [*_GROUP_KEY, "opponent_id"])
-        .join(records, member)
+        played.join(records, member)
+        .join(opponents, [*_GROUP_KEY, "opponent_id"])
         .groupBy(*member, *record)
         .agg(*named(mutual_points=f"sum(if({is_mutual}, points_earned, 0))"))
     )

@@ -130,8 +130,10 @@ class Loader:
                 run_together(self.warehouse.spark, (partial(self.retry.run, s) for s in steps))
                 if self._writes_log:
                     self.retry.run(partial(self.append_log, batch))
-                level = logging.INFO if batch.report.passed else logging.WARNING
-                log.log(level, "loaded %s: %s", batch.name, batch.report)
+                if batch.report.passed:
+                    log.info("load %s passed: %s", batch.name, batch.report)
+                else:
+                    log.warning("load %s failed in part: %s", batch.name, batch.report)
         return [batch.report for batch in batches]
 
     def table(self, schema: TableSchema) -> Table:
@@ -155,7 +157,11 @@ class Loader:
         table.replace(rows, cleared=documents, batch=batch.name)
 
     def append_log(self, batch: Batch) -> None:
+        """A load without documents leaves no trace, so its name stays free until some arrive."""
         table = self.table(EXTRACTION_LOG)
+        if not batch.report.documents:
+            table.create()
+            return
         outcome = named(
             records_loaded="record_count",
             status="if(error IS NULL, 'success', 'error')",
@@ -173,8 +179,7 @@ class Loader:
         if table.has_batch(batch.name):
             return
         if endpoint not in batch.endpoints:
-            if not table.exists():
-                table.overwrite(table.read(), batch.name)
+            table.create()
         elif endpoint in SLICED_ENDPOINTS:
             self.replace_slices(batch, endpoint, batch.of_endpoint(endpoint))
         else:

@@ -33,6 +33,8 @@ _EVIDENCE = {
 }
 # Every team starts as if it had drawn this many matches.
 _PRIOR_MATCHES = 6
+# After this many matches of a season, half of a team's lead over the model is expected to last.
+_FORM_MATCHES = 50
 # No outcome is ever ruled out completely.
 _LEAST_PROBABILITY = 1e-4
 
@@ -52,7 +54,11 @@ class OutcomeModel:
         bounded size, however many matches there are.
         """
         labelled = raw_matches.where(_IS_LABELLED)
-        sums = {n: f"sum(if(home_away = 'HOME', 1, -1) * {sql})" for n, sql in _EVIDENCE.items()}
+        # The home side's usual edge is taken off, or playing mostly at home would look like skill.
+        edges = labelled.selectExpr(*(f"avg({sql})" for sql in _EVIDENCE.values())).first()
+        beyond_edge = {n: f"{_EVIDENCE[n]} - ({edge or 0}D)" for n, edge in zip(_EVIDENCE, edges)}
+        labelled = labelled.select("*", *named(**beyond_edge))
+        sums = {name: f"sum(if(home_away = 'HOME', {name}, -{name}))" for name in _EVIDENCE}
         records = materialize(
             match_sides(labelled)
             .where("team_id IS NOT NULL")
@@ -109,6 +115,10 @@ def forecast_season_points(raw_matches: DataFrame, cut_off: datetime) -> DataFra
     is_later = f"(utc_date >= {sql_timestamp(cut_off)})"
     model = OutcomeModel.fit(raw_matches.where(f"NOT {is_later}"))
     expected = f"{WIN_POINTS} * if(home_away = 'HOME', p_home, p_away) + {DRAW_POINTS} * p_draw"
+    lead = f"sum(if({is_later}, 0, points_earned - ({expected})))"
+    form = f"{lead} / ({_FORM_MATCHES} + count_if(NOT {is_later}))"
+    forecast = f"sum(if({is_later}, {expected}, 0)) + count_if({is_later}) * {form}"
+    most = f"{WIN_POINTS} * count_if({is_later})"
     return (
         match_sides(model.predict(raw_matches.where(f"{is_later} OR {IS_FINISHED}")))
         .dropna(subset=[*SEASON_TEAM_KEY, "utc_date"])
@@ -119,7 +129,7 @@ def forecast_season_points(raw_matches: DataFrame, cut_off: datetime) -> DataFra
                 points_so_far=f"sum(if({is_later}, 0, points_earned))",
                 remaining=f"count_if({is_later})",
                 actual_points=f"sum(if({is_later} AND {IS_FINISHED}, points_earned, 0))",
-                expected_points=f"sum(if({is_later}, {expected}, 0))",
+                expected_points=f"greatest(0, least({most}, {forecast}))",
             )
         )
         .where("has_started AND remaining > 0")
@@ -135,9 +145,10 @@ def _with_features(matches: DataFrame, records: DataFrame, in_records: bool) ->
     """
 
     def mean(side: str, name: str) -> str:
-        own, own_count = (_EVIDENCE[name], 1) if in_records else (0, 0)
-        matches_behind = f"{side}.played - {own_count} + {_PRIOR_MATCHES}"
-        return f"coalesce(({side}.{name} - {own}) / ({matches_behind}), 0)"
+        total, count = f"{side}.{name}", f"{side}.played + {_PRIOR_MATCHES}"
+        if in_records:
+            total, count = f"{total} {'-' if side == 'home' else '+'} {name}", f"{count} - 1"
+        return f"coalesce(({total}) / ({count}), 0)"
 
     for side in ("home", "away"):
         record = records.selectExpr(f"team_id AS {side}_team_id", f"struct(*) AS {side}")

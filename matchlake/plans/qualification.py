@@ -3,6 +3,9 @@
 Each team ends between a floor (it loses everything) and a ceiling (it wins everything). Comparing
 these ranges is safe: a verdict is never given too early. It may come late, because the ranges
 ignore that two rivals who still meet cannot both win.
+
+The published standings give the points so far if they cover every match that is over. Where they
+lag behind, the stored results do, corrected by any points that the standings show as docked.
 """
 
 from __future__ import annotations
@@ -17,12 +20,13 @@ from matchlake.operators.groups import largest_group
 from matchlake.operators.joins import join_back
 from matchlake.operators.sequences import RunningSum, Sequences
 from matchlake.operators.sides import match_sides
-from matchlake.plans.integrity import overall_entries
-from matchlake.schemas import SEASON_KEY, SEASON_TEAM_KEY
+from matchlake.plans.integrity import overall_entries, without_duplicates
+from matchlake.schemas import RESULT_COLUMNS, SEASON_KEY, SEASON_TEAM_KEY
 from matchlake.sources.scratch import materialize
 
 _TABLE_KEY = (*SEASON_KEY, "stage", "group_name")
-_IS_DECIDED = f"(coalesce(status IN ('FINISHED', 'AWARDED'), false) AND {HAS_WINNER})"
+_IS_OVER = "coalesce(status IN ('FINISHED', 'AWARDED'), false)"
+_IS_DECIDED = f"({_IS_OVER} AND {HAS_WINNER})"
 
 
 @dataclass(frozen=True)
@@ -40,9 +44,8 @@ def qualification_status(
     """One row per team of every league and cup group, with the ranks it can still reach.
 
     ``status`` is ``qualified`` if even its worst rank qualifies, ``relegated`` if even its best
-    rank goes down, ``eliminated`` if it can no longer qualify, and otherwise ``open``. Points that
-    the published standings show as docked or granted count. Teams level on points are separated
-    by goal difference, then goals scored, once both have played all their fixtures.
+    rank goes down, ``eliminated`` if it can no longer qualify, and otherwise ``open``. Teams level
+    on points are separated by goal difference, then goals scored, once both have finished.
     """
     in_league = "stage = 'REGULAR_SEASON'"
     qualifiers = f"if({in_league}, {places.league_qualifiers}, {places.group_qualifiers})"
@@ -50,14 +53,13 @@ def qualification_status(
                       WHEN best_rank <= {qualifiers} THEN 'open'
                       WHEN {in_league} AND best_rank > teams - {places.relegated} THEN 'relegated'
                       ELSE 'eliminated' END"""
-    records = materialize(_records(raw_matches))
-    ranges = _point_ranges(records, raw_standings)
-    return _with_reachable_ranks(ranges, largest_group(records, _TABLE_KEY)).select(
+    records = materialize(_with_published(_records(raw_matches), raw_standings))
+    return _with_reachable_ranks(_point_ranges(records), largest_group(records, _TABLE_KEY)).select(
         *_TABLE_KEY,
         "team_id",
+        "points_from",
         "played",
         "remaining",
-        "points_adjustment",
         "points",
         "max_points",
         "teams",
@@ -68,48 +70,59 @@ def qualification_status(
 
 
 def _records(raw_matches: DataFrame) -> DataFrame:
-    """Per table and team. A match without a known result counts as remaining unless cancelled."""
+    """What the stored matches say per table and team; sides without a team make one more row."""
     in_a_table = "stage = 'REGULAR_SEASON' OR group_name IS NOT NULL"
-    matches = raw_matches.where(IS_TABLE_STAGE).where(in_a_table).dropna(subset=SEASON_KEY)
-    return (
-        match_sides(matches)
-        .groupBy(*_TABLE_KEY, "team_id")
-        .agg(
-            *named(
-                played=f"count_if({_IS_DECIDED})",
-                remaining=f"count_if(NOT {_IS_DECIDED} AND NOT status <=> 'CANCELLED')",
-                earned=f"sum(if({_IS_DECIDED}, points_earned, 0))",
-                goals_for=f"sum(if({_IS_DECIDED}, goals_scored, 0))",
-                goals_against=f"sum(if({_IS_DECIDED}, goals_conceded, 0))",
-            )
-        )
+    matches = without_duplicates(
+        raw_matches.where(IS_TABLE_STAGE).where(in_a_table).dropna(subset=SEASON_KEY),
+        [*_TABLE_KEY, "home_team_id", "away_team_id", *RESULT_COLUMNS],
+    )
+    record = named(
+        over=f"count_if({_IS_OVER})",
+        without_result=f"count_if({_IS_OVER} AND NOT {HAS_WINNER})",
+        remaining=f"count_if(NOT {_IS_OVER} AND NOT status <=> 'CANCELLED')",
+        earned=f"sum(if({_IS_DECIDED}, points_earned, 0))",
+        scored=f"sum(if({_IS_DECIDED}, goals_scored, 0))",
+        conceded=f"sum(if({_IS_DECIDED}, goals_conceded, 0))",
     )
+    return match_sides(matches).groupBy(*_TABLE_KEY, "team_id").agg(*record)
 
 
-def _point_ranges(records: DataFrame, raw_standings: DataFrame) -> DataFrame:
+def _with_published(records: DataFrame, raw_standings: DataFrame) -> DataFrame:
+    counts = ["played_games", "points", "goals_for", "goals_against"]
+    is_whole = " AND ".join(f"{count} IS NOT NULL" for count in counts)
+    docked = f"{WIN_POINTS}L * won + {DRAW_POINTS}L * draw - points"
+    entry = [*counts, f"{is_whole} AS is_whole", f"{docked} AS docked"]
+    return records.join(overall_entries(raw_standings, entry), list(SEASON_TEAM_KEY), "left")
+
+
+def _point_ranges(records: DataFrame) -> DataFrame:
     """Each team's ``points`` and ``max_points``. A side without a team could be any team's."""
-    unclaimed = f"if(team_id IS NULL, earned + {WIN_POINTS} * remaining, 0)"
+    all_listed = "bool_and(team_id IS NULL OR entry.is_whole <=> true)"
     tables = records.groupBy(*_TABLE_KEY).agg(
         *named(
             teams="count(team_id)",
-            unclaimed_points=f"sum({unclaimed})",
-            unclaimed_sides="sum(if(team_id IS NULL, played + remaining, 0))",
+            is_published=f"{all_listed} AND sum(entry.played_games) >= sum(over)",
+            unclaimed_over="sum(if(team_id IS NULL, over, 0))",
+            unclaimed_remaining="sum(if(team_id IS NULL, remaining, 0))",
         )
     )
-    adjustment = f"points - {WIN_POINTS}L * won - {DRAW_POINTS}L * draw AS adjustment"
-    return (
-        join_back(records.where("team_id IS NOT NULL"), tables, _TABLE_KEY)
-        .join(overall_entries(raw_standings, [adjustment]), list(SEASON_TEAM_KEY), "left")
-        .select(
-            "*",
-            *named(
-                points_adjustment="coalesce(entry.adjustment, 0)",
-                points="earned + points_adjustment",
-                max_points=f"points + {WIN_POINTS} * remaining + unclaimed_points",
-                is_final="remaining + unclaimed_sides = 0",
-            ),
-        )
-        .drop("entry")
+    points = "if(is_published, entry.points, earned - coalesce(entry.docked, 0))"
+    unknown = "if(is_published, 0, without_result + unclaimed_over)"
+    chances = f"(remaining + unclaimed_remaining + {unknown})"
+    return join_back(records.where("team_id IS NOT NULL"), tables, _TABLE_KEY).select(
+        *_TABLE_KEY,
+        "team_id",
+        "teams",
+        "remaining",
+        *named(
+            points_from="if(is_published, 'standings', 'matches')",
+            played="if(is_published, entry.played_games, over)",
+            points=points,
+            max_points=f"{points} + {WIN_POINTS} * {chances}",
+            goals_for="if(is_published, entry.goals_for, scored)",
+            goals_against="if(is_published, entry.goals_against, conceded)",
+            is_final=f"{chances} = 0",
+        ),
     )
 
 

@@ -8,15 +8,14 @@ from matchlake.functions.expressions import named, struct_of
 from matchlake.operators.joins import join_null_safe
 from matchlake.operators.sides import finished_sides
 from matchlake.plans.merges import merged_sightings
-from matchlake.schemas import RAW_MATCHES
+from matchlake.schemas import RAW_MATCHES, RESULT_COLUMNS
 from matchlake.sources.scratch import Scratch
 from matchlake.sources.warehouse import Table, Warehouse
 
 TEAM_KEY = ("competition_code", "team_id")
 
-# The columns of a match that the totals depend on: those fixed at first sight, and the rest.
+# What the totals need to know of a match besides its result.
 FIXTURE_COLUMNS = ("competition_code", "home_team_id", "away_team_id")
-RESULT_COLUMNS = ("status", "home_score", "away_score", "winner")
 
 # What one side of a finished match adds to each total.
 _CONTRIBUTIONS = {

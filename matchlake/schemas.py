@@ -96,11 +96,14 @@ TEAM_DETAILS = (
     Field("venue", "string", "venue", 100),
 )
 
+# What is known of a match only as it is played.
+RESULT_COLUMNS = ("status", "home_score", "away_score", "winner")
+
 RAW_MATCHES = TableSchema(
     "raw_matches",
     (_UPSTREAM_ID, *MATCH_DETAILS, _PAYLOAD, _EXTRACTED_AT),
     key=("id",),
-    mutable=("status", "home_score", "away_score", "winner", "raw_payload", "extracted_at"),
+    mutable=(*RESULT_COLUMNS, "raw_payload", "extracted_at"),
 )
 
 RAW_TEAMS = TableSchema(

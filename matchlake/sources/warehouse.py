@@ -85,6 +85,11 @@ class Table:
         top = rows.select(column).orderBy(F.desc(column)).first()
         return 0 if top is None or top[0] is None else top[0]
 
+    def create(self) -> None:
+        """Write the initial rows, or an empty table, unless the table exists."""
+        if not self.exists():
+            self._write(_WHOLE, self._unwritten(), batch=None)
+
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         self._write(_WHOLE, self._conform(rows), batch)
 

@@ -9,7 +9,7 @@ from matchlake.streaming.job import StreamJob
 
 
 def backfill(job: StreamJob, history: DataFrame, deliveries: int = 2) -> DataFrame:
-    """Deliver ``history`` in order of arrival, and return the job's result.
+    """Deliver ``history``, which the job must not have seen yet, and return the job's result.
 
     The first column of every source numbers its rows as they arrived, so late rows come late here
     too. The job stops after each delivery and resumes from its checkpoint for the next.

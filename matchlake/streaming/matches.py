@@ -8,11 +8,12 @@ from matchlake.functions.expressions import last_by, named, struct_of
 from matchlake.functions.football import IS_FINISHED
 from matchlake.operators.batches import first_deliveries
 from matchlake.operators.groups import largest_group
+from matchlake.operators.joins import join_null_safe
 from matchlake.operators.sequences import Previous, Sequences
 from matchlake.operators.upsert import FIRST_SEEN, LAST_SEEN, upserted_rows
 from matchlake.plans.models import stage_matches, stage_teams, with_team_badges
-from matchlake.plans.totals import FIXTURE_COLUMNS, RESULT_COLUMNS, TeamTotals
-from matchlake.schemas import FEED_ORDER, MATCH_FEED, RAW_TEAMS
+from matchlake.plans.totals import FIXTURE_COLUMNS, TeamTotals
+from matchlake.schemas import FEED_ORDER, MATCH_FEED, RAW_TEAMS, RESULT_COLUMNS
 from matchlake.sources.scratch import Scratch
 from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming.job import StreamJob
@@ -156,7 +157,7 @@ class StatusChanges(StreamJob):
         earliest = rows.groupBy("match_id").agg(*named(since=f"min({struct_of(FEED_ORDER)})"))
         with Scratch(self.spark) as scratch:
             earliest = scratch.materialize(earliest)
-            events = self._events_since(self._sightings.read().join(earliest, "match_id"))
+            events = self._events_since(earliest)
             outdated = self._events.read().join(earliest, "match_id")
             outdated = outdated.where("struct(changed_at AS fetched_at, feed_id) >= since")
             self._events.replace(events, cleared=outdated, batch=batch)
@@ -164,13 +165,13 @@ class StatusChanges(StreamJob):
     def read(self) -> DataFrame:
         return self._events.read()
 
-    @staticmethod
-    def _events_since(sightings: DataFrame) -> DataFrame:
+    def _events_since(self, earliest: DataFrame) -> DataFrame:
+        sightings = self._sightings.read()
         # One aggregation drops repeats and, of the sightings before ``since``, all but the last.
+        slot = named(slot=f"if({struct_of(FEED_ORDER)} >= since, feed_id, NULL)")
         needed = (
-            sightings.groupBy(
-                "match_id", *named(slot=f"if({struct_of(FEED_ORDER)} >= since, feed_id, NULL)")
-            )
+            join_null_safe(sightings, earliest, ["match_id"])
+            .groupBy("match_id", *slot)
             .agg(*named(seen=last_by([*FEED_ORDER, "competition_code", "status"], FEED_ORDER)))
             .select("match_id", "seen.*")
         )

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from matchlake.operators.groups import GROUP_ROWS_SETTING
+from matchlake.operators.groups import GROUP_ROWS_SETTING, SOLVER_ROWS_SETTING
 from matchlake.session import build_session
 from matchlake.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
@@ -32,9 +32,11 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def small_tasks(spark):
     """Make a few dozen rows count as too many for one task, so that hot keys get split."""
-    spark.conf.set(GROUP_ROWS_SETTING, "16")
+    for setting in (GROUP_ROWS_SETTING, SOLVER_ROWS_SETTING):
+        spark.conf.set(setting, "16")
     yield
-    spark.conf.unset(GROUP_ROWS_SETTING)
+    for setting in (GROUP_ROWS_SETTING, SOLVER_ROWS_SETTING):
+        spark.conf.unset(setting)
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

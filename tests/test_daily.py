@@ -74,6 +74,21 @@ def test_a_failed_check_fails_the_run_but_hides_no_rows(spark, warehouse):
     assert values(warehouse.table("refresh_runs").read(), "status") == [("failed",)] * 2
 
 
+def test_a_refresh_that_breaks_off_is_recorded_as_failed(landing, warehouse):
+    with failing_writes("raw_teams"), pytest.raises(OSError):
+        DailyJobs(landing, warehouse, [RAW_TEAMS], Retry(times=0)).refresh(day=DAYS[0])
+    runs = warehouse.table("refresh_runs").read()
+    assert values(runs, "snapshot_date", "documents", "status") == [(DAYS[0], None, "failed")]
+
+
+def test_a_day_without_files_is_caught_up_once_they_land(spark, landing, warehouse):
+    jobs = DailyJobs(landing, warehouse, [RAW_TEAMS, EXTRACTION_LOG])
+    jobs.catch_up(None, DAYS)
+    landing.land(responses(spark, response("teams", [{"id": 1}])))
+    jobs.catch_up(None, DAYS)
+    assert values(warehouse.raw(RAW_TEAMS).read(), "id") == [(1,)]
+
+
 def test_by_default_the_world_cup_files_of_today_are_loaded(spark, landing, warehouse):
     started = utc_now()
     today = (started.date() - FIRST_FETCH.date()).days

@@ -1,5 +1,6 @@
 """Learned models: better than the obvious baseline on held-out matches, and blind to the answer."""
 
+import random
 from collections import Counter
 from math import log
 from statistics import fmean
@@ -7,6 +8,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from matchlake.plans.outcome_forecasts import OutcomeModel
 from matchlake.plans.team_profiles import team_clusters
 from matchlake.queries import analyses
 from matchlake.schemas import RAW_MATCHES
@@ -100,6 +102,19 @@ def test_points_before_and_after_the_cut_off_are_counted(spark, tmp_path):
     assert values(forecast.drop("expected_points")) == [("WC", 1, 1, 3, 2, 1)]
 
 
+def test_coin_tosses_and_a_team_that_only_plays_at_home_teach_no_skill(spark):
+    rng = random.Random(6)
+    matches = [
+        played(n, 0 if n % 3 == 0 else rng.randrange(1, 900), rng.randrange(900, 1800), *score)
+        for n in range(6000)
+        for score in rng.choices([(1, 0), (0, 0), (0, 1)], weights=[6, 2, 2])
+    ]
+    table = frame(spark, RAW_MATCHES, matches)
+    forecast = OutcomeModel.fit(table).predict(table)
+    lowest, highest = forecast.selectExpr("min(p_home)", "max(p_home)").first()
+    assert 0.53 < lowest <= highest < 0.67
+
+
 def test_clusters_are_tight_and_teams_sit_in_the_nearest(spark, sample_dir):
     teams = analyses.team_clusters(spark, sample_dir).toPandas()
     features = teams[["scored_per_match", "conceded_per_match", "draw_share"]].to_numpy()

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
-from itertools import combinations, product
+from datetime import datetime
+from itertools import combinations, count, product
 
 import pytest
 
@@ -43,16 +44,32 @@ def test_second_place_in_a_group_is_open_until_the_rivals_have_met(spark):
     ]
 
 
-def test_docked_points_count_and_cancelled_matches_do_not(spark):
-    matches = [*ladder(2), played(9, 1, 2, 0, 0, status="CANCELLED", winner=None)]
-    docked = {"id": 1, "competition_code": "WC", "season_id": 1, "team_id": 1}
-    table = status_of(spark, matches, [docked | {"won": 1, "draw": 0, "points": -1}])
-    assert values(table, "team_id", "remaining", "points_adjustment", "points", "best_rank") == [
-        (1, 0, -4, -1, 2),
-        (2, 0, 0, 0, 1),
+def entry(team, **counts):
+    return {"id": team, "competition_code": "WC", "season_id": 1, "team_id": team, **counts}
+
+
+def test_docked_points_count_but_cancelled_and_doubled_matches_do_not(spark):
+    doubled = [played(number, 1, 2, 1, 0, utc_date=datetime(2026, 5, 1)) for number in (1, 2)]
+    matches = [*doubled, played(9, 1, 2, 0, 0, status="CANCELLED", winner=None)]
+    table = status_of(spark, matches, [entry(1, won=1, draw=0, points=-1)])
+    assert values(table, "team_id", "points_from", "remaining", "points", "best_rank") == [
+        (1, "matches", 0, -1, 2),
+        (2, "matches", 0, 0, 1),
     ]
 
 
+@pytest.mark.parametrize(
+    "games, expected",
+    [(1, [("standings", 1, 1), ("standings", 2, 2)]), (0, [("matches", 1, 2)] * 2)],
+    ids=["current", "lagging"],
+)
+def test_only_current_standings_settle_a_match_without_a_result(spark, games, expected):
+    counts = {"played_games": games, "goals_for": 0, "goals_against": 0}
+    standings = [entry(1, points=3 * games, **counts), entry(2, points=0, **counts)]
+    table = status_of(spark, [played(1, 1, 2, 0, 0, winner=None)], standings)
+    assert values(table, "points_from", "best_rank", "worst_rank") == expected
+
+
 def test_a_fixture_without_a_team_could_be_anyones(spark):
     matches = [*ladder(2), played(9, None, 1, 0, 0, **UNPLAYED)]
     assert values(status_of(spark, matches), "team_id", "best_rank") == [(1, 1), (2, 1)]
@@ -60,11 +77,11 @@ def test_a_fixture_without_a_team_could_be_anyones(spark):
 
 @pytest.mark.usefixtures("any_task_size")
 def test_no_way_to_play_out_the_fixtures_leaves_the_predicted_ranks(spark):
-    rng = random.Random(4)
+    rng, ids = random.Random(4), count()
     seasons = {
         season: [
-            played(n, home, away, rng.randrange(3), rng.randrange(3), season_id=season)
-            for n, (home, away) in enumerate(combinations(range(rng.choice([4, 12])), 2))
+            played(next(ids), home, away, rng.randrange(3), rng.randrange(3), season_id=season)
+            for home, away in combinations(range(rng.choice([4, 12])), 2)
         ]
         for season in range(12)
     }
