@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, struct_of
-from matchlake.functions.json_values import from_text, json_at, schema_of_paths, with_json_texts
-from matchlake.schemas import COMPETITION_CODE, ENDPOINTS, Field
+from matchlake.functions.json_values import from_text, schema_of_paths, with_json_texts
+from matchlake.operators.layout import Layout, value_in
+from matchlake.operators.validation import first_error
+from matchlake.schemas import ENDPOINTS, Field
 
 
 def parse_documents(
@@ -35,36 +37,36 @@ def parse_documents(
     one column per endpoint
         The entries that ``flatten`` turns into rows. With ``payloads``, each carries its JSON.
     """
-    endpoints = list(endpoints)
-    kept = [column for column in responses.columns if column != "body"]
-    paths = ["season.id", *(path for endpoint in endpoints for path in _paths(endpoint))]
+    layouts = {endpoint: Layout(endpoint) for endpoint in endpoints}
+    paths = ["season.id", *(path for layout in layouts.values() for path in layout.paths)]
 
     def by_endpoint(expressions: Iterable[str]) -> str:
-        cases = (f"WHEN '{name}' THEN {sql}" for name, sql in zip(endpoints, expressions))
+        cases = (f"WHEN '{name}' THEN {sql}" for name, sql in zip(layouts, expressions))
         return f"CASE endpoint {' '.join(cases)} END"
 
     def valid_entries(endpoint: str) -> str:
-        entries = _with_payloads(endpoint) if payloads else endpoint
+        entries = _with_payloads(layouts[endpoint]) if payloads else endpoint
         return f"if(endpoint = '{endpoint}' AND error IS NULL, {entries}, NULL)"
 
-    list_length = by_endpoint(f"array_size(document.{name})" for name in endpoints)
-    entry_count = by_endpoint(f"array_size({name})" for name in endpoints)
+    checked = (
+        with_json_texts(responses.where(F.col("endpoint").isin(*layouts)), "body", paths)
+        .select("*", *named(**{name: layouts[name].entries("document") for name in layouts}))
+        .select("*", *named(error=by_endpoint(map(first_error, layouts.values()))))
+    )
+    list_length = by_endpoint(f"array_size(document.{name})" for name in layouts)
+    entry_count = by_endpoint(f"array_size({name})" for name in layouts)
     outputs = {
         "error": "error",
         "season_id": from_text("document.season.id", "bigint"),
         "has_list": f"error IS NULL AND coalesce({list_length}, 0) > 0",
         "record_count": f"if(error IS NULL, coalesce({entry_count}, 0), 0)",
-        **{name: valid_entries(name) for name in endpoints},
+        **{name: valid_entries(name) for name in layouts},
     }
-    parsed = (
-        with_json_texts(responses.where(F.col("endpoint").isin(endpoints)), "body", paths)
-        .select("*", *named(**{name: _entries(name, "document") for name in endpoints}))
-        .select("*", *named(error=by_endpoint(_first_error(name) for name in endpoints)))
-    )
     # Spark pushes a filter below a projection by copying its expressions, which here would parse
     # each body many times over. It does not push filters through a generator.
     row = struct_of(f"{sql} AS {name}" for name, sql in outputs.items())
-    return parsed.selectExpr(*kept, f"inline(array({row}))")
+    kept = [column for column in responses.columns if column != "body"]
+    return checked.selectExpr(*kept, f"inline(array({row}))")
 
 
 def flatten(documents: DataFrame, endpoint: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,182 +75,39 @@ def flatten(documents: DataFrame, endpoint: str, keep: Sequence[str] = ()) -> Da
     A row has the document columns in ``keep``, its position in the document, the columns of the
     endpoint's raw table that documents fill, and ``raw_payload`` if payloads were parsed.
     """
-    entries = documents.where(f"endpoint = '{endpoint}'").selectExpr("*", f"inline({endpoint})")
+    entries = documents.select("*", *named(entry=f"explode({endpoint})"))
+    has_payloads = "raw_payload" in entries.schema["entry"].dataType.names
     return entries.select(
         *keep,
-        *position_columns(endpoint),
+        *(f"entry.{index}" for index in Layout(endpoint).position_columns),
         *named(**{field.name: _typed_value(field) for field in ENDPOINTS[endpoint].loaded_fields}),
-        *(["raw_payload"] if "raw_payload" in entries.columns else []),
+        *(["entry.raw_payload"] if has_payloads else []),
     )
 
 
 def typed_entries(endpoint: str, columns: Iterable[str]) -> str:
     """A parsed document's entries as an array of structs of some of the raw table's columns."""
     fields = map(ENDPOINTS[endpoint].field, columns)
-    row = struct_of(f"{_typed_value(field, 'e.')} AS {field.name}" for field in fields)
-    return f"transform({endpoint}, e -> {row})"
-
-
-def position_columns(endpoint: str) -> list[str]:
-    """The 0-based indexes that locate an entry in its document."""
-    return ["group_index", "item_index"] if _is_grouped(endpoint) else ["item_index"]
-
-
-def _is_grouped(endpoint: str) -> bool:
-    """Whether the list holds groups, each with its entries in a ``table``."""
-    return any(field.origin == "group" for field in ENDPOINTS[endpoint].fields)
-
-
-def _entry_fields(endpoint: str) -> list[Field]:
-    return [f for f in ENDPOINTS[endpoint].fields if f.path and f.origin != "document"]
+    row = struct_of(f"{_typed_value(field)} AS {field.name}" for field in fields)
+    return f"transform({endpoint}, entry -> {row})"
 
 
-def _element_path(endpoint: str) -> str:
-    return f"{endpoint}[].table[]" if _is_grouped(endpoint) else f"{endpoint}[]"
-
-
-def _paths(endpoint: str) -> list[str]:
-    prefix = {"element": _element_path(endpoint), "group": f"{endpoint}[]"}
-    return [f"{prefix[field.origin]}.{field.path}" for field in _entry_fields(endpoint)]
-
-
-def _entries(endpoint: str, document: str) -> str:
-    """A flat array with one struct per entry: its position, its ``element`` and any ``group``."""
-    if not _is_grouped(endpoint):
-        return f"transform({document}.{endpoint}, (e, i) -> struct(i AS item_index, e AS element))"
-    group = struct_of(
-        f"g.{f.path} AS `{f.path}`" for f in _entry_fields(endpoint) if f.origin == "group"
-    )
-    entry = f"struct(n AS group_index, i AS item_index, {group} AS `group`, e AS element)"
-    table = f"transform(coalesce(g.table, array()), (e, i) -> {entry})"
-    return f"flatten(transform({document}.{endpoint}, (g, n) -> {table}))"
-
-
-def _with_payloads(endpoint: str) -> str:
+def _with_payloads(layout: Layout) -> str:
     """The entries, each with the JSON text of its whole element."""
-    schema = schema_of_paths([_element_path(endpoint)])
+    schema = schema_of_paths([layout.element_path])
     texts = f"""if(tree IS NULL, from_json(body, '{schema}'),
-                   try_variant_get(parse_json(body), '$', '{schema}')).{endpoint}"""
-    members = [*position_columns(endpoint), "element"]
-    if _is_grouped(endpoint):
+                   try_variant_get(parse_json(body), '$', '{schema}')).{layout.endpoint}"""
+    members = [*layout.position_columns, "element"]
+    if layout.is_grouped:
         texts = f"flatten(array_compact({texts}.table))"
         members.append("`group`")
     entry = struct_of([*(f"e.{member} AS {member}" for member in members), "text AS raw_payload"])
-    return f"zip_with({endpoint}, {texts}, (e, text) -> {entry})"
+    return f"zip_with({layout.endpoint}, {texts}, (e, text) -> {entry})"
 
 
-def _typed_value(field: Field, entry: str = "") -> str:
-    """A plain cast is enough here: the document has been validated."""
+def _typed_value(field: Field) -> str:
+    """A column's value for ``entry``. A plain cast is enough: the document has been validated."""
     if not field.path or field.origin == "document":
         return field.name
-    value = f"CAST({entry}`{field.origin}`.{field.path} AS {field.type})"
+    value = f"CAST({value_in('entry', field)} AS {field.type})"
     return f"coalesce({value}, 0)" if field.zero_if_null else value
-
-
-def _first_error(endpoint: str) -> str:
-    errors = [
-        "if(is_json, NULL, 'malformed_json: the body is not well-formed JSON')",
-        *_shape_errors(endpoint),
-        *_id_errors(endpoint),
-        *_value_errors(endpoint),
-        *_length_errors(endpoint),
-    ]
-    return f"coalesce({', '.join(errors)})"
-
-
-def _error_if(condition: str, message: str) -> str:
-    return f"if({condition}, '{message}', NULL)"
-
-
-def _error_for_any(endpoint: str, fields: list[Field], is_wrong: str, message: str) -> str:
-    """``message`` and the first value ``v`` of any of the fields for which ``is_wrong`` holds."""
-    values = f"array_distinct({_all_values(endpoint, fields)})"
-    return f"'{message}: ' || get(filter({values}, v -> {is_wrong}), 0)"
-
-
-def _all_values(endpoint: str, fields: list[Field]) -> str:
-    return f"concat({', '.join(f'{endpoint}.`{f.origin}`.{f.path}' for f in fields)})"
-
-
-def _shape_errors(endpoint: str) -> list[str]:
-    """Whatever has the wrong shape is null in ``document`` although ``tree`` has a value there."""
-    items = f"document.{endpoint}"
-    errors = [
-        _error_if("document IS NULL", "bad_shape: the body is not an object"),
-        _error_if(
-            f"{items} IS NULL AND {json_at(endpoint, 'string')} IS NOT NULL",
-            f"bad_shape: {endpoint} is not an array",
-        ),
-        _error_if(f"exists({items}, e -> e IS NULL)", f"bad_shape: {endpoint} holds a non-object"),
-    ]
-    if _is_grouped(endpoint):
-        written = f"array_compact({json_at(endpoint, 'array<struct<table: string>>')}.table)"
-        errors += [
-            _error_if(
-                f"array_size({written}) > array_size(array_compact({items}.table))",
-                "bad_shape: a table is not an array",
-            ),
-            _error_if(
-                f"exists({endpoint}, e -> e.element IS NULL)",
-                "bad_shape: a table holds a non-object",
-            ),
-        ]
-    return errors
-
-
-def _id_errors(endpoint: str) -> list[str]:
-    if not ENDPOINTS[endpoint].field("id").path:
-        return []
-    missing = f"exists({endpoint}, e -> e.element.id IS NULL)"
-    return [_error_if(missing, "missing_id: an element has no id")]
-
-
-def _value_errors(endpoint: str) -> list[str]:
-    fields = _entry_fields(endpoint)
-    errors = [
-        _error_for_any(
-            endpoint,
-            [field for field in fields if field.type == column_type],
-            f"v IS NOT NULL AND {from_text('v', column_type)} IS NULL",
-            f"bad_value: not a valid {column_type}",
-        )
-        for column_type in sorted({field.type for field in fields} - {"string"})
-    ]
-    for field in ENDPOINTS[endpoint].fields:
-        if field.origin == "document":
-            text = f"document.{field.path}"
-            is_used = f"array_size(document.{endpoint}) > 0 AND {text} IS NOT NULL"
-            is_wrong = f"{is_used} AND {from_text(text, field.type)} IS NULL"
-            errors.append(_error_if(is_wrong, f"bad_value: {field.path} is no {field.type}"))
-    return [*errors, _container_error(endpoint)]
-
-
-def _container_error(endpoint: str) -> str:
-    """An object or array where text belongs.
-
-    Read as text, it looks like a string that starts with a bracket. Only the rare documents that
-    have such a value are parsed again to tell the two apart.
-    """
-    fields = [field for field in _entry_fields(endpoint) if field.type == "string"]
-    suspect = f"exists({_all_values(endpoint, fields)}, v -> substr(v, 1, 1) IN ('{{', '['))"
-    schema = schema_of_paths(_paths(endpoint), "variant")
-    entries = _entries(endpoint, f"try_variant_get(try_parse_json(body), '$', '{schema}')")
-    values = ", ".join(f"entry.`{field.origin}`.{field.path}" for field in fields)
-    confirmed = f"""exists({entries}, entry ->
-        exists(array({values}), v -> schema_of_variant(v) RLIKE '^(OBJECT|ARRAY)'))"""
-    error = _error_if(confirmed, "bad_value: an object or array in place of text")
-    return f"if({suspect}, {error}, NULL)"
-
-
-def _length_errors(endpoint: str) -> list[str]:
-    fields = [field for field in _entry_fields(endpoint) if field.max_length]
-    long_code = f"length(competition_code) > {COMPETITION_CODE.max_length}"
-    return [_error_if(long_code, "too_long: the competition code")] + [
-        _error_for_any(
-            endpoint,
-            [field for field in fields if field.max_length == limit],
-            f"length(v) > {limit}",
-            f"too_long: over {limit} characters",
-        )
-        for limit in sorted({field.max_length for field in fields})
-    ]

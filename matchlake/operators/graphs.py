@@ -21,7 +21,7 @@ def smallest_connected(links: DataFrame, one_end: str, other_end: str) -> DataFr
         *named(high=f"greatest({one_end}, {other_end})", low=f"least({one_end}, {other_end})")
     )
     while True:
-        # A retried task may contract differently, so its links are committed whole, not shuffled.
+        # A retried task may keep other links, so its output is committed whole, not shuffled.
         links = materialize(links.mapInArrow(contract_links, "high bigint, low bigint"))
         if _are_stars(links):
             return links.selectExpr("high AS node", "low AS smallest").distinct()

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, sql_text, struct_of
-from matchlake.operators.documents import flatten, parse_documents, position_columns
+from matchlake.operators.documents import flatten, parse_documents
+from matchlake.operators.layout import Layout
 from matchlake.operators.numbering import number_rows
 from matchlake.operators.slices import SLICE_KEY, SLICED_ENDPOINTS, winning_documents
 from matchlake.operators.upsert import upserted_rows
@@ -152,7 +153,7 @@ class Loader:
         table = self.table(ENDPOINTS[endpoint])
         winners = winning_documents(documents, ["load_order"])
         entries = flatten(winners, endpoint, ["load_order", "extracted_at"])
-        order = ["load_order", *position_columns(endpoint)]
+        order = ["load_order", *Layout(endpoint).position_columns]
         rows = number_rows(entries, order, "id", table.high_water_mark("id"), batch.report.records)
         table.replace(rows, cleared=documents, batch=batch.name)
 
