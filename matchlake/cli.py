@@ -10,6 +10,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,10 +121,11 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run Spark SQL on the raw tables and the published models."""
+    """Run Spark SQL on the raw tables and, once they are published, the models."""
     warehouse = Warehouse(spark, options.warehouse)
     setup.open_raw_tables(warehouse)
-    models.open_models(warehouse)
+    with suppress(FileNotFoundError):
+        models.open_models(warehouse)
     _deliver(spark.sql(options.statement), options)
 
 

@@ -13,19 +13,24 @@ from matchlake.schemas import FEED_ORDER
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# The sketches of a scan's tasks are first merged in this many lanes, so no one task gets them all.
+_LANES = 512
 # Quantiles are off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 10_000
 
 
 def daily_coverage(match_feed: DataFrame) -> DataFrame:
     """One small summary per day of the feed: its rows, and sketches of its matches and teams."""
-    return match_feed.groupBy(*named(day="date(fetched_at)")).agg(
-        *named(
-            row_count="count(*)",
-            matches=_sketch("match_id"),
-            teams=f"hll_union({_sketch('home_team_id')}, {_sketch('away_team_id')})",
-        )
+    sketched = named(
+        row_count="count(*)",
+        matches=_sketch("match_id"),
+        teams=f"hll_union({_sketch('home_team_id')}, {_sketch('away_team_id')})",
+    )
+    merged = named(
+        row_count="sum(row_count)", matches="hll_union_agg(matches)", teams="hll_union_agg(teams)"
     )
+    per_lane = _with_lane(match_feed).groupBy("_lane", *named(day="date(fetched_at)"))
+    return per_lane.agg(*sketched).groupBy("day").agg(*merged)
 
 
 def coverage_by_period(summaries: DataFrame) -> DataFrame:
@@ -73,19 +78,29 @@ def result_delays(match_feed: DataFrame) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row and null counts and an estimated distinct count per column, in one scan each."""
 
-    def profile(name: str, rows: DataFrame) -> DataFrame:
+    def cell(column: str) -> str:
         # Hashing lets one kind of sketch take every type, and empty text, which it would skip.
-        per_column = ", ".join(
-            f"""struct('{column}' AS column_name, count(*) AS row_count,
-                count(*) - count(`{column}`) AS null_count,
-                hll_sketch_estimate({_sketch(f"nvl2(`{column}`, xxhash64(`{column}`), NULL)")})
-                    AS approx_distinct)"""
-            for column in rows.columns
-        )
-        profiles = rows.agg(*named(columns=f"array({per_column})"))
-        return profiles.selectExpr(f"'{name}' AS table_name", "inline(columns)")
+        sketch = _sketch(f"nvl2(`{column}`, xxhash64(`{column}`), NULL)")
+        return f"struct('{column}' AS column_name, count(`{column}`) AS filled, {sketch} AS sketch)"
+
+    def per_lane(name: str, rows: DataFrame) -> DataFrame:
+        cells = named(row_count="count(*)", cells=f"array({', '.join(map(cell, rows.columns))})")
+        lanes = _with_lane(rows).groupBy("_lane").agg(*cells).drop("_lane")
+        # The cells of no rows at all keep an empty table in the result.
+        lanes = lanes.union(rows.limit(0).agg(*cells))
+        return lanes.selectExpr(f"'{name}' AS table_name", "row_count", "inline(cells)")
+
+    merged = named(
+        row_count="sum(row_count)",
+        null_count="sum(row_count - filled)",
+        approx_distinct="hll_sketch_estimate(hll_union_agg(sketch))",
+    )
+    lanes = reduce(DataFrame.unionByName, (per_lane(name, rows) for name, rows in tables.items()))
+    return lanes.groupBy("table_name", "column_name").agg(*merged)
+
 
-    return reduce(DataFrame.unionByName, (profile(name, rows) for name, rows in tables.items()))
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *named(_lane=f"spark_partition_id() % {_LANES}"))
 
 
 def _sketch(value: str) -> str:
