@@ -24,6 +24,7 @@ IS_LIVE = "(status IN ('LIVE', 'IN_PLAY', 'PAUSED'))"
 HAS_WINNER = "(winner IS NOT NULL AND winner IN ('HOME_TEAM', 'AWAY_TEAM', 'DRAW'))"
 IS_TABLE_STAGE = "(stage IN ('REGULAR_SEASON', 'GROUP_STAGE'))"
 
+MATCH_GOALS = "(bigint(coalesce(home_score, 0)) + coalesce(away_score, 0))"
 WINNER_NAME = """CASE winner WHEN 'HOME_TEAM' THEN home_team_name
                              WHEN 'AWAY_TEAM' THEN away_team_name
                              WHEN 'DRAW' THEN 'DRAW' END"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import last_by, named, struct_of
-from matchlake.functions.football import IS_FINISHED, points_of
+from matchlake.functions.football import IS_FINISHED, MATCH_GOALS, points_of
 from matchlake.operators.groups import largest_group
 from matchlake.operators.sequences import Following, Previous, Sequences
 from matchlake.schemas import FEED_ORDER, TRACKED_COLUMNS
@@ -70,11 +70,10 @@ def status_counts_by_day(match_feed: DataFrame) -> DataFrame:
     one row per day, so the calendar bounds them.
     """
     group = ["competition_code", "status"]
-    goals = "bigint(coalesce(home_score, 0)) + coalesce(away_score, 0) AS goals"
     next_day = F.lead("day").over(Window.partitionBy("match_id").orderBy("day"))
     movements = (
         match_feed.groupBy("match_id", *named(day="date(fetched_at)"))
-        .agg(*named(state=last_by([*group, goals], FEED_ORDER)))
+        .agg(*named(state=last_by([*group, f"{MATCH_GOALS} AS goals"], FEED_ORDER)))
         .withColumn("next_day", next_day)
         .selectExpr("state.*", "stack(2, day, 1, next_day, -1) AS (day, sign)")
         .where("day IS NOT NULL")

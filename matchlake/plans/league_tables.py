@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named
-from matchlake.functions.football import IS_FINISHED
+from matchlake.functions.football import IS_FINISHED, MATCH_GOALS
 from matchlake.operators import sides
 from matchlake.operators.groups import largest_group, max_group_rows
 from matchlake.operators.numbering import rank_within
@@ -112,11 +112,10 @@ def competition_rollup(raw_matches: DataFrame) -> DataFrame:
     The levels are rolled up from the totals per stage, so the matches are aggregated only once.
     """
     levels = [*SEASON_KEY, "stage"]
-    goals = "bigint(coalesce(home_score, 0)) + coalesce(away_score, 0)"
     measures = {
         "match_count": "count(*)",
         "finished": f"count_if({IS_FINISHED})",
-        "goals": f"sum(if({IS_FINISHED}, {goals}, 0))",
+        "goals": f"sum(if({IS_FINISHED}, {MATCH_GOALS}, 0))",
         "home_wins": f"count_if({IS_FINISHED} AND winner = 'HOME_TEAM')",
         "draws": f"count_if({IS_FINISHED} AND winner = 'DRAW')",
         "away_wins": f"count_if({IS_FINISHED} AND winner = 'AWAY_TEAM')",

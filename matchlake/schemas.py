@@ -6,6 +6,7 @@ path it is loaded from, its validation, and whether an upsert may change it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -26,6 +27,10 @@ class Field:
     zero_if_null: bool = False
 
 
+def ddl_of(fields: Iterable[Field]) -> str:
+    return ", ".join(f"{field.name} {field.type}" for field in fields)
+
+
 @dataclass(frozen=True)
 class TableSchema:
     """A table's columns, the key a load replaces rows by, and the columns an upsert updates."""
@@ -41,7 +46,7 @@ class TableSchema:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+        return ddl_of(self.fields)
 
     @property
     def loaded_fields(self) -> list[Field]:

@@ -17,9 +17,10 @@ from matchlake.schemas import (
     SEASON_KEY,
     SNAPSHOT_ORDER,
     TableSchema,
+    ddl_of,
 )
 from matchlake.sources.tables import spread
-from matchlake.sources.warehouse import Table, Warehouse
+from matchlake.sources.warehouse import Table
 from matchlake.streaming.job import StreamJob
 
 _LOAD_ORDER = "struct<fetched_at: timestamp_ntz, snapshot_id: bigint>"
@@ -70,20 +71,13 @@ class CurrentStandings(StreamJob):
     name = "current_standings"
     source = API_SNAPSHOTS
     is_stateful = True
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        entry = ", ".join(f"{field.name} {field.type}" for field in RAW_STANDINGS.loaded_fields)
-        schema = f"""snapshot_id bigint, group_index int, item_index int, {entry},
-                     fetched_at timestamp_ntz"""
-        self._table = warehouse.table(self.name, schema, SEASON_KEY)
+    schema = f"""snapshot_id bigint, group_index int, item_index int,
+        {ddl_of(RAW_STANDINGS.loaded_fields)}, fetched_at timestamp_ntz"""
+    key = SEASON_KEY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         documents = parse_documents(stream, ["standings"], payloads=False)
         return winning_documents(documents, SNAPSHOT_ORDER)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self._table.replace(flatten(rows, "standings", SNAPSHOT_ORDER), cleared=rows, batch=batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self.table.replace(flatten(rows, "standings", SNAPSHOT_ORDER), cleared=rows, batch=batch)

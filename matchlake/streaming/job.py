@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -34,12 +34,16 @@ class StreamJob(ABC):
 
     name: str
     source: TableSchema
+    # The columns and key of the result table, which is named like the job.
+    schema: str | None = None
+    key: Sequence[str] = ()
     # Whether ``prepare`` deduplicates or aggregates in Spark's state store.
     is_stateful = False
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.table = warehouse.table(self.name, self.schema, self.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new or updated rows make up each batch."""
@@ -49,9 +53,9 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Write one batch. Calling it again with the same name, at any point, must be harmless."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as it is stored now."""
+        return self.table.read()
 
     def watch(self, inbox: str, max_batch_bytes: int = 4 << 30) -> DataFrame:
         """The stream of Parquet files that arrive in ``inbox``, with the declared schema."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named
 from matchlake.schemas import EXTRACTION_LOG
-from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming.job import StreamJob
 
 _PERIOD = "15 minutes"
@@ -21,13 +20,9 @@ class LoadMonitor(StreamJob):
     name = "load_monitor"
     source = EXTRACTION_LOG
     is_stateful = True
-
-    _SCHEMA = """window_start timestamp_ntz, window_end timestamp_ntz, endpoint string,
+    schema = """window_start timestamp_ntz, window_end timestamp_ntz, endpoint string,
         loads bigint, successes bigint, errors bigint, records bigint"""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self._table = warehouse.table(self.name, self._SCHEMA, ["window_start", "endpoint"])
+    key = ("window_start", "endpoint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -45,10 +40,7 @@ class LoadMonitor(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self._table.replace(rows, batch=batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self.table.replace(rows, batch=batch)
 
 
 class LoadRuns(StreamJob):
@@ -60,14 +52,10 @@ class LoadRuns(StreamJob):
 
     name = "load_runs"
     source = EXTRACTION_LOG
-
-    _SCHEMA = """competition_code string, run_start timestamp_ntz, run_end timestamp_ntz,
+    schema = """competition_code string, run_start timestamp_ntz, run_end timestamp_ntz,
         loads bigint, errors bigint,
         last_row struct<extracted_at: timestamp_ntz, id: bigint, is_error: boolean>"""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self._table = warehouse.table(self.name, self._SCHEMA, ["competition_code", "run_start"])
+    key = ("competition_code", "run_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Every row as a run of its own."""
@@ -93,7 +81,7 @@ class LoadRuns(StreamJob):
             )
         )
         touched = (
-            self._table.read()
+            self.table.read()
             .join(reach, "competition_code")
             .where("run_end >= earliest AND run_start <= latest")
             .drop("earliest", "latest")
@@ -106,12 +94,12 @@ class LoadRuns(StreamJob):
             .withColumn("ended", ended)
             .withColumn("part", F.expr(f"sum({starts_run})").over(by_start))
         )
-        self._table.replace(runs, cleared=touched, batch=batch)
+        self.table.replace(runs, cleared=touched, batch=batch)
 
     def read(self) -> DataFrame:
         outcome = """CASE WHEN errors = 0 THEN 'clean'
                           WHEN last_row.is_error THEN 'failed' ELSE 'recovered' END"""
-        return self._table.read().withColumn("outcome", F.expr(outcome)).drop("last_row")
+        return self.table.read().withColumn("outcome", F.expr(outcome)).drop("last_row")
 
 
 def _merged(runs: DataFrame) -> DataFrame:

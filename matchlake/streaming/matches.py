@@ -27,16 +27,16 @@ class Scoreboard(StreamJob):
 
     name = "scoreboard"
     source = MATCH_FEED
-
-    _SHOWN = ("competition_code", "utc_date", *RESULT_COLUMNS)
-    _SCHEMA = """match_id bigint, competition_code string, utc_date timestamp_ntz, status string,
+    schema = """match_id bigint, competition_code string, utc_date timestamp_ntz, status string,
         home_score int, away_score int, winner string, last_feed_id bigint,
         first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, first_finished_at timestamp_ntz,
         sightings bigint"""
+    key = ("match_id",)
+
+    _SHOWN = ("competition_code", "utc_date", *RESULT_COLUMNS)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._table = warehouse.table(self.name, self._SCHEMA, ["match_id"])
         self._counted = warehouse.table(f"{self.name}_counted", "feed_id bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,15 +46,12 @@ class Scoreboard(StreamJob):
         with Scratch(self.spark) as scratch:
             new = scratch.materialize(first_deliveries(rows, self._counted.read(), "feed_id"))
             # The ids go last: until they are written, a retry finds the same sightings new.
-            self._table.replace(self._merged(new), batch=batch)
+            self.table.replace(self._merged(new), batch=batch)
             self._counted.append(new, batch)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
     def _merged(self, sightings: DataFrame) -> DataFrame:
         seen = sightings.select("match_id").distinct()
-        stored = self._table.read().join(seen, "match_id", "left_semi")
+        stored = self.table.read().join(seen, "match_id", "left_semi")
         single = named(
             last_feed_id="feed_id",
             first_seen_at="fetched_at",
@@ -105,28 +102,20 @@ class SightingFacts(StreamJob):
 
     name = "sighting_facts"
     source = MATCH_FEED
-
-    _SCHEMA = """feed_id bigint, match_id bigint, competition_code string, match_date timestamp_ntz,
+    schema = """feed_id bigint, match_id bigint, competition_code string, match_date timestamp_ntz,
         status string, home_team_id bigint, home_team_tla string, home_team_crest string,
         away_team_id bigint, away_team_tla string, away_team_crest string, home_score int,
         away_score int, total_goals int, winner_name string, is_finished boolean,
         fetched_at timestamp_ntz"""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self._table = warehouse.table(self.name, self._SCHEMA)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         staged = stage_matches(stream)
-        return staged.select([column for column in staged.columns if column in self._table.columns])
+        return staged.select([column for column in staged.columns if column in self.table.columns])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        new = first_deliveries(rows, self._table.read(), "feed_id")
+        new = first_deliveries(rows, self.table.read(), "feed_id")
         teams = stage_teams(self.warehouse.raw(RAW_TEAMS).read())
-        self._table.append(with_team_badges(new, teams), batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self.table.append(with_team_badges(new, teams), batch)
 
 
 class StatusChanges(StreamJob):
@@ -138,16 +127,16 @@ class StatusChanges(StreamJob):
 
     name = "status_changes"
     source = MATCH_FEED
+    schema = """feed_id bigint, match_id bigint, competition_code string, old_status string,
+        new_status string, previous_seen_at timestamp_ntz, changed_at timestamp_ntz"""
+    key = ("feed_id",)
 
     _SIGHTINGS = """match_id bigint, fetched_at timestamp_ntz, feed_id bigint,
         competition_code string, status string"""
-    _EVENTS = """feed_id bigint, match_id bigint, competition_code string, old_status string,
-        new_status string, previous_seen_at timestamp_ntz, changed_at timestamp_ntz"""
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._sightings = warehouse.table(f"{self.name}_sightings", self._SIGHTINGS)
-        self._events = warehouse.table(self.name, self._EVENTS, ["feed_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._sightings.columns)
@@ -158,12 +147,9 @@ class StatusChanges(StreamJob):
         with Scratch(self.spark) as scratch:
             earliest = scratch.materialize(earliest)
             events = self._events_since(earliest)
-            outdated = self._events.read().join(earliest, "match_id")
+            outdated = self.table.read().join(earliest, "match_id")
             outdated = outdated.where("struct(changed_at AS fetched_at, feed_id) >= since")
-            self._events.replace(events, cleared=outdated, batch=batch)
-
-    def read(self) -> DataFrame:
-        return self._events.read()
+            self.table.replace(events, cleared=outdated, batch=batch)
 
     def _events_since(self, earliest: DataFrame) -> DataFrame:
         sightings = self._sightings.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from datetime import date
@@ -15,13 +16,14 @@ FILE_SCHEMA = pa.schema([*FOLDER_SCHEMA, ("endpoint", pa.string()), ("content",
 
 _SUFFIX = ".json"
 _EMPTY_NAME = "%"
+# Separators, control characters, the escape sign, and first characters that would hide a file.
+_UNSAFE = re.compile(r"[/\\:\x00-\x1f%]|\A[._]")
 _BATCH_BYTES = 16 << 20
 
 
 def escape(value: str) -> str:
     """A path segment for any text. It is never empty, hidden, ``..`` or more than one segment."""
-    name = quote(value, safe="") or _EMPTY_NAME
-    return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name
+    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", value) or _EMPTY_NAME
 
 
 def unescape(name: str) -> str | None:

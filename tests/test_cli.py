@@ -1,7 +1,10 @@
 """The command line from end to end. The broken body is made up for the test."""
 
 from matchlake.cli import main
-from tests.support import response, responses
+from matchlake.schemas import EXTRACTION_LOG
+from matchlake.sources.archive import DailyArchive
+from matchlake.streaming.load_log import LoadRuns
+from tests.support import FIRST_FETCH, frame, response, responses
 
 
 def test_a_warehouse_is_built_queried_and_gated(spark, tmp_path, capsys):
@@ -25,6 +28,22 @@ def test_a_warehouse_is_built_queried_and_gated(spark, tmp_path, capsys):
     assert "stg_teams.team_name not_null (1)" in capsys.readouterr().err
 
 
+def test_a_named_load_from_the_archive_is_done_once(spark, warehouse):
+    DailyArchive(warehouse).land(responses(spark, response("scorers", [], code="CL")))
+    command = ["load", "--warehouse", warehouse.root, "--archive", "--day", "2026-06-01"]
+    for _ in range(2):
+        assert main([*command, "--all", "--batch", "first of June"]) == 0
+    assert warehouse.raw(EXTRACTION_LOG).read().count() == 1
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    row = {"id": 1, "competition_code": "WC", "status": "error", "extracted_at": FIRST_FETCH}
+    frame(spark, EXTRACTION_LOG, [row]).write.parquet(inbox)
+    assert main(["stream", "--warehouse", warehouse.root, "load_runs", inbox]) == 0
+    assert LoadRuns(warehouse).read().first().outcome == "failed"
+
+
 def test_a_named_query_is_shown(spark, sample_dir, capsys):
     assert main(["query", "cup_team_summary", sample_dir]) == 0
     assert "total_points" in capsys.readouterr().out
