@@ -23,7 +23,7 @@ from matchlake.schemas import (
 _CLOCK_CHANGE = datetime(2026, 3, 8, 2)
 _NAMES = ["Aldor", "aldor", "Aldor ", "", "Öst 🦅", "Öst ￮", '[TBD] "B"', "{}", "a,b\nc"]
 _CODES = ["WC"] * 8 + ["BSA", "BSA", "wc", "a/b", "..", "", "_é %2F", "ELEVEN_LONG"]
-_TEAM_IDS = [1] * 7 + [2, 3, 4, 5, 6, 7, 8, 0, -9, 2**40]
+_TEAM_IDS = [1] * 7 + [2, 3, 4, 5, 6, 7, 8, 0, -(2**63), 2**63 - 1]
 _COUNTS = [0, 0, 1, 1, 2, 3, 7, -1]
 _CHOICES = {
     "competition_code": _CODES,

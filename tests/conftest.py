@@ -19,9 +19,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any accidental use of the session zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end long before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "6g",
+        # Thousands of generated classes overflow the default code cache.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
     }
     session = build_session("matchlake-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
