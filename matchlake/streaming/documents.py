@@ -33,13 +33,14 @@ class Ingest(StreamJob):
     name = "ingest"
     source = API_SNAPSHOTS
 
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.table = warehouse.raw(RAW_MATCHES)
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         loader = _AnyOrderLoader(self.warehouse, retry=Retry(times=0))
         loader.load(spread(rows, "snapshot_id"), SNAPSHOT_ORDER, batch)
 
-    def read(self) -> DataFrame:
-        return self.warehouse.raw(RAW_MATCHES).read()
-
 
 class _AnyOrderLoader(Loader):
     """A loader that remembers where rows came from, so that a late document finds its place."""

@@ -34,7 +34,7 @@ class StreamJob(ABC):
 
     name: str
     source: TableSchema
-    # The columns and key of the result table, which is named like the job.
+    # The columns and key of the result table, which by default is named like the job.
     schema: str | None = None
     key: Sequence[str] = ()
     # Whether ``prepare`` deduplicates or aggregates in Spark's state store.

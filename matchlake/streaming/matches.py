@@ -84,6 +84,7 @@ class LiveTotals(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._totals = TeamTotals(warehouse, self.name)
+        self.table = self._totals.table
         self._matches = warehouse.table(f"{self.name}_matches", self._MATCHES, ["match_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -93,9 +94,6 @@ class LiveTotals(StreamJob):
         merged = upserted_rows(self._matches.read(), rows, "match_id", RESULT_COLUMNS, FEED_ORDER)
         self._totals.apply(self._matches, merged, batch)
 
-    def read(self) -> DataFrame:
-        return self._totals.table.read()
-
 
 class SightingFacts(StreamJob):
     """A fact table with every sighting exactly once, staged and with its teams' badges."""

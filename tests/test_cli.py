@@ -3,6 +3,7 @@
 from matchlake.cli import main
 from matchlake.schemas import EXTRACTION_LOG
 from matchlake.sources.archive import DailyArchive
+from matchlake.sources.landing import LandingZone
 from matchlake.streaming.load_log import LoadRuns
 from tests.support import FIRST_FETCH, frame, response, responses
 
@@ -36,6 +37,14 @@ def test_a_named_load_from_the_archive_is_done_once(spark, warehouse):
     assert warehouse.raw(EXTRACTION_LOG).read().count() == 1
 
 
+def test_a_replay_builds_a_new_warehouse_from_landed_files(spark, warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+    renamed = (response("teams", [{"id": 1, "name": name}], day) for day, name in enumerate("AB"))
+    LandingZone(spark, landing).land(responses(spark, *renamed))
+    assert main(["replay", "--warehouse", warehouse.root, "--landing", landing]) == 0
+    assert warehouse.table("stg_teams").read().first().team_name == "B"
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     row = {"id": 1, "competition_code": "WC", "status": "error", "extracted_at": FIRST_FETCH}
