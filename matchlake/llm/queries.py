@@ -6,20 +6,32 @@ and token ids are reported by their digests, so that runs are cheap to store and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named
+from matchlake.llm import quality_model, toxicity
 from matchlake.llm.columns import text_bytes
-from matchlake.llm.corpus import read_table, read_texts
+from matchlake.llm.corpus import fold, read_table, read_texts
 from matchlake.llm.decontamination import with_contamination
 from matchlake.llm.licences import with_licences
+from matchlake.llm.packing import cut_pieces, place_pieces
+from matchlake.llm.quality_rules import QualityRules
 from matchlake.llm.repeated_spans import with_repeated_spans
 from matchlake.llm.simhash import near_duplicate_groups
+from matchlake.llm.site_templates import with_main_text
 from matchlake.llm.spans import bytes_outside, total_length
+from matchlake.llm.statistics import with_statistics
 from matchlake.llm.token_records import TokenRecords
 from matchlake.llm.vocabulary import Vocabulary
-from matchlake.sources.scratch import new_folder
+from matchlake.sources.scratch import materialize, new_folder
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    return with_main_text(read_texts(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", *named(n_chars="bigint(length(text))"), "n_template_blocks"
+    )
 
 
 def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,6 +46,20 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of a document lies in the packed sequences of 2,048 tokens."""
+    pieces = cut_pieces(read_texts(spark, sf_dir), Vocabulary(end_id=0))
+    return place_pieces(pieces.drop("ids"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of one fold in five."""
+    docs, labels = read_texts(spark, sf_dir), read_table(spark, sf_dir, "labels")
+    held_out = fold(5).eqNullSafe(0)
+    scored = quality_model.QualityModel.fit(docs, labels.where(~held_out)).score(docs)
+    return _predictions(scored, held_out, "quality", quality_model.THRESHOLD)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words of each document that lie in ten-word windows of the benchmark, and their items."""
     docs, benchmark = read_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark")
@@ -49,6 +75,21 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of one fold in three."""
+    scored = toxicity_model(spark, sf_dir).score(read_texts(spark, sf_dir))
+    return _predictions(scored, _is_toxicity_test(), "toxicity", toxicity.THRESHOLD)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the base rules and the forest keep it."""
+    docs = read_texts(spark, sf_dir).select("doc_id", "text")
+    statistics = materialize(with_statistics(docs).drop("text"))
+    rules = QualityRules.fit(statistics, read_table(spark, sf_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return rules.judge(statistics).select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the group of near duplicates that it belongs to."""
     return near_duplicate_groups(read_texts(spark, sf_dir)).select(
@@ -74,3 +115,22 @@ def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         *named(base_labels="array_join(base_labels, ',')", labels="array_join(labels, ',')"),
         "score",
     )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labels give, but for those held out to test it."""
+    labels = read_table(spark, sf_dir, "labels").where(~_is_toxicity_test())
+    return toxicity.ToxicityModel.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def _is_toxicity_test() -> Column:
+    return fold(3).eqNullSafe(1)
+
+
+def _predictions(scored: DataFrame, held_out: Column, score: str, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col(score).alias("score"),
+        (F.col(score) >= threshold).cast("int").alias("predicted"),
+    )

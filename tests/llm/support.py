@@ -2,6 +2,8 @@
 
 import os
 import random
+import zlib
+from collections import Counter
 from functools import cache
 
 import pyarrow as pa
@@ -31,6 +33,8 @@ CLASHING = (
     *("host", "_host", "tie", "part", "ids", "length", "words", "row", "a.b", "back`tick"),
 )
 
+INSULTS = ("zorkface", "blimpwit", "gnarfhead", "snoodbag", "quaxling")
+
 _SYLLABLES = ("ka", "lo", "mi", "ter", "sun", "ba", "ré", "vo", "in", "dor", "ße", "pla", "u")
 _STOP_WORDS = ("the", "of", "and", "a", "to", "in")
 
@@ -47,6 +51,26 @@ def prose(seed, n_words):
     return "".join(parts).rstrip()
 
 
+def junk(seed, n_words):
+    """Text of one of four bad kinds: a menu, symbol noise, shouting, or stuttering."""
+    words = prose(seed, n_words).split()
+    kinds = [
+        " | ".join(words),
+        " ".join(f"{word}###" for word in words),
+        " ".join(f"{word.upper()}!!" for word in words),
+        " ".join(f"{word} {word} {word}" for word in words),
+    ]
+    return kinds[seed % 4]
+
+
+def insulting(seed, n_words, insults=INSULTS):
+    """Prose with three invented insults in it."""
+    draw, words = random.Random(seed), prose(seed, n_words).split(" ")
+    for place in sorted(draw.sample(range(len(words)), 3), reverse=True):
+        words.insert(place, draw.choice(insults))
+    return " ".join(words)
+
+
 def odd_rows():
     """Ids and texts: null, empty, blank, very long, copied, and with null or repeated ids."""
     return [
@@ -109,3 +133,13 @@ def plain_tokenizer():
 
 def token_ids(text, end_id):
     return [*plain_tokenizer().encode(text or "", add_special_tokens=False).ids, end_id]
+
+
+def held_out_outcomes(predictions, folder, label, folds, fold):
+    """Counts of (label, prediction) among the labelled rows of a fold, which must be held out."""
+    labels = dict(stored(folder, "labels", "doc_id", label))
+    assert len(predictions) == len(stored(folder, "documents", "doc_id"))
+    for row in predictions:
+        assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold)
+    tested = (row for row in predictions if row.held_out and row.doc_id in labels)
+    return Counter((labels[row.doc_id], row.predicted) for row in tested)
