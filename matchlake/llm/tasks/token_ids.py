@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from string import ascii_letters, digits, punctuation
@@ -32,6 +34,13 @@ _STARTS_WORD = _byte_class(_ALPHANUMERIC + _SAFE_LEADS)
 _VISIBLE = _byte_class(_ALPHANUMERIC + punctuation.encode())
 _BREAK = _byte_class(b" \n")
 _STOP = _byte_class(b".,:;!?#$%&*")
+# Letters of up to two bytes, on which all recent versions of Unicode agree.
+_ONE_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x800))))}]+")
+# Byte-level models write a printable byte as itself, and the others as U+0100 and following.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class Encoder:
@@ -48,7 +57,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._end_id, self._by_word = end_id, by_word
+        self._model, self._end_id, self._by_word = self._tokenizer.model, end_id, by_word
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -68,14 +77,20 @@ class Encoder:
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         ids = list(map(self._known.get, parts))
-        new = [number for number, known in enumerate(ids) if known is None]
-        strings = [parts[number].decode(errors="replace") for number in new]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        for number, encoding in zip(new, encodings):
-            ids[number] = self._known[parts[number]] = array("I", encoding.ids).tobytes()
-            self._known_bytes += len(parts[number]) + len(ids[number]) + _ENTRY_OVERHEAD
+        for number in [number for number, known in enumerate(ids) if known is None]:
+            part = parts[number]
+            ids[number] = self._known[part] = array("I", self._ids_of(part)).tobytes()
+            self._known_bytes += len(part) + len(ids[number]) + _ENTRY_OVERHEAD
         return pa.array(ids, pa.binary())
 
+    def _ids_of(self, part: bytes) -> list[int]:
+        """A part that is surely one word needs no splitting, and goes straight to the model."""
+        text = part.decode(errors="replace")
+        if self._by_word and _ONE_WORD.fullmatch(text):
+            symbols = codecs.charmap_decode(part, "strict", _BYTE_SYMBOLS)[0]
+            return [token.id for token in self._model.tokenize(symbols)]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 def cut_pieces(
     encode: Encoder, capacity: int, docs: Iterable[pa.RecordBatch]

@@ -24,7 +24,7 @@ from matchlake.llm.token_records import TokenRecords
 from matchlake.llm.vocabulary import Vocabulary
 from tests.llm.support import documents, odd_rows, plain_tokenizer, prose, stored, token_ids
 
-AWKWARD = [*"aZ9 .,!'s\n\t\r$<é日🙂  　\x85\x1c\x00", "  ", "'ll", "<|endoftext|>"]
+AWKWARD = [*"aZ9 .,!'s\n\t\r$<é日🙂\xa0\u2003\u3000\x85\x1c\x00", "  ", "'ll", "<|endoftext|>"]
 AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join)
 
 
@@ -67,6 +67,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     assert found == [token_ids(text, 7) for text in texts]
 
 
+def test_every_short_character_is_encoded_alike_within_a_word():
+    text = "".join(f" a{chr(code)}b" for code in range(0x900))
+    assert encoder_by_word()(Texts.of(pa.array([text])))[0].tolist() == token_ids(text, 7)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.binary(max_size=700), min_size=1, max_size=5))
 def test_checksums_equal_the_bitwise_definition(messages):
