@@ -16,6 +16,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import named
+from matchlake.session import DUPLICATE_KEYS_SETTING
+
+# The deepest nesting that Spark's parsers read, less the array that a text is wrapped in.
+MAX_DEPTH = 999
 
 # Random, so that no input can contain it.
 _MARKER = f"end_{uuid.uuid4().hex}"
@@ -30,7 +34,10 @@ _SPELLING = {
     "timestamp_ntz": _DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z",
 }
 
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][-+.0-9eE]*+)'
+_IN_STRING, _NUMBER = r'(?:[^"\\]++|\\.)*+', "-?[0-9][-+.0-9eE]*+"
+_STRING_OR_NUMBER = f'"({_IN_STRING})"|({_NUMBER})'
+# The start of a number that a parser would write back differently: a fraction, a power, or -0.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
 
 def from_text(text: str, column_type: str) -> str:
@@ -68,10 +75,10 @@ def with_json_tree(rows: DataFrame, text: str) -> DataFrame:
     """Parse ``text`` for the ``json_*`` accessors below.
 
     Adds ``is_json`` and ``is_object``, never null, and ``tree``, null unless the text is one
-    well-formed object. Of two equal keys the last counts, which Spark offers only as a session
-    setting; this function turns it on.
+    well-formed object. Of two equal keys the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(DUPLICATE_KEYS_SETTING) != "true":
+        raise RuntimeError("parsing needs a session from build_session() or prepare_session()")
     marked = f"try_variant_get(_marked, '$[1].{_MARKER}') IS NOT NULL"
     an_object = f"try_variant_get(_marked, '$[0]', '{schema_of_paths([_MARKER])}') IS NOT NULL"
     return (
@@ -116,8 +123,9 @@ def with_json_texts(rows: DataFrame, text: str, paths: Iterable[str]) -> DataFra
     """Read many paths of large texts at once, each value as text, into the struct ``document``.
 
     ``from_json`` does this several times faster than a variant, but is reliable only if the text
-    has the expected shape. Any other text is read again through ``with_json_tree``, whose
-    ``is_json`` is kept for all rows and whose ``tree`` is kept for those irregular ones.
+    has the expected shape and only plain integers. Any other text is read again through
+    ``with_json_tree``, whose ``is_json`` is kept for all rows and whose ``tree`` is kept for those
+    marked ``is_irregular``. Either way, numbers stay as they are written.
     """
     schema = schema_of_paths([*paths, _MARKER])
     quick = f"""from_json(
@@ -126,6 +134,7 @@ def with_json_texts(rows: DataFrame, text: str, paths: Iterable[str]) -> DataFra
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', 'mismatch'))"""
     regular = f"_quick.mismatch IS NULL AND get(_quick.{_MARKER}, 1).{_MARKER} IS NOT NULL"
+    regular += f" AND NOT {text} RLIKE r'{_RESPELLED_NUMBER}'"
     # Quoting every number keeps its spelling, which a variant would normalise.
     quoted = f"""regexp_replace({text}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
     document = f"""CASE WHEN _regular THEN get(_quick.{_MARKER}, 0)
@@ -133,9 +142,30 @@ def with_json_texts(rows: DataFrame, text: str, paths: Iterable[str]) -> DataFra
                         THEN try_variant_get(try_parse_json({quoted}), '$', '{schema}') END"""
     tried = rows.select("*", *named(_quick=quick)).select("*", *named(_regular=regular))
     return with_json_tree(tried, f"if(_regular, NULL, {text})").select(
-        *rows.columns, "tree", *named(is_json="_regular OR is_json", document=document)
+        *rows.columns,
+        "tree",
+        *named(is_json="_regular OR is_json", is_irregular="NOT _regular", document=document),
     )
 
 
+def hide_numbers(text: str) -> str:
+    """JSON text with each number as a marked string, so that parsing cannot alter its spelling."""
+    pattern = f'("{_IN_STRING}")|({_NUMBER})'
+    marked = f"""regexp_replace({text}, r'{pattern}', '$1"{_MARKER}$2{_MARKER}"')"""
+    return f"""replace({marked}, '"{_MARKER}{_MARKER}"')"""
+
+
+def show_numbers(text: str) -> str:
+    """Undo ``hide_numbers`` on any part of its result."""
+    return f"""replace(replace({text}, '"{_MARKER}'), '{_MARKER}"')"""
+
+
+def is_too_deep(text: str) -> str:
+    """Whether the brackets outside strings nest deeper than ``MAX_DEPTH``."""
+    brackets = rf"""regexp_replace({text}, r'"{_IN_STRING}"?|[^"\[\]{{}}]++', '')"""
+    step = f"if(depth > {MAX_DEPTH}, depth, depth + if(bracket IN ('[', '{{'), 1, -1))"
+    return f"aggregate(split({brackets}, ''), 0, (depth, bracket) -> {step}) > {MAX_DEPTH}"
+
+
 def _with_marker(text: str) -> str:
     return f"""'[' || {text} || ',{{"{_MARKER}":""}}]'"""

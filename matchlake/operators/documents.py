@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, struct_of
-from matchlake.functions.json_values import from_text, schema_of_paths, with_json_texts
+from matchlake.functions.json_values import (
+    from_text,
+    hide_numbers,
+    schema_of_paths,
+    show_numbers,
+    with_json_texts,
+)
 from matchlake.operators.layout import Layout, value_in
 from matchlake.operators.validation import first_error
 from matchlake.schemas import ENDPOINTS, Field
@@ -95,13 +101,14 @@ def typed_entries(endpoint: str, columns: Iterable[str]) -> str:
 def _with_payloads(layout: Layout) -> str:
     """The entries, each with the JSON text of its whole element."""
     schema = schema_of_paths([layout.element_path])
-    texts = f"""if(tree IS NULL, from_json(body, '{schema}'),
-                   try_variant_get(parse_json(body), '$', '{schema}')).{layout.endpoint}"""
+    irregular = f"try_variant_get(parse_json({hide_numbers('body')}), '$', '{schema}')"
+    texts = f"if(is_irregular, {irregular}, from_json(body, '{schema}')).{layout.endpoint}"
     members = [*layout.position_columns, "element"]
     if layout.is_grouped:
         texts = f"flatten(array_compact({texts}.table))"
         members.append("`group`")
-    entry = struct_of([*(f"e.{member} AS {member}" for member in members), "text AS raw_payload"])
+    payload = f"if(is_irregular, {show_numbers('text')}, text) AS raw_payload"
+    entry = struct_of([*(f"e.{member} AS {member}" for member in members), payload])
     return f"zip_with({layout.endpoint}, {texts}, (e, text) -> {entry})"
 
 

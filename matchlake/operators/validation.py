@@ -8,14 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from matchlake.functions.json_values import from_text, json_at, schema_of_paths
+from matchlake.functions.json_values import (
+    MAX_DEPTH,
+    from_text,
+    is_too_deep,
+    json_at,
+    schema_of_paths,
+)
 from matchlake.operators.layout import Layout, value_in
 from matchlake.schemas import COMPETITION_CODE, Field
 
 
 def first_error(layout: Layout) -> str:
     """``<reason>: <detail>`` for the first rule that the document breaks; null if it is valid."""
+    too_deep = f"malformed_json: the body is nested more than {MAX_DEPTH} levels deep"
     errors = [
+        _error_if(f"NOT is_json AND {is_too_deep('body')}", too_deep),
         _error_if("NOT is_json", "malformed_json: the body is not well-formed JSON"),
         *_bad_shapes(layout),
         *_missing_ids(layout),

@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Of two equal keys in a document the last counts, which Spark offers only as a session setting.
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    DUPLICATE_KEYS_SETTING: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +39,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the one setting that results depend on."""
+    spark.conf.set(DUPLICATE_KEYS_SETTING, "true")
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that one's last tasks do not idle the cluster.
 

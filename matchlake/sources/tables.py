@@ -7,10 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.schemas import RAW_TABLES, TableSchema
+from matchlake.session import prepare_session
 
 
 def read_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
-    """Read one table with its declared schema; nothing is inferred."""
+    """Read one table with its declared schema; nothing is inferred.
+
+    Every query starts here, so this is also where ``prepare_session`` is applied.
+    """
+    prepare_session(spark)
     return spark.read.schema(schema.ddl).parquet(f"{folder}/{schema.name}.parquet")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -11,21 +12,6 @@ import pyarrow as pa
 COUNTS_DDL = """endpoint string, path string, json_type string, occurrences bigint,
                 documents bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz"""
 
-_PER_DOCUMENT = pa.schema(
-    [
-        ("endpoint", pa.string()),
-        ("path", pa.string()),
-        ("json_type", pa.string()),
-        ("count", pa.int64()),
-        ("fetched_at", pa.timestamp("us")),
-    ]
-)
-_TOTALS = {
-    "occurrences": ("count", "sum"),
-    "documents": ("count", "count"),
-    "first_seen_at": ("fetched_at", "min"),
-    "last_seen_at": ("fetched_at", "max"),
-}
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -39,8 +25,8 @@ _JSON_TYPES = {
 def paths_of(body: str) -> Counter[tuple[str, str]]:
     """The number of values per path and JSON type; none unless ``body`` is one JSON object."""
     try:
-        root = json.loads(body, parse_int=float, parse_constant=_reject)
-    except (ValueError, RecursionError):
+        root = _parse(body)
+    except ValueError:
         return Counter()
     counts: Counter[tuple[str, str]] = Counter()
     # All values at a path are visited together, which keeps the work per value small.
@@ -58,21 +44,32 @@ def paths_of(body: str) -> Counter[tuple[str, str]]:
 
 
 def count_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of responses to one row per endpoint, path and type."""
-    group = ["endpoint", "path", "json_type"]
+    """Reduce each batch of responses to running totals per endpoint, path and type."""
     for batch in batches:
-        rows = [
-            {**response, "path": path, "json_type": json_type, "count": count}
-            for response in batch.to_pylist()
-            for (path, json_type), count in paths_of(response["body"]).items()
-        ]
-        totals = (
-            pa.Table.from_pylist(rows, _PER_DOCUMENT)
-            .group_by(group, use_threads=False)
-            .aggregate(list(_TOTALS.values()))
-            .select([*group, *("_".join(total) for total in _TOTALS.values())])
-        )
-        yield from totals.rename_columns([*group, *_TOTALS]).to_batches()
+        totals: dict[tuple[str, str, str], tuple] = {}
+        endpoints, times = batch["endpoint"].to_pylist(), batch["fetched_at"].to_pylist()
+        for endpoint, at, body in zip(endpoints, times, batch["body"]):
+            for (path, json_type), count in paths_of(body.as_py()).items():
+                key = endpoint, path, json_type
+                occurrences, documents, first, last = totals.get(key) or (0, 0, at, at)
+                totals[key] = occurrences + count, documents + 1, min(first, at), max(last, at)
+        if totals:
+            columns = map(list, [*zip(*totals), *zip(*totals.values())])
+            yield pa.record_batch(dict(zip(COUNTS_DDL.split()[::2], columns)))
+
+
+def _parse(body: str) -> object:
+    """Python's fast parser has a fixed depth limit; its slow one needs only a higher setting."""
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        decoder.scan_once, limit = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 2 * (body.count("[") + body.count("{")))
+        try:
+            return decoder.decode(body)
+        finally:
+            sys.setrecursionlimit(limit)
 
 
 def _members(prefix: str, objects: list[dict]) -> list[tuple[str, list]]:

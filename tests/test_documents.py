@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
+from matchlake.functions.json_values import MAX_DEPTH
 from matchlake.operators.documents import flatten, parse_documents
 from matchlake.schemas import ENDPOINTS
 from tests.awkward_data import awkward_tables
@@ -111,6 +112,29 @@ def test_a_match_becomes_a_typed_row_and_keeps_its_element(spark):
     }
 
 
+@pytest.mark.parametrize("season", ['{"id": 1}', '"odd"'], ids=["regular", "irregular"])
+def test_numbers_stay_as_they_are_written(spark, season):
+    element = (
+        '{"id":1,"name":1.50,"odds":[12345678901234567.5,1e400,-0,2.0],"tla":12345678.5,'
+        '"venue":"a \\"1.50\\": 2.0"}'
+    )
+    [team] = flattened(spark, "teams", f'{{"season": {season}, "teams": [{element}]}}').collect()
+    assert (team.name, team.tla, team.venue) == ("1.50", "12345678.5", 'a "1.50": 2.0')
+    assert team.raw_payload == element
+
+
+def test_a_body_nested_beyond_the_parsers_limit_is_rejected_with_that_cause(spark):
+    def nested(depth):
+        inner = "[" * (depth - 1) + "]" * (depth - 1)
+        return response("teams", f'{{"teams": [{{"id": 1, "name": "[["}}], "x": {inner}}}')
+
+    documents = parse_documents(responses(spark, nested(MAX_DEPTH), nested(MAX_DEPTH + 1)))
+    assert values(documents, "snapshot_id", "record_count", "error") == [
+        (1, 1, None),
+        (2, 0, "malformed_json: the body is nested more than 999 levels deep"),
+    ]
+
+
 def test_standings_entries_carry_their_season_and_group(spark):
     groups = [
         {"group": "A", "table": [{"points": 3}, {"points": None}]},

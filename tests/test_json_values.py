@@ -48,3 +48,8 @@ def test_paths_are_counted_at_any_depth():
         ("b.c", "number"): 2,
     }
     assert not any(map(paths_of, ["", "[{}]", '{"a": NaN}', '{"a": 1} x']))
+
+
+def test_no_body_is_too_deep_to_be_counted():
+    assert len(paths_of('{"":' * 12_000 + "1" + "}" * 12_000)) == 12_000
+    assert not paths_of('{"":' * 12_000)
