@@ -7,6 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.sources.warehouse import Table
+
 
 def split_by_range(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
     """Split rows into equally wide, ascending ranges of a non-null integer or timestamp column."""
@@ -22,12 +24,12 @@ def split_by_range(rows: DataFrame, column: str, batches: int) -> list[DataFrame
     ]
 
 
-def first_deliveries(batch: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+def first_deliveries(batch: DataFrame, stored: Table, id_column: str) -> DataFrame:
     """One copy of each row of ``batch`` whose id is not ``stored``; rows with one id are equal.
 
-    Only the batch's range of ids is read from the store. Unlike a stream's ``dropDuplicates``,
-    this needs no second copy of every id ever seen, and merges copies before it shuffles them.
+    Only the batch's buckets and range of ids are read. Unlike a stream's ``dropDuplicates``, this
+    needs no second copy of every id ever seen, and merges copies before it shuffles them.
     """
     low, high = batch.agg(F.min(id_column), F.max(id_column)).first()
-    known = stored.select(id_column).where(F.col(id_column).between(low, high))
+    known = stored.read(near=batch).select(id_column).where(F.col(id_column).between(low, high))
     return batch.distinct().join(known, id_column, "left_anti")

@@ -2,45 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import first_by, last_by, named, struct_of
+from matchlake.sources.scratch import Scratch
+from matchlake.sources.warehouse import Table
 
 # Optional columns of a stored table: the order of the earliest and the latest row merged so far.
 FIRST_SEEN, LAST_SEEN = "first_seen", "last_seen"
 
 
+@contextmanager
 def upserted_rows(
-    stored: DataFrame, batch: DataFrame, key: str, mutable: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The rows that result from applying ``batch``, in ``order``, to ``stored``.
+    table: Table, batch: DataFrame, mutable: Sequence[str], order: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Within the block: the rows that result from applying ``batch``, in ``order``, to ``table``.
 
-    Returns one row per key of the batch, with the columns of ``stored`` and a struct ``previous``
-    of the stored row, null for an insert. ``mutable`` columns take the batch's last value, even a
+    There is one row per key of the batch, with the table's columns and a struct ``previous`` of
+    the stored row, null for an insert. ``mutable`` columns take the batch's last value, even a
     null; the others keep their first. Columns that the batch lacks keep their stored values.
 
-    If ``stored`` has the columns ``first_seen`` and ``last_seen``, batches may come in any order:
+    If the table has the columns ``first_seen`` and ``last_seen``, batches may come in any order:
     an older row does not undo a newer one, and takes over as the first if it is the oldest yet.
     Rows stored with nulls there precede everything.
 
-    The batch is reduced to one row per key before the shuffle, so a hot key costs nothing.
+    The batch is read once and reduced to one row per key before the shuffle, so a hot key costs
+    nothing. Of the table, only the buckets of those keys are read.
     """
-    columns = [c for c in stored.columns if c not in (key, FIRST_SEEN, LAST_SEEN)]
+    [key] = table.key
+    columns = [c for c in table.columns if c not in (key, FIRST_SEEN, LAST_SEEN)]
     updated = [c for c in columns if c in batch.columns and c in mutable]
     frozen = [c for c in columns if c in batch.columns and c not in mutable]
     place = f"{struct_of(order)} AS place"
     ends = batch.groupBy(key).agg(
         *named(oldest=first_by([place, *frozen], order), newest=last_by([place, *updated], order))
     )
-    # A small batch filters the stored table where it lies, before anything is shuffled.
-    known = stored.join(batch.select(key).distinct(), key, "left_semi").select(
-        key, *named(previous=struct_of(stored.columns))
-    )
 
     is_first, is_last = "previous IS NULL", "true"
-    if FIRST_SEEN in stored.columns:
+    if FIRST_SEEN in table.columns:
         is_first += f" OR oldest.place < previous.{FIRST_SEEN}"
         is_last = f"coalesce(newest.place >= previous.{LAST_SEEN}, true)"
     merged = {
@@ -50,6 +52,11 @@ def upserted_rows(
         **{c: f"if({is_first}, oldest.{c}, previous.{c})" for c in frozen},
         **{c: f"if({is_last}, newest.{c}, previous.{c})" for c in updated},
     }
-    return ends.join(known, key, "left").select(
-        *named(**{c: merged.get(c, f"previous.{c}") for c in stored.columns}), "previous"
-    )
+    with Scratch(batch.sparkSession) as scratch:
+        ends = scratch.materialize(ends)
+        # A small batch filters the stored table where it lies, before anything is shuffled.
+        known = table.read(near=ends).join(ends.select(key), key, "left_semi")
+        known = known.select(key, *named(previous=struct_of(table.columns)))
+        yield ends.join(known, key, "left").select(
+            *named(**{c: merged.get(c, f"previous.{c}") for c in table.columns}), "previous"
+        )

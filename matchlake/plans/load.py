@@ -6,7 +6,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from typing import TypeVar
 
@@ -28,6 +28,13 @@ T = TypeVar("T")
 
 log = logging.getLogger(__name__)
 
+# Asked with the names of a load and a table before that table is written; true stops the load.
+StopSignal = Callable[[str, str], bool]
+
+
+class LoadStopped(Exception):
+    """A load was told to stop between two tables. It is not retried, but can be run again."""
+
 
 class DocumentsRejected(Exception):
     """A load left out at least one invalid document."""
@@ -45,6 +52,9 @@ class LoadReport:
     def passed(self) -> bool:
         return self.rejected == 0
 
+    def __add__(self, other: LoadReport) -> LoadReport:
+        return LoadReport(*map(sum, zip(astuple(self), astuple(other))))
+
     def require_passed(self) -> None:
         if not self.passed:
             raise DocumentsRejected(f"{self.rejected} of {self.documents} documents were rejected")
@@ -61,6 +71,8 @@ class Retry:
         for _ in range(self.times):
             try:
                 return step()
+            except LoadStopped:
+                raise
             except Exception:
                 log.warning("step failed, retrying in %s s", self.delay_seconds, exc_info=True)
                 time.sleep(self.delay_seconds)
@@ -95,9 +107,11 @@ class Loader:
         warehouse: Warehouse,
         tables: Sequence[TableSchema] = RAW_TABLES,
         retry: Retry = Retry(),
+        stop: StopSignal | None = None,
     ) -> None:
         self.warehouse = warehouse
         self.retry = retry
+        self._stop = stop
         self._endpoints = [name for name, schema in ENDPOINTS.items() if schema in tables]
         self._writes_log = EXTRACTION_LOG in tables
 
@@ -144,9 +158,8 @@ class Loader:
         schema = ENDPOINTS[endpoint]
         table = self.table(schema)
         elements = flatten(batch.of_endpoint(endpoint), endpoint, ["load_order", "extracted_at"])
-        order = ["load_order", "item_index"]
-        merged = upserted_rows(table.read(), elements, "id", schema.mutable, order)
-        table.replace(merged, batch=batch.name)
+        with upserted_rows(table, elements, schema.mutable, ["load_order", "item_index"]) as merged:
+            table.replace(merged, batch=batch.name)
 
     def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:
         """New rows get new ids, which rise with load order and position in the document."""
@@ -179,6 +192,8 @@ class Loader:
         table = self.table(ENDPOINTS[endpoint])
         if table.has_batch(batch.name):
             return
+        if self._stop and self._stop(batch.name, ENDPOINTS[endpoint].name):
+            raise LoadStopped(f"load {batch.name} stopped before {ENDPOINTS[endpoint].name}")
         if endpoint not in batch.endpoints:
             table.create()
         elif endpoint in SLICED_ENDPOINTS:

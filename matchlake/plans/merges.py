@@ -3,24 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named
 from matchlake.operators.upsert import upserted_rows
 from matchlake.schemas import MATCH_DETAILS, RAW_MATCHES, RAW_TEAMS
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.scratch import Scratch, materialize
+from matchlake.sources.warehouse import Table, Warehouse
+
+# A sighting brings no payload, so it marks the stored one as older than the row. Loading a
+# document writes the row without this column, which clears the mark.
+PAYLOAD_OUTDATED = "payload_outdated"
 
 _MATCH_COLUMNS = [field.name for field in MATCH_DETAILS]
 
 
+def marked_matches(warehouse: Warehouse) -> Table:
+    """The stored matches with the further column ``payload_outdated``, which is true or null."""
+    schema = f"{RAW_MATCHES.ddl}, {PAYLOAD_OUTDATED} boolean"
+    return warehouse.table(RAW_MATCHES.name, schema, RAW_MATCHES.key)
+
+
+def as_rows(feed: DataFrame) -> DataFrame:
+    """Match or team sightings under the column names of their raw table."""
+    raw_names = {"match_id": "id", "team_id": "id", "fetched_at": "extracted_at"}
+    return feed.withColumnsRenamed(raw_names)
+
+
 def merged_sightings(
-    stored: DataFrame, feed: DataFrame, id_column: str, mutable: Sequence[str]
-) -> DataFrame:
+    table: Table, feed: DataFrame, mutable: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
     """The stored rows that a feed touches as they will be, each with its ``previous`` state."""
-    sightings = feed.withColumnsRenamed({id_column: "id", "fetched_at": "extracted_at"})
-    order = ["extracted_at", "feed_id"]
-    return upserted_rows(stored, sightings, "id", [*mutable, "extracted_at"], order)
+    sightings = as_rows(feed).withColumn(PAYLOAD_OUTDATED, F.lit(True))
+    updated = [*mutable, "extracted_at", PAYLOAD_OUTDATED]
+    return upserted_rows(table, sightings, updated, ["extracted_at", "feed_id"])
 
 
 def upsert_matches(
@@ -30,15 +49,17 @@ def upsert_matches(
 
     By default only status and result change, so a moved match keeps its first kick-off.
     """
-    table = warehouse.raw(RAW_MATCHES)
-    table.replace(merged_sightings(table.read(), feed, "match_id", mutable))
-    return table.read()
+    table = marked_matches(warehouse)
+    with merged_sightings(table, feed, mutable) as merged:
+        table.replace(merged)
+    return warehouse.raw(RAW_MATCHES).read()
 
 
 def upsert_teams(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Insert new teams and rename known ones. Returns the table with each team's ``outcome``."""
     table = warehouse.raw(RAW_TEAMS)
-    merged = merged_sightings(table.read(), feed, "team_id", RAW_TEAMS.mutable)
+    with merged_sightings(table, feed, RAW_TEAMS.mutable) as rows:
+        merged = materialize(rows)
     table.replace(merged)
     outcome = """CASE WHEN previous IS NULL THEN 'inserted'
                       WHEN name <=> previous.name THEN 'confirmed' ELSE 'renamed' END"""
@@ -51,10 +72,19 @@ def merge_match_changes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     The changes are written first. If the merge then fails, a rerun finds the same ones again.
     """
-    table = warehouse.raw(RAW_MATCHES)
-    merged = merged_sightings(table.read(), feed, "match_id", _MATCH_COLUMNS)
+    table = marked_matches(warehouse)
+    with merged_sightings(table, feed, _MATCH_COLUMNS) as rows, Scratch(table.spark) as scratch:
+        merged = scratch.materialize(rows)
+        changes = _net_changes(merged)
+        stored_changes = warehouse.table("match_changes", changes.schema)
+        stored_changes.overwrite(changes)
+        table.replace(merged)
+    return stored_changes.read()
+
+
+def _net_changes(merged: DataFrame) -> DataFrame:
     differing = ", ".join(f"if({c} <=> previous.{c}, NULL, '{c}')" for c in _MATCH_COLUMNS)
-    changes = merged.select(
+    return merged.select(
         "id",
         *named(
             change_type="if(previous IS NULL, 'insert', 'update')",
@@ -63,7 +93,3 @@ def merge_match_changes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         *_MATCH_COLUMNS,
         "extracted_at",
     ).where("NOT (changed_columns <=> '')")
-    stored_changes = warehouse.table("match_changes", changes.schema)
-    stored_changes.overwrite(changes)
-    table.replace(merged)
-    return stored_changes.read()

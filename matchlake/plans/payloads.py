@@ -12,7 +12,8 @@ from matchlake.functions.json_values import (
     to_text,
     with_json_tree,
 )
-from matchlake.schemas import RAW_MATCHES
+from matchlake.plans.merges import PAYLOAD_OUTDATED, marked_matches
+from matchlake.schemas import RAW_MATCHES, Field
 from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import Warehouse
 
@@ -29,6 +30,13 @@ _FROZEN_COLUMNS = (
     "away_team_name",
 )
 _FROZEN_FIELDS = [RAW_MATCHES.field(name) for name in _FROZEN_COLUMNS]
+# Columns that make sense only together with an id.
+_DESCRIBES = {
+    "home_team_name": "home_team_id",
+    "away_team_name": "away_team_id",
+    "season_start_date": "season_id",
+    "season_end_date": "season_id",
+}
 
 BACKFILLED_COLUMNS = {
     "half_time_home": json_typed("score.halfTime.home", "int"),
@@ -56,7 +64,7 @@ def frozen_column_drift(raw_matches: DataFrame) -> DataFrame:
     )
     names = "(column_name, has_drifted, stored_value, payload_value)"
     return (
-        _with_latest_values(raw_matches)
+        _with_latest_values(raw_matches, _FROZEN_FIELDS)
         .selectExpr("id AS match_id", "*", f"stack({len(_FROZEN_FIELDS)}, {cells}) AS {names}")
         .where("has_drifted")
         .select("match_id", "column_name", "competition_code", "stored_value", "payload_value")
@@ -67,25 +75,34 @@ def repair_frozen_columns(warehouse: Warehouse) -> DataFrame:
     """Set the stored matches' frozen columns to their payload's values; return the changed rows.
 
     This gives a knockout match the teams that were drawn after it was first loaded. A value that
-    the payload lacks, or that its column would not take, never replaces a stored one.
+    the payload lacks, or that its column would not take, never replaces a stored one, except that
+    a new team or season takes its name or dates along, even as nulls. A match that a feed has been
+    merged into since its payload was loaded is left alone.
     """
-    table = warehouse.raw(RAW_MATCHES)
-    repaired = {
-        f.name: f"if(length(latest_{f.name}) <= {f.max_length}, latest_{f.name}, {f.name})"
-        if f.max_length
-        else f"coalesce(latest_{f.name}, {f.name})"
-        for f in _FROZEN_FIELDS
-    }
+    table = marked_matches(warehouse)
+    fields = [RAW_MATCHES.field(name) for name in dict.fromkeys([*_FROZEN_COLUMNS, *_DESCRIBES])]
+    repaired = {field.name: _repaired(field) for field in fields}
     changed = ", ".join(f"if({c} <=> {value}, NULL, '{c}')" for c, value in repaired.items())
     # Exploding an array of no or one element filters without parsing the payload a second time.
     if_any = f"explode(array_remove(array(concat_ws(',', {changed})), ''))"
-    columns = {column: repaired.get(column, column) for column in RAW_MATCHES.columns}
-    rows = _with_latest_values(table.read()).select(*named(**columns, repaired_columns=if_any))
-    rows = materialize(rows)
+    columns = {column: repaired.get(column, column) for column in table.columns}
+    current = _with_latest_values(table.read().where(f"{PAYLOAD_OUTDATED} IS NULL"), fields)
+    rows = materialize(current.select(*named(**columns, repaired_columns=if_any)))
     table.replace(rows)
     return rows.select("id", "repaired_columns", *repaired)
 
 
-def _with_latest_values(raw_matches: DataFrame) -> DataFrame:
-    latest = {f"latest_{f.name}": json_typed(f.path, f.type) for f in _FROZEN_FIELDS}
+def _repaired(field: Field) -> str:
+    latest = f"latest_{field.name}"
+    if field.max_length:
+        latest = f"if(length({latest}) <= {field.max_length}, {latest}, NULL)"
+    if (owner := _DESCRIBES.get(field.name)) is None:
+        return f"coalesce({latest}, {field.name})"
+    return f"""CASE WHEN latest_{owner} IS NULL THEN {field.name}
+                    WHEN latest_{owner} <=> {owner} THEN coalesce({latest}, {field.name})
+                    ELSE {latest} END"""
+
+
+def _with_latest_values(raw_matches: DataFrame, fields: list[Field]) -> DataFrame:
+    latest = {f"latest_{f.name}": json_typed(f.path, f.type) for f in fields}
     return with_json_tree(raw_matches, "raw_payload").select("*", *named(**latest))

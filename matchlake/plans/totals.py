@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from matchlake.functions.expressions import named, struct_of
 from matchlake.operators.joins import join_null_safe
 from matchlake.operators.sides import finished_sides
-from matchlake.plans.merges import merged_sightings
+from matchlake.plans.merges import marked_matches, merged_sightings
 from matchlake.schemas import RAW_MATCHES, RESULT_COLUMNS
 from matchlake.sources.scratch import Scratch
 from matchlake.sources.warehouse import Table, Warehouse
@@ -62,7 +62,8 @@ class TeamTotals:
             .selectExpr(f"stack(2, -1L, {old}, 1L, {new}) AS (sign, match)")
             .select("sign", "match.*")
         )
-        stored = self.table.read().select(*TEAM_KEY, *named(stored=struct_of(_CONTRIBUTIONS)))
+        stored = self.table.read(near=deltas)
+        stored = stored.select(*TEAM_KEY, *named(stored=struct_of(_CONTRIBUTIONS)))
         return join_null_safe(deltas, stored, TEAM_KEY, "left").select(
             *TEAM_KEY, *named(**{t: f"{t} + coalesce(stored.{t}, 0)" for t in _CONTRIBUTIONS})
         )
@@ -78,9 +79,9 @@ def current_totals(warehouse: Warehouse) -> TeamTotals:
 
 def merge_into_totals(warehouse: Warehouse, feed: DataFrame, batch: str) -> None:
     """Upsert a batch of sightings and adjust the totals by what it changed."""
-    matches = warehouse.raw(RAW_MATCHES)
-    merged = merged_sightings(matches.read(), feed, "match_id", RAW_MATCHES.mutable)
-    current_totals(warehouse).apply(matches, merged, batch)
+    matches = marked_matches(warehouse)
+    with merged_sightings(matches, feed, RAW_MATCHES.mutable) as merged:
+        current_totals(warehouse).apply(matches, merged, batch)
 
 
 def changed_totals(before: DataFrame, after: DataFrame) -> DataFrame:

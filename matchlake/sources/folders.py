@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._own = self._hadoop_path(self.path)
         self._files = self._own.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,9 +23,13 @@ class Folder:
         return self._files.makeQualified(self._own).toString()
 
     def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist."""
-        entries = self._files.listStatus(self._own) if self._files.exists(self._own) else []
-        return [entry.getPath().getName() for entry in entries]
+        """What the folder holds, fetched from the JVM at once; nothing if it does not exist."""
+        if not self._files.exists(self._own):
+            return []
+        entries = self._files.listStatus(self._own)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))

@@ -4,16 +4,21 @@ Every write goes to a new numbered folder, which counts once Spark has put ``_SU
 Nothing is changed in place, so a failed write leaves the table as it was and readers never see
 half of one. The folder name carries the caller's batch name: a batch that is written again, by a
 retry or a restarted stream, is recognised and skipped. A table has one writer at a time.
+
+A table that grows large is split into buckets by a hash of its key, one subfolder each, so that a
+batch reads only the buckets of its own keys.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import compress
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,26 +27,38 @@ from matchlake.operators.joins import join_null_safe
 from matchlake.schemas import TableSchema
 from matchlake.sources.folders import Folder
 
+# Session setting: the size that a bucket has when its table is rewritten.
+BUCKET_BYTES_SETTING = "spark.matchlake.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 << 20
+
 _WHOLE, _APPENDED, _CHANGED = "whole", "appended", "changed"
-_FOLDER_NAME = re.compile(rf"([0-9]+)-({_WHOLE}|{_APPENDED}|{_CHANGED})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"([0-9]+)-({_WHOLE}|{_APPENDED}|{_CHANGED})(?:_([0-9]+))?(?:-(.+))?")
 # A reader never has to open more folders than this.
 _MAX_LIVE_VERSIONS = 256
+# Buckets are dealt anew once they have grown to this many times their size.
+_BUCKET_GROWTH = 4
+_BOOKKEEPING = ("_present", "_version")
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
+    buckets: int
     batch: str | None
 
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}" + (f"-{self.batch}" if self.batch else "")
+        kind = self.kind if self.buckets == 1 else f"{self.kind}_{self.buckets}"
+        return f"{self.number:010d}-{kind}" + (f"-{self.batch}" if self.batch else "")
 
 
 class Table:
     """A table that is overwritten, appended to or, if it has a ``key``, changed by key.
 
-    Until its first write it shows the ``initial`` rows, which that write takes over.
+    Until its first write it shows the ``initial`` rows, which that write takes over. Buckets go by
+    ``bucket_by``, by default the key or else part of it. A table with ``partition_by`` has a
+    subfolder per value of that column instead. Stored columns that ``schema`` does not declare are
+    not shown, and stay as they are in all rows that a write leaves alone.
     """
 
     def __init__(
@@ -51,12 +68,16 @@ class Table:
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
         initial: DataFrame | None = None,
+        bucket_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.key = list(key)
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._initial = initial
+        self._bucket_by = [] if partition_by else list(bucket_by or key)
+        self._partition_by = partition_by
 
     @property
     def columns(self) -> list[str]:
@@ -69,14 +90,40 @@ class Table:
         """Whether a write under this batch name has completed."""
         return any(v.batch == _escape(batch) and self._is_complete(v) for v in self._attempts())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
+    def read(self, near: DataFrame | None = None, keys: Column | str = "true") -> DataFrame:
+        """The table as it is now; later writes do not change the returned rows.
+
+        Given ``near``, rows with the bucket columns, only the buckets of those rows are read.
+        ``keys``, a condition on key columns, selects rows and reaches the scan of every version.
+        """
         live = self._live_versions()
         if not live:
-            return self._unwritten()
-        rows = self._scan([v for v in live if v.kind != _CHANGED], self._schema)
-        changed = [v for v in live if v.kind == _CHANGED]
-        return self._with_changes(rows, changed) if changed else rows
+            return self._unwritten().where(keys)
+        if near is None or live[0].buckets == 1:
+            return self._current(live, self._schema, keys)
+        buckets = near.select(self._bucket(live[0].buckets)).distinct().collect()
+        # The marker file is no data, but makes the pattern match where a version lacks a bucket.
+        names = ["_SUCCESS", *(f"_bucket={bucket}" for (bucket,) in buckets)]
+        return self._current(live, self._schema, keys, f"/{{{','.join(names)}}}")
+
+    def as_sql(self) -> str:
+        """A query for a view of the written table as it is now, which any session can run."""
+        live, columns = self._live_versions(), ", ".join(self.columns)
+
+        def files(versions: list[_Version]) -> str:
+            pattern = f"{{{','.join(v.folder for v in versions)}}}" + "/*" * (live[0].buckets > 1)
+            return f"parquet.`{self._folder.uri().replace('`', '``')}/{pattern}`"
+
+        written = files([v for v in live if v.kind != _CHANGED])
+        changed = [v for v in live if v.kind == _CHANGED and self._folder.size_of(v.folder)]
+        if not changed:
+            return f"SELECT {columns} FROM {written}"
+        key, same_key = ", ".join(self.key), " AND ".join(f"w.{k} <=> n.{k}" for k in self.key)
+        return f"""SELECT {columns}
+            FROM (SELECT {columns}, 0 AS _version FROM {written}
+                  UNION ALL SELECT {columns}, _version FROM {files(changed)} WHERE _present) w
+            ANTI JOIN (SELECT {key}, max(_version) AS _newest FROM {files(changed)} GROUP BY ALL) n
+            ON {same_key} AND _version < _newest"""
 
     def high_water_mark(self, column: str) -> int:
         """The greatest value written to an integer column, 0 if none; replaced rows may count."""
@@ -96,13 +143,13 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         if self.key:
             raise ValueError("a table with a key is changed with replace(), not append()")
-        live = self._live_versions()
-        if 0 < len(live) < _MAX_LIVE_VERSIONS:
-            self._write(_APPENDED, self._conform(rows), batch)
-        elif live or self._initial is not None:
-            self._write(_WHOLE, self.read().unionByName(self._conform(rows)), batch)
+        live, rows = self._live_versions(), self._conform(rows)
+        buckets = self._buckets_for(self._sizes(live) if self._bucket_by else [])
+        if self._can_add_to(live, buckets):
+            self._write(_APPENDED, rows, batch, live[0].buckets)
         else:
-            self.overwrite(rows, batch)
+            whole = self._with_all_columns(live).unionByName(rows, allowMissingColumns=True)
+            self._write(_WHOLE, whole, batch, buckets)
 
     def replace(
         self, rows: DataFrame, cleared: DataFrame | None = None, batch: str | None = None
@@ -119,13 +166,15 @@ class Table:
         if cleared is not None:
             gone = cleared.select(*self.key, *named(_present="false"))
             change = change.unionByName(gone, allowMissingColumns=True)
-        sizes = [self._folder.size_of(v.folder) for v in self._live_versions()]
-        if 0 < len(sizes) < _MAX_LIVE_VERSIONS and sum(sizes[1:]) < sizes[0]:
-            self._write(_CHANGED, change, batch)
+        live = self._live_versions()
+        sizes = self._sizes(live)
+        buckets = self._buckets_for(sizes)
+        if self._can_add_to(live, buckets) and sum(sizes[1:]) < sizes[0]:
+            self._write(_CHANGED, change, batch, live[0].buckets)
         else:
             touched = change.select(self.key).distinct()
-            kept = join_null_safe(self.read(), touched, self.key, "left_anti")
-            self._write(_WHOLE, kept.unionByName(rows), batch)
+            kept = join_null_safe(self._with_all_columns(live), touched, self.key, "left_anti")
+            self._write(_WHOLE, kept.unionByName(rows, allowMissingColumns=True), batch, buckets)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. The library leaves them to a retention job."""
@@ -135,7 +184,7 @@ class Table:
     def _attempts(self) -> list[_Version]:
         """All writes, failed ones included, newest first."""
         names = map(_FOLDER_NAME.fullmatch, sorted(self._folder.names(), reverse=True))
-        return [_Version(int(name[1]), name[2], name[3]) for name in names if name]
+        return [_Version(int(n[1]), n[2], int(n[3] or 1), n[4]) for n in names if n]
 
     def _is_complete(self, version: _Version) -> bool:
         return self._folder.holds(f"{version.folder}/_SUCCESS")
@@ -149,31 +198,75 @@ class Table:
                 break
         return live[::-1]
 
-    def _write(self, kind: str, rows: DataFrame, batch: str | None) -> None:
+    def _sizes(self, versions: list[_Version]) -> list[int]:
+        return [self._folder.size_of(version.folder) for version in versions]
+
+    def _buckets_for(self, sizes: list[int]) -> int:
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return max(sum(sizes) // bucket_bytes, 1) if self._bucket_by else 1
+
+    def _can_add_to(self, live: list[_Version], buckets: int) -> bool:
+        return 0 < len(live) < _MAX_LIVE_VERSIONS and buckets < _BUCKET_GROWTH * live[0].buckets
+
+    def _bucket(self, buckets: int) -> Column:
+        schema = self._schema or self.read().schema
+        values = (F.col(column).cast(schema[column].dataType) for column in self._bucket_by)
+        return F.pmod(F.xxhash64(*values), F.lit(buckets))
+
+    def _write(self, kind: str, rows: DataFrame, batch: str | None, buckets: int = 1) -> None:
         if batch and self.has_batch(batch):
             return
         number = max((v.number for v in self._attempts()), default=0) + 1
         if kind == _CHANGED:
             rows = rows.withColumn("_version", F.lit(number))
-        version = _Version(number, kind, batch and _escape(batch))
+        subfolder = self._partition_by
+        if buckets > 1:
+            subfolder = "_bucket"
+            rows = rows.withColumn(subfolder, self._bucket(buckets)).hint("rebalance", subfolder)
+        if subfolder:
+            rows = rows.sortWithinPartitions(subfolder, *self.key or self._bucket_by)
+        version = _Version(number, kind, buckets, batch and _escape(batch))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder.child(version.folder))
+        writer.parquet(self._folder.child(version.folder), partitionBy=subfolder)
 
-    def _scan(self, versions: list[_Version], schema: StructType | None) -> DataFrame:
+    def _scan(
+        self, versions: list[_Version], schema: StructType | None, subfolders: str = ""
+    ) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(self._folder.child(v.folder) for v in versions))
+        paths = [self._folder.child(version.folder + subfolders) for version in versions]
+        if self._partition_by:
+            unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+            return reduce(unite, map(reader.parquet, paths)).select(schema.names if schema else "*")
+        return reader.parquet(*paths, recursiveFileLookup=True, mergeSchema=True)
 
-    def _with_changes(self, rows: DataFrame, versions: list[_Version]) -> DataFrame:
+    def _current(
+        self,
+        live: list[_Version],
+        schema: StructType | None,
+        keys: Column | str = "true",
+        subfolders: str = "",
+    ) -> DataFrame:
         """For each changed key, only the rows of the newest change that names it."""
+        rows = self._scan([v for v in live if v.kind != _CHANGED], schema, subfolders).where(keys)
+        if not (changed := [v for v in live if v.kind == _CHANGED]):
+            return rows
         self._require_key()
         schema = StructType(list(rows.schema)).add("_present", "boolean").add("_version", "integer")
-        changes = self._scan(versions, schema)
+        changes = self._scan(changed, schema, subfolders).where(keys)
         newest = changes.groupBy(self.key).agg(*named(_newest="max(_version)"))
         inserted = changes.where("_present").drop("_present")
         written = rows.withColumn("_version", F.lit(0)).union(inserted)
         current = join_null_safe(written, newest, self.key, "left_anti", "_version < _newest")
         return current.drop("_version")
 
+    def _with_all_columns(self, live: list[_Version]) -> DataFrame:
+        """The rows with every column that any writer has stored, for a rewrite to carry over."""
+        if not (filled := list(compress(live, self._sizes(live)))):
+            return self.read()
+        fields = {f.name: f for f in self._scan(filled, None).drop(*_BOOKKEEPING).schema}
+        fields |= {field.name: field for field in self._schema or []}
+        return self._current(live, StructType(list(fields.values())))
+
     def _require_key(self) -> None:
         if not self.key:
             raise ValueError(f"{self._folder.path} is changed by key and must be opened with it")
@@ -201,10 +294,21 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._initial = dict(initial or {})
 
+    @property
+    def database(self) -> str:
+        """The catalog database that holds this warehouse's views; it is named after the folder."""
+        return re.sub("[^a-z0-9]", "_", self.root.rpartition("/")[2].lower())
+
     def table(
-        self, name: str, schema: StructType | str | None = None, key: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, key, self._initial.get(name))
+        path, initial = f"{self.root}/{name}", self._initial.get(name)
+        return Table(self.spark, path, schema, key, initial, bucket_by, partition_by)
 
     def raw(self, schema: TableSchema) -> Table:
         """A table of the raw layer, with its declared columns and key."""

@@ -37,13 +37,15 @@ class StreamJob(ABC):
     # The columns and key of the result table, which by default is named like the job.
     schema: str | None = None
     key: Sequence[str] = ()
+    # What a batch looks stored rows up by, if not by the whole key.
+    bucket_by: Sequence[str] = ()
     # Whether ``prepare`` deduplicates or aggregates in Spark's state store.
     is_stateful = False
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.table = warehouse.table(self.name, self.schema, self.key)
+        self.table = warehouse.table(self.name, self.schema, self.key, self.bucket_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new or updated rows make up each batch."""

@@ -56,6 +56,7 @@ class LoadRuns(StreamJob):
         loads bigint, errors bigint,
         last_row struct<extracted_at: timestamp_ntz, id: bigint, is_error: boolean>"""
     key = ("competition_code", "run_start")
+    bucket_by = ("competition_code",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Every row as a run of its own."""
@@ -81,7 +82,7 @@ class LoadRuns(StreamJob):
             )
         )
         touched = (
-            self.table.read()
+            self.table.read(near=rows)
             .join(reach, "competition_code")
             .where("run_end >= earliest AND run_start <= latest")
             .drop("earliest", "latest")

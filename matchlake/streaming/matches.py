@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from matchlake.functions.expressions import last_by, named, struct_of
 from matchlake.functions.football import IS_FINISHED
 from matchlake.operators.batches import first_deliveries
-from matchlake.operators.groups import largest_group
 from matchlake.operators.joins import join_null_safe
 from matchlake.operators.sequences import Previous, Sequences
 from matchlake.operators.upsert import FIRST_SEEN, LAST_SEEN, upserted_rows
@@ -37,21 +36,23 @@ class Scoreboard(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._counted = warehouse.table(f"{self.name}_counted", "feed_id bigint")
+        self._counted = warehouse.table(
+            f"{self.name}_counted", "feed_id bigint", bucket_by=["feed_id"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("match_id", *FEED_ORDER, *self._SHOWN)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         with Scratch(self.spark) as scratch:
-            new = scratch.materialize(first_deliveries(rows, self._counted.read(), "feed_id"))
+            new = scratch.materialize(first_deliveries(rows, self._counted, "feed_id"))
             # The ids go last: until they are written, a retry finds the same sightings new.
             self.table.replace(self._merged(new), batch=batch)
             self._counted.append(new, batch)
 
     def _merged(self, sightings: DataFrame) -> DataFrame:
         seen = sightings.select("match_id").distinct()
-        stored = self.table.read().join(seen, "match_id", "left_semi")
+        stored = self.table.read(near=seen).join(seen, "match_id", "left_semi")
         single = named(
             last_feed_id="feed_id",
             first_seen_at="fetched_at",
@@ -91,8 +92,8 @@ class LiveTotals(StreamJob):
         return stream.select("match_id", *FEED_ORDER, *FIXTURE_COLUMNS, *RESULT_COLUMNS)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        merged = upserted_rows(self._matches.read(), rows, "match_id", RESULT_COLUMNS, FEED_ORDER)
-        self._totals.apply(self._matches, merged, batch)
+        with upserted_rows(self._matches, rows, RESULT_COLUMNS, FEED_ORDER) as merged:
+            self._totals.apply(self._matches, merged, batch)
 
 
 class SightingFacts(StreamJob):
@@ -105,13 +106,14 @@ class SightingFacts(StreamJob):
         away_team_id bigint, away_team_tla string, away_team_crest string, home_score int,
         away_score int, total_goals int, winner_name string, is_finished boolean,
         fetched_at timestamp_ntz"""
+    bucket_by = ("feed_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         staged = stage_matches(stream)
         return staged.select([column for column in staged.columns if column in self.table.columns])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        new = first_deliveries(rows, self.table.read(), "feed_id")
+        new = first_deliveries(rows, self.table, "feed_id")
         teams = stage_teams(self.warehouse.raw(RAW_TEAMS).read())
         self.table.append(with_team_badges(new, teams), batch)
 
@@ -127,14 +129,17 @@ class StatusChanges(StreamJob):
     source = MATCH_FEED
     schema = """feed_id bigint, match_id bigint, competition_code string, old_status string,
         new_status string, previous_seen_at timestamp_ntz, changed_at timestamp_ntz"""
-    key = ("feed_id",)
+    key = ("match_id", "feed_id")
+    bucket_by = ("match_id",)
 
     _SIGHTINGS = """match_id bigint, fetched_at timestamp_ntz, feed_id bigint,
         competition_code string, status string"""
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._sightings = warehouse.table(f"{self.name}_sightings", self._SIGHTINGS)
+        self._sightings = warehouse.table(
+            f"{self.name}_sightings", self._SIGHTINGS, bucket_by=self.bucket_by
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._sightings.columns)
@@ -144,23 +149,24 @@ class StatusChanges(StreamJob):
         earliest = rows.groupBy("match_id").agg(*named(since=f"min({struct_of(FEED_ORDER)})"))
         with Scratch(self.spark) as scratch:
             earliest = scratch.materialize(earliest)
-            events = self._events_since(earliest)
-            outdated = self.table.read().join(earliest, "match_id")
+            events = self._events(scratch.materialize(self._sightings_since(earliest)))
+            outdated = self.table.read(near=earliest).join(earliest, "match_id")
             outdated = outdated.where("struct(changed_at AS fetched_at, feed_id) >= since")
             self.table.replace(events, cleared=outdated, batch=batch)
 
-    def _events_since(self, earliest: DataFrame) -> DataFrame:
-        sightings = self._sightings.read()
-        # One aggregation drops repeats and, of the sightings before ``since``, all but the last.
+    def _sightings_since(self, earliest: DataFrame) -> DataFrame:
+        """One aggregation drops repeats and all but the last of the sightings before ``since``."""
         slot = named(slot=f"if({struct_of(FEED_ORDER)} >= since, feed_id, NULL)")
-        needed = (
-            join_null_safe(sightings, earliest, ["match_id"])
+        return (
+            join_null_safe(self._sightings.read(near=earliest), earliest, ["match_id"])
             .groupBy("match_id", *slot)
             .agg(*named(seen=last_by([*FEED_ORDER, "competition_code", "status"], FEED_ORDER)))
             .select("match_id", "seen.*")
         )
+
+    def _events(self, sightings: DataFrame) -> DataFrame:
         return (
-            Sequences.of(needed, ["match_id"], FEED_ORDER, largest_group(sightings, ["match_id"]))
+            Sequences.of(sightings, ["match_id"], FEED_ORDER)
             .measure(before=Previous("status", "fetched_at"))
             .rows.where("before IS NOT NULL AND NOT (before.status <=> status)")
             .select(

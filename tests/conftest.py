@@ -6,7 +6,7 @@ import pytest
 
 from matchlake.operators.groups import GROUP_ROWS_SETTING, SOLVER_ROWS_SETTING
 from matchlake.session import build_session
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.warehouse import BUCKET_BYTES_SETTING, Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -46,6 +46,14 @@ def any_task_size(request):
         request.getfixturevalue("small_tasks")
 
 
+@pytest.fixture
+def small_buckets(spark):
+    """Make tables of a few kilobytes large enough to be split into buckets."""
+    spark.conf.set(BUCKET_BYTES_SETTING, "2000")
+    yield
+    spark.conf.unset(BUCKET_BYTES_SETTING)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

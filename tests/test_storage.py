@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -67,6 +68,33 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, warehouse):
     assert len(table.superseded_folders()) == 4
 
 
+@pytest.mark.usefixtures("small_buckets")
+def test_a_change_to_one_key_reads_and_writes_only_its_bucket(spark, warehouse):
+    table = warehouse.table("things", SCHEMA, ["key"])
+    table.replace(spark.range(500).selectExpr("int(id) AS key", "sha(string(id)) AS text"))
+    table.replace(rows(spark, (None, "dealt into buckets")))
+    everything = set(table.read().inputFiles())
+    table.replace(rows(spark, (7, "x")))
+    table.replace(rows(spark))
+    [written] = set(table.read().inputFiles()) - everything
+
+    near = table.read(near=spark.sql("SELECT 7L AS key"))
+    assert {Path(file).parent.name for file in near.inputFiles()} == {Path(written).parent.name}
+    assert len({Path(file).parent.name for file in everything}) > 8
+    assert values(near.where("key = 7")) == [(7, "x")]
+    assert values(spark.newSession().sql(table.as_sql())) == values(table.read())
+    assert table.read().count() == 501
+
+
+def test_a_rewrite_keeps_columns_that_its_writer_does_not_know(spark, warehouse):
+    wide = warehouse.table("log", f"{SCHEMA}, note string")
+    wide.append(spark.sql("SELECT 1 AS key, 'a' AS text, 'kept' AS note"))
+    with mock.patch("matchlake.sources.warehouse._MAX_LIVE_VERSIONS", 1):
+        warehouse.table("log", SCHEMA).append(rows(spark, (2, "b")))
+    assert kinds_of_writes(warehouse, "log") == ["whole", "whole"]
+    assert values(wide.read()) == [(1, "a", "kept"), (2, "b", None)]
+
+
 def test_declared_types_are_enforced(spark, warehouse):
     with pytest.raises(Exception, match="INVALID_COLUMN_OR_FIELD_DATA_TYPE"):
         warehouse.table("things", SCHEMA).overwrite(spark.sql("SELECT 'one' AS key, '' AS text"))

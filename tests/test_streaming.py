@@ -1,18 +1,27 @@
 """Streaming jobs under late and repeated rows, restarts, and crashes between two table writes."""
 
 import random
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchlake.schemas import EXTRACTION_LOG, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
+from matchlake.schemas import EXTRACTION_LOG, MATCH_FEED, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
 from matchlake.sources.tables import read_raw_tables, read_table
-from matchlake.sources.warehouse import Warehouse
+from matchlake.sources.warehouse import Table, Warehouse
 from matchlake.streaming.documents import CurrentStandings, Ingest
 from matchlake.streaming.load_log import LoadMonitor, LoadRuns
 from matchlake.streaming.matches import LiveTotals, Scoreboard, SightingFacts, StatusChanges
-from tests.support import arrow_table, assert_matches_sql, failing_writes, read_rows
+from tests.support import (
+    FIRST_FETCH,
+    arrow_table,
+    assert_matches_sql,
+    failing_writes,
+    frame,
+    played,
+    read_rows,
+)
 
 # Each job, the SQL for its result, and a table that it writes after or beside another.
 JOBS = [
@@ -27,6 +36,7 @@ JOBS = [
 ]
 
 
+@pytest.mark.usefixtures("small_buckets")
 @pytest.mark.parametrize("job_type, sql, fragile_table", JOBS, ids=[job.name for job, *_ in JOBS])
 def test_arrival_order_and_crashes_do_not_matter(
     spark, awkward_dir, tmp_path, job_type, sql, fragile_table
@@ -61,6 +71,31 @@ def test_arrival_order_and_crashes_do_not_matter(
             assert_matches_sql(stored, f"load_{name}", awkward_dir, ignored=["id"])
 
 
+@pytest.mark.usefixtures("small_buckets")
+@pytest.mark.parametrize("job_type", [Scoreboard, LiveTotals, SightingFacts, StatusChanges])
+def test_a_small_batch_reads_a_small_share_of_the_store(spark, warehouse, job_type):
+    def sightings(numbers):
+        rows = (
+            played(n, n, -n, 1, 0, feed_id=n, fetched_at=FIRST_FETCH)
+            | {"match_id": n % 2000, "status": "FINISHED" if n >= 2000 else "TIMED"}
+            for n in numbers
+        )
+        return frame(spark, MATCH_FEED, rows).coalesce(1)
+
+    job, read, shares = job_type(warehouse), Table.read, []
+
+    def measured(table, near=None):
+        if everything := read(table).inputFiles():
+            shares.append(len(read(table, near).inputFiles()) / len(everything))
+        return read(table, near)
+
+    job.apply(job.prepare(sightings(range(4000))), "history")
+    job.apply(job.prepare(sightings([4000])), "dealing into buckets")
+    with mock.patch.object(Table, "read", measured):
+        job.apply(job.prepare(sightings([4001])), "small")
+    assert shares and max(shares) < 0.25
+
+
 def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(
     spark, awkward_dir, warehouse, tmp_path
 ):

@@ -1,24 +1,30 @@
 import random
+from unittest import mock
+
+import pytest
 
 from matchlake.operators.upsert import upserted_rows
 from matchlake.plans import merges
+from matchlake.plans.load import Loader
 from matchlake.schemas import MATCH_FEED, RAW_MATCHES
 from matchlake.sources.warehouse import Warehouse
-from tests.support import FIRST_FETCH, frame, values
+from matchlake.streaming.documents import Ingest
+from tests.support import FIRST_FETCH, frame, response, responses, values
 
 STORED = "id int, frozen string, mutable string, note string"
 BATCH = "id int, place int, frozen string, mutable string"
 
 
-def test_frozen_columns_keep_their_first_value_and_mutable_ones_take_the_last(spark):
-    stored = spark.createDataFrame([(1, None, "old", "kept"), (2, "b", "b", None)], STORED)
+def test_frozen_columns_keep_their_first_value_and_mutable_ones_take_the_last(spark, warehouse):
+    table = warehouse.table("things", STORED, ["id"])
+    table.overwrite(spark.createDataFrame([(1, None, "old", "kept"), (2, "b", "b", None)], STORED))
     batch = [(1, 2, "x", None), (1, 1, "y", "y"), (3, 4, "late", "new"), (3, 3, None, "first")]
     batch = spark.createDataFrame(batch, BATCH)
-    merged = upserted_rows(stored, batch, "id", ["mutable"], ["place"])
-    assert values(merged, "id", "frozen", "mutable", "note", "previous.mutable") == [
-        (1, None, None, "kept", "old"),
-        (3, None, "new", None, None),
-    ]
+    with upserted_rows(table, batch, ["mutable"], ["place"]) as merged:
+        assert values(merged, "id", "frozen", "mutable", "note", "previous.mutable") == [
+            (1, None, None, "kept", "old"),
+            (3, None, "new", None, None),
+        ]
 
 
 def test_with_seen_marks_the_order_of_batches_does_not_matter(spark, warehouse):
@@ -29,7 +35,8 @@ def test_with_seen_marks_the_order_of_batches_does_not_matter(spark, warehouse):
     random.Random(1).shuffle(rows)
     for batch in (rows[:10], rows[10:20], rows[20:], rows[:10]):
         batch = spark.createDataFrame(batch, BATCH)
-        table.replace(upserted_rows(table.read(), batch, "id", ["mutable"], ["place"]))
+        with upserted_rows(table, batch, ["mutable"], ["place"]) as merged:
+            table.replace(merged)
     expected = [(0, "stored", "25"), *((key, str(key), str(25 + key)) for key in range(1, 5))]
     assert values(table.read(), "id", "frozen", "mutable") == expected
 
@@ -53,3 +60,17 @@ def test_merging_the_same_feed_again_changes_nothing(spark, warehouse):
     changes = merges.merge_match_changes(warehouse, feed)
     assert values(changes, "change_type", "changed_columns") == [("update", "status,stage")]
     assert merges.merge_match_changes(warehouse, feed).isEmpty()
+
+
+@pytest.mark.parametrize("max_versions", [256, 1], ids=["changes only", "rewrite"])
+def test_a_batch_load_does_not_let_a_late_document_undo_a_result(spark, warehouse, max_versions):
+    def document(match_id, status, day):
+        return responses(spark, response("matches", [{"id": match_id, "status": status}], day))
+
+    Ingest(warehouse).apply(document(1, "FINISHED", day=1), "first")
+    with mock.patch("matchlake.sources.warehouse._MAX_LIVE_VERSIONS", max_versions):
+        Loader(warehouse, [RAW_MATCHES]).load(document(2, "TIMED", day=1))
+    assert len(warehouse.raw(RAW_MATCHES).superseded_folders()) == (max_versions == 1)
+    Ingest(warehouse).apply(document(1, "TIMED", day=0), "late")
+    stored = warehouse.raw(RAW_MATCHES).read()
+    assert values(stored, "id", "status") == [(1, "FINISHED"), (2, "TIMED")]
