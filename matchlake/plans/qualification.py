@@ -4,17 +4,18 @@ Each team ends between a floor (it loses everything) and a ceiling (it wins ever
 these ranges is safe: a verdict is never given too early. It may come late, because the ranges
 ignore that two rivals who still meet cannot both win.
 
-The published standings give the points so far if they cover every match that is over. Where they
-lag behind, the stored results do, corrected by any points that the standings show as docked.
+A team belongs to one table per season, the one that most of its matches name, and all its table
+matches count there. A match that might count, but does not say so, raises the ceiling instead.
+
+The published standings give the points so far if every team's row covers its matches that are
+over. Otherwise the stored results do, less any points that the standings show as docked.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from matchlake.functions.expressions import named
+from matchlake.functions.expressions import last_by, named
 from matchlake.functions.football import DRAW_POINTS, HAS_WINNER, IS_TABLE_STAGE, WIN_POINTS
 from matchlake.operators.groups import largest_group
 from matchlake.operators.joins import join_back
@@ -24,67 +25,121 @@ from matchlake.plans.integrity import overall_entries, without_duplicates
 from matchlake.schemas import RESULT_COLUMNS, SEASON_KEY, SEASON_TEAM_KEY
 from matchlake.sources.scratch import materialize
 
-_TABLE_KEY = (*SEASON_KEY, "stage", "group_name")
-_IS_OVER = "coalesce(status IN ('FINISHED', 'AWARDED'), false)"
-_IS_DECIDED = f"({_IS_OVER} AND {HAS_WINNER})"
-
+TABLE_KEY = (*SEASON_KEY, "stage", "group_name")
+PLACES = ("qualifying_places", "relegation_places")
 
-@dataclass(frozen=True)
-class Places:
-    """How many places of a table qualify, and how many of a league are relegated."""
-
-    group_qualifiers: int = 2
-    league_qualifiers: int = 4
-    relegated: int = 3
+_IS_OVER = "coalesce(upper(trim(status)) IN ('FINISHED', 'AWARDED'), false)"
+_IS_DECIDED = f"({_IS_OVER} AND {HAS_WINNER})"
 
 
 def qualification_status(
-    raw_matches: DataFrame, raw_standings: DataFrame, places: Places = Places()
+    raw_matches: DataFrame, raw_standings: DataFrame, season_places: DataFrame
 ) -> DataFrame:
     """One row per team of every league and cup group, with the ranks it can still reach.
 
     ``status`` is ``qualified`` if even its worst rank qualifies, ``relegated`` if even its best
-    rank goes down, ``eliminated`` if it can no longer qualify, and otherwise ``open``. Teams level
-    on points are separated by goal difference, then goals scored, once both have finished.
+    rank goes down, ``eliminated`` if it can no longer qualify, and otherwise ``open``. Places come
+    from the season's latest ruling; without one, no verdict is given. Teams level on points are
+    separated by goal difference once both have finished, and otherwise could end either way round.
     """
-    in_league = "stage = 'REGULAR_SEASON'"
-    qualifiers = f"if({in_league}, {places.league_qualifiers}, {places.group_qualifiers})"
-    status = f"""CASE WHEN worst_rank <= {qualifiers} THEN 'qualified'
-                      WHEN best_rank <= {qualifiers} THEN 'open'
-                      WHEN {in_league} AND best_rank > teams - {places.relegated} THEN 'relegated'
-                      ELSE 'eliminated' END"""
-    records = materialize(_with_published(_records(raw_matches), raw_standings))
-    return _with_reachable_ranks(_point_ranges(records), largest_group(records, _TABLE_KEY)).select(
-        *_TABLE_KEY,
-        "team_id",
-        "points_from",
-        "played",
-        "remaining",
-        "points",
-        "max_points",
-        "teams",
-        "best_rank",
-        "worst_rank",
+    status = """CASE WHEN worst_rank <= qualifying_places THEN 'qualified'
+                     WHEN best_rank <= qualifying_places THEN 'open'
+                     WHEN best_rank > teams - relegation_places THEN 'relegated'
+                     WHEN best_rank > qualifying_places THEN 'eliminated' ELSE 'open' END"""
+    return team_outlooks(table_matches(raw_matches), raw_standings, season_places).select(
+        *TABLE_KEY,
+        *("team_id", "points_from", "played", "remaining", "points", "max_points"),
+        *("goal_difference", "teams", *PLACES, "best_rank", "worst_rank"),
         *named(status=status),
     )
 
 
-def _records(raw_matches: DataFrame) -> DataFrame:
-    """What the stored matches say per table and team; sides without a team make one more row."""
-    in_a_table = "stage = 'REGULAR_SEASON' OR group_name IS NOT NULL"
+def table_matches(raw_matches: DataFrame) -> DataFrame:
+    """The matches that may count for a table; ``is_placed`` if they surely do.
+
+    Knockouts have neither a matchday nor a group, so either one places a match without a stage.
+    """
+    has_table_stage = f"coalesce({IS_TABLE_STAGE}, matchday IS NOT NULL OR group_name IS NOT NULL)"
+    dates = ("utc_date", "season_start_date", "season_end_date")
     matches = without_duplicates(
-        raw_matches.where(IS_TABLE_STAGE).where(in_a_table).dropna(subset=SEASON_KEY),
-        [*_TABLE_KEY, "home_team_id", "away_team_id", *RESULT_COLUMNS],
+        raw_matches.where(f"coalesce({IS_TABLE_STAGE}, true)"),
+        ["id", *TABLE_KEY, "matchday", *dates, "home_team_id", "away_team_id", *RESULT_COLUMNS],
+    )
+    flags = named(
+        is_placed=f"{has_table_stage} AND competition_code IS NOT NULL AND season_id IS NOT NULL",
+        is_remaining=f"NOT {_IS_OVER} AND NOT status <=> 'CANCELLED'",
     )
+    return materialize(matches.select("*", *flags))
+
+
+def team_outlooks(
+    matches: DataFrame, raw_standings: DataFrame, season_places: DataFrame
+) -> DataFrame:
+    """Each team's table, record, range of points and ranks, and places, from ``table_matches``."""
+    records = materialize(_records(matches.where("is_placed")))
+    doubts = _doubtful_points(records, matches.where("NOT is_placed"))
+    known = records.join(doubts, list(SEASON_TEAM_KEY), "left")
+    ranges = _point_ranges(materialize(_with_published(known, raw_standings)))
+    in_force = season_places.groupBy(*SEASON_KEY).agg(*named(ruling=last_by(PLACES, ["id"])))
+    return _with_reachable_ranks(ranges, largest_group(records, TABLE_KEY)).join(
+        in_force.select(*SEASON_KEY, "ruling.*"), list(SEASON_KEY), "left"
+    )
+
+
+def _records(matches: DataFrame) -> DataFrame:
+    """What the stored matches say per team; sides without a team make one more row per table."""
+    in_group = "coalesce(stage = 'GROUP_STAGE', group_name IS NOT NULL)"
+    named_group = f"if({in_group}, nullif(group_name, ''), NULL)"
+    mostly_in_group = f"2 * count_if({in_group}) > count(*)"
     record = named(
+        stage=f"if({mostly_in_group}, 'GROUP_STAGE', 'REGULAR_SEASON')",
+        group_name=f"if({mostly_in_group}, mode({named_group}, true), NULL)",
+        first_day="min(least(season_start_date, date(utc_date)))",
+        last_day="max(greatest(season_end_date, date(utc_date)))",
         over=f"count_if({_IS_OVER})",
         without_result=f"count_if({_IS_OVER} AND NOT {HAS_WINNER})",
-        remaining=f"count_if(NOT {_IS_OVER} AND NOT status <=> 'CANCELLED')",
+        remaining="count_if(is_remaining)",
+        wins=f"count_if({_IS_OVER} AND result = 'WIN')",
+        draws=f"count_if({_IS_OVER} AND result = 'DRAW')",
+        losses=f"count_if({_IS_OVER} AND result = 'LOSS')",
         earned=f"sum(if({_IS_DECIDED}, points_earned, 0))",
-        scored=f"sum(if({_IS_DECIDED}, goals_scored, 0))",
-        conceded=f"sum(if({_IS_DECIDED}, goals_conceded, 0))",
+        margin=f"sum(if({_IS_DECIDED}, bigint(goals_scored) - goals_conceded, 0))",
+    )
+    unclaimed_in = f"if(team_id IS NULL, struct({in_group}, {named_group}), NULL)"
+    return (
+        match_sides(matches)
+        .groupBy(*SEASON_TEAM_KEY, *named(unclaimed_in=unclaimed_in))
+        .agg(*record)
+        .drop("unclaimed_in")
+    )
+
+
+def _doubtful_points(records: DataFrame, unplaced: DataFrame) -> DataFrame:
+    """The most that matches without a stage, competition or season could add to a team's points.
+
+    Such a match may belong to any of its team's seasons that nothing in it contradicts. It finds
+    them by its season id or, failing that, by its year, so it meets few of a team's many seasons.
+    """
+    at_most = f"CASE WHEN {_IS_DECIDED} THEN points_earned ELSE {WIN_POINTS} END"
+    strays = match_sides(unplaced.where("NOT status <=> 'CANCELLED'")).select(
+        "team_id",
+        *named(
+            clue="coalesce('season ' || season_id, 'year ' || year(utc_date), 'none')",
+            stray_code="competition_code",
+            stray_day="if(season_id IS NULL, date(utc_date), NULL)",
+            at_most=at_most,
+        ),
+    )
+    years = "transform(sequence(year(first_day), year(last_day)), y -> 'year ' || y)"
+    clues = f"explode(concat(array('season ' || season_id, 'none'), coalesce({years}, array())))"
+    return (
+        records.select("*", *named(clue=clues))
+        .join(strays, ["team_id", "clue"])
+        .where("coalesce(stray_code = competition_code, true)")
+        .where("coalesce(stray_day BETWEEN first_day AND last_day, true)")
+        .groupBy(*SEASON_TEAM_KEY)
+        .agg(*named(doubtful="sum(at_most)"))
     )
-    return match_sides(matches).groupBy(*_TABLE_KEY, "team_id").agg(*record)
 
 
 def _with_published(records: DataFrame, raw_standings: DataFrame) -> DataFrame:
@@ -97,31 +152,31 @@ def _with_published(records: DataFrame, raw_standings: DataFrame) -> DataFrame:
 
 def _point_ranges(records: DataFrame) -> DataFrame:
     """Each team's ``points`` and ``max_points``. A side without a team could be any team's."""
-    all_listed = "bool_and(team_id IS NULL OR entry.is_whole <=> true)"
-    tables = records.groupBy(*_TABLE_KEY).agg(
+    is_fresh = "(entry.is_whole AND entry.played_games >= over) <=> true"
+    all_fresh = f"bool_and(team_id IS NULL OR {is_fresh})"
+    tables = records.groupBy(*TABLE_KEY).agg(
         *named(
             teams="count(team_id)",
-            is_published=f"{all_listed} AND sum(entry.played_games) >= sum(over)",
+            is_published=f"{all_fresh} AND sum(entry.played_games) >= sum(over)",
             unclaimed_over="sum(if(team_id IS NULL, over, 0))",
             unclaimed_remaining="sum(if(team_id IS NULL, remaining, 0))",
         )
     )
     points = "if(is_published, entry.points, earned - coalesce(entry.docked, 0))"
-    unknown = "if(is_published, 0, without_result + unclaimed_over)"
+    not_stored = "greatest(entry.played_games - over, unclaimed_over)"
+    unknown = f"if(is_published, 0, without_result + {not_stored})"
     chances = f"(remaining + unclaimed_remaining + {unknown})"
-    return join_back(records.where("team_id IS NOT NULL"), tables, _TABLE_KEY).select(
-        *_TABLE_KEY,
-        "team_id",
-        "teams",
-        "remaining",
+    published_margin = "bigint(entry.goals_for) - entry.goals_against"
+    return join_back(records.where("team_id IS NOT NULL"), tables, TABLE_KEY).select(
+        *TABLE_KEY,
+        *("team_id", "teams", "remaining", "wins", "draws", "losses"),
         *named(
             points_from="if(is_published, 'standings', 'matches')",
             played="if(is_published, entry.played_games, over)",
             points=points,
-            max_points=f"{points} + {WIN_POINTS} * {chances}",
-            goals_for="if(is_published, entry.goals_for, scored)",
-            goals_against="if(is_published, entry.goals_against, conceded)",
-            is_final=f"{chances} = 0",
+            max_points=f"{points} + {WIN_POINTS} * {chances} + zeroifnull(doubtful)",
+            goal_difference=f"if(is_published, {published_margin}, margin)",
+            is_final=f"{chances} = 0 AND doubtful IS NULL",
         ),
     )
 
@@ -132,11 +187,10 @@ def _with_reachable_ranks(ranges: DataFrame, most_teams: int) -> DataFrame:
     A team's best rank is behind every floor above its ceiling; its worst is behind every other
     ceiling that reaches its floor.
     """
-    tie_break = "struct(double(goals_against - goals_for) AS a, double(-goals_for) AS b)"
 
     def bound(points: str, unknown: str) -> str:
-        undecided = f"struct(double('{unknown}') AS a, 0D AS b)"
-        return f"struct(-{points} AS points, if(is_final, {tie_break}, {undecided}) AS goals)"
+        goals = f"if(is_final, double(-goal_difference), double('{unknown}'))"
+        return f"struct(-{points} AS points, {goals} AS goals)"
 
     bounds = ranges.selectExpr(
         "*",
@@ -144,7 +198,7 @@ def _with_reachable_ranks(ranges: DataFrame, most_teams: int) -> DataFrame:
             AS (is_floor, from_top)""",
     )
     return (
-        Sequences.of(bounds, _TABLE_KEY, ["from_top", "is_floor", "team_id"], 2 * most_teams)
+        Sequences.of(bounds, TABLE_KEY, ["from_top", "is_floor", "team_id"], 2 * most_teams)
         .measure(floors=RunningSum("int(is_floor)"), ceilings=RunningSum("int(NOT is_floor)"))
         .rows.groupBy(*ranges.columns)
         .agg(*named(best_rank="int(min(floors) + 1)", worst_rank="int(max(ceilings))"))

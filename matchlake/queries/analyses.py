@@ -15,10 +15,11 @@ from matchlake.plans import (
     outcome_forecasts,
     players,
     qualification,
+    season_chances,
     team_profiles,
     teams,
 )
-from matchlake.schemas import RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
+from matchlake.schemas import RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS, SEASON_PLACES
 from matchlake.sources.scratch import new_folder
 from matchlake.sources.tables import read_table
 
@@ -45,8 +46,12 @@ def group_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualification_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams have already qualified, been eliminated or been relegated."""
-    standings = read_table(spark, data_dir, RAW_STANDINGS)
-    return qualification.qualification_status(_matches(spark, data_dir), standings)
+    return qualification.qualification_status(*_table_inputs(spark, data_dir))
+
+
+def season_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of finishing first, qualifying and going down."""
+    return season_chances.season_chances(*_table_inputs(spark, data_dir))
 
 
 def competition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +141,8 @@ def team_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_MATCHES)
+
+
+def _table_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    schemas = RAW_MATCHES, RAW_STANDINGS, SEASON_PLACES
+    return [read_table(spark, data_dir, schema) for schema in schemas]

@@ -197,6 +197,17 @@ TEAM_FEED = TableSchema(
     (Field("feed_id", "bigint"), Field("team_id", "bigint"), *TEAM_DETAILS, _FETCHED_AT),
 )
 
+SEASON_PLACES = TableSchema(
+    "season_places",
+    (
+        _SURROGATE_ID,
+        COMPETITION_CODE,
+        Field("season_id", "bigint"),
+        Field("qualifying_places", "int"),
+        Field("relegation_places", "int"),
+    ),
+)
+
 # The table each endpoint is loaded into, in the order a competition's files are loaded.
 ENDPOINTS = {
     "matches": RAW_MATCHES,

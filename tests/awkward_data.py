@@ -16,6 +16,7 @@ from matchlake.schemas import (
     RAW_SCORERS,
     RAW_STANDINGS,
     RAW_TEAMS,
+    SEASON_PLACES,
     TEAM_FEED,
 )
 
@@ -57,6 +58,7 @@ def awkward_tables(seed):
         "api_snapshots": make.responses(220),
         "match_feed": make.feed(MATCH_FEED, 500),
         "team_feed": make.feed(TEAM_FEED, 200),
+        "season_places": [make.row(SEASON_PLACES, id=number) for number in range(30)],
     }
 
 

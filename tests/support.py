@@ -12,9 +12,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
 from matchlake.queries.catalog import sql_for
-from matchlake.schemas import API_SNAPSHOTS, MATCH_FEED, RAW_TABLES, TEAM_FEED
+from matchlake.schemas import API_SNAPSHOTS, MATCH_FEED, RAW_TABLES, SEASON_PLACES, TEAM_FEED
 
-INPUT_TABLES = (*RAW_TABLES, API_SNAPSHOTS, MATCH_FEED, TEAM_FEED)
+INPUT_TABLES = (*RAW_TABLES, API_SNAPSHOTS, MATCH_FEED, TEAM_FEED, SEASON_PLACES)
 FIRST_FETCH = datetime(2026, 6, 1, 7)
 
 _ARROW_TYPES = {

@@ -5,16 +5,21 @@ from itertools import combinations, count, product
 
 import pytest
 
-from matchlake.plans.qualification import Places, qualification_status
-from matchlake.schemas import RAW_MATCHES, RAW_STANDINGS
+from matchlake.plans.qualification import qualification_status
+from matchlake.schemas import RAW_MATCHES, RAW_STANDINGS, SEASON_PLACES
 from tests.support import frame, played, values
 
 UNPLAYED = {"status": "TIMED", "winner": None}
 
 
-def status_of(spark, matches, standings=(), places=Places()):
-    tables = frame(spark, RAW_MATCHES, matches), frame(spark, RAW_STANDINGS, standings)
-    return qualification_status(*tables, places)
+def status_of(spark, matches, standings=(), rulings=((2, 0),)):
+    """Each ruling is a pair of qualifying and relegation places; the last one is in force."""
+    places = [
+        entry(number, qualifying_places=qualifying, relegation_places=relegated)
+        for number, (qualifying, relegated) in enumerate(rulings)
+    ]
+    tables = {RAW_MATCHES: matches, RAW_STANDINGS: standings, SEASON_PLACES: places}
+    return qualification_status(*(frame(spark, *table) for table in tables.items()))
 
 
 def ladder(teams, **columns):
@@ -24,7 +29,7 @@ def ladder(teams, **columns):
 
 
 def test_a_finished_league_has_a_verdict_for_everyone(spark):
-    table = status_of(spark, ladder(4), places=Places(league_qualifiers=1, relegated=1))
+    table = status_of(spark, ladder(4), rulings=[(3, 0), (1, 1)])
     assert values(table, "team_id", "best_rank", "worst_rank", "status") == [
         (1, 1, 1, "qualified"),
         (2, 2, 2, "eliminated"),
@@ -75,6 +80,59 @@ def test_a_fixture_without_a_team_could_be_anyones(spark):
     assert values(status_of(spark, matches), "team_id", "best_rank") == [(1, 1), (2, 1)]
 
 
+def test_the_latest_ruling_holds_even_without_places(spark):
+    table = status_of(spark, ladder(2), rulings=[(1, 1), (None, None)])
+    assert values(table, "status") == [("open",), ("open",)]
+
+
+GROUP = {"stage": "GROUP_STAGE", "group_name": "A"}
+
+
+@pytest.mark.parametrize(
+    "usual, odd",
+    [
+        ({}, {"stage": None, "matchday": 3}),
+        ({}, {"group_name": ""}),
+        (GROUP, {"group_name": None}),
+        (GROUP, {"stage": None}),
+    ],
+    ids=["null stage", "stray group name", "null group", "group without stage"],
+)
+def test_a_match_counts_in_its_teams_table_whatever_it_leaves_out(spark, usual, odd):
+    *others, decider = ladder(4, **usual)
+    table = status_of(spark, [*others, decider | odd], rulings=[(1, 1)]).where("team_id > 2")
+    expected = [(3, 4, 3, "eliminated"), (4, 4, 0, "relegated")]
+    assert values(table, "team_id", "teams", "points", "status") == expected
+
+
+@pytest.mark.parametrize(
+    "odd, status",
+    [
+        ({"stage": None}, "eliminated"),
+        ({"competition_code": None}, "eliminated"),
+        ({"season_id": None}, "eliminated"),
+        ({"season_id": None, "utc_date": datetime(2026, 9, 1)}, "relegated"),
+        ({"stage": "FINAL"}, "relegated"),
+    ],
+)
+def test_no_team_is_relegated_while_an_unplaced_match_could_save_it(spark, odd, status):
+    kick_off = datetime(2026, 5, 1)
+    matches = [*ladder(4, utc_date=kick_off), played(99, 4, 3, 5, 0, utc_date=kick_off) | odd]
+    table = status_of(spark, matches, rulings=[(1, 1)])
+    assert values(table.where("team_id = 4"), "points", "status") == [(0, status)]
+
+
+def test_one_stale_standings_row_does_not_hide_behind_a_fresh_one(spark):
+    goals = {"goals_for": 0, "goals_against": 0}
+    standings = [
+        entry(1, played_games=0, points=0, **goals),
+        entry(2, played_games=4, points=1, **goals),
+    ]
+    matches = [played(1, 1, 2, 1, 0), played(2, 2, 1, 0, 1)]
+    table = status_of(spark, matches, standings, rulings=[(1, 0)]).where("team_id = 1")
+    assert values(table, "points_from", "points", "best_rank") == [("matches", 6, 1)]
+
+
 @pytest.mark.usefixtures("any_task_size")
 def test_no_way_to_play_out_the_fixtures_leaves_the_predicted_ranks(spark):
     rng, ids = random.Random(4), count()
