@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.expressions import named, rounded_mean
+from matchlake.functions.expressions import named, rounded_mean, sql_text
 from matchlake.functions.football import IS_FINISHED, WINNER_NAME
 from matchlake.operators import sides
-from matchlake.schemas import ENDPOINTS
+from matchlake.schemas import RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS, TableSchema
 from matchlake.session import run_together
+from matchlake.sources.folders import Folder
 from matchlake.sources.warehouse import Warehouse
 
 WORLD_CUP = "WC"
@@ -22,16 +23,58 @@ WORLD_CUP = "WC"
 class Model(NamedTuple):
     layer: str
     id_column: str
+    goals: str
 
 
 MODELS = {
-    "stg_matches": Model("staging", "match_id"),
-    "stg_teams": Model("staging", "team_id"),
-    "stg_standings": Model("staging", "standing_id"),
-    "stg_scorers": Model("staging", "scorer_id"),
-    "team_match_results": Model("intermediate", "match_id"),
-    "match_facts": Model("marts", "match_id"),
-    "cup_team_summary": Model("marts", "team_id"),
+    "stg_matches": Model("staging", "match_id", "total_goals"),
+    "stg_teams": Model("staging", "team_id", "0"),
+    "stg_standings": Model("staging", "standing_id", "goals_for"),
+    "stg_scorers": Model("staging", "scorer_id", "goals"),
+    "team_match_results": Model("intermediate", "match_id", "goals_scored"),
+    "match_facts": Model("marts", "match_id", "total_goals"),
+    "cup_team_summary": Model("marts", "team_id", "goals_scored"),
+}
+
+
+class Staging(NamedTuple):
+    """How a staging model differs from its raw table, besides having no payload."""
+
+    raw: TableSchema
+    renamed: Mapping[str, str]
+    dropped: Collection[str] = ()
+    zero_filled: Collection[str] = ()
+    added: Sequence[str] = ()
+
+    def expressions(self, columns: Iterable[str]) -> list[str]:
+        """The model's columns as SQL; added ones stand before the last, the time stamp."""
+        *details, stamp = (
+            (f"coalesce({c}, 0)" if c in self.zero_filled else c) + f" AS {self.renamed.get(c, c)}"
+            for c in columns
+            if c not in ("raw_payload", *self.dropped)
+        )
+        return [*details, *self.added, stamp]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.expressions(rows.columns))
+
+
+STAGING = {
+    "stg_matches": Staging(
+        RAW_MATCHES,
+        {"id": "match_id", "utc_date": "match_date"},
+        zero_filled=("home_score", "away_score"),
+        added=(
+            f"{IS_FINISHED} AS is_finished",
+            f"{WINNER_NAME} AS winner_name",
+            "try_add(coalesce(home_score, 0), coalesce(away_score, 0)) AS total_goals",
+        ),
+    ),
+    "stg_teams": Staging(RAW_TEAMS, {"id": "team_id", "name": "team_name"}, ("address", "website")),
+    "stg_standings": Staging(RAW_STANDINGS, {"id": "standing_id"}),
+    "stg_scorers": Staging(
+        RAW_SCORERS, {"id": "scorer_id"}, zero_filled=("goals", "assists", "penalties")
+    ),
 }
 
 
@@ -41,32 +84,22 @@ def stage_matches(matches: DataFrame) -> DataFrame:
     An unplayed match therefore shows as 0-0; ``is_finished`` tells it from a goalless draw. Takes
     stored matches or sightings from the match feed, and keeps the time stamp as the last column.
     """
-    renamed = matches.withColumnsRenamed({"id": "match_id", "utc_date": "match_date"})
-    filled = renamed.drop("raw_payload").fillna(0, ["home_score", "away_score"])
-    *details, stamp = filled.columns
-    outcome = named(
-        is_finished=IS_FINISHED,
-        winner_name=WINNER_NAME,
-        total_goals="try_add(home_score, away_score)",
-    )
-    return filled.select(*details, *outcome, stamp)
+    return STAGING["stg_matches"].apply(matches)
 
 
 def stage_teams(raw_teams: DataFrame) -> DataFrame:
     """Teams with the columns that dashboards display."""
-    renamed = raw_teams.withColumnsRenamed({"id": "team_id", "name": "team_name"})
-    return renamed.drop("address", "website", "raw_payload")
+    return STAGING["stg_teams"].apply(raw_teams)
 
 
 def stage_standings(raw_standings: DataFrame) -> DataFrame:
     """Table entries exactly as upstream published them; nothing is recomputed from matches."""
-    return raw_standings.withColumnRenamed("id", "standing_id").drop("raw_payload")
+    return STAGING["stg_standings"].apply(raw_standings)
 
 
 def stage_scorers(raw_scorers: DataFrame) -> DataFrame:
     """Scorer entries with missing counts as 0."""
-    renamed = raw_scorers.withColumnRenamed("id", "scorer_id")
-    return renamed.drop("raw_payload").fillna(0, ["goals", "assists", "penalties"])
+    return STAGING["stg_scorers"].apply(raw_scorers)
 
 
 def team_match_results(stg_matches: DataFrame) -> DataFrame:
@@ -170,35 +203,70 @@ def in_league_order(summary: DataFrame) -> DataFrame:
 
 def build_models(raw: Mapping[str, DataFrame], cup: str = WORLD_CUP) -> dict[str, DataFrame]:
     """All seven models, unevaluated, from the four raw tables by name."""
-    matches, teams = stage_matches(raw["raw_matches"]), stage_teams(raw["raw_teams"])
-    results = team_match_results(matches)
-    return {
-        "stg_matches": matches,
-        "stg_teams": teams,
-        "stg_standings": stage_standings(raw["raw_standings"]),
-        "stg_scorers": stage_scorers(raw["raw_scorers"]),
+    staged = {name: model.apply(raw[model.raw.name]) for name, model in STAGING.items()}
+    results = team_match_results(staged["stg_matches"])
+    return staged | {
         "team_match_results": results,
-        "match_facts": match_facts(matches, teams),
-        "cup_team_summary": team_summary(results, teams, cup),
+        "match_facts": match_facts(staged["stg_matches"], staged["stg_teams"]),
+        "cup_team_summary": team_summary(results, staged["stg_teams"], cup),
     }
 
 
 def publish_models(warehouse: Warehouse, cup: str = WORLD_CUP) -> dict[str, DataFrame]:
-    """Rebuild the models from the raw tables, store them over the old ones, and register views."""
-    raw = {schema.name: warehouse.raw(schema).read() for schema in ENDPOINTS.values()}
-    models = build_models(raw, cup)
+    """Bring the models up to date, as views in the catalog database ``warehouse.database``.
+
+    Staging models copy nothing: they are views of the raw tables as these are now. The other three
+    are stored, each built from the one before, so that the raw matches are read once. In this
+    session, the models can also be queried without the name of the database.
+    """
+    spark = warehouse.spark
+    raw = {name: warehouse.raw(model.raw) for name, model in STAGING.items()}
+    run_together(spark, (table.create for table in raw.values()))
+    models = {name: STAGING[name].apply(table.read()) for name, table in raw.items()}
+    location = sql_text(f"{Folder(spark, warehouse.root).uri()}/catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION {location}")
 
-    def write(name: str) -> DataFrame:
-        table = warehouse.table(name, models[name].schema)
-        table.overwrite(models[name])
-        return _as_view(table.read(), name)
+    def register(name: str, query: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW `{warehouse.database}`.{name} AS {query}")
 
-    return dict(zip(models, run_together(warehouse.spark, (partial(write, n) for n in models))))
+    def register_staging(name: str) -> None:
+        columns = ", ".join(STAGING[name].expressions(raw[name].columns))
+        register(name, f"SELECT {columns} FROM ({raw[name].as_sql()})")
+
+    stored = {}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        stored[name] = warehouse.table(name, rows.schema)
+        stored[name].overwrite(rows)
+        models[name] = stored[name].read()
+        return models[name]
+
+    facts = store("match_facts", match_facts(models["stg_matches"], models["stg_teams"]))
+    results = store("team_match_results", team_match_results(facts))
+    store("cup_team_summary", team_summary(results, models["stg_teams"], cup))
+    views = [partial(register, name, table.as_sql()) for name, table in stored.items()]
+    run_together(spark, [*views, *(partial(register_staging, name) for name in STAGING)])
+    return {name: _as_view(models[name], name) for name in MODELS}
 
 
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Make the models that an earlier session published queryable by name in this one."""
-    return {name: _as_view(warehouse.table(name).read(), name) for name in MODELS}
+    """Make the models queryable by name in a session that lacks the publisher's catalog."""
+    staged = {name: model.apply(warehouse.raw(model.raw).read()) for name, model in STAGING.items()}
+    stored = {name: warehouse.table(name).read() for name in MODELS if name not in STAGING}
+    return {name: _as_view(rows, name) for name, rows in (staged | stored).items()}
+
+
+def goals_by_competition(reader: SparkSession, database: str) -> DataFrame:
+    """Each model's rows and goals per competition, read by name alone as a dashboard would."""
+
+    def summed(name: str) -> DataFrame:
+        rows = reader.table(f"`{database}`.{name}")
+        code = "competition_code" if "competition_code" in rows.columns else sql_text(WORLD_CUP)
+        return rows.groupBy(*named(model=f"'{name}'", competition_code=code)).agg(
+            *named(row_count="count(*)", goals=f"zeroifnull(sum({MODELS[name].goals}))")
+        )
+
+    return reduce(DataFrame.unionByName, map(summed, MODELS))
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:

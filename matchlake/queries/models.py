@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.plans import models, quality
+from matchlake.functions.expressions import named
+from matchlake.plans import merges, models, quality
 from matchlake.queries._inputs import new_warehouse
-from matchlake.schemas import ENDPOINTS, RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
+from matchlake.schemas import (
+    ENDPOINTS,
+    MATCH_FEED,
+    RAW_MATCHES,
+    RAW_SCORERS,
+    RAW_STANDINGS,
+    RAW_TEAMS,
+    TEAM_FEED,
+)
 from matchlake.sources.tables import read_raw_tables, read_table
 
+_READINGS = "phase string, model string, competition_code string, row_count bigint, goals bigint"
+
 
 def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches with zero-filled scores, a finished flag, the winner's name and total goals."""
@@ -51,6 +62,23 @@ def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.describe_models(models.publish_models(warehouse))
 
 
+def catalog_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the models by catalog name from other sessions, before and after merging the feeds."""
+    warehouse = new_warehouse(spark, data_dir, *ENDPOINTS.values())
+
+    def publish_and_read(phase: str) -> None:
+        models.publish_models(warehouse)
+        seen = models.goals_by_competition(spark.newSession(), warehouse.database)
+        readings.append(seen.select(*named(phase=f"'{phase}'"), "*"))
+
+    readings = warehouse.table("model_readings", _READINGS)
+    publish_and_read("before")
+    merges.upsert_matches(warehouse, read_table(spark, data_dir, MATCH_FEED))
+    merges.upsert_teams(warehouse, read_table(spark, data_dir, TEAM_FEED))
+    publish_and_read("after")
+    return readings.read()
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of every declared data check."""
     return quality.quality_report(_models(spark, data_dir))

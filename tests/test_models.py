@@ -63,6 +63,12 @@ def test_publishing_again_replaces_the_models_for_any_session(spark, warehouse):
         warehouse.raw(RAW_MATCHES).overwrite(frame(spark, RAW_MATCHES, matches))
         models.publish_models(warehouse)
     assert spark.table("match_facts").count() == 1
+    dashboard = spark.newSession()
+    dashboard.catalog.setCurrentDatabase(warehouse.database)
+    for name in models.MODELS:
+        assert dashboard.table(name).dtypes == spark.table(name).dtypes
+        assert values(dashboard.table(name)) == values(spark.table(name))
+    assert not warehouse.table("stg_matches").exists()
     assert values(models.describe_models(models.open_models(warehouse))) == [
         ("cup_team_summary", "marts", 2, 15),
         ("match_facts", "marts", 1, 24),
