@@ -8,9 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import named
+from matchlake.plans.primary_keys import quarantine, refused, taken, with_outcomes
 from matchlake.schemas import RAW_TABLES, TableSchema
 from matchlake.session import run_together
-from matchlake.sources.warehouse import Table, Warehouse
+from matchlake.sources.warehouse import Warehouse
 
 
 def create_raw_tables(
@@ -19,7 +20,8 @@ def create_raw_tables(
     """Create the raw tables that are missing; tables that exist are left as they are.
 
     A new table is filled from the ``existing`` rows of its name, which must have the declared
-    types. Rows with text too long for a column go to ``<table>_rejected`` instead.
+    types. Rows with a null or repeated id, or with text too long for a column, go to
+    ``<table>_rejected`` instead.
     """
 
     def create(schema: TableSchema) -> None:
@@ -27,9 +29,10 @@ def create_raw_tables(
         if table.exists():
             return
         rows = existing[schema.name] if existing and schema.name in existing else table.read()
+        judged = with_outcomes(rows, schema, stored=rows.limit(0))
         # The table is written last: once it exists, the setup is complete.
-        rejected_rows(warehouse, schema).overwrite(rows.where(f"NOT ({_fits(schema)})"))
-        table.overwrite(rows.where(_fits(schema)))
+        quarantine(warehouse, schema).overwrite(refused(judged))
+        table.overwrite(taken(judged))
 
     run_together(warehouse.spark, (partial(create, schema) for schema in RAW_TABLES))
 
@@ -40,17 +43,12 @@ def open_raw_tables(warehouse: Warehouse) -> None:
         warehouse.raw(schema).read().createOrReplaceTempView(schema.name)
 
 
-def rejected_rows(warehouse: Warehouse, schema: TableSchema) -> Table:
-    """The rows that the setup did not take over into a raw table."""
-    return warehouse.table(f"{schema.name}_rejected", schema.ddl)
-
-
 def describe_raw_tables(warehouse: Warehouse) -> DataFrame:
     """Each raw table's width, stored and rejected rows, and greatest id."""
 
     def describe(schema: TableSchema) -> DataFrame:
         stored = warehouse.raw(schema).read().select("id", *named(kept="true"))
-        rejected = rejected_rows(warehouse, schema).read().select("id", *named(kept="false"))
+        rejected = quarantine(warehouse, schema).read().select("id", *named(kept="false"))
         return stored.unionByName(rejected).agg(
             *named(
                 table_name=f"'{schema.name}'",
@@ -73,8 +71,3 @@ def raw_row_stamps(warehouse: Warehouse) -> DataFrame:
         for schema in RAW_TABLES
     )
     return reduce(DataFrame.unionByName, tables)
-
-
-def _fits(schema: TableSchema) -> str:
-    limited = (field for field in schema.fields if field.max_length)
-    return " AND ".join(f"coalesce(length({f.name}), 0) <= {f.max_length}" for f in limited)
