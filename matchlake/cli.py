@@ -19,8 +19,10 @@ from matchlake.operators.checks import ChecksFailed, require_passed
 from matchlake.plans import models, quality, setup
 from matchlake.plans.daily import SCHEDULED_COMPETITIONS, DailyJobs
 from matchlake.plans.load import DocumentsRejected, Retry
+from matchlake.plans.primary_keys import insert_export
+from matchlake.plans.retention import retain_needed_files
 from matchlake.queries.catalog import QUERIES
-from matchlake.schemas import API_SNAPSHOTS
+from matchlake.schemas import API_SNAPSHOTS, ENDPOINTS
 from matchlake.session import build_session
 from matchlake.sources.archive import DailyArchive
 from matchlake.sources.landing import LandingZone
@@ -80,7 +82,7 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 
 def _catch_up(spark: SparkSession, options: Options) -> None:
-    """Load a range of days, skipping what an earlier catch-up finished."""
+    """Load a range of days, skipping the files that an earlier catch-up loaded."""
     days = (options.first + timedelta(n) for n in range((options.last - options.first).days + 1))
     for report in _jobs(spark, options).catch_up(options.competitions, days).values():
         report.require_passed()
@@ -94,6 +96,21 @@ def _replay(spark: SparkSession, options: Options) -> None:
     report.require_passed()
 
 
+def _retain(spark: SparkSession, options: Options) -> None:
+    """Leave in the Parquet archive exactly the files that are needed, invalid or recent."""
+    jobs = _jobs(spark, options)
+    decisions = retain_needed_files(jobs, DailyArchive(jobs.warehouse), options.cut_off)
+    decisions.groupBy("decision").count().show()
+
+
+def _insert(spark: SparkSession, options: Options) -> None:
+    """Insert exported matches or teams; rows that would break the primary key are quarantined."""
+    schema = ENDPOINTS[options.kind]
+    export = spark.read.schema(schema.ddl).parquet(options.export)
+    outcomes = insert_export(Warehouse(spark, options.warehouse), schema, export)
+    outcomes.groupBy("outcome").count().show()
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Rebuild and publish the seven models."""
     published = models.publish_models(Warehouse(spark, options.warehouse), options.cup)
@@ -194,6 +211,12 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("first", type=date.fromisoformat)
     catch_up.add_argument("last", type=date.fromisoformat)
     loading("replay", _replay, None)
+    retain = on_files("retain", _retain)
+    retain.add_argument("cut_off", type=date.fromisoformat, help="files from this day on all stay")
+
+    insert = on_warehouse("insert", _insert)
+    insert.add_argument("kind", choices=["matches", "teams"])
+    insert.add_argument("export", help="Parquet table with the raw table's columns")
 
     publish = on_warehouse("publish", _publish)
     publish.add_argument("--cup", default=models.WORLD_CUP, help="competition of the summary")

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.expressions import sql_timestamp
+from matchlake.functions.expressions import named, sql_timestamp
 from matchlake.operators.checks import require_passed
-from matchlake.plans.load import Loader, LoadReport, Retry
+from matchlake.plans.load import Loader, LoadReport, Retry, StopSignal
 from matchlake.plans.models import WORLD_CUP, publish_models
 from matchlake.plans.quality import store_report
 from matchlake.schemas import ENDPOINTS, RAW_TABLES, TableSchema
 from matchlake.sources.archive import DailyArchive
-from matchlake.sources.landing import FILE_KEY, LandingZone, fetched_on, last_per_file
+from matchlake.sources.landing import FILE_KEY, LISTING, LandingZone, fetched_on, last_per_file
 from matchlake.sources.warehouse import Warehouse
 
 # The competitions of the scheduled run, in load order.
@@ -28,6 +28,7 @@ SCHEDULED_COMPETITIONS = (WORLD_CUP, "BSA")
 _FILE_ORDER = ("snapshot_date", "competition_turn", "competition_code", "endpoint_turn")
 _FETCH_TIMES = """competition_code string, snapshot_date date, endpoint string,
                   fetched_at timestamp_ntz"""
+_CAUGHT_UP = f"{LISTING}, competition_turn bigint, batch string, is_loaded boolean"
 _RUNS = """snapshot_date date, started_at timestamp_ntz, documents bigint,
            rejected_documents bigint, failed_checks bigint, status string"""
 # A long backlog is parsed this many days at a time, so that a crash loses little work.
@@ -70,18 +71,35 @@ class DailyJobs:
         warehouse: Warehouse,
         tables: Sequence[TableSchema] = RAW_TABLES,
         retry: Retry = Retry(),
+        stop: StopSignal | None = None,
     ) -> None:
         self.landing = landing
         self.warehouse = warehouse
         self._retry = retry
-        self._loader = Loader(warehouse, tables, retry)
+        self._loader = Loader(warehouse, tables, retry, stop)
         # A landed file holds nothing but the body, so the time it was fetched is noted here.
         self._fetch_times = warehouse.table("fetch_times", _FETCH_TIMES, FILE_KEY)
+        self._caught_up = warehouse.table("caught_up_files", _CAUGHT_UP, FILE_KEY)
 
     def land(self, responses: DataFrame) -> None:
-        """Land fetched responses and note when each file was fetched."""
+        """Land fetched responses and, unless an archive keeps that, note when each was fetched."""
         self._retry.run(lambda: self.landing.land(responses))
-        self._retry.run(lambda: self._fetch_times.replace(last_per_file(responses)))
+        if isinstance(self.landing, LandingZone):
+            self._retry.run(lambda: self._fetch_times.replace(last_per_file(responses)))
+
+    def listing(
+        self, competitions: Sequence[str] | None = None, days: Sequence[date] | None = None
+    ) -> DataFrame:
+        """The selected files. One that something else landed counts as fetched when written."""
+        files = self.landing.listing(competitions, days)
+        if isinstance(self.landing, LandingZone) and self._fetch_times.exists():
+            times = self._fetch_times.read(near=files).withColumnRenamed("fetched_at", "noted_at")
+            if days is not None:
+                times = times.where(F.col("snapshot_date").isin(days))
+            files = files.join(times, list(FILE_KEY), "left")
+            files = files.withColumn("fetched_at", F.coalesce("noted_at", "fetched_at"))
+        turn = _turn("competition_code", competitions or ())
+        return files.drop("noted_at").withColumn("competition_turn", turn)
 
     def load_day(
         self,
@@ -93,35 +111,39 @@ class DailyJobs:
         """Load one day's files, by default today's (UTC). Missing files are skipped unlogged.
 
         Rows are stamped with ``loaded_at`` if it is given, else with the time their file was
-        fetched or, for a file that something else landed, with the current time. Without a
-        ``batch`` name, every call is a new load that logs the files again.
+        fetched. Without a ``batch`` name, every call is a new load that logs the files again. One
+        row saying whether the load passed is appended to ``daily_loads``.
         """
-        files = self._files(competitions, [day or utc_now().date()], loaded_at)
-        return self._loader.load(files, _FILE_ORDER, batch)
+        started_at = utc_now()
+        day, report = day or started_at.date(), None
+        try:
+            report = self._load(competitions, [day], loaded_at, batch)
+            return report
+        finally:
+            self._record("daily_loads", day, started_at, report)
 
     def catch_up(
         self, competitions: Sequence[str] | None, days: Iterable[date]
     ) -> dict[date, LoadReport]:
-        """Load day after day, skipping whatever an earlier call already finished.
+        """Load, day after day, every file that no catch-up has loaded; late and refetched ones too.
 
-        After a crash, the same call resumes from what the warehouse holds, in the middle of a day
-        if need be. A rejected file holds nothing up. Returns the reports of the days it worked on.
+        Files are assigned to named loads in the table ``caught_up_files`` before any is read. After
+        a crash, the next call first finishes exactly those loads, in the middle of a day if need
+        be. A rejected file holds nothing up. Returns the reports of the days it worked on.
         """
-        selection = repr(None if competitions is None else list(competitions))
-        suffix = "-" + hashlib.sha256(selection.encode()).hexdigest()[:16]
-        due = [day for day in sorted(set(days)) if not self._loader.has_loaded(f"{day}{suffix}")]
-        reports = []
-        for start in range(0, len(due), _DAYS_PER_SCAN):
-            scanned = due[start : start + _DAYS_PER_SCAN]
-            files = self._files(competitions, scanned)
-            files = files.withColumn("batch", F.expr(f"snapshot_date || '{suffix}'"))
-            names = [f"{day}{suffix}" for day in scanned]
-            reports += self._loader.load_batches(files, _FILE_ORDER, names)
-        return dict(zip(due, reports))
+        resumed = self._finish_assigned() if self._caught_up.exists() else {}
+        listed = self.listing(competitions, sorted(set(days)))
+        due = listed.join(self._caught_up.read(near=listed), [*FILE_KEY, "fetched_at"], "left_anti")
+        assigned = named(batch=f"snapshot_date || '-{uuid.uuid4().hex}'", is_loaded="false")
+        self._retry.run(lambda: self._caught_up.replace(due.select("*", *assigned)))
+        reports = resumed.copy()
+        for day, report in self._finish_assigned().items():
+            reports[day] = resumed[day] + report if day in resumed else report
+        return reports
 
     def replay(self, competitions: Sequence[str] | None = None) -> LoadReport:
         """Load every landed day in one pass, to the same effect as one load per day."""
-        return self._loader.load(self._files(competitions, days=None), _FILE_ORDER)
+        return self._load(competitions, days=None)
 
     def refresh(
         self,
@@ -135,13 +157,13 @@ class DailyJobs:
         run passed is appended to ``refresh_runs``.
         """
         started_at = utc_now()
-        day = day or started_at.date()
-        outcome = None
+        day, load, failed_checks = day or started_at.date(), None, None
         try:
             outcome = self._refresh(responses, competitions, day)
+            load, failed_checks = outcome.load, outcome.failed_checks
             return outcome
         finally:
-            self._record(outcome, day, started_at)
+            self._record("refresh_runs", day, started_at, load, failed_checks)
 
     def _refresh(
         self, responses: DataFrame | None, competitions: Sequence[str] | None, day: date
@@ -151,47 +173,61 @@ class DailyJobs:
             if competitions is not None:
                 due = due.where(F.col("competition_code").isin(list(competitions)))
             self.land(due)
-        load = self.load_day(competitions, day)
+        load = self._load(competitions, [day])
         models = self._retry.run(lambda: publish_models(self.warehouse))
         checks = self._retry.run(lambda: store_report(self.warehouse, models))
         return Refresh(load, models, checks, checks.where("NOT passed").count())
 
-    def _files(
+    def _load(
         self,
         competitions: Sequence[str] | None,
-        days: list[date] | None,
+        days: Sequence[date] | None,
         loaded_at: datetime | None = None,
-    ) -> DataFrame:
-        """The selected files with their time stamp and the columns of their load order."""
-        files = self.landing.read(competitions, days).select(*FILE_KEY, "body")
-        stamp = sql_timestamp(loaded_at or utc_now())
-        if loaded_at is None:
-            times = self._fetch_times.read()
-            if days is not None:
-                times = times.where(F.col("snapshot_date").isin(days))
-            files = files.join(times, list(FILE_KEY), "left")
-            stamp = f"coalesce(fetched_at, {stamp})"
-        return files.withColumns(
-            {
-                "fetched_at": F.expr(stamp),
-                "competition_turn": _turn("competition_code", competitions or ()),
-                "endpoint_turn": _turn("endpoint", ENDPOINTS),
-            }
-        )
-
-    def _record(self, outcome: Refresh | None, day: date, started_at: datetime) -> None:
-        """Append the run to ``refresh_runs``. One that broke off has no outcome and no counts."""
+        batch: str | None = None,
+    ) -> LoadReport:
+        listed = self.listing(competitions, days)
+        if loaded_at is not None:
+            listed = listed.withColumn("fetched_at", F.expr(sql_timestamp(loaded_at)))
+        return self._loader.load(self._opened(listed), _FILE_ORDER, batch)
+
+    def _finish_assigned(self) -> dict[date, LoadReport]:
+        assigned = self._caught_up.read().where("NOT is_loaded")
+        loads = sorted(assigned.select("snapshot_date", "batch").distinct().collect())
+        # Loads finish in order, so the last one in the log vouches for all before it.
+        logged = (n for n, load in enumerate(loads, start=1) if self._loader.has_loaded(load.batch))
+        reports = {}
+        for scanned in batched(loads[max(logged, default=0) :], _DAYS_PER_SCAN):
+            days, names = zip(*scanned)
+            files = self._opened(assigned.where(F.col("snapshot_date").isin(*days)))
+            reports.update(zip(days, self._loader.load_batches(files, _FILE_ORDER, names)))
+        if loads:
+            finished = assigned.withColumn("is_loaded", F.lit(True))
+            self._retry.run(lambda: self._caught_up.replace(finished))
+        return reports
+
+    def _opened(self, listed: DataFrame) -> DataFrame:
+        return self.landing.open(listed).withColumn("endpoint_turn", _turn("endpoint", ENDPOINTS))
+
+    def _record(
+        self,
+        table: str,
+        day: date,
+        started_at: datetime,
+        load: LoadReport | None,
+        failed_checks: int | None = None,
+    ) -> None:
+        """Append the run to a table of runs. One that broke off has no counts."""
         run = {
             "snapshot_date": day,
             "started_at": started_at,
-            "documents": outcome and outcome.load.documents,
-            "rejected_documents": outcome and outcome.load.rejected,
-            "failed_checks": outcome and outcome.failed_checks,
-            "status": "passed" if outcome and outcome.passed else "failed",
+            "documents": load and load.documents,
+            "rejected_documents": load and load.rejected,
+            "failed_checks": failed_checks,
+            "status": "passed" if load and load.passed and not failed_checks else "failed",
         }
         row = self.warehouse.spark.createDataFrame(pa.Table.from_pylist([run]), _RUNS)
         batch = uuid.uuid4().hex
-        self._retry.run(lambda: self.warehouse.table("refresh_runs", _RUNS).append(row, batch))
+        self._retry.run(lambda: self.warehouse.table(table, _RUNS).append(row, batch))
 
 
 def _turn(column: str, listed: Iterable[str]) -> Column:

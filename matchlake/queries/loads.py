@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, sql_timestamp
 from matchlake.operators.batches import split_by_range
-from matchlake.plans import merges, setup, totals
+from matchlake.plans import merges, primary_keys, setup, totals
 from matchlake.plans.daily import DailyJobs, utc_now
-from matchlake.plans.load import Loader
+from matchlake.plans.load import Loader, LoadStopped
 from matchlake.plans.models import in_league_order, publish_models
+from matchlake.plans.retention import retain_needed_files
 from matchlake.queries._inputs import new_landing_zone, new_warehouse, read_responses
 from matchlake.schemas import (
     API_SNAPSHOTS,
+    ENDPOINTS,
     EXTRACTION_LOG,
     MATCH_FEED,
     RAW_MATCHES,
@@ -25,7 +30,10 @@ from matchlake.schemas import (
     TEAM_FEED,
     TableSchema,
 )
+from matchlake.session import run_together
+from matchlake.sources.archive import DailyArchive
 from matchlake.sources.landing import fetched_on
+from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import read_raw_tables, read_table
 
 _FEED_BATCHES = 2
@@ -39,6 +47,20 @@ def create_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup.describe_raw_tables(warehouse)
 
 
+def enforce_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer both feeds as exports to insert, and say which ids were taken or quarantined."""
+
+    def offer(table: TableSchema, feed: TableSchema) -> DataFrame:
+        export = merges.as_rows(read_table(spark, data_dir, feed).distinct())
+        export = materialize(export.select("*", *named(raw_payload="string(NULL)")))
+        return primary_keys.insert_export(warehouse, table, export)
+
+    warehouse = new_warehouse(spark, data_dir, RAW_MATCHES, RAW_TEAMS)
+    offers = partial(offer, RAW_MATCHES, MATCH_FEED), partial(offer, RAW_TEAMS, TEAM_FEED)
+    matches, teams = run_together(spark, offers)
+    return matches.union(teams)
+
+
 def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all match documents: insert new matches, update the status and result of known ones."""
     return _loaded(spark, data_dir, RAW_MATCHES)
@@ -87,8 +109,12 @@ def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = DailyJobs(new_landing_zone(spark), new_warehouse(spark, data_dir, *RAW_TABLES))
     days = _fetch_days(spark, data_dir)
     jobs.land(read_responses(spark, data_dir))
-    jobs.catch_up(None, days[:-1])
-    DailyJobs(jobs.landing, jobs.warehouse, [RAW_MATCHES, RAW_STANDINGS]).catch_up(None, days)
+
+    def stop(load: str, table: str) -> bool:
+        return load.startswith(str(days[-1])) and table in (RAW_TEAMS.name, RAW_SCORERS.name)
+
+    with suppress(LoadStopped):
+        DailyJobs(jobs.landing, jobs.warehouse, stop=stop).catch_up(None, days)
     DailyJobs(jobs.landing, jobs.warehouse).catch_up(None, days)
     return _raw_counts(jobs, last_extracted_at="max(extracted_at)")
 
@@ -101,6 +127,15 @@ def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_models(jobs.warehouse)["match_facts"]
 
 
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the landed files of the latest day and those a rebuild needs; expire the rest."""
+    jobs = DailyJobs(new_landing_zone(spark), new_warehouse(spark, data_dir))
+    jobs.land(read_responses(spark, data_dir))
+    documents = read_table(spark, data_dir, API_SNAPSHOTS).where(F.col("endpoint").isin(*ENDPOINTS))
+    [latest] = documents.selectExpr("date(max(fetched_at))").first()
+    return retain_needed_files(jobs, DailyArchive(jobs.warehouse), latest or date.min)
+
+
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the match feed into the stored matches, updating only status and result."""
     warehouse = new_warehouse(spark, data_dir, RAW_MATCHES)

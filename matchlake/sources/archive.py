@@ -12,34 +12,59 @@ from matchlake.functions.expressions import first_by, named
 from matchlake.operators.groups import largest_group
 from matchlake.operators.joins import join_back
 from matchlake.operators.sequences import Sequences
-from matchlake.schemas import API_SNAPSHOTS, SNAPSHOT_ORDER
+from matchlake.schemas import API_SNAPSHOTS, ENDPOINTS, SNAPSHOT_ORDER
 from matchlake.sources.landing import FILE_KEY, as_files
 from matchlake.sources.warehouse import Warehouse
 
+_DAY = "snapshot_date"
 _SERIES = ("competition_code", "endpoint")
 
 
 class DailyArchive:
-    """What the landing zone would hold, as one splittable table that loads can read instead."""
+    """What the landing zone would hold, as one splittable table that loads can read instead.
+
+    It is partitioned by day, and sorted by competition and endpoint within each file.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = f"{API_SNAPSHOTS.ddl}, snapshot_date date"
-        self._table = warehouse.table("daily_archive", schema, FILE_KEY)
+        self._table = warehouse.table("daily_archive", schema, FILE_KEY, partition_by=_DAY)
 
     def land(self, responses: DataFrame) -> None:
         """Keep each day's last response, replacing what an earlier run archived for that day."""
-        self._table.replace(as_files(responses))
+        self._table.replace(as_files(responses).hint("rebalance", _DAY))
+
+    def hold_only(self, files: DataFrame) -> None:
+        """Replace the whole archive by opened files, byte for byte."""
+        if "content" in files.columns:
+            landed = named(snapshot_id="bigint(NULL)", body="CAST(content AS string)")
+            files = files.select(*FILE_KEY, "fetched_at", *landed)
+        self._table.overwrite(files.hint("rebalance", _DAY))
 
     def read(
         self, competitions: Iterable[str] | None = None, days: Iterable[date] | None = None
     ) -> DataFrame:
-        """The selected responses; ``None`` selects all. The selection reaches the Parquet scan."""
-        files = self._table.read()
+        """The selected responses; ``None`` selects all. Other days' folders are not read."""
+        selected = F.lit(True)
         if competitions is not None:
-            files = files.where(F.col("competition_code").isin(list(competitions)))
+            selected &= F.col("competition_code").isin(list(competitions))
         if days is not None:
-            files = files.where(F.col("snapshot_date").isin(list(days)))
-        return files
+            selected &= F.col(_DAY).isin(list(days))
+        files = self._table.read(keys=selected)
+        size = F.octet_length("body").cast("bigint")
+        return files.withColumns({"size_bytes": size, "body": F.try_validate_utf8("body")})
+
+    def listing(
+        self, competitions: Iterable[str] | None = None, days: Iterable[date] | None = None
+    ) -> DataFrame:
+        """The selected documents. Their bodies come along, and are read only if they are used."""
+        return self.read(competitions, days).where(F.col("endpoint").isin(*ENDPOINTS))
+
+    def open(self, listed: DataFrame) -> DataFrame:
+        """Add ``body`` to a listing that was stored without it."""
+        if "body" in listed.columns:
+            return listed
+        return listed.join(self.read().select(*FILE_KEY, "body"), list(FILE_KEY))
 
 
 def compact(responses: DataFrame) -> DataFrame:

@@ -14,17 +14,21 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlake.functions.expressions import last_by, named, sql_timestamp
 from matchlake.operators.joins import join_back
 from matchlake.schemas import ENDPOINTS, SNAPSHOT_ORDER
 from matchlake.sources.folders import Folder
+from matchlake.sources.scratch import materialize
 from matchlake.tasks import landing_files
 
 FILE_KEY = ("competition_code", "snapshot_date", "endpoint")
+LISTING = """competition_code string, snapshot_date date, endpoint string, size_bytes bigint,
+             fetched_at timestamp_ntz"""
 
-_FOLDER_COLUMNS = "competition_code string, snapshot_date date"
-_COMPETITIONS_PER_TASK = 16
+# The bytes that one task reads, and what opening a file counts as.
+_TASK_BYTES, _OPENING_BYTES = 128 << 20, 128 << 10
 
 
 def fetched_on(responses: DataFrame, day: date) -> DataFrame:
@@ -57,6 +61,7 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root).uri()
+        self._cores = spark.sparkContext.defaultParallelism
 
     def land(self, responses: DataFrame) -> None:
         """Save bodies byte for byte. The day's last response replaces any file already there."""
@@ -64,7 +69,7 @@ class LandingZone:
         written = files.mapInArrow(partial(landing_files.write_files, self.root), "files bigint")
         written.write.format("noop").mode("append").save()
 
-    def read(
+    def listing(
         self,
         competitions: Iterable[str] | None = None,
         days: Iterable[date] | None = None,
@@ -72,29 +77,37 @@ class LandingZone:
     ) -> DataFrame:
         """One row per selected file; ``None`` selects all, and what is missing is skipped.
 
-        ``content`` holds the file's bytes and ``body`` their text, null if they are not UTF-8.
-        Folders outside the selection are not even listed.
+        Tasks do the listing, and skip the folders outside the selection. A file does not say when
+        it was fetched, so ``fetched_at`` is when it was written.
         """
-        wanted = None if endpoints is None else set(endpoints)
-        files = self._folders(competitions, days).mapInArrow(
-            partial(landing_files.read_folders, self.root, wanted),
-            f"{_FOLDER_COLUMNS}, endpoint string, content binary",
+        if competitions is None:
+            list_codes = partial(landing_files.list_competitions, self.root)
+            codes = self.spark.range(0, 1, 1, 1).mapInArrow(list_codes, "competition_code string")
+            codes = codes.repartition(self._cores, "competition_code")
+        else:
+            selected = pa.array(sorted(set(competitions)), pa.string())
+            codes = self.spark.createDataFrame(pa.table({"competition_code": selected}))
+        selection = (None if values is None else set(values) for values in (days, endpoints))
+        list_files = partial(landing_files.list_files, self.root, *selection)
+        return materialize(codes.mapInArrow(list_files, LISTING))
+
+    def open(self, listed: DataFrame) -> DataFrame:
+        """Add the bytes of listed files as ``content``, and as ``body`` if they are UTF-8.
+
+        The number of tasks follows the number and size of the files.
+        """
+        [work] = listed.selectExpr(f"zeroifnull(sum(size_bytes + {_OPENING_BYTES}))").first()
+        files = listed.repartition(max(self._cores, work // _TASK_BYTES), *FILE_KEY).mapInArrow(
+            partial(landing_files.read_files, self.root),
+            StructType(list(listed.schema)).add("content", "binary"),
         )
         return files.select("*", *named(body="try_validate_utf8(CAST(content AS string))"))
 
-    def _folders(
-        self, competitions: Iterable[str] | None, days: Iterable[date] | None
+    def read(
+        self,
+        competitions: Iterable[str] | None = None,
+        days: Iterable[date] | None = None,
+        endpoints: Iterable[str] | None = ENDPOINTS,
     ) -> DataFrame:
-        if competitions is None:
-            competitions = landing_files.list_competitions(self.root)
-        codes = pa.array(sorted(set(competitions)), pa.string())
-        folders = self.spark.createDataFrame(pa.table({"competition_code": codes}))
-        if days is None:
-            list_days = partial(landing_files.list_days, self.root)
-            folders = folders.mapInArrow(list_days, _FOLDER_COLUMNS)
-        else:
-            selected = F.lit(sorted(set(days))).cast("array<date>")
-            folders = folders.withColumn("snapshot_date", F.explode(selected))
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(cores, len(codes) // _COMPETITIONS_PER_TASK)
-        return folders.repartition(tasks, "competition_code", "snapshot_date")
+        """The selected files with their contents."""
+        return self.open(self.listing(competitions, days, endpoints))

@@ -11,9 +11,15 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 from pyarrow import fs
 
-FOLDER_SCHEMA = pa.schema([("competition_code", pa.string()), ("snapshot_date", pa.date32())])
-FILE_SCHEMA = pa.schema([*FOLDER_SCHEMA, ("endpoint", pa.string()), ("content", pa.binary())])
-
+_LISTING = pa.schema(
+    {
+        "competition_code": pa.string(),
+        "snapshot_date": pa.date32(),
+        "endpoint": pa.string(),
+        "size_bytes": pa.int64(),
+        "fetched_at": pa.timestamp("us"),
+    }
+)
 _SUFFIX = ".json"
 _EMPTY_NAME = "%"
 # Separators, control characters, the escape sign, and first characters that would hide a file.
@@ -32,47 +38,50 @@ def unescape(name: str) -> str | None:
     return value if escape(value) == name else None
 
 
-def list_competitions(root: str) -> list[str]:
-    files, base = _open(root)
-    codes = map(unescape, _names_in(files, base, fs.FileType.Directory))
-    return [code for code in codes if code is not None]
-
+def list_competitions(root: str, _: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = open_file_system(root)
+    codes = (unescape(entry.base_name) for entry in _entries(files, base, fs.FileType.Directory))
+    yield pa.record_batch({"competition_code": pa.array(codes, pa.string()).drop_null()})
 
-def list_days(root: str, competitions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = _open(root)
-    for batch in competitions:
-        folders = [
-            {"competition_code": code, "snapshot_date": day}
-            for code in batch["competition_code"].to_pylist()
-            for name in _names_in(files, f"{base}/{escape(code)}", fs.FileType.Directory)
-            if (day := _as_day(name))
-        ]
-        yield pa.RecordBatch.from_pylist(folders, FOLDER_SCHEMA)
 
-
-def read_folders(
-    root: str, endpoints: Collection[str] | None, folders: Iterable[pa.RecordBatch]
+def list_files(
+    root: str,
+    days: Collection[date] | None,
+    endpoints: Collection[str] | None,
+    competitions: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    files, base = _open(root)
-    rows, size = [], 0
-    for folder in (row for batch in folders for row in batch.to_pylist()):
-        path = _folder_path(base, folder)
-        for name in _names_in(files, path, fs.FileType.File):
-            endpoint = unescape(name.removesuffix(_SUFFIX)) if name.endswith(_SUFFIX) else None
-            if endpoint is not None and (endpoints is None or endpoint in endpoints):
-                with files.open_input_file(f"{path}/{name}") as file:
-                    content = file.read()
-                rows.append({**folder, "endpoint": endpoint, "content": content})
-                size += len(content)
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, FILE_SCHEMA)
-            rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, FILE_SCHEMA)
+    """One batch per competition; a file's ``fetched_at`` is the time it was last written."""
+    files, base = open_file_system(root)
+    for code in (code for batch in competitions for code in batch["competition_code"].to_pylist()):
+        rows, folder = [], f"{base}/{escape(code)}"
+        for day in _days_in(files, folder) if days is None else days:
+            for entry in _entries(files, f"{folder}/{day.isoformat()}", fs.FileType.File):
+                name = entry.base_name
+                endpoint = unescape(name.removesuffix(_SUFFIX)) if name.endswith(_SUFFIX) else None
+                if endpoint is not None and (endpoints is None or endpoint in endpoints):
+                    rows.append((code, day, endpoint, entry.size, entry.mtime.replace(tzinfo=None)))
+        if rows:
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_LISTING)
+
+
+def read_files(root: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each listed file's ``content``, in batches of bounded size."""
+    files, base = open_file_system(root)
+    for batch in listed:
+        contents, size = [], 0
+        for end, row in enumerate(batch.to_pylist(), start=1):
+            with files.open_input_file(_file_path(base, row)) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or end == len(batch):
+                rows = batch[end - len(contents) : end]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
 
 
 def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and rename it, so that a retried task does no harm."""
-    files, base = _open(root)
+    files, base = open_file_system(root)
     for batch in batches:
         for row in batch.to_pylist():
             folder = _folder_path(base, row)
@@ -80,11 +89,11 @@ def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             files.create_dir(folder)
             with files.open_output_stream(partial) as file:
                 file.write(row["content"])
-            files.move(partial, f"{folder}/{escape(row['endpoint'])}{_SUFFIX}")
+            files.move(partial, _file_path(base, row))
         yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_file_system(root: str) -> tuple[fs.FileSystem, str]:
     """The PyArrow file system and path for a Hadoop URI."""
     scheme, _, location = root.partition(":")
     if scheme == "file":
@@ -97,9 +106,18 @@ def _folder_path(base: str, row: dict) -> str:
     return f"{base}/{escape(row['competition_code'])}/{row['snapshot_date'].isoformat()}"
 
 
-def _names_in(files: fs.FileSystem, folder: str, kind: fs.FileType) -> list[str]:
+def _file_path(base: str, row: dict) -> str:
+    return f"{_folder_path(base, row)}/{escape(row['endpoint'])}{_SUFFIX}"
+
+
+def _entries(files: fs.FileSystem, folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
     entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    return [entry.base_name for entry in entries if entry.type == kind]
+    return [entry for entry in entries if entry.type == kind]
+
+
+def _days_in(files: fs.FileSystem, folder: str) -> list[date]:
+    days = (_as_day(entry.base_name) for entry in _entries(files, folder, fs.FileType.Directory))
+    return list(filter(None, days))
 
 
 def _as_day(name: str) -> date | None:

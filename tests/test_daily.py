@@ -1,13 +1,15 @@
-"""The daily cycle from responses to checked models. The broken body is made up for the tests."""
+"""The daily cycle from responses to checked models. Broken bodies are made up for the tests."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
 
 from matchlake.operators.checks import ChecksFailed
 from matchlake.plans.daily import DailyJobs, utc_now
-from matchlake.plans.load import Retry
-from matchlake.schemas import EXTRACTION_LOG, RAW_TABLES, RAW_TEAMS
+from matchlake.plans.load import LoadStopped, Retry
+from matchlake.plans.retention import retain_needed_files
+from matchlake.schemas import EXTRACTION_LOG, RAW_SCORERS, RAW_TABLES, RAW_TEAMS
 from matchlake.sources.archive import DailyArchive
 from matchlake.sources.landing import LandingZone
 from matchlake.sources.warehouse import Warehouse
@@ -146,3 +148,63 @@ def test_a_crashed_catch_up_and_a_replay_end_like_daily_loads(spark, landing, tm
     expected = contents(jobs("daily").warehouse)
     assert [len(rows) for rows in expected] == [2, 1, 2, 1, 8]
     assert contents(jobs("crashed").warehouse) == contents(jobs("replayed").warehouse) == expected
+
+
+@pytest.mark.parametrize("source", ["files", "archive"])
+def test_a_late_file_is_loaded_exactly_once_even_after_a_stop(spark, landing, warehouse, source):
+    def jobs(stop=None):
+        files = landing if source == "files" else DailyArchive(warehouse)
+        return DailyJobs(files, warehouse, [RAW_TEAMS, RAW_SCORERS, EXTRACTION_LOG], stop=stop)
+
+    def land(code, team):
+        jobs().land(responses(spark, response("teams", [{"id": team}], code=code)))
+
+    land("WC", 1)
+    with pytest.raises(LoadStopped):
+        jobs(stop=lambda _, table: table == "raw_scorers").catch_up(None, DAYS)
+    land("BSA", 2)
+    assert jobs().catch_up(None, DAYS)[DAYS[0]].documents == 2
+    land("CL", 3)
+    assert jobs().catch_up(None, DAYS)[DAYS[0]].documents == 1
+    stamped = [(team, FIRST_FETCH) for team in (1, 2, 3)]
+    assert values(warehouse.raw(RAW_TEAMS).read(), "id", "extracted_at") == stamped
+    assert warehouse.raw(EXTRACTION_LOG).read().count() == 3
+
+
+def test_removing_superseded_folders_reloads_nothing(spark, landing, warehouse):
+    jobs, log = DailyJobs(landing, warehouse, [EXTRACTION_LOG]), warehouse.raw(EXTRACTION_LOG)
+    jobs.land(responses(spark, response("teams", []), response("teams", [], day=1)))
+    jobs.catch_up(None, DAYS)
+    log.overwrite(log.read())
+    for folder in log.superseded_folders():
+        shutil.rmtree(folder)
+    assert jobs.catch_up(None, DAYS) == {}
+    assert log.read().count() == 2
+
+
+def test_a_load_with_a_rejected_file_is_recorded_as_failed(spark, landing, warehouse):
+    landing.land(responses(spark, response("teams", "{"), response("scorers", [])))
+    DailyJobs(landing, warehouse, [EXTRACTION_LOG]).load_day(day=DAYS[0])
+    runs = warehouse.table("daily_loads").read()
+    assert values(runs, "documents", "rejected_documents", "status") == [(2, 1, "failed")]
+
+
+def test_the_retained_files_replay_to_the_same_tables(spark, landing, warehouse, tmp_path):
+    teams = [response("teams", [{"id": 1, "name": str(d), "tla": str(d)}], d) for d in range(4)]
+    scorers = [response("scorers", [{"goals": day}], day) for day in range(2)]
+    everything = DailyJobs(landing, warehouse)
+    everything.land(responses(spark, *teams, *scorers, response("scorers", [], 2)))
+    everything.land(responses(spark, response("matches", "{")))
+    archive = DailyArchive(warehouse)
+    decisions = retain_needed_files(everything, archive, cut_off=date(2026, 6, 3))
+    assert [row[2] for row in values(decisions, "endpoint", "snapshot_date", "decision")] == [
+        "invalid",
+        *("expired", "needed", "recent"),
+        *("needed", "expired", "recent", "needed"),
+    ]
+    assert archive.read().count() == 6
+
+    thinned = DailyJobs(archive, Warehouse(spark, str(tmp_path / "thinned")))
+    for jobs in (everything, thinned):
+        jobs.replay()
+    assert contents(thinned.warehouse)[:4] == contents(warehouse)[:4]

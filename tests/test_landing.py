@@ -62,4 +62,30 @@ def test_foreign_files_are_ignored_and_bad_bytes_have_no_text(spark, root):
     for name in [*strays, "WC/2026-06-01/teams.json"]:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(b"\xff")
-    assert values(zone.read()) == [("WC", date(2026, 6, 1), "teams", b"\xff", None)]
+    files = zone.read().drop("fetched_at")
+    assert values(files) == [("WC", date(2026, 6, 1), "teams", 1, b"\xff", None)]
+
+
+def test_reading_tasks_follow_the_size_of_the_files(spark, root):
+    listed = spark.range(400).selectExpr(
+        "'WC' AS competition_code",
+        "date_from_unix_date(int(id)) AS snapshot_date",
+        "'teams' AS endpoint",
+        "32L * 1024 * 1024 AS size_bytes",
+    )
+    assert LandingZone(spark, str(root)).open(listed).rdd.getNumPartitions() == 100
+
+
+def test_the_archive_reads_and_rewrites_only_the_days_concerned(spark, warehouse, capsys):
+    archive = DailyArchive(warehouse)
+    archive.land(responses(spark, *(response("teams", "old", day) for day in range(3))))
+    before = set(archive.read().inputFiles())
+    archive.land(responses(spark, response("teams", "new", day=1)))
+    [written] = set(archive.read().inputFiles()) - before
+    assert "snapshot_date=2026-06-02" in written
+
+    second_day = archive.read(days=[date(2026, 6, 2)])
+    second_day.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("PartitionFilters: [isnotnull(snapshot_date") == plan.count("Location:") > 0
+    assert values(second_day, "body") == [("new",)]
