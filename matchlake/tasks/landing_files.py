@@ -6,11 +6,13 @@ import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 
+from matchlake.tasks.file_systems import open_file_system
+
 _LISTING = pa.schema(
     {
         "competition_code": pa.string(),
@@ -93,15 +95,6 @@ def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
 
-def open_file_system(root: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system and path for a Hadoop URI."""
-    scheme, _, location = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
-
-
 def _folder_path(base: str, row: dict) -> str:
     return f"{base}/{escape(row['competition_code'])}/{row['snapshot_date'].isoformat()}"
 
