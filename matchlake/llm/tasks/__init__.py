@@ -1,7 +1,7 @@
 """The NumPy and Arrow steps of the corpus operators, each on one bounded chunk of rows.
 
-These modules import nothing from the rest of the library and travel with each task, so executors
-need no copy of it.
+These modules import only other task modules and travel with each task, so executors need no copy of
+the library.
 """
 
 import sys

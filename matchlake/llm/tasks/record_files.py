@@ -6,17 +6,16 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
 from matchlake.llm.tasks.arrays import bounds_of, changes, rechunk
 from matchlake.llm.tasks.record_frames import frame, unframe
 from matchlake.llm.tasks.text import Texts, dense_codes
 from matchlake.llm.tasks.token_ids import Encoder
+from matchlake.tasks.file_systems import open_file_system
 
 INDEX = "doc_id bigint, start bigint, n_tokens bigint, file string, offset bigint, size bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -33,7 +32,7 @@ def write_records(
 
     A file gets its name only when it is complete, and a retried task writes the same files again.
     """
-    files, base = _open(folder)
+    files, base = open_file_system(folder)
     files.create_dir(base)
     part, start = TaskContext.get().partitionId(), 0
     remaining = rechunk(docs, "text")
@@ -65,7 +64,7 @@ def write_records(
 
 def read_records(folder: str, index: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read and check the records of index rows, in their order; neighbours share one read."""
-    files, base = _open(folder)
+    files, base = open_file_system(folder)
     for batch in index:
         offsets, sizes = batch["offset"].to_numpy(), batch["size"].to_numpy()
         passed = bounds_of(sizes)[:-1]
@@ -106,12 +105,3 @@ def _documents(index: pa.RecordBatch, payloads: list[bytes | None]) -> pa.Record
             "ids": pa.array(ids, pa.binary()),
         }
     )
-
-
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system and path for a Hadoop URI."""
-    scheme, _, location = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
