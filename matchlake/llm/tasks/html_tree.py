@@ -34,7 +34,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 # The tags, roles and words of a class or id by which pages declare what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -44,6 +44,7 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*>?
@@ -52,7 +53,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # A class such as "has-sidebar" describes its element's surroundings or subject, not the element.
-_DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTION = re.compile(r"\b(?:(?:has|with|no|tag|category)[-_]\S*|comments-(?:open|closed))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are as far beyond Unicode as thousands, which Python would refuse to read.
@@ -67,7 +68,9 @@ class Element:
     first: int
     end: int = 0
     digest: int = 0
+    # Whether its tag or role says that it is no part of the article, or only its name suggests so.
     is_furniture: bool = False
+    is_hinted: bool = False
     is_main: bool = False
     in_main: bool = False
     in_link: bool = False
@@ -91,7 +94,7 @@ def parse(html: str) -> Page:
         builder.add_text(html[at : found.start()])
         at, (slash, tag, attributes) = found.end(), found.groups("")
         tag = tag.lower()
-        if slash:
+        if slash and tag != "br":
             builder.close(tag)
         elif tag in _RAW and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, at)
@@ -149,23 +152,23 @@ class _Builder:
     def _element(self, tag: str, attributes: str) -> Element:
         parent, is_block = self._stack[-1], tag in _BLOCKS
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = _DESCRIPTION.sub("", f"{given.get('class', '')} {given.get('id', '')}")
-        words, role = {word.lower() for word in _NAME_WORD.findall(names)}, given.get("role")
+        words, role = _name_words(tag, given), given.get("role")
         is_main = tag in ("article", "main") or role in ("article", "main")
-        is_furniture = (
-            tag in _FURNITURE_TAGS
-            or role in _FURNITURE_ROLES
-            or not words.isdisjoint(_FURNITURE_WORDS)
-            or _is_site_header(tag, words, parent)
-        )
+        # An article's own header holds its title.
+        is_of_site = not parent.in_main and words.isdisjoint(_ARTICLE_WORDS)
+        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
+        is_furniture |= tag == "header" and is_of_site
+        is_hinted = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+        is_hinted |= "header" in words and is_of_site
         is_hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
         # Highlighted source code calls its own parts "comment".
         is_code = bool(self._depths["pre"] or self._depths["code"])
-        is_inline_furniture = is_furniture and not is_block and not is_code
+        is_inline_furniture = (is_furniture or is_hinted) and not is_block and not is_code
         return Element(
             tag,
             len(self._page.blocks),
             is_furniture=is_furniture,
+            is_hinted=is_hinted,
             is_main=is_main,
             in_main=is_main or parent.in_main,
             in_link=tag == "a" and "href" in given or parent.in_link,
@@ -179,7 +182,7 @@ class _Builder:
                 self._end_block()
             element = self._stack.pop()
             self._depths[element.tag].pop()
-            if element.content:
+            if element.content or element.is_main and not element.is_silent:
                 element.end = len(self._page.blocks)
                 element.digest = digest_of([element.tag, *element.content])
                 self._page.elements.append(element)
@@ -196,7 +199,8 @@ class _Builder:
         return self._stack[self._stack[-1].block_depth]
 
 
-def _is_site_header(tag: str, words: set[str], parent: Element) -> bool:
-    """An article's own header holds its title."""
-    is_of_article = parent.in_main or not words.isdisjoint(("article", "entry", "post", "story"))
-    return (tag == "header" or "header" in words) and not is_of_article
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of the class and id. A heading's id only repeats its text, and is left out."""
+    own_id = "" if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else attributes.get("id", "")
+    names = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {own_id}")
+    return {word.lower() for word in _NAME_WORD.findall(names)}

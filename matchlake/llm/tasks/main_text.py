@@ -72,17 +72,21 @@ def _main_blocks(
 
 
 def _main_region(page: Page, weights: list[int], titles: list[Element]) -> Element:
-    """The element marked as the article, or else the smallest with a title and most of the text."""
+    """The element marked as the article, or else the smallest with a title and most of the text.
+
+    Several small untitled articles are teasers, and mark nothing.
+    """
     before = [0, *accumulate(weights)]
     has_title = _holds_any(page, titles)
 
     def weight(element: Element) -> int:
         return before[element.end] - before[element.first]
 
+    not_deleted = [each for each in page.elements if weight(each) or each.first == each.end]
     for tags in (("article",), ("main", "div", "section")):
-        marked = [each for each in page.elements if each.is_main and each.tag in tags]
+        marked = [each for each in not_deleted if each.is_main and each.tag in tags]
         best = max(marked, key=lambda each: (has_title(each), weight(each)), default=None)
-        if best and (has_title(best) or 3 * weight(best) > before[-1]):
+        if best and (len(marked) == 1 or has_title(best) or 3 * weight(best) > before[-1]):
             return best
     enough = _UNMARKED_ARTICLE_SHARE * before[-1]
     titled = (each for each in page.elements if each.end - each.first > 1 and has_title(each))
@@ -90,18 +94,31 @@ def _main_region(page: Page, weights: list[int], titles: list[Element]) -> Eleme
 
 
 def _furniture(page: Page) -> list[Element]:
-    """What the page declares as menus, adverts and the like, unless it wraps the whole article."""
+    """What the page declares as menus, adverts and the like, and what it only hints at.
+
+    A hint, such as the class ``content-sidebar-wrap``, does not count on what wraps the article.
+    """
+
+    def tagged(*tags: str) -> list[Element]:
+        return [each for each in page.elements if each.tag in tags]
+
     before = [0, *accumulate(map(len, page.blocks))]
-    titles = [each for each in page.elements if each.tag == "h1"]
-    landmarks = [each for each in page.elements if each.tag in ("h1", "main") and each.in_main]
-    has_title, has_landmark = _holds_any(page, titles), _holds_any(page, landmarks[:1])
+    has_title, has_heading = _holds_any(page, tagged("h1")), _holds_any(page, tagged("h2", "h3"))
+    has_landmark = _holds_any(page, [each for each in tagged("h1", "main") if each.in_main][:1])
+    suspects = [each for each in page.elements if each.is_furniture or each.is_hinted]
+    is_all_suspect = not any(_outside(page, suspects))
+    has_last_resort = _holds_any(page, tagged("article")[:1] if is_all_suspect else [])
 
     def wraps_article(element: Element) -> bool:
-        holds_most = 2 * (before[element.end] - before[element.first]) > before[-1]
-        is_around = element.is_main or not element.in_main
-        return has_title(element) and holds_most or has_landmark(element) and is_around
-
-    return [each for each in page.elements if each.is_furniture and not wraps_article(each)]
+        size = before[element.end] - before[element.first]
+        is_outer = element.is_main or not element.in_main
+        return (
+            (is_outer and (has_landmark(element) or has_last_resort(element)))
+            or (has_title(element) and 2 * size > before[-1])
+            or (element.tag == "form" and has_heading(element) and size == before[-1])
+        )
+
+    return [each for each in suspects if each.is_furniture or not wraps_article(each)]
 
 
 def _weights(page: Page, deleted: list[Element]) -> list[int]:

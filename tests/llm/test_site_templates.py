@@ -55,6 +55,13 @@ def extract(spark, rows, **options):
         ("<div class='post tag-ads'><p>a <span class=ad>x</span></p></div><a href=/>Home</a>", "a"),
         ("<article><p><a href=/x>link</a><pre><span class=comment># c</span></pre>", "link\n# c"),
         ("<div><h1>T</h1><p>the whole story</p></div><div>other</div>", "T\nthe whole story"),
+        ("<header><h1>A very long site name</h1></header><p>a</br>b", "a b"),
+        ("<div>top</div><article></article><div>bottom</div>", ""),
+        ("<div>a long piece of something else</div><article><p>a</article>", "a"),
+        ("<article class='post comments-open'><h2 id=notice>Notice</h2>a</article>", "Notice\na"),
+        ("<div class=content-sidebar-wrap><article>a</article><div class=sidebar>s</div>", "a"),
+        ("<form><h2>T</h2><p>a</p><input></form>", "T\na"),
+        ("<nav>n</nav><div class=sidebar><h3>Most read</h3>a long list</div>", ""),
         pytest.param("<div>" * 50_000 + "deep&#" + "9" * 5000, "deep\ufffd", id="extreme"),
     ],
 )
