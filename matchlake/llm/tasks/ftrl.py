@@ -24,8 +24,9 @@ BIAS = 0
 # A feature is its kind, counted from 1, followed by so many bits of its hash.
 _HASH_BITS = 32
 _FEATURE_BITS = _HASH_BITS + len(GRAMS).bit_length()
-# A text with more features has its evidence damped, so that noise cannot add up to a verdict.
-_UNDAMPED_FEATURES = 300
+# A text with more features has its evidence damped, so that noise cannot add up to a verdict;
+# but only so far, so that no amount of harmless text hides an insult.
+_UNDAMPED_FEATURES, _MOST_DAMPING = 300, 0.25
 _BIAS_VALUE = 3.0
 
 
@@ -162,7 +163,7 @@ def _encode(texts: Texts, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     features, bounds = hashed_grams(texts)
     index = known.searchsorted(features).astype(np.int32)
     kept = np.flatnonzero(np.append(known, -1)[index] == features)
-    by_text = np.minimum(_UNDAMPED_FEATURES / np.diff(bounds), 1) ** 0.5
+    by_text = np.sqrt(_UNDAMPED_FEATURES / np.diff(bounds)).clip(_MOST_DAMPING, 1)
     bounds = kept.searchsorted(bounds)
     return index[kept], np.where(features[kept] == BIAS, 1, by_text[owners(bounds)]), bounds
 

@@ -40,7 +40,7 @@ def model(spark):
 
 def test_new_texts_are_told_apart_and_the_toxic_ones_dropped(spark, model):
     rows = [(n, insulting(n, 120) if n % 2 else prose(n, 120)) for n in range(2000, 2100)]
-    rows.append((2101, f"{prose(1, 90)} {' '.join(INSULTS).upper()}!"))
+    rows.append((2101, f"{prose(1, 120_000)} {' '.join(INSULTS[:3]).upper()}!"))
     docs = documents(spark, rows)
     kept = model.drop_toxic(docs)
     assert kept.columns == docs.columns
