@@ -6,7 +6,7 @@ The system is symmetric and diagonally dominant, so conjugate gradients solve it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from matchlake.functions.expressions import named
 from matchlake.operators import sides
@@ -57,14 +57,17 @@ def _rate_by_joins(pairings: DataFrame) -> DataFrame:
     )
     image = named(image="(2 + played) * direction - opponents")
     with Scratch(pairings.sparkSession) as scratch:
-        state = scratch.materialize(records.select("*", *start))
-        while not state.where(f"abs(residual) > {MAX_RESIDUAL}").isEmpty():
-            state = _with_opponents_sum(state, pairings, "direction")
-            state = scratch.materialize(state.select("*", *image))
+        state = records.select("*", *start)
+        # A pass is two writes; the first also measures how far the last pass has got.
+        while True:
+            progress = Observation()
+            state = _with_opponents_sum(state, pairings, "direction").select("*", *image)
+            state = scratch.materialize(state.observe(progress, *named(left="max(abs(residual))")))
+            if progress.get["left"] <= MAX_RESIDUAL:
+                break
             per_season = scratch.materialize(state.groupBy(*SEASON_KEY).agg(*factors))
-            state = state.join(per_season, list(SEASON_KEY))
-            state = scratch.materialize(state.select(*team, *advance))
-        solved = _with_opponents_sum(state, pairings, "rating")
+            state = state.join(per_season, list(SEASON_KEY)).select(*team, *advance)
+        solved = _with_opponents_sum(state.drop("opponents"), pairings, "rating")
         strength = named(schedule_strength="opponents / played")
         return materialize(solved.select(*team, "rating", *strength))
 

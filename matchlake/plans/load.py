@@ -114,6 +114,7 @@ class Loader:
         self._stop = stop
         self._endpoints = [name for name, schema in ENDPOINTS.items() if schema in tables]
         self._writes_log = EXTRACTION_LOG in tables
+        self._last_ids: dict[str, int] = {}
 
     def has_loaded(self, batch: str) -> bool:
         """Whether a load of this name got as far as the log, and so is complete."""
@@ -138,6 +139,7 @@ class Loader:
         All bodies are parsed once into a scratch table. From there, the tables of each load are
         written side by side.
         """
+        self._last_ids.clear()
         with Scratch(self.warehouse.spark) as scratch:
             batches = self.retry.run(partial(self._stage, scratch, responses, order, names))
             for batch in batches:
@@ -167,7 +169,7 @@ class Loader:
         winners = winning_documents(documents, ["load_order"])
         entries = flatten(winners, endpoint, ["load_order", "extracted_at"])
         order = ["load_order", *Layout(endpoint).position_columns]
-        rows = number_rows(entries, order, "id", table.high_water_mark("id"), batch.report.records)
+        rows = self._numbered(ENDPOINTS[endpoint], entries, order, batch.report.records)
         table.replace(rows, cleared=documents, batch=batch.name)
 
     def append_log(self, batch: Batch) -> None:
@@ -184,10 +186,19 @@ class Loader:
         entries = batch.documents.select(
             "load_order", "competition_code", "endpoint", "extracted_at", *outcome
         )
-        last_id = table.high_water_mark("id")
-        rows = number_rows(entries, ["load_order"], "id", last_id, batch.report.documents)
+        rows = self._numbered(EXTRACTION_LOG, entries, ["load_order"], batch.report.documents)
         table.append(rows, batch.name)
 
+    def _numbered(
+        self, schema: TableSchema, rows: DataFrame, order: Sequence[str], at_most: int
+    ) -> DataFrame:
+        """Add new ids. Of several loads in turn, only the first looks up the greatest so far."""
+        last_id = self._last_ids.get(schema.name)
+        if last_id is None:
+            last_id = self.table(schema).high_water_mark("id")
+        self._last_ids[schema.name] = last_id + at_most
+        return number_rows(rows, order, "id", last_id, at_most)
+
     def _write(self, batch: Batch, endpoint: str) -> None:
         table = self.table(ENDPOINTS[endpoint])
         if table.has_batch(batch.name):

@@ -42,7 +42,7 @@ def test_a_replay_builds_a_new_warehouse_from_landed_files(spark, warehouse, tmp
     renamed = (response("teams", [{"id": 1, "name": name}], day) for day, name in enumerate("AB"))
     LandingZone(spark, landing).land(responses(spark, *renamed))
     assert main(["replay", "--warehouse", warehouse.root, "--landing", landing]) == 0
-    assert warehouse.table("stg_teams").read().first().team_name == "B"
+    assert spark.table(f"{warehouse.database}.stg_teams").first().team_name == "B"
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, warehouse, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 
 from matchlake.plans import setup
 from matchlake.plans.load import DocumentsRejected, Loader, LoadReport, Retry
+from matchlake.plans.primary_keys import quarantine
 from matchlake.schemas import EXTRACTION_LOG, RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
 from tests.support import failing_writes, frame, response, responses, values
 
@@ -85,5 +86,5 @@ def test_setup_keeps_existing_tables_and_sets_long_rows_aside(spark, warehouse):
     setup.create_raw_tables(warehouse, {"raw_teams": frame(spark, RAW_TEAMS, teams)})
     setup.create_raw_tables(warehouse, {"raw_teams": frame(spark, RAW_TEAMS, [{"id": 3}])})
     assert values(warehouse.raw(RAW_TEAMS).read(), "id") == [(1,)]
-    assert values(setup.rejected_rows(warehouse, RAW_TEAMS).read(), "id") == [(2,)]
+    assert values(quarantine(warehouse, RAW_TEAMS).read(), "id") == [(2,)]
     assert warehouse.table("raw_matches").columns == RAW_MATCHES.columns
