@@ -37,5 +37,9 @@ class Folder:
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._own)
+
     def remove_child(self, name: str) -> None:
         self._files.delete(self._hadoop_path(self.child(name)), True)

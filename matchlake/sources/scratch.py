@@ -34,8 +34,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as read from the shared folder."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "rows"))
+    """Compute ``rows`` once, and read them from the shared folder until the application ends."""
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "rows"))
+    stored = _write_and_read(spark, rows, folder.path)
+    folder.remove_at_exit()
+    return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
