@@ -37,6 +37,8 @@ _FOLDER_NAME = re.compile(rf"([0-9]+)-({_WHOLE}|{_APPENDED}|{_CHANGED})(?:_([0-9
 _MAX_LIVE_VERSIONS = 256
 # Buckets are dealt anew once they have grown to this many times their size.
 _BUCKET_GROWTH = 4
+# A batch that touches more buckets than this reads the whole table.
+_MAX_NAMED_BUCKETS = 5000
 _BOOKKEEPING = ("_present", "_version")
 
 
@@ -99,12 +101,7 @@ class Table:
         live = self._live_versions()
         if not live:
             return self._unwritten().where(keys)
-        if near is None or live[0].buckets == 1:
-            return self._current(live, self._schema, keys)
-        buckets = near.select(self._bucket(live[0].buckets)).distinct().collect()
-        # The marker file is no data, but makes the pattern match where a version lacks a bucket.
-        names = ["_SUCCESS", *(f"_bucket={bucket}" for (bucket,) in buckets)]
-        return self._current(live, self._schema, keys, f"/{{{','.join(names)}}}")
+        return self._current(live, self._schema, keys, self._subfolders(near, live[0].buckets))
 
     def as_sql(self) -> str:
         """A query for a view of the written table as it is now, which any session can run."""
@@ -213,6 +210,15 @@ class Table:
         values = (F.col(column).cast(schema[column].dataType) for column in self._bucket_by)
         return F.pmod(F.xxhash64(*values), F.lit(buckets))
 
+    def _subfolders(self, near: DataFrame | None, buckets: int) -> str:
+        """A path pattern for the buckets of some rows; nothing if all are to be read."""
+        if near is None or buckets == 1:
+            return ""
+        touched = near.select(self._bucket(buckets)).distinct().take(_MAX_NAMED_BUCKETS + 1)
+        # The marker file is no data, but makes the pattern match where a version lacks a bucket.
+        names = ["_SUCCESS", *(f"_bucket={bucket}" for (bucket,) in touched)]
+        return f"/{{{','.join(names)}}}" if len(touched) <= _MAX_NAMED_BUCKETS else ""
+
     def _write(self, kind: str, rows: DataFrame, batch: str | None, buckets: int = 1) -> None:
         if batch and self.has_batch(batch):
             return

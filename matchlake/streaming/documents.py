@@ -58,8 +58,8 @@ class _AnyOrderLoader(Loader):
             f"competition_code string, season_id bigint, newest {_LOAD_ORDER}",
             SEASON_KEY,
         )
-        is_outdated = "load_order < newest"
-        recent = join_null_safe(documents, sources.read(), SEASON_KEY, "left_anti", is_outdated)
+        known = sources.read(near=documents)
+        recent = join_null_safe(documents, known, SEASON_KEY, "left_anti", "load_order < newest")
         # This goes first, because a retry does not come here again once the rows are written.
         newest = recent.groupBy(*SEASON_KEY).agg(*named(newest="max(load_order)"))
         sources.replace(newest, batch=batch.name)

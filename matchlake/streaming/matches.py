@@ -114,7 +114,8 @@ class SightingFacts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         new = first_deliveries(rows, self.table, "feed_id")
-        teams = stage_teams(self.warehouse.raw(RAW_TEAMS).read())
+        playing = rows.selectExpr("explode(array(home_team_id, away_team_id)) AS id")
+        teams = stage_teams(self.warehouse.raw(RAW_TEAMS).read(near=playing))
         self.table.append(with_team_badges(new, teams), batch)
 
 
