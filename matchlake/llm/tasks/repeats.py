@@ -44,11 +44,9 @@ def anchor_runs(width: int, sections: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     A window's anchor is the lowest hash among its substrings of half its length, so equal windows
     have equal anchors. ``places`` is 2 if the anchor occurs more than once in the run, else 1.
     """
-    gram = (width + 1) // 2
     for batch in rechunk(sections, "bytes"):
         data, bounds = Texts.of(batch["bytes"])
-        hashes = SpanHashes(data)(slice(0, -gram), slice(gram, None))
-        lowest = _sliding_argmin(hashes, width - gram + 1)
+        hashes, lowest = _anchors(SpanHashes(data), width)
         moves = changes(lowest)
         moves[bounds[:-1]] = True
         starts = np.flatnonzero(moves)
@@ -73,13 +71,13 @@ def anchor_runs(width: int, sections: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def index_shards(
-    width: int, shard_bytes: int, route_places: int, passages: Iterable[pa.RecordBatch]
+    width: int, shard_bytes: int, lane_places: int, passages: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Find the repeats within each shard, and send on the windows that another shard may hold.
 
     Passages have ``doc``, ``start``, ``bytes`` and their ``runs``, each with the ``total`` places
-    of its anchor in the corpus. Equal windows of a shard are sent once. They go by the route of
-    their anchor, which is split by their content into one lane per ``route_places``.
+    of its anchor in the corpus. Equal windows of a shard are sent once, and an anchor's windows
+    are split into one lane per ``lane_places``.
     """
     first_shard = TaskContext.get().partitionId() << 32
     for shard, batch in enumerate(rechunk(passages, "bytes", shard_bytes), first_shard):
@@ -101,9 +99,8 @@ def index_shards(
         is_elsewhere = np.bincount(anchor_number, places)[anchor_number] != totals
         distinct = np.minimum.reduceat(order, np.flatnonzero(is_new))
         sent = distinct[is_elsewhere[run_at[distinct]]]
-        lanes = -(-totals[run_at[sent]] // route_places)
-        lane = SpanHashes(windows.data)(sent, sent + width).view(np.int64) % lanes
-        yield windows.ranked(sent, anchors[run_at[sent]] + lane, shard)
+        lanes = -(-totals[run_at[sent]] // lane_places)
+        yield windows.ranked(sent, _routes(windows.data, width, sent, lanes), shard)
 
 
 def merge_routes(width: int, stretches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +167,25 @@ class _Windows:
         return binaries(np.frombuffer(joined, np.uint8), bounds_of(sizes))
 
 
+def _anchors(span_hashes: SpanHashes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the half window at each position, and where each window's lowest one starts."""
+    hashes = span_hashes(slice(0, -(width // 2)), slice(width // 2, None))
+    return hashes, _sliding_argmin(hashes, width - width // 2 + 1)
+
+
+def _routes(data: np.ndarray, width: int, positions: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """Keys that equal windows share, and that neighbouring ones share as far as lanes allow.
+
+    The windows around an anchor are cut into ``lanes`` blocks by their distance from it. A block
+    goes by the hash of the bytes that all its windows hold: the anchor alone for a single lane, and
+    a whole window for very many. So a route's distinct windows are bounded, however hot its anchor.
+    """
+    span_hashes = SpanHashes(data)
+    block = np.maximum((width - width // 2 + 1) // lanes, 1)
+    last = positions + (_anchors(span_hashes, width)[1][positions] - positions) % block
+    return span_hashes(last, last - block + 1 + width).view(np.int64)
+
+
 def _sliding_argmin(hashes: np.ndarray, reach: int) -> np.ndarray:
     """Where the lowest hash, by its upper half and then its position, is in each ``reach`` hashes.
 
