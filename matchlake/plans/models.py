@@ -216,44 +216,44 @@ def publish_models(warehouse: Warehouse, cup: str = WORLD_CUP) -> dict[str, Data
     """Bring the models up to date, as views in the catalog database ``warehouse.database``.
 
     Staging models copy nothing: they are views of the raw tables as these are now. The other three
-    are stored, each built from the one before, so that the raw matches are read once. In this
+    are stored, the last two from the match facts, so that the raw matches are read once. In this
     session, the models can also be queried without the name of the database.
     """
     spark = warehouse.spark
-    raw = {name: warehouse.raw(model.raw) for name, model in STAGING.items()}
-    run_together(spark, (table.create for table in raw.values()))
-    models = {name: STAGING[name].apply(table.read()) for name, table in raw.items()}
     location = sql_text(f"{Folder(spark, warehouse.root).uri()}/catalog")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION {location}")
+    models = _staged(warehouse)
 
     def register(name: str, query: str) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW `{warehouse.database}`.{name} AS {query}")
 
-    def register_staging(name: str) -> None:
-        columns = ", ".join(STAGING[name].expressions(raw[name].columns))
-        register(name, f"SELECT {columns} FROM ({raw[name].as_sql()})")
-
-    stored = {}
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        stored[name] = warehouse.table(name, rows.schema)
-        stored[name].overwrite(rows)
-        models[name] = stored[name].read()
-        return models[name]
-
-    facts = store("match_facts", match_facts(models["stg_matches"], models["stg_teams"]))
-    results = store("team_match_results", team_match_results(facts))
-    store("cup_team_summary", team_summary(results, models["stg_teams"], cup))
-    views = [partial(register, name, table.as_sql()) for name, table in stored.items()]
-    run_together(spark, [*views, *(partial(register_staging, name) for name in STAGING)])
+    def publish_staging(name: str) -> None:
+        table = warehouse.raw(STAGING[name].raw)
+        table.create()
+        columns = ", ".join(STAGING[name].expressions(table.columns))
+        register(name, f"SELECT {columns} FROM ({table.as_sql()})")
+
+    def store(name: str, rows: DataFrame) -> None:
+        table = warehouse.table(name, rows.schema)
+        table.overwrite(rows)
+        register(name, table.as_sql())
+        models[name] = table.read()
+
+    def publish_derived() -> None:
+        store("match_facts", match_facts(models["stg_matches"], models["stg_teams"]))
+        results = team_match_results(models["match_facts"])
+        summary = team_summary(results, models["stg_teams"], cup)
+        derived = {"team_match_results": results, "cup_team_summary": summary}
+        run_together(spark, (partial(store, *model) for model in derived.items()))
+
+    run_together(spark, [publish_derived, *(partial(publish_staging, name) for name in STAGING)])
     return {name: _as_view(models[name], name) for name in MODELS}
 
 
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Make the models queryable by name in a session that lacks the publisher's catalog."""
-    staged = {name: model.apply(warehouse.raw(model.raw).read()) for name, model in STAGING.items()}
     stored = {name: warehouse.table(name).read() for name in MODELS if name not in STAGING}
-    return {name: _as_view(rows, name) for name, rows in (staged | stored).items()}
+    return {name: _as_view(rows, name) for name, rows in (_staged(warehouse) | stored).items()}
 
 
 def goals_by_competition(reader: SparkSession, database: str) -> DataFrame:
@@ -285,6 +285,10 @@ def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, descriptions)
 
 
+def _staged(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: model.apply(warehouse.raw(model.raw).read()) for name, model in STAGING.items()}
+
+
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows
