@@ -22,7 +22,7 @@ from matchlake.functions.expressions import named
 from matchlake.llm.columns import look_up, row_digest, text_bytes, unused_name
 from matchlake.llm.spans import SPANS, merge_spans, text_outside
 from matchlake.llm.tasks import repeats, suffix_array
-from matchlake.sources.scratch import materialize
+from matchlake.sources.scratch import Scratch, materialize
 
 MIN_BYTES = 400
 
@@ -70,27 +70,25 @@ def cut_repeated_spans(
 
 
 def _find(docs: DataFrame, width: int, sharding: Sharding) -> DataFrame:
-    """The ``spans`` of each ``doc`` that has any."""
+    """The ``spans`` of each ``doc`` that has any; nothing else stays in the shared folder."""
     most = suffix_array.MAX_BYTES - sharding.shard_bytes - sharding.section_windows
     if not 4 <= width <= most:
         raise ValueError(f"min_bytes must be between 4 and {most}")
     sections = _sections(docs, width, sharding)
-    passages = _suspect_passages(sections, width, sharding)
-    index = partial(repeats.index_shards, width, sharding.shard_bytes, sharding.lane_places)
-    stretches = materialize(
-        passages.repartition("home", "lane")
-        .sortWithinPartitions("home", "lane", "doc", "start")
-        .mapInArrow(index, repeats.STRETCHES)
-    )
-    across_shards = (
-        stretches.where("route IS NOT NULL")
-        .repartition("route")
-        .sortWithinPartitions("route", "shard", "doc", "start")
-        .mapInArrow(partial(repeats.merge_routes, width), repeats.STRETCHES)
-    )
-    repeated = stretches.where("route IS NULL").union(across_shards)
-    gathered = repeated.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return materialize(gathered.select("doc", merge_spans(F.col("spans")).alias("spans")))
+    with Scratch(docs.sparkSession) as scratch:
+        anchored = sections.mapInArrow(partial(repeats.anchor_runs, width), repeats.RUNS)
+        runs = scratch.materialize(anchored)
+        totals = runs.groupBy("anchor").agg(F.sum("places").alias("total"))
+        shared = runs.join(scratch.materialize(totals.where("total > 1")), "anchor")
+        passages = scratch.materialize(_passages_by_section(shared, width, sharding))
+        stretches = scratch.materialize(_search_shards(sections, passages, width, sharding))
+        repeated = stretches.where("route IS NULL").union(_merge_shards(stretches, width))
+        spans = merge_spans(F.col("spans")).alias("spans")
+        return materialize(
+            repeated.groupBy("doc")
+            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+            .select("doc", spans)
+        )
 
 
 def _sections(docs: DataFrame, width: int, sharding: Sharding) -> DataFrame:
@@ -104,45 +102,52 @@ def _sections(docs: DataFrame, width: int, sharding: Sharding) -> DataFrame:
     )
 
 
-def _suspect_passages(sections: DataFrame, width: int, sharding: Sharding) -> DataFrame:
-    """The longest stretches of windows whose anchors all occur more than once.
+def _passages_by_section(shared: DataFrame, width: int, sharding: Sharding) -> DataFrame:
+    """Join adjoining runs with shared anchors into the ``passages`` of each section.
 
     A passage's ``home`` is its lowest anchor, which passages with much in common tend to share.
     """
-    runs = materialize(sections.mapInArrow(partial(repeats.anchor_runs, width), repeats.RUNS))
-    shared = runs.groupBy("anchor").agg(F.sum("places").alias("total")).where("total > 1")
     in_section = Window.partitionBy("doc", "section").orderBy("start")
-    suspects = (
-        runs.join(materialize(shared), "anchor")
-        .distinct()
+    passage = f"""struct(
+        min(start) AS start, int(sum(windows)) + {width - 1} AS size,
+        min(anchor) AS home, min_by(total, anchor) AS home_places,
+        sort_array(collect_list(struct(start, windows, anchor, places, total))) AS runs)"""
+    return (
+        shared.distinct()
         .withColumn("section", F.expr(f"start - start % {sharding.section_windows}"))
         # The number of windows skipped so far stays the same along adjoining runs.
         .withColumn("skipped", F.expr("start + windows") - F.sum("windows").over(in_section))
         .groupBy("doc", "section", "skipped")
-        .agg(
-            *named(
-                passage=f"""struct(
-                    min(start) AS start, int(sum(windows)) + {width - 1} AS size,
-                    min(anchor) AS home, min_by(total, anchor) AS home_places,
-                    sort_array(collect_list(struct(start, windows, anchor, places, total))) AS runs)
-                """
-            )
-        )
+        .agg(*named(passage=passage))
         .groupBy("doc", "section")
         .agg(F.collect_list("passage").alias("passages"))
     )
+
+
+def _search_shards(
+    sections: DataFrame, passages: DataFrame, width: int, sharding: Sharding
+) -> DataFrame:
+    """Deal the passages' bytes into shards by home, a common home in lanes, and index each."""
+    cut_out = named(
+        bytes="substring(bytes, start - section + 1, size)",
+        lane=f"pmod(xxhash64(doc, start), ceil(home_places / {sharding.lane_places}))",
+    )
+    index = partial(repeats.index_shards, width, sharding.shard_bytes, sharding.lane_places)
     return (
         sections.withColumnRenamed("start", "section")
-        .join(materialize(suspects), ["doc", "section"])
+        .join(passages, ["doc", "section"])
         .select("doc", "section", "bytes", F.inline("passages"))
-        .select(
-            "doc",
-            "start",
-            "runs",
-            "home",
-            *named(
-                bytes="substring(bytes, start - section + 1, size)",
-                lane=f"pmod(xxhash64(doc, start), ceil(home_places / {sharding.lane_places}))",
-            ),
-        )
+        .select("doc", "start", "runs", "home", *cut_out)
+        .repartition("home", "lane")
+        .sortWithinPartitions("home", "lane", "doc", "start")
+        .mapInArrow(index, repeats.STRETCHES)
+    )
+
+
+def _merge_shards(stretches: DataFrame, width: int) -> DataFrame:
+    return (
+        stretches.where("route IS NOT NULL")
+        .repartition("route")
+        .sortWithinPartitions("route", "shard", "doc", "start")
+        .mapInArrow(partial(repeats.merge_routes, width), repeats.STRETCHES)
     )
