@@ -44,8 +44,12 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     flips = (bits for count in range(radius + 1) for bits in combinations(range(64), count))
     masks = ",".join(str(_signed(sum(1 << bit for bit in bits))) for bits in flips)
     ball = F.explode(F.split(F.lit(masks), ",").cast("array<bigint>")).alias("mask")
-    variants = fingerprints.select("fingerprint", ball).select(
-        "fingerprint", *named(variant="fingerprint ^ mask")
+    # A table of fingerprints has few splits for the number of rows that it is about to become.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (
+        fingerprints.repartition(tasks, "fingerprint")
+        .select("fingerprint", ball)
+        .select("fingerprint", *named(variant="fingerprint ^ mask"))
     )
     nearest_first = Window.partitionBy("variant").orderBy(
         F.expr("bit_count(fingerprint ^ variant)"), "fingerprint"
