@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept. Whole documents are dropped first, so that the costly
 search for repeated spans reads less, and so that it finds no copy of the one document that was
 kept of each group.
+
+All stages but the last return the columns they were given, and none but ``doc_id`` and ``text``
+affects a decision. A null text counts as empty, repeated rows go as copies, and no rows give none.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.llm.columns import unused_name
 from matchlake.llm.corpus import read_table, read_texts
 from matchlake.llm.decontamination import drop_contaminated
 from matchlake.llm.packing import pack_documents
@@ -34,9 +38,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, update ``n_chars``, and drop documents that consist of them."""
-    cut = cut_repeated_spans(docs, REPEAT_BYTES)
-    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Cut out repeated passages, update ``n_chars`` there, and drop documents made of them."""
+    before = unused_name(docs, "length")
+    cut = cut_repeated_spans(docs.withColumn(before, F.length("text")), REPEAT_BYTES)
+    shortened = F.when(F.length("text") < F.col(before), F.length("text"))
+    return cut.withColumn("n_chars", F.coalesce(shortened, "n_chars")).drop(before)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
