@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,19 +42,24 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
+def draw_rows(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``draw``, a hash of some columns: a repeatable sample.
+
+    Draws that are far too high go first. Otherwise every partition would send its own lowest
+    ``size`` to the one task that picks the sample.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", F.xxhash64(*by))
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_rows`` labelled documents, and their ``draw``.
 
-    Documents are drawn by a hash of their id, so the sample is uniform and repeatable. Only the
-    drawn ids are broadcast, and only the drawn texts shuffled. A repeated id gives one text.
+    Only the drawn ids are broadcast, and only their texts shuffled. A repeated id gives one text.
     """
-    drawn = (
-        known_labels(labels, column)
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw", "doc_id")
-        .limit(max_rows)
-    )
+    present = known_labels(labels, column).join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = draw_rows(present, ["doc_id"], max_rows)
     return (
         docs.select("doc_id", F.col("text").cast("string").alias("text"))
         .join(F.broadcast(drawn), "doc_id")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.columns import add_fields
-from matchlake.llm.corpus import known_labels
+from matchlake.llm.corpus import draw_rows, known_labels
 from matchlake.llm.statistics import collect_counts
 from matchlake.llm.tasks.isolation_forest import IsolationForest
 from matchlake.llm.tasks.text_statistics import COUNTS, ratios, steadied_ratios
@@ -96,8 +96,7 @@ def fails_base_rules() -> Column:
 
 
 def _draw(statistics: DataFrame, size: int) -> dict[str, np.ndarray]:
-    drawn = statistics.withColumn("draw", F.xxhash64("doc_id", *COUNTS))
-    return collect_counts(drawn.orderBy("draw").limit(size))
+    return collect_counts(draw_rows(statistics, ["doc_id", *COUNTS], size))
 
 
 def _calibrate(labelled: DataFrame, score: Column) -> float:
