@@ -15,17 +15,23 @@ ARTICLE = "struct<text: string, n_template_blocks: bigint>"
 
 # The elements that sites wrap inserted pieces in; the others are the stuff of running text.
 _BOXES = frozenset("aside div footer form header nav section".split())
+_TITLE_DISTANCE = 3
 _MENU_LINK_SHARE = 0.7
 _UNMARKED_ARTICLE_SHARE = 2 / 3
 
 
 def outlines(htmls: pa.Array) -> pa.Array:
-    """Each page's distinct subtree hashes, and an ``identity`` that copies of an article share."""
+    """Each page's distinct subtree hashes, and an ``identity`` that copies of an article share.
+
+    That is a hash of its marked title and its longest block or, without such a title, of all text.
+    """
     identities, subtrees = [], []
     for page in _pages(htmls):
-        titles = [each.digest for each in page.elements if each.tag == "h1" and each.in_main]
-        own_text = compress(page.blocks, _outside(page, _furniture(page)))
-        identities.append(titles[0] if titles else digest_of(list(own_text)))
+        titles = [each.first for each in page.elements if each.tag == "h1" and each.in_main]
+        telling = list(compress(page.blocks, _outside(page, _furniture(page))))
+        if titles:
+            telling = [page.blocks[titles[0]], max(telling, key=len, default="")]
+        identities.append(digest_of(telling))
         subtrees.append(sorted({element.digest for element in page.elements}))
     return structs(
         identity=pa.array(identities, pa.int64()), subtrees=pa.array(subtrees, pa.list_(pa.int64()))
@@ -66,8 +72,8 @@ def _main_blocks(
         for number, (block, links, weight) in enumerate(zip(page.blocks, page.link_chars, weights))
     ]
     # A title may stand just before the element that holds the body.
-    if earlier := [title.first for title in titles if title.first < region.end]:
-        is_kept[earlier[-1]] = True
+    for title in titles:
+        is_kept[title.first] |= region.first - _TITLE_DISTANCE <= title.first < region.end
     return is_kept, [not outside for outside in _outside(page, template)]
 
 

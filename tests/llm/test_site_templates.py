@@ -97,6 +97,12 @@ def test_copies_of_one_article_are_no_template(spark):
     assert set(extract(spark, rows).values()) == {f"Title\n{paragraph(1)}"}
 
 
+def test_a_heading_that_all_pages_have_does_not_make_them_copies(spark):
+    pages = (f"<main><h1>News</h1><p>{paragraph(n)}</p><p>{NOTICE}</p></main>" for n in range(6))
+    found = extract(spark, [(n, "http://a.example/", html) for n, html in enumerate(pages)])
+    assert found == {n: paragraph(n) for n in range(6)}
+
+
 def test_odd_rows(spark):
     long = " ".join(prose("long", 200_000).split())
     rows = [(1, "http://a/", None), *[(2, None, "<p>x")] * 2, (None, "?", ""), (3, "", long)]
