@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import named
+from matchlake.operators.groups import max_solver_rows
 from matchlake.operators.joins import join_back
 from matchlake.sources.scratch import materialize
-from matchlake.tasks.link_contraction import contract_links
+from matchlake.tasks.link_contraction import LINKS_AT_ONCE, contract_links
 
 
 def smallest_connected(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -15,17 +18,19 @@ def smallest_connected(links: DataFrame, one_end: str, other_end: str) -> DataFr
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star. Before each pass, every task
-    contracts the links that it holds anyway. No node's neighbours are ever gathered in one place.
+    contracts its own links, of which it is dealt as many as it may hold; once all that are left
+    fit into one, that settles them. No node's neighbours are ever gathered beyond that limit.
     """
     links = links.where(f"{one_end} != {other_end}").select(
         *named(high=f"greatest({one_end}, {other_end})", low=f"least({one_end}, {other_end})")
     )
-    while True:
-        # A retried task may keep other links, so its output is committed whole, not shuffled.
-        links = materialize(links.mapInArrow(contract_links, "high bigint, low bigint"))
-        if _are_stars(links):
-            return links.selectExpr("high AS node", "low AS smallest").distinct()
-        links = _small_star(_large_star(links)).distinct()
+    links_per_task = min(max_solver_rows(links.sparkSession), LINKS_AT_ONCE)
+    links = _contracted(links)
+    while (count := links.count()) > links_per_task and not _are_stars(links):
+        relinked = _small_star(_large_star(links)).distinct()
+        links = _contracted(relinked.repartition(math.ceil(count / links_per_task)))
+    stars = _contracted(links.coalesce(1)) if count <= links_per_task else links.distinct()
+    return stars.selectExpr("high AS node", "low AS smallest")
 
 
 def follow_to_end(nodes: DataFrame, node: str, successor: str, carried: str) -> DataFrame:
@@ -47,6 +52,11 @@ def follow_to_end(nodes: DataFrame, node: str, successor: str, carried: str) ->
     return paths
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """A retried task may keep other links, so its output is committed whole, not shuffled."""
+    return materialize(links.mapInArrow(contract_links, "high bigint, low bigint"))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
     is_unsettled = "min(neighbour) < node AND min(neighbour) != max(neighbour)"

@@ -27,6 +27,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def max_solver_rows(spark: SparkSession) -> int:
+    """The number of narrow rows that NumPy may work on in a single task."""
+    return int(spark.conf.get(SOLVER_ROWS_SETTING, str(DEFAULT_SOLVER_ROWS)))
+
+
 def largest_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> int:
     """Estimate the rows of the most frequent key, well enough to compare them with ``limit``."""
     fraction = min(1.0, _SAMPLES_AT_LIMIT / (limit or max_group_rows(rows.sparkSession)))
@@ -49,7 +54,7 @@ def solve_groups(
     ``by_joins``, over the whole cluster. Both take several groups at once and return ``schema``.
     """
     spark, rows = rows.sparkSession, materialize(rows)
-    limit = int(spark.conf.get(SOLVER_ROWS_SETTING, str(DEFAULT_SOLVER_ROWS)))
+    limit = max_solver_rows(spark)
     sizes = rows.groupBy(*keys).count()
     total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
     bundles = max(total // max_group_rows(spark), 4 * spark.sparkContext.defaultParallelism)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-_LINKS_AT_ONCE = 2_000_000
+LINKS_AT_ONCE = 2_000_000
 
 
 def contract_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -16,7 +16,7 @@ def contract_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= _LINKS_AT_ONCE:
+        if size >= LINKS_AT_ONCE:
             yield _contract(pa.Table.from_batches(held))
             held, size = [], 0
     if size:

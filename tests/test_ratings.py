@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from matchlake.operators.graphs import follow_to_end, smallest_connected
+from matchlake.operators.groups import SOLVER_ROWS_SETTING
 from matchlake.plans.colley import colley_ratings
 from matchlake.plans.elo import elo_ratings
 from matchlake.schemas import RAW_MATCHES
@@ -74,8 +75,10 @@ def test_colley(spark, matches):
     assert_close(colley_ratings(frame(spark, RAW_MATCHES, matches)), 3, expected)
 
 
-def test_long_chains_scattered_over_many_tasks_are_connected(spark):
+@pytest.mark.parametrize("links_per_task", [200, 10_000])
+def test_long_chains_scattered_over_many_tasks_are_connected(spark, links_per_task):
     session = spark.newSession()
+    session.conf.set(SOLVER_ROWS_SETTING, links_per_task)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     nodes = random.Random(2).sample(range(-1000, 1000), 1200)
     chains, star = [nodes[:500], nodes[500:800]], nodes[800:]
