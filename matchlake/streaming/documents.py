@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from matchlake.functions.expressions import named
+from matchlake.functions.expressions import named, struct_of
 from matchlake.operators.documents import flatten, parse_documents
 from matchlake.operators.joins import join_null_safe
 from matchlake.operators.slices import winning_documents
@@ -19,8 +19,9 @@ from matchlake.schemas import (
     TableSchema,
     ddl_of,
 )
+from matchlake.sources.scratch import Scratch
 from matchlake.sources.tables import spread
-from matchlake.sources.warehouse import Table
+from matchlake.sources.warehouse import Table, Warehouse
 from matchlake.streaming.job import StreamJob
 
 _LOAD_ORDER = "struct<fetched_at: timestamp_ntz, snapshot_id: bigint>"
@@ -52,33 +53,43 @@ class _AnyOrderLoader(Loader):
         return self.warehouse.table(schema.name, columns, schema.key)
 
     def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:
-        # Kept apart from the rows, because an emptied slice has none to remember its document.
-        sources = self.warehouse.table(
-            f"{endpoint}_slice_sources",
-            f"competition_code string, season_id bigint, newest {_LOAD_ORDER}",
-            SEASON_KEY,
-        )
-        known = sources.read(near=documents)
-        recent = join_null_safe(documents, known, SEASON_KEY, "left_anti", "load_order < newest")
-        # This goes first, because a retry does not come here again once the rows are written.
-        newest = recent.groupBy(*SEASON_KEY).agg(*named(newest="max(load_order)"))
-        sources.replace(newest, batch=batch.name)
+        recent = _not_superseded(self.warehouse, endpoint, documents, batch.name)
         super().replace_slices(batch, endpoint, recent)
 
 
 class CurrentStandings(StreamJob):
-    """The newest published table of every season. The state holds each slice's winning document."""
+    """The newest published table of every season. Its only state is each slice's load order."""
 
     name = "current_standings"
     source = API_SNAPSHOTS
-    is_stateful = True
     schema = f"""snapshot_id bigint, group_index int, item_index int,
         {ddl_of(RAW_STANDINGS.loaded_fields)}, fetched_at timestamp_ntz"""
     key = SEASON_KEY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        documents = parse_documents(stream, ["standings"], payloads=False)
-        return winning_documents(documents, SNAPSHOT_ORDER)
+        ordered = stream.select("*", *named(load_order=struct_of(SNAPSHOT_ORDER)))
+        return parse_documents(ordered, ["standings"], payloads=False)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.table.replace(flatten(rows, "standings", SNAPSHOT_ORDER), cleared=rows, batch=batch)
+        with Scratch(self.spark) as scratch:
+            winners = scratch.materialize(winning_documents(rows, ["load_order"]))
+            recent = _not_superseded(self.warehouse, self.name, winners, batch)
+            entries = flatten(recent, "standings", SNAPSHOT_ORDER)
+            self.table.replace(entries, cleared=recent, batch=batch)
+
+
+def _not_superseded(warehouse: Warehouse, name: str, documents: DataFrame, batch: str) -> DataFrame:
+    """The documents that are no older than their slice's newest, which is noted for later batches.
+
+    The note is kept apart from the rows, because an emptied slice has none to remember its
+    document. It is written before them: a retry then finds the same documents again.
+    """
+    sources = warehouse.table(
+        f"{name}_slice_sources",
+        f"competition_code string, season_id bigint, newest {_LOAD_ORDER}",
+        SEASON_KEY,
+    )
+    known = sources.read(near=documents)
+    recent = join_null_safe(documents, known, SEASON_KEY, "left_anti", "load_order < newest")
+    sources.replace(recent.groupBy(*SEASON_KEY).agg(*named(newest="max(load_order)")), batch=batch)
+    return recent
