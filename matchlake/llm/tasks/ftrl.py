@@ -5,6 +5,7 @@ See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -13,17 +14,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matchlake.llm.tasks.arrays import changes, owners, rechunk
-from matchlake.llm.tasks.text import LETTERS_AND_DIGITS, SpanHashes, Texts, scramble
+from matchlake.llm.tasks.text import LETTERS_AND_DIGITS, SpanHashes, Texts, Words, scramble
 
 WEIGHTS = "feature bigint, weight double"
 
 # The words of each kind of gram, by offset: single words, pairs, and pairs that skip a word.
 GRAMS = ((0,), (0, 1), (0, 2))
+# A longer word also counts by these leading bytes, so that its inflected forms share evidence.
+STEM_BYTES = (5, 7)
 BIAS = 0
 
 # A feature is its kind, counted from 1, followed by so many bits of its hash.
 _HASH_BITS = 32
-_FEATURE_BITS = _HASH_BITS + len(GRAMS).bit_length()
+_STEM = len(GRAMS) + 1
+_FEATURE_BITS = _HASH_BITS + _STEM.bit_length()
 # A text with more features has its evidence damped, so that noise cannot add up to a verdict;
 # but only so far, so that no amount of harmless text hides an insult.
 _UNDAMPED_FEATURES, _MOST_DAMPING = 300, 0.25
@@ -38,6 +42,8 @@ class Training(NamedTuple):
     l1: float = 2.0
     l2: float = 0.1
     epochs: int = 10
+    # A small sample gets more epochs, because weights need a number of steps to grow.
+    min_steps: int = 7500
     # The share of a positive text's features hidden in each step. One insult must be enough.
     dropout: float = 0.6
     # The value of a gram of several words, against that of a single word.
@@ -83,14 +89,9 @@ def train(
 def hashed_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, the bias first, and their bounds by text."""
     words = texts.words(LETTERS_AND_DIGITS).normalised()
-    hashes, text_of = SpanHashes(words.data)(words.starts, words.ends), owners(words.bounds)
-    text_keys = np.arange(len(words.bounds)) << _FEATURE_BITS
+    text_keys, text_of = np.arange(len(words.bounds)) << _FEATURE_BITS, owners(words.bounds)
     keys = [text_keys[:-1] | BIAS]
-    for kind, offsets in enumerate(GRAMS, start=1):
-        first = words.windows(offsets[-1] + 1)
-        gram = np.zeros(len(first), np.uint64)
-        for offset in offsets:
-            gram = scramble(gram + hashes[first + offset])
+    for kind, first, gram in _grams(words):
         bucket = (gram >> np.uint64(64 - _HASH_BITS)).view(np.int64)
         keys.append(text_keys[text_of[first]] | kind << _HASH_BITS | bucket)
     keys = np.sort(np.concatenate(keys))
@@ -98,6 +99,21 @@ def hashed_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return keys & (1 << _FEATURE_BITS) - 1, keys.searchsorted(text_keys)
 
 
+def _grams(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each kind of gram or stem, the words at which they start, and their hashes."""
+    hash_spans = SpanHashes(words.data)
+    hashes = hash_spans(words.starts, words.ends)
+    for kind, offsets in enumerate(GRAMS, start=1):
+        first = words.windows(offsets[-1] + 1)
+        gram = np.zeros(len(first), np.uint64)
+        for offset in offsets:
+            gram = scramble(gram + hashes[first + offset])
+        yield kind, first, gram
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        yield _STEM, longer, hash_spans(words.starts[longer], words.starts[longer] + size)
+
+
 def _follow_the_leader(
     examples: list[tuple[np.ndarray, float]],
     labels: np.ndarray,
@@ -113,7 +129,7 @@ def _follow_the_leader(
 
     draw = np.random.default_rng(0)
     examples = [(index[values[index] > 0], damping) for index, damping in examples]
-    for _ in range(training.epochs):
+    for _ in range(max(training.epochs, math.ceil(training.min_steps / len(examples)))):
         for number in draw.permutation(len(examples)):
             index, damping = examples[number]
             if labels[number]:
@@ -153,7 +169,7 @@ def _feature_values(
     negative = (counts[0] + 2 * np.sqrt(counts[0])) / (1 - share)
     positive = np.maximum(counts[1] - 1, 0) / share
     values = np.log((positive + training.smoothing) / (negative + training.smoothing)).clip(0)
-    values[features >> _HASH_BITS > 1] *= training.pair_value
+    values[~np.isin(features >> _HASH_BITS, (1, _STEM))] *= training.pair_value
     values[0] = _BIAS_VALUE
     return values
 

@@ -20,7 +20,7 @@ MAX_TRAINING_BYTES = 96 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression over hashed words, word pairs and pairs that skip a word."""
+    """Logistic regression over hashed words, their stems, word pairs and pairs that skip a word."""
 
     weights: pa.Table
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from matchlake.llm import queries
-from matchlake.llm.tasks.ftrl import Training
+from matchlake.llm.tasks.ftrl import STEM_BYTES, Training
 from matchlake.llm.toxicity import ToxicityModel
 from tests.llm.support import (
     INSULTS,
@@ -57,8 +57,17 @@ def test_word_order_is_learned_even_across_a_word(spark):
     assert low < 0.7 <= high
 
 
-def test_a_stronger_l1_leaves_only_the_insults(spark, model):
-    assert fit(spark, training=Training(l1=20)).weights.num_rows == len(INSULTS) + 1
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    def inflected(n, size):
+        return insulting(n, size, [f"{insult}e{n}" for insult in INSULTS])
+
+    high, low = scores(spark, fit(spark, inflected), [inflected(900, 80), prose(901, 80)])
+    assert low < 0.7 <= high
+
+
+def test_a_stronger_l1_leaves_only_the_insults_and_their_stems(spark, model):
+    telling = len(INSULTS) * (1 + len(STEM_BYTES))
+    assert fit(spark, training=Training(l1=20)).weights.num_rows == telling + 1
     assert model.weights.num_rows < 2000
 
 
