@@ -55,9 +55,11 @@ def _rate_by_joins(pairings: DataFrame) -> DataFrame:
 
 
 def _after_month(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Either side may look small, but a broadcast would pass through one process every month."""
+    opening = ratings.select("team_id", "rating").hint("merge")
     gains = (
-        pairings.join(ratings.selectExpr("team_id", "rating AS own"), "team_id")
-        .join(ratings.selectExpr("team_id AS opponent_id", "rating AS opponent"), "opponent_id")
+        pairings.join(opening.toDF("team_id", "own"), "team_id")
+        .join(opening.toDF("opponent_id", "opponent"), "opponent_id")
         .withColumn("gain", surprise(*map(F.col, ["score", "played", "own", "opponent"])))
         .selectExpr("stack(2, team_id, gain, opponent_id, -gain) AS (team_id, gain)", "played")
     )

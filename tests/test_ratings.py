@@ -10,8 +10,9 @@ import pytest
 from matchlake.operators.graphs import follow_to_end, smallest_connected
 from matchlake.operators.groups import SOLVER_ROWS_SETTING
 from matchlake.plans.colley import colley_ratings
-from matchlake.plans.elo import elo_ratings
+from matchlake.plans.elo import _after_month, elo_ratings
 from matchlake.schemas import RAW_MATCHES
+from matchlake.sources.scratch import materialize
 from tests.support import frame, played, read_rows, values
 
 HOME_SCORE = {"HOME_TEAM": 1.0, "DRAW": 0.5, "AWAY_TEAM": 0.0}
@@ -58,6 +59,17 @@ def test_elo(spark, matches):
     assert_close(elo_ratings(frame(spark, RAW_MATCHES, matches)), 1, expected)
 
 
+def test_a_month_of_a_large_component_is_rated_without_a_broadcast(spark, capsys):
+    opening = ("id AS team_id", "1500D AS rating", "1500D AS peak_rating", "0L AS matches_rated")
+    win = spark.sql("SELECT 0L AS team_id, 1L AS opponent_id, 1L AS played, 1D AS score")
+    rated = _after_month(materialize(spark.range(3).selectExpr(*opening)), materialize(win))
+    assert sorted(rated.collect()) == [(0, 1510, 1510, 1), (1, 1490, 1500, 1), (2, 1500, 1500, 0)]
+    rated.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan
+    assert "Broadcast" not in plan
+
+
 @pytest.mark.usefixtures("any_task_size")
 def test_colley(spark, matches):
     seasons = defaultdict(lambda: defaultdict(list))
