@@ -17,7 +17,11 @@ FIRST_SEEN, LAST_SEEN = "first_seen", "last_seen"
 
 @contextmanager
 def upserted_rows(
-    table: Table, batch: DataFrame, mutable: Sequence[str], order: Sequence[str]
+    table: Table,
+    batch: DataFrame,
+    mutable: Sequence[str],
+    order: Sequence[str],
+    is_staged: bool = False,
 ) -> Iterator[DataFrame]:
     """Within the block: the rows that result from applying ``batch``, in ``order``, to ``table``.
 
@@ -29,8 +33,10 @@ def upserted_rows(
     an older row does not undo a newer one, and takes over as the first if it is the oldest yet.
     Rows stored with nulls there precede everything.
 
-    The batch is read once and reduced to one row per key before the shuffle, so a hot key costs
-    nothing. Of the table, only the buckets of those keys are read.
+    The batch is reduced to one row per key before the shuffle, so a hot key costs nothing. It is
+    read once, unless it ``is_staged``: then reading it again is cheaper than storing a copy. Of the
+    table, only the buckets of the batch's keys are read, and only the columns that are used; rows
+    with other keys are sieved out before the shuffle.
     """
     [key] = table.key
     columns = [c for c in table.columns if c not in (key, FIRST_SEEN, LAST_SEEN)]
@@ -41,7 +47,7 @@ def upserted_rows(
         *named(oldest=first_by([place, *frozen], order), newest=last_by([place, *updated], order))
     )
 
-    is_first, is_last = "previous IS NULL", "true"
+    is_first, is_last = f"previous.{key} IS NULL", "true"
     if FIRST_SEEN in table.columns:
         is_first += f" OR oldest.place < previous.{FIRST_SEEN}"
         is_last = f"coalesce(newest.place >= previous.{LAST_SEEN}, true)"
@@ -53,10 +59,9 @@ def upserted_rows(
         **{c: f"if({is_last}, newest.{c}, previous.{c})" for c in updated},
     }
     with Scratch(batch.sparkSession) as scratch:
-        ends = scratch.materialize(ends)
-        # A small batch filters the stored table where it lies, before anything is shuffled.
-        known = table.read(near=ends).join(ends.select(key), key, "left_semi")
-        known = known.select(key, *named(previous=struct_of(table.columns)))
+        if not is_staged:
+            batch = ends = scratch.materialize(ends)
+        known = table.candidates(batch).select(key, *named(previous=struct_of(table.columns)))
         yield ends.join(known, key, "left").select(
             *named(**{c: merged.get(c, f"previous.{c}") for c in table.columns}), "previous"
         )

@@ -160,7 +160,8 @@ class Loader:
         schema = ENDPOINTS[endpoint]
         table = self.table(schema)
         elements = flatten(batch.of_endpoint(endpoint), endpoint, ["load_order", "extracted_at"])
-        with upserted_rows(table, elements, schema.mutable, ["load_order", "item_index"]) as merged:
+        order = ["load_order", "item_index"]
+        with upserted_rows(table, elements, schema.mutable, order, is_staged=True) as merged:
             table.replace(merged, batch=batch.name)
 
     def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:

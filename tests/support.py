@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -100,6 +101,23 @@ def failing_writes(table, times=None):
         yield failed
 
 
+def shuffled_bytes(spark, job, *arguments):
+    """Run a job in a local session, and return the size of the shuffle files that it leaves."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes():
+        found = {}
+        for folder in disks.localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    job(*arguments)
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def assert_matches_sql(actual, name, folder, ignored=()):
     """An Arrow table has the columns, types and rows that the SQL of that name gives."""
     with duckdb.connect() as connection:

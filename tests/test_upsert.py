@@ -3,13 +3,15 @@ from unittest import mock
 
 import pytest
 
+from matchlake.operators.joins import sieve
 from matchlake.operators.upsert import upserted_rows
 from matchlake.plans import merges
 from matchlake.plans.load import Loader
 from matchlake.schemas import MATCH_FEED, RAW_MATCHES
+from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import Warehouse
 from matchlake.streaming.documents import Ingest
-from tests.support import FIRST_FETCH, frame, response, responses, values
+from tests.support import FIRST_FETCH, frame, response, responses, shuffled_bytes, values
 
 STORED = "id int, frozen string, mutable string, note string"
 BATCH = "id int, place int, frozen string, mutable string"
@@ -74,3 +76,28 @@ def test_a_batch_load_does_not_let_a_late_document_undo_a_result(spark, warehous
     Ingest(warehouse).apply(document(1, "TIMED", day=0), "late")
     stored = warehouse.raw(RAW_MATCHES).read()
     assert values(stored, "id", "status") == [(1, "FINISHED"), (2, "TIMED")]
+
+
+def test_a_load_that_cannot_be_broadcast_does_not_shuffle_the_stored_table(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = ("id", "sha(string(id)) AS stage", "sha2(string(id), 512) AS raw_payload")
+    stored = materialize(session.range(20_000).selectExpr(*columns))
+    loader = Loader(Warehouse(session, warehouse.root, {RAW_MATCHES.name: stored}), [RAW_MATCHES])
+    for day, status in enumerate(["TIMED", "LIVE", "FINISHED"]):
+        fetched = responses(session, response("matches", [{"id": 7, "status": status}], day))
+        assert 0 < shuffled_bytes(session, loader.load, fetched) < 50_000
+    loaded = loader.table(RAW_MATCHES).read()
+    assert values(loaded, "id", "stage") == values(stored, "id", "stage")
+    assert values(loaded.where("status IS NOT NULL"), "id", "status") == [(7, "FINISHED")]
+
+
+@pytest.mark.parametrize("words, most_passed", [(1 << 20, 110), (1, 1000)], ids=["roomy", "full"])
+def test_a_sieve_loses_no_row_and_passes_every_wanted_key(spark, words, most_passed):
+    rows = spark.range(1000).selectExpr("id", "int(nullif(id % 500, 0)) AS key")
+    wanted = spark.range(50).selectExpr("nullif(id, 0) AS key")
+    with mock.patch("matchlake.operators.joins._SIEVE_WORDS", words):
+        passed, others = (values(part, "id") for part in sieve(rows, wanted, ["key"]))
+    assert sorted(passed + others) == values(rows, "id")
+    assert set(passed) >= {(n,) for n in range(1000) if n % 500 < 50}
+    assert len(passed) <= most_passed
