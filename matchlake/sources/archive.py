@@ -32,14 +32,14 @@ class DailyArchive:
 
     def land(self, responses: DataFrame) -> None:
         """Keep each day's last response, replacing what an earlier run archived for that day."""
-        self._table.replace(as_files(responses).hint("rebalance", _DAY))
+        self._table.replace(as_files(responses))
 
     def hold_only(self, files: DataFrame) -> None:
         """Replace the whole archive by opened files, byte for byte."""
         if "content" in files.columns:
             landed = named(snapshot_id="bigint(NULL)", body="CAST(content AS string)")
             files = files.select(*FILE_KEY, "fetched_at", *landed)
-        self._table.overwrite(files.hint("rebalance", _DAY))
+        self._table.overwrite(files)
 
     def read(
         self, competitions: Iterable[str] | None = None, days: Iterable[date] | None = None

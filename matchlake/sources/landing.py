@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.functions.expressions import last_by, named, sql_timestamp
-from matchlake.operators.joins import join_back
+from matchlake.operators.groups import max_solver_rows
+from matchlake.operators.joins import join_null_safe
 from matchlake.schemas import ENDPOINTS, SNAPSHOT_ORDER
 from matchlake.sources.folders import Folder
 from matchlake.sources.scratch import materialize
@@ -50,8 +51,14 @@ def last_per_file(responses: DataFrame) -> DataFrame:
 
 def as_files(responses: DataFrame) -> DataFrame:
     """The responses that no rerun overwrites. The choice is made without reading any body."""
-    chosen = last_per_file(responses).select("snapshot_id")
-    files = join_back(responses, chosen, ["snapshot_id"], "left_semi")
+    key, limit = ["snapshot_id"], max_solver_rows(responses.sparkSession)
+    ids, how = materialize(last_per_file(responses).select(key)), "left_semi"
+    if ids.count() > limit:
+        # The overwritten ones may be few enough to broadcast. If not, a hash join sorts no body.
+        how = "left_anti"
+        overwritten = materialize(join_null_safe(responses.select(key), ids, key, how))
+        ids = overwritten if overwritten.count() <= limit else overwritten.hint("shuffle_hash")
+    files = join_null_safe(responses, ids, key, how)
     return files.withColumn("snapshot_date", F.to_date("fetched_at"))
 
 

@@ -1,12 +1,16 @@
 """The tree of landed files and its archive. The broken bodies here are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
+from matchlake.operators.groups import SOLVER_ROWS_SETTING
 from matchlake.sources.archive import DailyArchive
-from matchlake.sources.landing import LandingZone
+from matchlake.sources.landing import LandingZone, as_files
 from matchlake.tasks.landing_files import escape, unescape
 from tests.support import response, responses, values
 
@@ -89,3 +93,29 @@ def test_the_archive_reads_and_rewrites_only_the_days_concerned(spark, warehouse
     plan = capsys.readouterr().out
     assert plan.count("PartitionFilters: [isnotnull(snapshot_date") == plan.count("Location:") > 0
     assert values(second_day, "body") == [("new",)]
+
+
+def test_a_large_day_is_archived_by_several_tasks_however_well_it_compresses(spark, warehouse):
+    large_day = [response("teams", " " * 10_000, code=f"C{n}") for n in range(200)]
+    archive = DailyArchive(warehouse)
+    with mock.patch("matchlake.sources.warehouse._TASK_BYTES", 250_000, create=True):
+        archive.land(responses(spark, *large_day, response("teams", "small", day=1)))
+    files = Path(warehouse.root).rglob("*.parquet")
+    codes = [pq.ParquetFile(file).read()["competition_code"].to_pylist() for file in files]
+    assert len(codes) == 9 + 1
+    assert all(len(own) <= 40 and own == sorted(own) for own in codes)
+    expected = [(row["competition_code"], row["body"]) for row in large_day] + [("WC", "small")]
+    assert values(archive.read(), "competition_code", "body") == sorted(expected)
+
+
+@pytest.mark.parametrize("reruns", [3, 20], ids=["few reruns", "many reruns"])
+def test_choosing_among_very_many_responses_sorts_no_body(spark, capsys, reruns):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "6k")
+    session.conf.set(SOLVER_ROWS_SETTING, "16")
+    first = (response("teams", "old", day) for day in range(3000))
+    again = (response("teams", "new", day) for day in range(reruns))
+    files = as_files(responses(session, *first, *again))
+    files.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert values(files, "body") == [("new",)] * reruns + [("old",)] * (3000 - reruns)
