@@ -69,6 +69,11 @@ def test_a_page_by_its_markup_alone(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("before, text", [("", ""), ("<article><p>Story</p></article>", "Story")])
+def test_a_page_may_end_in_a_title_without_text(before, text):
+    assert alone(f"{before}<h1><article>") == text
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(SCRAPS), max_size=30).map("".join))
 def test_any_markup_gives_trimmed_blocks(html):
