@@ -22,6 +22,7 @@ def upserted_rows(
     mutable: Sequence[str],
     order: Sequence[str],
     is_staged: bool = False,
+    settled: DataFrame | None = None,
 ) -> Iterator[DataFrame]:
     """Within the block: the rows that result from applying ``batch``, in ``order``, to ``table``.
 
@@ -37,11 +38,14 @@ def upserted_rows(
     read once, unless it ``is_staged``: then reading it again is cheaper than storing a copy. Of the
     table, only the buckets of the batch's keys are read, and only the columns that are used; rows
     with other keys are sieved out before the shuffle.
+
+    Given the batch's ``settled`` rows, from ``settled_rows``, the table is not read: they take the
+    place of the stored rows, in ``previous`` too.
     """
     [key] = table.key
     columns = [c for c in table.columns if c not in (key, FIRST_SEEN, LAST_SEEN)]
     updated = [c for c in columns if c in batch.columns and c in mutable]
-    frozen = [c for c in columns if c in batch.columns and c not in mutable]
+    frozen = [c for c in columns if c in batch.columns and c not in mutable and settled is None]
     place = f"{struct_of(order)} AS place"
     ends = batch.groupBy(key).agg(
         *named(oldest=first_by([place, *frozen], order), newest=last_by([place, *updated], order))
@@ -61,7 +65,33 @@ def upserted_rows(
     with Scratch(batch.sparkSession) as scratch:
         if not is_staged:
             batch = ends = scratch.materialize(ends)
-        known = table.candidates(batch).select(key, *named(previous=struct_of(table.columns)))
+        # Settled rows compress so well that Spark would broadcast far more than it thinks.
+        stored = table.candidates(batch) if settled is None else settled.hint("merge")
+        known = stored.select(key, *named(previous=struct_of(table.columns)))
         yield ends.join(known, key, "left").select(
             *named(**{c: merged.get(c, f"previous.{c}") for c in table.columns}), "previous"
         )
+
+
+def settled_rows(
+    table: Table, batches: DataFrame, mutable: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """What several batches of whole rows, to be upserted by ``turn``, need to know of ``table``.
+
+    A column that is not ``mutable`` keeps its stored value, or else its first in the batches,
+    however many of them have been applied. So one lookup serves them all. It gives the table's
+    columns, the mutable ones null, and the ``turns`` that have the key. This does not hold for a
+    table with ``first_seen``, where a later batch may bring an older row.
+    """
+    [key] = table.key
+    frozen = [c for c in table.columns if c not in mutable]
+    firsts = batches.groupBy(key).agg(
+        *named(oldest=first_by(frozen, ["turn", *order]), turns="collect_set(turn)")
+    )
+    known = table.candidates(batches).select(key, *named(previous=struct_of(frozen)))
+    blank = {c: f"CAST(NULL AS {kind})" for c, kind in batches.dtypes if c in mutable}
+    return (
+        firsts.join(known, key, "left")
+        .select("turns", *named(settled="coalesce(previous, oldest)"))
+        .select("settled.*", *named(**blank), "turns")
+    )

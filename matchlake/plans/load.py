@@ -18,7 +18,7 @@ from matchlake.operators.documents import flatten, parse_documents
 from matchlake.operators.layout import Layout
 from matchlake.operators.numbering import number_rows
 from matchlake.operators.slices import SLICE_KEY, SLICED_ENDPOINTS, winning_documents
-from matchlake.operators.upsert import upserted_rows
+from matchlake.operators.upsert import FIRST_SEEN, settled_rows, upserted_rows
 from matchlake.schemas import ENDPOINTS, EXTRACTION_LOG, RAW_TABLES, SNAPSHOT_ORDER, TableSchema
 from matchlake.session import run_together
 from matchlake.sources.scratch import Scratch
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 # Asked with the names of a load and a table before that table is written; true stops the load.
 StopSignal = Callable[[str, str], bool]
 
+_UPSERT_ORDER = ("load_order", "item_index")
+
 
 class LoadStopped(Exception):
     """A load was told to stop between two tables. It is not retried, but can be run again."""
@@ -115,6 +117,7 @@ class Loader:
         self._endpoints = [name for name, schema in ENDPOINTS.items() if schema in tables]
         self._writes_log = EXTRACTION_LOG in tables
         self._last_ids: dict[str, int] = {}
+        self._settled: dict[tuple[str, str], DataFrame] = {}
 
     def has_loaded(self, batch: str) -> bool:
         """Whether a load of this name got as far as the log, and so is complete."""
@@ -136,15 +139,16 @@ class Loader:
     ) -> list[LoadReport]:
         """Do several loads in turn; the column ``batch`` says which one a response belongs to.
 
-        All bodies are parsed once into a scratch table. From there, the tables of each load are
-        written side by side.
+        All bodies are parsed once into a scratch table, and their matches and teams are looked up
+        once. From there, the tables of each load are written side by side.
         """
         self._last_ids.clear()
+        self._settled.clear()
         with Scratch(self.warehouse.spark) as scratch:
-            batches = self.retry.run(partial(self._stage, scratch, responses, order, names))
+            staged, batches = self.retry.run(partial(self._stage, scratch, responses, order, names))
+            self._for_each_endpoint(partial(self._look_up, scratch, staged, batches))
             for batch in batches:
-                steps = (partial(self._write, batch, endpoint) for endpoint in self._endpoints)
-                run_together(self.warehouse.spark, (partial(self.retry.run, s) for s in steps))
+                self._for_each_endpoint(partial(self._write, batch))
                 if self._writes_log:
                     self.retry.run(partial(self.append_log, batch))
                 if batch.report.passed:
@@ -160,8 +164,10 @@ class Loader:
         schema = ENDPOINTS[endpoint]
         table = self.table(schema)
         elements = flatten(batch.of_endpoint(endpoint), endpoint, ["load_order", "extracted_at"])
-        order = ["load_order", "item_index"]
-        with upserted_rows(table, elements, schema.mutable, order, is_staged=True) as merged:
+        settled = self._settled.get((batch.name, endpoint))
+        with upserted_rows(
+            table, elements, schema.mutable, _UPSERT_ORDER, is_staged=True, settled=settled
+        ) as merged:
             table.replace(merged, batch=batch.name)
 
     def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:
@@ -200,6 +206,31 @@ class Loader:
         self._last_ids[schema.name] = last_id + at_most
         return number_rows(rows, order, "id", last_id, at_most)
 
+    def _for_each_endpoint(self, step: Callable[[str], None]) -> None:
+        steps = (partial(self.retry.run, partial(step, endpoint)) for endpoint in self._endpoints)
+        run_together(self.warehouse.spark, steps)
+
+    def _look_up(
+        self, scratch: Scratch, staged: DataFrame, batches: Sequence[Batch], endpoint: str
+    ) -> None:
+        """Where several loads are still to upsert into a table, read it once for all of them."""
+        schema = ENDPOINTS[endpoint]
+        table = self.table(schema)
+        if endpoint in SLICED_ENDPOINTS or FIRST_SEEN in table.columns:
+            return
+        due = {
+            turn: batch.name
+            for turn, batch in enumerate(batches)
+            if endpoint in batch.endpoints and not table.has_batch(batch.name)
+        }
+        if len(due) < 2:
+            return
+        documents = staged.where(F.col("turn").isin(*due) & (F.col("endpoint") == endpoint))
+        elements = flatten(documents, endpoint, ["turn", "load_order", "extracted_at"])
+        settled = scratch.materialize(settled_rows(table, elements, schema.mutable, _UPSERT_ORDER))
+        for turn, name in due.items():
+            self._settled[name, endpoint] = settled.where(f"array_contains(turns, {turn})")
+
     def _write(self, batch: Batch, endpoint: str) -> None:
         table = self.table(ENDPOINTS[endpoint])
         if table.has_batch(batch.name):
@@ -215,7 +246,7 @@ class Loader:
 
     def _stage(
         self, scratch: Scratch, responses: DataFrame, order: Sequence[str], names: Sequence[str]
-    ) -> list[Batch]:
+    ) -> tuple[DataFrame, list[Batch]]:
         turn = f"array_position(array({', '.join(map(sql_text, names))}), batch) - 1"
         placed = named(turn=turn, load_order=struct_of(order), extracted_at="fetched_at")
         parsed = parse_documents(
@@ -232,4 +263,4 @@ class Loader:
         batches = [Batch(name, staged.where(f"turn = {n}")) for n, name in enumerate(names)]
         for n, report, endpoints in staged.groupBy("turn").agg(*summary).collect():
             batches[n] = replace(batches[n], report=LoadReport(*report), endpoints=endpoints)
-        return batches
+        return staged, batches

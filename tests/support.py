@@ -118,6 +118,15 @@ def shuffled_bytes(spark, job, *arguments):
     return sum(size for file, size in sizes().items() if file not in before)
 
 
+def rows_scanned(spark, job, *arguments):
+    """Run a job in a local session, and return the number of rows that its tasks read."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    counter = metrics.getSourcesByName("executor").head().metricRegistry().counter("recordsRead")
+    before = counter.getCount()
+    job(*arguments)
+    return counter.getCount() - before
+
+
 def assert_matches_sql(actual, name, folder, ignored=()):
     """An Arrow table has the columns, types and rows that the SQL of that name gives."""
     with duckdb.connect() as connection:

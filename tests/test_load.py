@@ -5,10 +5,11 @@ import json
 import pytest
 
 from matchlake.plans import setup
-from matchlake.plans.load import DocumentsRejected, Loader, LoadReport, Retry
+from matchlake.plans.load import DocumentsRejected, Loader, LoadReport, LoadStopped, Retry
 from matchlake.plans.primary_keys import quarantine
 from matchlake.schemas import EXTRACTION_LOG, RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
-from tests.support import failing_writes, frame, response, responses, values
+from matchlake.sources.warehouse import Warehouse
+from tests.support import failing_writes, frame, response, responses, rows_scanned, values
 
 AT_ONCE = Retry(delay_seconds=0)
 
@@ -18,6 +19,12 @@ def load(warehouse, table, *fetched):
     return warehouse.raw(table).read()
 
 
+def load_in_turn(loader, days, *fetched):
+    named = responses(loader.warehouse.spark, *fetched)
+    named = named.selectExpr("*", "string(day(fetched_at) - 1) AS batch")
+    loader.load_batches(named, ["snapshot_id"], [str(day) for day in days])
+
+
 def test_a_known_match_takes_the_new_result_but_keeps_its_date_and_teams(warehouse):
     first = {"id": 1, "utcDate": "2026-06-12T18:00:00Z", "score": {"fullTime": {"away": 1}}}
     later = {"id": 1, "homeTeam": {"id": 5}, "score": {"fullTime": {"home": 2}}}
@@ -81,6 +88,40 @@ def test_a_failed_step_is_retried_at_most_twice(spark, warehouse):
     assert warehouse.raw(EXTRACTION_LOG).read().count() == 1
 
 
+def test_several_loads_in_turn_scan_the_stored_table_once(spark, warehouse):
+    stored = spark.range(10_000).selectExpr("id", "sha(string(id)) AS stage")
+    Warehouse(spark, warehouse.root, {RAW_MATCHES.name: stored}).raw(RAW_MATCHES).create()
+    fetched = [response("matches", [{"id": 7, "status": str(day)}], day) for day in range(3)]
+    loader = Loader(warehouse, [RAW_MATCHES])
+    assert 0 < rows_scanned(spark, load_in_turn, loader, range(3), *fetched) < 11_000
+    loaded = warehouse.raw(RAW_MATCHES).read()
+    assert values(loaded, "id", "stage") == values(stored)
+    assert values(loaded.where("status IS NOT NULL"), "id", "status") == [(7, "2")]
+
+
+def test_loads_in_turn_keep_odd_stored_rows_and_show_no_later_load_early(spark, warehouse):
+    stored = [{"id": 1, "tla": "A"}, {"id": 1, "tla": "B"}, {"id": 2}, {"tla": "C", "name": "c"}]
+    table = warehouse.raw(RAW_TEAMS)
+    table.overwrite(frame(spark, RAW_TEAMS, stored))
+    fetched = [
+        response("teams", [{"id": n, "tla": "late", "name": "late"} for n in (1, 3, 4)], day=3),
+        response("teams", [], day=2),
+        response("teams", [{"id": n, "tla": "next"} for n in (1, 2, 3)], day=1),
+        response("teams", [{"id": 4, "tla": "rejected"}, {"id": None}]),
+        response("teams", [{"id": 3}, {"id": 3, "tla": "again"}, {"id": 2, "name": "b"}]),
+    ]
+    stopping = Loader(warehouse, [RAW_TEAMS], stop=lambda batch, _: batch == "3")
+    with pytest.raises(LoadStopped):
+        load_in_turn(stopping, range(4), *fetched)
+    frozen = [(None, "C"), (1, "A"), (1, "B"), (2, None), (3, None)]
+    assert values(table.read(), "id", "tla") == frozen
+    assert values(table.read().where("name IS NOT NULL"), "id") == [(None,)]
+
+    load_in_turn(Loader(warehouse, [RAW_TEAMS]), range(4), *fetched)
+    assert values(table.read(), "id", "tla") == [*frozen, (4, "late")]
+    assert values(table.read().where("name = 'late'"), "id") == [(1,), (1,), (3,), (4,)]
+
+
 def test_setup_keeps_existing_tables_and_sets_long_rows_aside(spark, warehouse):
     teams = [{"id": 1, "tla": "🦅" * 10}, {"id": 2, "tla": "x" * 11}]
     setup.create_raw_tables(warehouse, {"raw_teams": frame(spark, RAW_TEAMS, teams)})
