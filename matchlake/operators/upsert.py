@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from matchlake.functions.expressions import first_by, last_by, named, struct_of
+from matchlake.operators.joins import sieve
 from matchlake.sources.scratch import Scratch
 from matchlake.sources.warehouse import Table
 
@@ -23,6 +24,7 @@ def upserted_rows(
     order: Sequence[str],
     is_staged: bool = False,
     settled: DataFrame | None = None,
+    whole: bool = False,
 ) -> Iterator[DataFrame]:
     """Within the block: the rows that result from applying ``batch``, in ``order``, to ``table``.
 
@@ -40,7 +42,8 @@ def upserted_rows(
     with other keys are sieved out before the shuffle.
 
     Given the batch's ``settled`` rows, from ``settled_rows``, the table is not read: they take the
-    place of the stored rows, in ``previous`` too.
+    place of the stored rows, in ``previous`` too. With ``whole`` instead, the stored rows that the
+    batch leaves alone come along, so that the result can overwrite the table.
     """
     [key] = table.key
     columns = [c for c in table.columns if c not in (key, FIRST_SEEN, LAST_SEEN)]
@@ -51,10 +54,11 @@ def upserted_rows(
         *named(oldest=first_by([place, *frozen], order), newest=last_by([place, *updated], order))
     )
 
-    is_first, is_last = f"previous.{key} IS NULL", "true"
+    is_in_batch = "newest IS NOT NULL" if whole else "true"
+    is_first, is_last = f"{is_in_batch} AND previous.{key} IS NULL", is_in_batch
     if FIRST_SEEN in table.columns:
         is_first += f" OR oldest.place < previous.{FIRST_SEEN}"
-        is_last = f"coalesce(newest.place >= previous.{LAST_SEEN}, true)"
+        is_last = f"coalesce(newest.place >= previous.{LAST_SEEN}, {is_in_batch})"
     merged = {
         FIRST_SEEN: f"if({is_first}, oldest.place, previous.{FIRST_SEEN})",
         LAST_SEEN: f"if({is_last}, newest.place, previous.{LAST_SEEN})",
@@ -68,9 +72,13 @@ def upserted_rows(
         # Settled rows compress so well that Spark would broadcast far more than it thinks.
         stored = table.candidates(batch) if settled is None else settled.hint("merge")
         known = stored.select(key, *named(previous=struct_of(table.columns)))
-        yield ends.join(known, key, "left").select(
+        rows = ends.join(known, key, "full" if whole else "left").select(
             *named(**{c: merged.get(c, f"previous.{c}") for c in table.columns}), "previous"
         )
+        if whole:
+            _, others = sieve(table.read(), batch, table.key)
+            rows = others.unionByName(rows, allowMissingColumns=True)
+        yield rows
 
 
 def settled_rows(

@@ -160,15 +160,20 @@ class Loader:
     def table(self, schema: TableSchema) -> Table:
         return self.warehouse.raw(schema)
 
+    def last_id(self, schema: TableSchema) -> int:
+        return self.table(schema).high_water_mark("id")
+
     def upsert(self, batch: Batch, endpoint: str) -> None:
         schema = ENDPOINTS[endpoint]
         table = self.table(schema)
         elements = flatten(batch.of_endpoint(endpoint), endpoint, ["load_order", "extracted_at"])
         settled = self._settled.get((batch.name, endpoint))
-        with upserted_rows(
-            table, elements, schema.mutable, _UPSERT_ORDER, is_staged=True, settled=settled
-        ) as merged:
-            table.replace(merged, batch=batch.name)
+        # A merge by seen marks joins whole stored rows anyway, so a first write needs just that.
+        whole = FIRST_SEEN in table.columns and not table.exists()
+        write = table.overwrite if whole else table.replace
+        options = {"is_staged": True, "settled": settled, "whole": whole}
+        with upserted_rows(table, elements, schema.mutable, _UPSERT_ORDER, **options) as merged:
+            write(merged, batch=batch.name)
 
     def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:
         """New rows get new ids, which rise with load order and position in the document."""
@@ -202,7 +207,7 @@ class Loader:
         """Add new ids. Of several loads in turn, only the first looks up the greatest so far."""
         last_id = self._last_ids.get(schema.name)
         if last_id is None:
-            last_id = self.table(schema).high_water_mark("id")
+            last_id = self.last_id(schema)
         self._last_ids[schema.name] = last_id + at_most
         return number_rows(rows, order, "id", last_id, at_most)
 

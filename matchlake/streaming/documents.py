@@ -52,6 +52,10 @@ class _AnyOrderLoader(Loader):
         columns = f"{schema.ddl}, {FIRST_SEEN} {_ELEMENT_ORDER}, {LAST_SEEN} {_ELEMENT_ORDER}"
         return self.warehouse.table(schema.name, columns, schema.key)
 
+    def last_id(self, schema: TableSchema) -> int:
+        """More batches will follow, so initial rows are stored as they are while it is sought."""
+        return self.table(schema).take_over("id")
+
     def replace_slices(self, batch: Batch, endpoint: str, documents: DataFrame) -> None:
         recent = _not_superseded(self.warehouse, endpoint, documents, batch.name)
         super().replace_slices(batch, endpoint, recent)

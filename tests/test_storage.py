@@ -6,7 +6,7 @@ import pytest
 
 from matchlake.sources.scratch import Scratch, materialize, shared_folder
 from matchlake.sources.warehouse import Warehouse
-from tests.support import values
+from tests.support import rows_scanned, values
 
 SCHEMA = "key int, text string"
 
@@ -95,6 +95,30 @@ def test_a_rewrite_keeps_columns_that_its_writer_does_not_know(spark, warehouse)
     assert values(wide.read()) == [(1, "a", "kept"), (2, "b", None)]
 
 
+def test_the_high_water_mark_of_rising_values_reads_only_the_newest_version(spark, warehouse):
+    table = warehouse.table("log", SCHEMA)
+    table.append(spark.range(5000).selectExpr("int(id) AS key", "'' AS text"))
+    table.append(rows(spark, (5000, "")))
+    assert rows_scanned(spark, table.high_water_mark, "key") == 1
+    assert table.high_water_mark("key") == 5000
+
+
+def test_the_high_water_mark_holds_for_null_negative_and_falling_values(spark, warehouse):
+    table = warehouse.table("log", SCHEMA)
+    for keys, mark in [([], 0), ([None], 0), ([-5], -5), ([0], 0), ([-1], 0), ([9], 9), ([], 9)]:
+        table.append(rows(spark, *((key, "") for key in keys)))
+        assert table.high_water_mark("key") == mark
+
+
+@pytest.mark.parametrize("keys, mark", [([], 0), ([None], 0), ([None, 3, 3], 3)])
+def test_a_take_over_stores_initial_rows_once_and_tells_their_mark(spark, warehouse, keys, mark):
+    pairs = [(key, None) for key in keys]
+    table = Warehouse(spark, warehouse.root, {"log": rows(spark, *pairs)}).table("log", SCHEMA)
+    assert [table.take_over("key") for _ in range(2)] == [mark, mark]
+    assert kinds_of_writes(warehouse, "log") == ["whole"]
+    assert values(warehouse.table("log").read()) == pairs
+
+
 def test_declared_types_are_enforced(spark, warehouse):
     with pytest.raises(Exception, match="INVALID_COLUMN_OR_FIELD_DATA_TYPE"):
         warehouse.table("things", SCHEMA).overwrite(spark.sql("SELECT 'one' AS key, '' AS text"))

@@ -7,7 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchlake.schemas import EXTRACTION_LOG, MATCH_FEED, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
+from matchlake.schemas import (
+    ENDPOINTS,
+    EXTRACTION_LOG,
+    MATCH_FEED,
+    RAW_SCORERS,
+    RAW_STANDINGS,
+    RAW_TEAMS,
+)
+from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import read_raw_tables, read_table
 from matchlake.sources.warehouse import Table, Warehouse
 from matchlake.streaming.documents import CurrentStandings, Ingest
@@ -21,6 +29,9 @@ from tests.support import (
     frame,
     played,
     read_rows,
+    response,
+    responses,
+    rows_scanned,
 )
 
 # Each job, the SQL for its result, and a table that it writes after or beside another.
@@ -96,6 +107,21 @@ def test_a_small_batch_reads_a_small_share_of_the_store(spark, warehouse, job_ty
     assert shares and max(shares) < 0.25
 
 
+@pytest.mark.parametrize("endpoint, scans", [("teams", [3, 1]), ("scorers", [2, 0])])
+def test_ingest_scans_a_stored_table_and_the_log_no_more_than_needed(
+    spark, warehouse, endpoint, scans
+):
+    size, schemas = 5000, (ENDPOINTS[endpoint], EXTRACTION_LOG)
+    stored = materialize(spark.range(size).selectExpr("id", "sha(string(id)) AS competition_code"))
+    seeded = Warehouse(spark, warehouse.root, {schema.name: stored for schema in schemas})
+    for day, expected in enumerate(scans):
+        fetched = responses(spark, response(endpoint, [{"id": size + day}], day, season=day))
+        assert rows_scanned(spark, Ingest(seeded).apply, fetched, str(day)) // size == expected
+    for schema in schemas:
+        ids = seeded.raw(schema).read().toArrow()["id"].to_pylist()
+        assert sorted(ids) == list(range(size + 2))
+
+
 def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(
     spark, awkward_dir, warehouse, tmp_path
 ):

@@ -43,6 +43,23 @@ def test_with_seen_marks_the_order_of_batches_does_not_matter(spark, warehouse):
     assert values(table.read(), "id", "frozen", "mutable") == expected
 
 
+def test_a_whole_result_keeps_the_rows_that_pass_the_sieve_by_chance(spark, warehouse):
+    marks = "first_seen struct<place: int>, last_seen struct<place: int>"
+    untouched = [(None, "a", "a", "a"), (None, "a", "a", "a"), (-1, None, "b", None)]
+    repeated = [(1, "c", "old", None), (1, "d", "old", "d")]
+    initial = {"things": spark.createDataFrame(untouched + repeated, STORED)}
+    table = Warehouse(spark, warehouse.root, initial).table("things", f"{STORED}, {marks}", ["id"])
+    batch = spark.createDataFrame([(key, 0, "new", None) for key in range(1, 500)], BATCH)
+    inserted = [(key, "new", None, None) for key in range(2, 500)]
+    expected = [*untouched, (1, "c", None, None), (1, "d", None, "d"), *inserted]
+    for words in (1, 1 << 20):
+        with (
+            mock.patch("matchlake.operators.joins._SIEVE_WORDS", words),
+            upserted_rows(table, batch, ["mutable"], ["place"], whole=True) as merged,
+        ):
+            assert values(merged, "id", "frozen", "mutable", "note") == expected
+
+
 def moved_match(spark, warehouse):
     stored = {"id": 1, "stage": "A", "status": "TIMED", "raw_payload": "{}"}
     warehouse.raw(RAW_MATCHES).overwrite(frame(spark, RAW_MATCHES, [stored]))
