replay_history: scan the parsed documents once per table

Symptom: A rebuild from nothing scanned its parsed documents twelve times to write five tables.
Evidence: At ten times sf0.1, six of those scans of 29,640 rows only built key filters for joins against tables that did not exist yet, and one only counted documents.
Fix: An unwritten table is now a relation that Spark's planner knows to be empty, so those joins are dropped. A load's report is counted while its documents are staged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1369 -> 1546 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.58 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5466 -> 4710 s, shuffle 11.82 -> 11.82 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 9.29 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1237 -> 1058 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 1.39 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -6,11 +6,11 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchlake.functions.expressions import named, sql_text, struct_of
@@ -87,8 +87,8 @@ class Batch:
 
     name: str
     documents: DataFrame
-    report: LoadReport = LoadReport(documents=0, rejected=0, records=0)
-    endpoints: Collection[str] = ()
+    report: LoadReport
+    endpoints: Collection[str]
 
     def of_endpoint(self, endpoint: str) -> DataFrame:
         """The documents that have something to say about an endpoint's table."""
@@ -142,6 +142,8 @@ class Loader:
         All bodies are parsed once into a scratch table, and their matches and teams are looked up
         once. From there, the tables of each load are written side by side.
         """
+        if not names:
+            return []
         self._last_ids.clear()
         self._settled.clear()
         with Scratch(self.warehouse.spark) as scratch:
@@ -259,13 +261,20 @@ class Loader:
             ENDPOINTS if self._writes_log else self._endpoints,
             payloads=bool(self._endpoints),
         ).drop(*(name for name in ENDPOINTS if name not in self._endpoints))
+        summaries = Observation()
+        parsed = parsed.observe(summaries, *map(_summary, range(len(names))))
         staged = scratch.materialize(parsed, partition_by="turn" if len(names) > 1 else None)
-
-        summary = named(
-            report="struct(count(*), count(error), sum(record_count))",
-            endpoints="collect_set(if(has_list, endpoint, NULL))",
-        )
-        batches = [Batch(name, staged.where(f"turn = {n}")) for n, name in enumerate(names)]
-        for n, report, endpoints in staged.groupBy("turn").agg(*summary).collect():
-            batches[n] = replace(batches[n], report=LoadReport(*report), endpoints=endpoints)
-        return staged, batches
+        return staged, [
+            Batch(name, staged.where(f"turn = {n}"), LoadReport(*counts), endpoints)
+            for n, (name, (*counts, endpoints)) in enumerate(zip(names, summaries.get.values()))
+        ]
+
+
+def _summary(turn: int) -> Column:
+    """Aggregate: the counts of one load's report, and the endpoints for which it has a list."""
+    own = f"turn = {turn}"
+    return F.expr(f"""struct(
+        count_if({own}),
+        count_if({own} AND error IS NOT NULL),
+        zeroifnull(sum(if({own}, record_count, 0))),
+        collect_set(if({own} AND has_list, endpoint, NULL))) AS turn_{turn}""")

@@ -328,7 +328,9 @@ class Table:
     def _unwritten(self) -> DataFrame:
         if self._initial is None and self._schema is None:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        rows = self.spark.range(0).limit(0).select() if self._initial is None else self._initial
+        # Spark's planner sees that a false filter is empty, and drops the joins against it.
+        nothing = self.spark.range(0).where("false").select()
+        rows = nothing if self._initial is None else self._initial
         absent = [field for field in self._schema or [] if field.name not in rows.columns]
         nulls = named(**{f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in absent})
         return self._conform(rows.select("*", *nulls))

@@ -7,7 +7,15 @@ import pytest
 from matchlake.plans import setup
 from matchlake.plans.load import DocumentsRejected, Loader, LoadReport, LoadStopped, Retry
 from matchlake.plans.primary_keys import quarantine
-from matchlake.schemas import EXTRACTION_LOG, RAW_MATCHES, RAW_SCORERS, RAW_STANDINGS, RAW_TEAMS
+from matchlake.schemas import (
+    ENDPOINTS,
+    EXTRACTION_LOG,
+    RAW_MATCHES,
+    RAW_SCORERS,
+    RAW_STANDINGS,
+    RAW_TABLES,
+    RAW_TEAMS,
+)
 from matchlake.sources.warehouse import Warehouse
 from tests.support import failing_writes, frame, response, responses, rows_scanned, values
 
@@ -22,7 +30,7 @@ def load(warehouse, table, *fetched):
 def load_in_turn(loader, days, *fetched):
     named = responses(loader.warehouse.spark, *fetched)
     named = named.selectExpr("*", "string(day(fetched_at) - 1) AS batch")
-    loader.load_batches(named, ["snapshot_id"], [str(day) for day in days])
+    return loader.load_batches(named, ["snapshot_id"], [str(day) for day in days])
 
 
 def test_a_known_match_takes_the_new_result_but_keeps_its_date_and_teams(warehouse):
@@ -122,6 +130,27 @@ def test_loads_in_turn_keep_odd_stored_rows_and_show_no_later_load_early(spark,
     assert values(table.read().where("name = 'late'"), "id") == [(1,), (1,), (3,), (4,)]
 
 
+def test_a_load_into_an_empty_warehouse_scans_its_documents_once_per_table(spark, warehouse):
+    fetched = [response(name, [{"id": 1, "table": [{"points": 3}]}]) for name in ENDPOINTS]
+    scanned = rows_scanned(spark, Loader(warehouse).load, responses(spark, *fetched).coalesce(1))
+    assert scanned == len(fetched) * len(RAW_TABLES)
+    assert [warehouse.raw(schema).read().count() for schema in RAW_TABLES] == [1, 1, 1, 1, 4]
+
+
+def test_each_load_in_turn_reports_its_own_documents_even_if_odd_or_none(warehouse):
+    twice = response("teams", [{"id": 1}, {"id": 1}], code=None)
+    fetched = [twice, twice, twice | {"body": None}, twice | {"endpoint": None}]
+    fetched += [response("scorers", [], day=2), response("teams", [{"id": 2}], day=3)]
+    loader = Loader(warehouse, [EXTRACTION_LOG])
+    assert load_in_turn(loader, [], *fetched) == []
+    assert load_in_turn(loader, [0, 1]) == [LoadReport(0, 0, 0)] * 2
+    assert load_in_turn(loader, range(3), *fetched) == [
+        LoadReport(documents=3, rejected=1, records=4),
+        LoadReport(documents=0, rejected=0, records=0),
+        LoadReport(documents=1, rejected=0, records=0),
+    ]
+
+
 def test_setup_keeps_existing_tables_and_sets_long_rows_aside(spark, warehouse):
     teams = [{"id": 1, "tla": "🦅" * 10}, {"id": 2, "tla": "x" * 11}]
     setup.create_raw_tables(warehouse, {"raw_teams": frame(spark, RAW_TEAMS, teams)})
