@@ -118,6 +118,7 @@ class Loader:
         self._writes_log = EXTRACTION_LOG in tables
         self._last_ids: dict[str, int] = {}
         self._settled: dict[tuple[str, str], DataFrame] = {}
+        self._loads_several = False
 
     def has_loaded(self, batch: str) -> bool:
         """Whether a load of this name got as far as the log, and so is complete."""
@@ -146,6 +147,7 @@ class Loader:
             return []
         self._last_ids.clear()
         self._settled.clear()
+        self._loads_several = len(names) > 1
         with Scratch(self.warehouse.spark) as scratch:
             staged, batches = self.retry.run(partial(self._stage, scratch, responses, order, names))
             self._for_each_endpoint(partial(self._look_up, scratch, staged, batches))
@@ -163,7 +165,9 @@ class Loader:
         return self.warehouse.raw(schema)
 
     def last_id(self, schema: TableSchema) -> int:
-        return self.table(schema).high_water_mark("id")
+        """The greatest id so far. Before several loads, the same scan stores any initial rows."""
+        table = self.table(schema)
+        return table.take_over("id") if self._loads_several else table.high_water_mark("id")
 
     def upsert(self, batch: Batch, endpoint: str) -> None:
         schema = ENDPOINTS[endpoint]

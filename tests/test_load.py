@@ -16,6 +16,7 @@ from matchlake.schemas import (
     RAW_TABLES,
     RAW_TEAMS,
 )
+from matchlake.sources.scratch import materialize
 from matchlake.sources.warehouse import Warehouse
 from tests.support import failing_writes, frame, response, responses, rows_scanned, values
 
@@ -107,6 +108,17 @@ def test_several_loads_in_turn_scan_the_stored_table_once(spark, warehouse):
     assert values(loaded.where("status IS NOT NULL"), "id", "status") == [(7, "2")]
 
 
+def test_several_loads_in_turn_scan_the_initial_rows_of_a_numbered_table_once(spark, warehouse):
+    columns = ("nullif(id DIV 2, 0) AS id", "'WC' AS competition_code", "sha(string(id)) team_name")
+    stored = materialize(spark.range(10_000).selectExpr(*columns))
+    loader = Loader(Warehouse(spark, warehouse.root, {RAW_SCORERS.name: stored}), [RAW_SCORERS])
+    fetched = [response("scorers", [{"goals": day}], day) for day in range(2)]
+    assert 0 < rows_scanned(spark, load_in_turn, loader, range(2), *fetched) < 11_000
+    loaded = warehouse.raw(RAW_SCORERS).read()
+    assert values(loaded.where("season_id IS NULL"), *stored.columns) == values(stored)
+    assert values(loaded.where("season_id = 1"), "id", "goals") == [(5001, 1)]
+
+
 def test_loads_in_turn_keep_odd_stored_rows_and_show_no_later_load_early(spark, warehouse):
     stored = [{"id": 1, "tla": "A"}, {"id": 1, "tla": "B"}, {"id": 2}, {"tla": "C", "name": "c"}]
     table = warehouse.raw(RAW_TEAMS)
