@@ -152,9 +152,8 @@ def test_a_load_into_an_empty_warehouse_scans_its_documents_once_per_table(spark
 def test_each_load_in_turn_reports_its_own_documents_even_if_odd_or_none(warehouse):
     twice = response("teams", [{"id": 1}, {"id": 1}], code=None)
     fetched = [twice, twice, twice | {"body": None}, twice | {"endpoint": None}]
-    fetched += [response("scorers", [], day=2), response("teams", [{"id": 2}], day=3)]
+    fetched.append(response("scorers", [], day=2))
     loader = Loader(warehouse, [EXTRACTION_LOG])
-    assert load_in_turn(loader, [], *fetched) == []
     assert load_in_turn(loader, [0, 1]) == [LoadReport(0, 0, 0)] * 2
     assert load_in_turn(loader, range(3), *fetched) == [
         LoadReport(documents=3, rejected=1, records=4),
@@ -163,6 +162,12 @@ def test_each_load_in_turn_reports_its_own_documents_even_if_odd_or_none(warehou
     ]
 
 
+def test_a_document_of_no_named_load_is_in_no_report(warehouse):
+    loader, stray = Loader(warehouse, [EXTRACTION_LOG]), response("teams", [{"id": 2}], day=3)
+    assert load_in_turn(loader, [0], stray) == [LoadReport(0, 0, 0)]
+    assert load_in_turn(loader, [], stray) == []
+
+
 def test_setup_keeps_existing_tables_and_sets_long_rows_aside(spark, warehouse):
     teams = [{"id": 1, "tla": "🦅" * 10}, {"id": 2, "tla": "x" * 11}]
     setup.create_raw_tables(warehouse, {"raw_teams": frame(spark, RAW_TEAMS, teams)})
